@@ -1,0 +1,25 @@
+"""Python values as SQL literals, without loss of precision."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from datetime import datetime
+
+
+def double(value: float) -> str:
+    return f"({float(value)!r}D)"
+
+
+def doubles(values: Iterable[float]) -> str:
+    return f"array({', '.join(map(double, values))})"
+
+
+def longs(values: Iterable[int]) -> str:
+    return f"array({', '.join(f'{int(value)}L' for value in values)})"
+
+
+def clock_time(value: datetime) -> str:
+    """A zone-less time. Aware times are refused because the tables hold plain clock times."""
+    if value.tzinfo is not None:
+        raise ValueError(f"expected a time without a zone, got {value.isoformat()}")
+    return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"

@@ -1,0 +1,98 @@
+"""All-or-nothing Parquet writes, built on Spark's own ``_SUCCESS`` marker.
+
+Every write goes to a folder of its own, and readers look only at folders that carry the marker.
+Nothing is overwritten, renamed or removed, so an interrupted write is simply never seen and a
+reader keeps its view however long it takes.
+"""
+
+from __future__ import annotations
+
+import posixpath
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from kerbside.sources import filesystem
+from kerbside.sources.workspace import local_frame
+
+MARKER = "_SUCCESS"
+
+
+def _write(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(folder, partitionBy=list(partition_by) or None)
+
+
+def _finished(spark: SparkSession, pattern: str) -> list[str]:
+    return [posixpath.dirname(path) for path in filesystem.matching(spark, f"{pattern}/{MARKER}")]
+
+
+def _attempt() -> str:
+    return uuid.uuid4().hex[:12]
+
+
+@dataclass(frozen=True)
+class Versions:
+    """Successive versions of one dataset, as ``v<number>-<attempt>``; the newest one counts."""
+
+    spark: SparkSession
+    path: str
+
+    def history(self) -> list[str]:
+        """The folders of all finished versions, oldest first. Only the last is still needed."""
+        return _finished(self.spark, f"{self.path}/v[0-9]*-*")
+
+    def current(self) -> str | None:
+        history = self.history()
+        return history[-1] if history else None
+
+    def write(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make ``frame`` the current version and return it as stored."""
+        current = self.current()
+        number = version_number(current) + 1 if current else 1
+        folder = f"{self.path}/v{number:010d}-{_attempt()}"
+        _write(frame, folder, partition_by)
+        return self.spark.read.schema(frame.schema).parquet(folder).selectExpr(*frame.columns)
+
+    def write_empty(self) -> None:
+        """Start with version 0, which has no rows and needs no Spark job."""
+        filesystem.make_empty_file(self.spark, f"{self.path}/v{0:010d}-empty/{MARKER}")
+
+
+def version_number(folder: str) -> int:
+    return int(posixpath.basename(folder).partition("-")[0].removeprefix("v"))
+
+
+@dataclass(frozen=True)
+class BatchLog:
+    """An append-only dataset of named batches, as ``<name>/<attempt>``; each name counts once."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def folders(self) -> list[str]:
+        attempts = _finished(self.spark, f"{self.path}/*/*")
+        return list({posixpath.dirname(folder): folder for folder in attempts}.values())
+
+    def has(self, name: str) -> bool:
+        return bool(_finished(self.spark, f"{self.path}/{name}/*"))
+
+    def append(self, frame: DataFrame, name: str | None = None) -> DataFrame:
+        """Add a batch, unless one of this name is there already, and return it as stored."""
+        batch = f"{self.path}/{name or _attempt()}"
+        attempts = _finished(self.spark, f"{batch}/*")
+        if not attempts:
+            attempts = [f"{batch}/{_attempt()}"]
+            _write(frame.selectExpr(*self.schema.names), attempts[0])
+        return self.read(attempts[-1:])
+
+    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """The given batches, by default all that are finished by now."""
+        folders = self.folders() if folders is None else folders
+        if not folders:
+            return local_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)

@@ -1,0 +1,67 @@
+"""Intermediate results: scratch folders, written tables, caches and small local tables."""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from kerbside.sources.filesystem import make_temporary_folder
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
+
+    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="kerbside-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder inside the shared one, which lives as long as the application."""
+    return make_temporary_folder(spark, shared_folder(spark), f"kerbside-{label}")
+
+
+def materialize(frame: DataFrame, label: str) -> DataFrame:
+    """Write ``frame`` to shared scratch and read it back: no lineage, and safe from executor loss."""
+    spark = frame.sparkSession
+    path = f"{scratch_folder(spark, label)}/rows"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` cached for a block of work. Lost partitions are recomputed from lineage."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
+
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A model-sized table of Python rows. Passing through Arrow lets Spark know its exact size."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def evaluated(frame: DataFrame) -> DataFrame:
+    """Compute a frame with about one row per centre now, while its input is still cached."""
+    return local_frame(frame.sparkSession, frame.collect(), frame.schema)
