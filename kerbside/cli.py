@@ -1,0 +1,263 @@
+"""The command line: ``python -m kerbside <command> --help``.
+
+A topic is ``kafka://host:port/name`` or the path of a folder that stands in for one.
+"""
+
+from __future__ import annotations
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kerbside import plans
+from kerbside.jobs import publishing, reporting, runbook, training, upkeep
+from kerbside.operators.assign import label
+from kerbside.operators.lookups import find_trips
+from kerbside.operators.reports import busiest_first
+from kerbside.session import build_session
+from kerbside.sources.json_export import export_json
+from kerbside.sources.model_store import load_model
+from kerbside.sources.pickup_files import PickupFiles
+from kerbside.sources.topics import open_topic
+from kerbside.sources.trip_table import load_trips, trip_table
+from kerbside.sources.workspace import cached, scratch_folder
+from kerbside.streaming import enrichment, relays, summaries
+from kerbside.streaming.file_ingest import start_file_ingest
+from kerbside.streaming.live_table import start_live_table
+from kerbside.streaming.runs import StreamRun, finish
+
+Args = argparse.Namespace
+Action = Callable[[SparkSession, Args], None]
+
+_DEFAULT_FIT = training.FitSettings()
+_OPTIONS: dict[str, dict] = {
+    "files": {"help": "headed CSV pickup files: a file, a folder or a pattern"},
+    "model": {"help": "folder of the saved cluster model"},
+    "topic": {"help": "the pickup topic"},
+    "to-topic": {"help": "the topic to write to"},
+    "table": {"help": "folder of the keyed trip table"},
+    "output": {"help": "folder to write to"},
+    "quarantine": {"help": "folder for the input that is turned away"},
+    "archive": {"help": "folder of the table that takes expired trips"},
+    "dump": {"help": "Parquet trips to start the table with"},
+    "checkpoint": {"help": "folder in which the stream records its progress"},
+    "interval": {"help": "keep running, a batch every so often ('5 seconds'); else catch up"},
+    "max-records": {"type": int, "help": "cap on the records of a batch"},
+    "rate": {"type": float, "help": "messages per second; unlimited if left out"},
+    "before": {"type": datetime.fromisoformat, "help": "pickup time before which trips expire"},
+    "k": {"type": int, "default": _DEFAULT_FIT.k, "help": "number of clusters"},
+    "iterations": {"type": int, "default": _DEFAULT_FIT.max_iterations, "help": "at most so many"},
+    "seed": {"type": int, "default": _DEFAULT_FIT.seed, "help": "seed of the split and the start"},
+    "cid": {"type": int, "help": "only this cluster"},
+    "base": {"help": "only this base"},
+    "key-prefix": {"help": "only keys that begin like this"},
+    "rows": {"type": int, "default": 20, "help": "rows to show of each result"},
+    "single-file": {"action": "store_true", "help": "write one file; for small exports only"},
+    "name": {"help": "name of a ready-made query; left out, they are listed"},
+    "data": {"help": "folder of the Parquet tables"},
+}
+_STREAM = "interval max-records"
+_FIT = "k iterations seed"
+
+_COMMANDS: list[tuple[Action, str, str]] = []
+
+
+def _command(required: str, optional: str = "") -> Callable[[Action], Action]:
+    def register(action: Action) -> Action:
+        _COMMANDS.append((action, required, optional))
+        return action
+
+    return register
+
+
+def _run(args: Args) -> StreamRun:
+    return StreamRun(args.checkpoint, args.interval, getattr(args, "max_records", None))
+
+
+def _fit_settings(args: Args) -> training.FitSettings:
+    return training.FitSettings(k=args.k, max_iterations=args.iterations, seed=args.seed)
+
+
+def _show(title: str, frame: DataFrame, args: Args) -> None:
+    print(title)
+    frame.show(args.rows, truncate=40)
+
+
+def _show_reports(stacked: DataFrame, args: Args) -> None:
+    with cached(stacked):
+        for (name,) in sorted(stacked.select("report").distinct().collect()):
+            counts = stacked.where(stacked.report == name).drop("report")
+            ordered = counts.orderBy("dt", "cid") if name == "first_times" else busiest_first(counts)
+            _show(f"Report: {name}", ordered, args)
+
+
+@_command("files model output", f"{_FIT} rows")
+def train(spark: SparkSession, args: Args) -> None:
+    """Fit and save a cluster model, label the pickups and summarise them."""
+    files = PickupFiles(args.files)
+    result = training.train_from_files(spark, files, args.model, args.output, _fit_settings(args))
+    print(f"Rows set aside: {result.unusable_count}")
+    _show("Bases", result.bases.orderBy("base"), args)
+    _show("Centres", result.loads.orderBy("cid"), args)
+    _show_reports(result.summaries, args)
+    _show("Labelled pickups", result.labelled.orderBy("dt"), args)
+
+
+@_command("files model output", "single-file")
+def export(spark: SparkSession, args: Args) -> None:
+    """Write the labelled pickups as JSON in time order."""
+    labelled = label(PickupFiles(args.files).pickups(spark), load_model(spark, args.model))
+    export_json(labelled, args.output, args.single_file)
+
+
+@_command("files topic", "rate")
+def publish(spark: SparkSession, args: Args) -> None:
+    """Send the lines of pickup files to a topic, each with a reverse timestamp."""
+    publishing.publish_files(spark, PickupFiles(args.files), open_topic(args.topic), args.rate)
+
+
+@_command("topic", f"output checkpoint {_STREAM}")
+def tail(spark: SparkSession, args: Args) -> None:
+    """Print a topic's messages from its earliest offset, or write them to a folder."""
+    args.checkpoint = args.checkpoint or scratch_folder(spark, "tail")
+    finish(relays.start_tail(spark, open_topic(args.topic), args.output, _run(args)))
+
+
+@_command("table", "dump")
+def create_table(spark: SparkSession, args: Args) -> None:
+    """Create the keyed trip table, empty or from a dump."""
+    trip_table(spark, args.table).create(load_trips(spark, args.dump) if args.dump else None)
+
+
+@_command("topic model table quarantine checkpoint", _STREAM)
+def enrich(spark: SparkSession, args: Args) -> None:
+    """Add clusters to a topic's messages and upsert them into the trip table."""
+    paths = args.model, args.table, args.quarantine
+    finish(enrichment.start_enrichment(spark, open_topic(args.topic), *paths, _run(args)))
+
+
+@_command("model topic to-topic checkpoint", _STREAM)
+def relay_json(spark: SparkSession, args: Args) -> None:
+    """Republish a topic's messages as enriched JSON trips."""
+    topics = open_topic(args.topic), open_topic(args.to_topic)
+    finish(relays.start_json_relay(spark, args.model, *topics, _run(args)))
+
+
+@_command("topic to-topic checkpoint", _STREAM)
+def relay_latitudes(spark: SparkSession, args: Args) -> None:
+    """Republish a topic's messages with the base as key and the latitude as value."""
+    topics = open_topic(args.topic), open_topic(args.to_topic)
+    finish(relays.start_latitude_relay(spark, *topics, _run(args)))
+
+
+@_command("topic model output checkpoint", _STREAM)
+def count_hourly(spark: SparkSession, args: Args) -> None:
+    """Keep a table of a topic's pickups per cluster and hour."""
+    source = open_topic(args.topic), load_model(spark, args.model)
+    finish(summaries.start_hourly_counts(spark, *source, args.output, _run(args)))
+
+
+@_command("topic model output checkpoint", "max-records rows")
+def dashboard(spark: SparkSession, args: Args) -> None:
+    """Bring the live table up to date and show the dashboard's panels."""
+    run = StreamRun(args.checkpoint, "1 second", args.max_records)
+    source = open_topic(args.topic), args.model
+    with start_live_table(spark, *source, "live_trips", args.output, run) as table:
+        table.catch_up()
+        _show_reports(table.dashboard(), args)
+
+
+@_command("files model output checkpoint", "interval")
+def ingest(spark: SparkSession, args: Args) -> None:
+    """Watch a folder for pickup files and append their labelled rows to a table by date."""
+    source = PickupFiles(args.files), load_model(spark, args.model)
+    finish(start_file_ingest(spark, *source, args.output, _run(args)))
+
+
+@_command("table", "rows")
+def report(spark: SparkSession, args: Args) -> None:
+    """Show the trip table's schema and first rows, and answer the standing questions."""
+    result = reporting.report_on_table(spark, args.table)
+    result.preview.printSchema()
+    _show("First trips", result.preview, args)
+    _show_reports(result.counts, args)
+
+
+@_command("table", "cid base key-prefix rows")
+def find(spark: SparkSession, args: Args) -> None:
+    """Look up stored trips by cluster, base or key prefix."""
+    wanted = {"cid": args.cid, "base": args.base, "key_prefix": args.key_prefix}
+    _show("Trips", find_trips(load_trips(spark, args.table), limit=args.rows, **wanted), args)
+
+
+@_command("files model table quarantine")
+def backfill(spark: SparkSession, args: Args) -> None:
+    """Insert the pickups of files that the trip table lacks."""
+    table, rows = trip_table(spark, args.table), PickupFiles(args.files).read(spark)
+    inserted = upkeep.backfill(table, rows, load_model(spark, args.model), args.quarantine)
+    print(f"Trips inserted: {inserted.count()}")
+
+
+@_command("model table quarantine")
+def relabel(spark: SparkSession, args: Args) -> None:
+    """Rewrite the trip table's clusters, centres and keys to follow a model."""
+    table = trip_table(spark, args.table)
+    set_aside = upkeep.relabel(table, load_model(spark, args.model), args.quarantine)
+    print(f"Trips set aside: {set_aside.count()}")
+
+
+@_command("table archive before", "rows")
+def expire(spark: SparkSession, args: Args) -> None:
+    """Move old trips to an archive and compact the trip table."""
+    table, archive = trip_table(spark, args.table), trip_table(spark, args.archive)
+    upkeep.expire(table, archive, args.before)
+    account = upkeep.account_for_trips(archive=archive, table=table)
+    _show("Stores", account.orderBy("store", "cid"), args)
+    print("No longer needed:", *table.superseded_folders(), sep="\n  ")
+
+
+@_command("files output", f"topic {_FIT} rows")
+def run_all(spark: SparkSession, args: Args) -> None:
+    """Train, publish, enrich, store and report in one go."""
+    lines, topic = PickupFiles(args.files).lines(spark), args.topic and open_topic(args.topic)
+    counts = runbook.run_all_stages(lines, args.output, topic, _fit_settings(args))
+    _show("Stored trips per centre", counts.orderBy("cid"), args)
+
+
+@_command("", "name data output rows")
+def query(spark: SparkSession, args: Args) -> None:
+    """Run a ready-made query over a data folder, and show its result or write it as Parquet."""
+    catalogue = plans.catalogue()
+    if args.name is None:
+        for name, function in catalogue.items():
+            print(f"{name}: {function.__doc__}")
+    elif args.name not in catalogue or args.data is None:
+        raise SystemExit("give --data, and a --name that 'kerbside query' lists")
+    elif args.output:
+        catalogue[args.name](spark, args.data).write.parquet(args.output)
+    else:
+        _show(args.name, catalogue[args.name](spark, args.data), args)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="kerbside", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for action, required, optional in _COMMANDS:
+        name = action.__name__.replace("_", "-")
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        command.set_defaults(action=action)
+        for option in required.split():
+            command.add_argument(f"--{option}", required=True, **_OPTIONS[option])
+        for option in optional.split():
+            command.add_argument(f"--{option}", **_OPTIONS[option])
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("kerbside").setLevel(logging.INFO)
+    args.action(SparkSession.getActiveSession() or build_session(), args)

@@ -20,6 +20,19 @@ def squared_degrees(to_lat: str = "clat", to_lon: str = "clon") -> str:
     return f"(pow(lat - {to_lat}, 2D) + pow(lon - {to_lon}, 2D))"
 
 
+def position_of_least(distances: str) -> str:
+    """The position, from 0, of the first least value in an array of distances."""
+    return f"int(array_position({distances}, array_min({distances})) - 1)"
+
+
+def cid_at(cids: str, position: str) -> str:
+    """The cluster number at a position of an array, declared never to be null.
+
+    Otherwise a later join on it makes Spark add a null check that measures all distances again.
+    """
+    return f"coalesce(get({cids}, {position}), -1L)"
+
+
 def great_circle_km(to_lat: str = "clat", to_lon: str = "clon") -> str:
     """Haversine distance from ``lat, lon``, accurate down to the shortest distances."""
     haversine = (

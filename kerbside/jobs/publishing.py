@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import math
-import time
 from collections.abc import Iterator
+from time import monotonic, sleep, time_ns
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +39,7 @@ def publish_lines(
         raise ValueError("the rate must be positive")
     end = topic.end(lines.sparkSession)
     numbered = in_sending_order(data_lines(lines))
-    first_millis = max(time.time_ns() // 1_000_000, end.millis)
+    first_millis = max(time_ns() // 1_000_000, end.millis)
 
     def send(part: DataFrame, step_millis: int) -> None:
         topic.publish(stamp(part, first_millis, step_millis, end.offset, partitions))
@@ -50,9 +50,9 @@ def publish_lines(
 
     # Stored in order, so that each burst reads only the row groups that hold its lines.
     numbered = materialize(numbered.orderBy("position"), "outbox")
-    burst, started = math.ceil(rate * burst_seconds), time.monotonic()
+    burst, started = math.ceil(rate * burst_seconds), monotonic()
     for first in range(0, numbered.count(), burst):
-        time.sleep(max(0.0, started + first / rate - time.monotonic()))
+        sleep(max(0.0, started + first / rate - monotonic()))
         due = numbered.where(f"position >= {first} AND position < {first + burst}")
         send(due, max(1, int(1000 / rate)))
 

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.operators.assign import label
@@ -23,7 +23,7 @@ from kerbside.sources.commits import Versions
 from kerbside.sources.keyed_table import KeyedTable
 from kerbside.sources.model_store import load_model
 from kerbside.sources.trip_table import load_trips
-from kerbside.sources.workspace import materialize
+from kerbside.sources.workspace import evaluated, materialize
 
 
 def as_view(frame: DataFrame, name: str) -> DataFrame:
@@ -41,14 +41,14 @@ def summarize_pickups(pickups: DataFrame, model_folder: str, view: str = "labell
 
 @dataclass(frozen=True)
 class TableReport:
-    preview: list[Row]
+    preview: DataFrame
     counts: DataFrame
 
 
 def report_on_table(spark: SparkSession, table_path: str, view: str = "trips") -> TableReport:
     """Offer the trip table as ``view``, fetch its first 20 rows and answer the standing questions."""
     trips = as_view(load_trips(spark, table_path), view)
-    return TableReport(trips.take(20), busiest_first(table_reports(trips)))
+    return TableReport(evaluated(trips.limit(20)), busiest_first(table_reports(trips)))
 
 
 def publish_hourly_windows(trips: DataFrame, view: str = "hourly_counts") -> DataFrame:

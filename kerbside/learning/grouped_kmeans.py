@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.draws import DEFAULT_SEED
-from kerbside.functions.geo import squared_degrees
+from kerbside.functions.geo import cid_at, position_of_least, squared_degrees
 from kerbside.functions.literals import double
 from kerbside.learning.seeding import (
     choose_centers,
@@ -106,20 +106,17 @@ def refine_per_owner(
     def join(frame: DataFrame, per_owner: DataFrame, how: str = "inner") -> DataFrame:
         if model_bytes <= limits.broadcast_bytes:
             return frame.join(F.broadcast(per_owner), "owner", how)
-        return salted_join(frame, per_owner, "owner", ["lat", "lon"], how)
+        return salted_join(frame, per_owner, "owner", how)
 
     large = materialize(large.drop("count"), "owners")
-    locations = rows.groupBy("owner", "lat", "lon").agg(F.expr("sum(weight) AS weight"))
-    marked = join(locations, large.selectExpr("*", "true AS is_large"), "left")
-    with cached(marked) as locations:
-        moving = materialize(centers.join(large, "owner", "semi"), "centers")
+    moving = materialize(join(centers, large, "semi"), "centers")
+    condensed = join(rows, large, "semi").groupBy("owner", "lat", "lon")
+    with cached(condensed.agg(F.expr("sum(weight) AS weight"))) as locations:
         for remaining in range(iterations, -1, -1):
-            assigned = join(locations.where("is_large"), _packed(moving))
-            moving = materialize(_tally(assigned, moving, k, move=remaining > 0), "centers")
-        small = _refine_in_tasks(
-            locations.where("is_large IS NULL"), centers.join(large, "owner", "anti"), iterations
-        )
-        return materialize(small, "centers").unionByName(moving)
+            tally = _tally(join(locations, _packed(moving)), moving, k, move=remaining > 0)
+            moving = materialize(tally, "centers")
+    small = _refine_in_tasks(join(rows, large, "anti"), join(centers, large, "anti"), iterations)
+    return small.unionByName(moving)
 
 
 def _packed(centers: DataFrame) -> DataFrame:
@@ -137,7 +134,7 @@ def _tally(rows: DataFrame, centers: DataFrame, k: int, move: bool) -> DataFrame
     loads = (
         rows.selectExpr("*", f"array({distances}) AS distances")
         .selectExpr("*", "array_min(distances) AS distance")
-        .groupBy("owner", F.expr("get(cids, int(array_position(distances, distance)) - 1) AS cid"))
+        .groupBy("owner", F.expr(f"{cid_at('cids', position_of_least('distances'))} AS cid"))
         .agg(
             F.expr("sum(weight) AS pickups"),
             F.expr("sum(weight * distance) AS cost"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.geo import on_globe, squared_degrees
+from kerbside.functions.geo import cid_at, on_globe, position_of_least, squared_degrees
 from kerbside.functions.literals import double, doubles, longs
 from kerbside.model import ClusterModel
 from kerbside.operators.center_grid import CenterGrid
@@ -50,31 +50,24 @@ def with_nearest(rows: DataFrame, model: ClusterModel) -> DataFrame:
     if not model:
         raise ValueError("the model has no centres")
     rows = rows.drop(*CENTER.names)
-    return _measure_all(rows, model) if len(model) <= INLINE_CENTERS else _look_up(rows, model)
-
-
-def _measure_all(rows: DataFrame, model: ClusterModel) -> DataFrame:
-    cids, lats, lons = zip(*model.centers, strict=True)
-    distances = ", ".join(squared_degrees(double(lat), double(lon)) for lat, lon in model.points)
-    measured = rows.selectExpr("*", f"array({distances}) AS _distances").selectExpr(
-        "*", "int(array_position(_distances, array_min(_distances))) - 1 AS _nearest"
-    )
-    # A cid that cannot be null spares later joins on it from measuring again in a null check.
-    return measured.selectExpr(
-        "* EXCEPT (_distances, _nearest)",
-        f"coalesce(get({longs(cids)}, _nearest), {cids[0]}L) AS cid",
-        f"get({doubles(lats)}, _nearest) AS clat",
-        f"get({doubles(lons)}, _nearest) AS clon",
-    )
-
-
-def _look_up(rows: DataFrame, model: ClusterModel) -> DataFrame:
-    grid = CenterGrid(model)
-    distance = squared_degrees("center.clat", "center.clon")
-    nearest = f"array_min(transform(_candidates, center -> struct({distance}, center))).center"
+    if len(model) <= INLINE_CENTERS:
+        cids, lats, lons = longs(model.cids), *map(doubles, model.points.T)
+        measures = (squared_degrees(double(lat), double(lon)) for lat, lon in model.points)
+        distances = f"array({', '.join(measures)})"
+    else:
+        grid = CenterGrid(model)
+        rows = rows.selectExpr("*", f"{grid.cell_of('lat', 'lon')} AS _cell")
+        rows = rows.join(F.broadcast(grid.candidates(rows.sparkSession)), "_cell")
+        cids, lats, lons = "_cids", "_lats", "_lons"
+        distances = f"zip_with(_lats, _lons, (clat, clon) -> {squared_degrees()})"
     return (
-        rows.selectExpr("*", f"{grid.cell_of('lat', 'lon')} AS _cell")
-        .join(F.broadcast(grid.candidates(rows.sparkSession)), "_cell")
-        .selectExpr("* EXCEPT (_cell, _candidates)", f"{nearest} AS _nearest")
-        .selectExpr("* EXCEPT (_nearest)", "inline(array(_nearest))")
+        rows.selectExpr("*", f"{distances} AS _distances")
+        .selectExpr("*", f"{position_of_least('_distances')} AS _nearest")
+        .selectExpr(
+            "*",
+            f"{cid_at(cids, '_nearest')} AS cid",
+            f"get({lats}, _nearest) AS clat",
+            f"get({lons}, _nearest) AS clon",
+        )
+        .drop("_cell", "_cids", "_lats", "_lons", "_distances", "_nearest")
     )

@@ -13,7 +13,7 @@ from kerbside.schemas import CENTER
 # Refinement stops before the table could outgrow this many entries, which bounds the broadcast.
 MAX_ENTRIES = 2_000_000
 
-_CELLS_PER_CENTER = 16
+_CELLS_PER_CENTER = 32
 _GLOBE = np.array([90.0, 180.0])
 _QUARTERS = np.array([(0, 0), (0, 1), (1, 0), (1, 1)])
 # Far above floating-point error, so a centre is never ruled out by it.
@@ -55,13 +55,14 @@ class CenterGrid:
         return f"({indexes[0]} * {self.side} + {indexes[1]})"
 
     def candidates(self, spark: SparkSession) -> DataFrame:
-        """One row per cell: ``_cell`` and ``_candidates``, an array of ``cid, clat, clon``."""
-        numbers, starts = np.unique(self._cell_numbers(), return_index=True)
-        columns = [self._cids[self._members], *self._points[self._members].T]
-        lists = pa.ListArray.from_arrays(
-            np.append(starts, len(self)), pa.StructArray.from_arrays(columns, CENTER.names)
-        )
-        return spark.createDataFrame(pa.table({"_cell": numbers, "_candidates": lists}))
+        """One row per ``_cell`` with its candidates as ``_cids, _lats, _lons``, lowest cid first."""
+        numbers = self._cell_numbers()
+        members = self._members[np.lexsort((self._cids[self._members], numbers))]
+        cells, starts = np.unique(numbers, return_index=True)
+        bounds = np.append(starts, len(self))
+        values = [self._cids[members], *self._points[members].T]
+        columns = [cells, *(pa.ListArray.from_arrays(bounds, column) for column in values)]
+        return spark.createDataFrame(pa.table(columns, names=["_cell", "_cids", "_lats", "_lons"]))
 
     def _cell_numbers(self) -> np.ndarray:
         return self._cells[:, 0] * self.side + self._cells[:, 1]

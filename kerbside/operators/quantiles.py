@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def exact_percentiles(
-    counts: DataFrame, key: str, percents: Mapping[str, int], bucket_bits: int = 18
+    counts: DataFrame, key: str, percents: Mapping[str, int], bucket_bits: int = 14
 ) -> DataFrame:
     """Per ``key`` (null too), one column for each of ``percents``, named by the mapping's keys.
 

@@ -11,6 +11,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.clock import HOUR, interval, period_number, period_start
+from kerbside.functions.literals import clock_time
+from kerbside.sources.workspace import materialize
+
 # What a report can group by, in the order in which the columns are shown.
 DIMENSIONS = {"dt": "dt", "dom": "dayofmonth(dt)", "hr": "hour(dt)", "base": "base", "cid": "cid"}
 
@@ -36,10 +40,10 @@ TABLE_REPORTS: Reports = {
 }
 
 
-def count_by(trips: DataFrame, *dimensions: str, counted: str = "*") -> DataFrame:
-    """``pickups`` per group of :data:`DIMENSIONS`; ``counted="cid"`` counts labelled rows only."""
+def count_by(trips: DataFrame, *dimensions: str, total: str = "count(*)") -> DataFrame:
+    """``pickups`` per group of :data:`DIMENSIONS`, as counted by the aggregate ``total``."""
     groups = [F.expr(f"{DIMENSIONS[name]} AS {name}") for name in dimensions]
-    return trips.groupBy(*groups).agg(F.expr(f"count({counted}) AS pickups"))
+    return trips.groupBy(*groups).agg(F.expr(f"{total} AS pickups"))
 
 
 def busiest_first(counts: DataFrame) -> DataFrame:
@@ -49,7 +53,7 @@ def busiest_first(counts: DataFrame) -> DataFrame:
     return counts.orderBy(*leading, F.desc("pickups"), *groups)
 
 
-def stacked_counts(trips: DataFrame, reports: Reports) -> DataFrame:
+def stacked_counts(trips: DataFrame, reports: Reports, total: str = "count(*)") -> DataFrame:
     """Several reports from one scan, told apart by ``report``; unused group columns are null."""
     used = [name for name in DIMENSIONS if any(name in groups for groups in reports.values())]
 
@@ -58,30 +62,34 @@ def stacked_counts(trips: DataFrame, reports: Reports) -> DataFrame:
         return f"struct('{report}' AS report, {', '.join(cells)})"
 
     return (
-        count_by(trips, *used)
+        count_by(trips, *used, total=total)
         .selectExpr(f"inline(array({', '.join(map(heading, reports))}))", "pickups")
         .groupBy("report", *used)
         .agg(F.expr("sum(pickups) AS pickups"))
     )
 
 
-def earliest_counts(trips: DataFrame, limit: int = 100) -> DataFrame:
-    """The first groups by exact pickup time and cluster."""
-    return count_by(trips, "dt", "cid", counted="cid").orderBy("dt", "cid").limit(limit)
-
-
-def table_reports(trips: DataFrame) -> DataFrame:
+def table_reports(trips: DataFrame, first_groups: int = 100) -> DataFrame:
     """The standing questions about the trip table, stacked as in :func:`stacked_counts`.
 
     ``total`` and ``cluster`` count every row. The others count labelled rows, so their groups
-    without a cluster show 0. ``key_range_hours`` reaches cluster 0 through its range of keys.
+    without a cluster show 0.
+
+    Only one scan reads every trip, to count them by hour. ``key_range_hours`` reads cluster 0's
+    range of keys, and ``first_times`` the hours in which its groups must lie.
     """
+    by_hour = trips.selectExpr(f"{period_start(period_number('dt', HOUR), HOUR)} AS dt", "cid")
+    hourly = materialize(count_by(by_hour, "dt", "cid"), "hourly")
+    last_hour = hourly.orderBy("dt", "cid").limit(first_groups).selectExpr("max(dt)").first()[0]
+    early = f"dt < {clock_time(last_hour)} + {interval(HOUR)}" if last_hour else "false"
+
+    earliest = count_by(trips.where(f"dt IS NULL OR {early}"), "dt", "cid", total="count(cid)")
     parts = {
-        "total": count_by(trips),
-        "first_times": earliest_counts(trips),
-        "key_range_hours": count_by(trips.where("_id <= '1'"), "hr", "cid", counted="cid"),
+        "total": count_by(hourly, total="coalesce(sum(pickups), 0)"),
+        "first_times": earliest.orderBy("dt", "cid").limit(first_groups),
+        "key_range_hours": count_by(trips.where("_id <= '1'"), "hr", "cid", total="count(cid)"),
     }
-    stacked = stacked_counts(trips, TABLE_REPORTS).selectExpr(
+    stacked = stacked_counts(hourly, TABLE_REPORTS, "sum(pickups)").selectExpr(
         "* EXCEPT (pickups)", "IF(cid IS NULL AND report != 'cluster', 0, pickups) AS pickups"
     )
     for report, counts in parts.items():
@@ -92,7 +100,7 @@ def table_reports(trips: DataFrame) -> DataFrame:
 
 def busiest_day_hours(trips: DataFrame, limit: int = 20) -> DataFrame:
     """The combinations of day of month, hour and cluster with the most pickups, with ``place``."""
-    leaders = busiest_first(count_by(trips, "dom", "hr", "cid", counted="cid")).limit(limit)
+    leaders = busiest_first(count_by(trips, "dom", "hr", "cid", total="count(cid)")).limit(limit)
     return leaders.selectExpr("row_number() OVER (ORDER BY pickups DESC, dom, hr, cid) AS place", "*")
 
 

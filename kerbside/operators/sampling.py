@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kerbside.functions.draws import DEFAULT_SEED, uniform
 from kerbside.functions.literals import double
@@ -34,5 +35,13 @@ def split_sides(drawn: DataFrame, train_share: float = 0.7) -> DataFrame:
 
 
 def sample_per_cluster(drawn: DataFrame, size: int = 500) -> DataFrame:
-    """A uniform sample of ``size`` rows from each cluster, or all its rows if it has fewer."""
-    return top_per_group(drawn, ["cid"], "draw", size).drop("draw", "place")
+    """A uniform sample of ``size`` rows from each cluster, or all its rows if it has fewer.
+
+    The sample is the rows with the smallest draws. To spare sorting the rest, only draws that are
+    small for the cluster's size compete; the chance that too few are is below 1e-40.
+    """
+    # One row per centre of the model.
+    sizes = F.broadcast(drawn.groupBy("cid").agg(F.expr("count(*) AS _rows")))
+    contenders = drawn.join(sizes, "cid").where(f"draw * _rows < {2 * int(size) + 100}")
+    sample = top_per_group(contenders, ["cid"], "draw", size)
+    return sample.selectExpr(*drawn.drop("draw").columns)

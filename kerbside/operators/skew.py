@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 LANES = 128
 
 
+def _in_lanes(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", f"spark_partition_id() % {LANES} AS _lane")
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
     """The first ``count`` rows of each group in ``order``, numbered from 1 as ``place``.
 
@@ -23,8 +27,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, count: int)
         place = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {order})"
         return frame.selectExpr("*", f"{place} AS place").where(f"place <= {int(count)}")
 
-    laned = rows.selectExpr("*", f"spark_partition_id() % {LANES} AS _lane")
-    return best(best(laned, [*keys, "_lane"]).drop("_lane", "place"), keys)
+    return best(best(_in_lanes(rows), [*keys, "_lane"]).drop("_lane", "place"), keys)
 
 
 def with_running(
@@ -67,17 +70,14 @@ def with_running(
     )
 
 
-def salted_join(
-    rows: DataFrame, groups: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
-) -> DataFrame:
+def salted_join(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table with one row per ``key`` that is too large to broadcast.
 
-    The rows of a key are dealt into lanes by a hash of ``spread_by``, and the other side is
+    The rows of a key keep apart in lanes, by the task that they come from, and the other side is
     repeated for each lane. For inner, left, semi and anti joins.
     """
-    dealt = rows.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {LANES}) AS _lane")
     repeated = groups.selectExpr("*", f"explode(sequence(0, {LANES - 1})) AS _lane")
-    return dealt.join(repeated.hint("merge"), [key, "_lane"], how).drop("_lane")
+    return _in_lanes(rows).join(repeated.hint("merge"), [key, "_lane"], how).drop("_lane")
 
 
 def repeat_rows(rows: DataFrame, times: str, chunk: int = 10_000) -> DataFrame:

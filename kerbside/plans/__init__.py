@@ -7,3 +7,25 @@ write goes to a new scratch folder, so they never change the data folder.
 Where plain SQL can state a result, a constant beside the query does so for DuckDB. It is written
 the obvious way, without regard to scale, and the tests compare the query with it.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalogue() -> dict[str, Query]:
+    """Every query in this package, by name."""
+    queries = {}
+    for module in pkgutil.iter_modules(__path__, f"{__name__}."):
+        for name, function in inspect.getmembers(importlib.import_module(module.name)):
+            if inspect.isfunction(function) and function.__module__ == module.name:
+                if list(inspect.signature(function).parameters) == ["spark", "folder"]:
+                    queries[name] = function
+    return dict(sorted(queries.items()))

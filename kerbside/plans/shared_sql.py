@@ -45,6 +45,11 @@ FILE_ROWS = f"""(
         FROM pickup_lines
         WHERE line_no <> 1 AND trim(line_text, ' ') <> ''))"""
 
+GOOD_LINES = f"""(
+    SELECT {_TYPED_FIELDS}, f[4] AS base
+    FROM (SELECT string_split(line_text, ',') AS f FROM pickup_lines WHERE line_no <> 1)
+    WHERE len(f) = 4 AND {ON_GLOBE})"""
+
 RECORDS = f"""(
     SELECT *, CASE
         WHEN coalesce(octet_length(msg_value), 0) = 0 THEN 'empty'

@@ -115,7 +115,7 @@ def stream_switch_model(spark: SparkSession, folder: str) -> DataFrame:
     topic, run = FolderTopic(f"{work}/pickups"), StreamRun(f"{work}/checkpoint")
     for _ in replay(data.records(), topic, 2):
         finish(enrichment.start_scheduled_enrichment(spark, topic, schedule, f"{work}/trips", run))
-    trips = enrichment.scheduled_output(f"{work}/trips").read(spark)
+    trips = enrichment.scheduled_output(spark, f"{work}/trips").read()
     return trips.selectExpr(*POSITION.names, "model", "_id", *CENTER.names)
 
 

@@ -32,31 +32,32 @@ class TopicEnd(NamedTuple):
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a Kafka-compatible broker. Needs Spark's Kafka connector on the class path."""
+    """A topic on a Kafka-compatible broker. Spark's ``connector`` must be on the class path."""
 
     servers: str
     name: str
     group_id: str | None = None
+    connector: str = "kafka"
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return _from_kafka(spark.read.format("kafka").options(**self._source_options()).load())
+        return _from_kafka(spark.read.load(format=self.connector, **self._source_options()))
 
     def stream(self, spark: SparkSession, max_records: int | None = None) -> DataFrame:
         """Follow the topic from its earliest offsets, going on past offsets that were lost."""
-        reader = spark.readStream.format("kafka").options(**self._source_options())
         cap = max_records or BROKER_BATCH_RECORDS
-        return _from_kafka(reader.option("maxOffsetsPerTrigger", cap).load())
+        reader = spark.readStream.option("maxOffsetsPerTrigger", cap)
+        return _from_kafka(reader.load(format=self.connector, **self._source_options()))
 
     def end(self, spark: SparkSession) -> TopicEnd:
         """A broker hands out offsets itself, so a publisher has nothing to carry on from."""
         return TopicEnd(0, 0)
 
     def publish(self, records: DataFrame) -> None:
-        _to_kafka(records).write.format("kafka").options(**self._sink_options()).save(mode="append")
+        _to_kafka(records).write.save(format=self.connector, mode="append", **self._sink_options())
 
     def sink(self, records: DataFrame) -> DataStreamWriter:
         """A stream writer. Kafka delivers at least once: a retried batch may be sent again."""
-        return _to_kafka(records).writeStream.format("kafka").options(**self._sink_options())
+        return _to_kafka(records).writeStream.format(self.connector).options(**self._sink_options())
 
     def _source_options(self) -> dict[str, str]:
         group = {"kafka.group.id": self.group_id} if self.group_id else {}

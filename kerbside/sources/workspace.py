@@ -63,5 +63,5 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 
 def evaluated(frame: DataFrame) -> DataFrame:
-    """Compute a frame with about one row per centre now, while its input is still cached."""
-    return local_frame(frame.sparkSession, frame.collect(), frame.schema)
+    """Compute a small frame now, such as one with a row per centre, and keep it as a local table."""
+    return frame.sparkSession.createDataFrame(frame.toArrow(), frame.schema)

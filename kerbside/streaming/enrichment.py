@@ -19,7 +19,7 @@ from kerbside.sources.model_store import load_model
 from kerbside.sources.topics import Topic
 from kerbside.sources.trip_table import trip_table
 from kerbside.sources.workspace import cached
-from kerbside.streaming.outputs import FileOutput, SplitOutput
+from kerbside.streaming.outputs import SplitOutput
 from kerbside.streaming.runs import StreamRun, each_batch
 
 
@@ -113,8 +113,8 @@ class ScheduledModel:
     padded_keys: bool = False
 
 
-def scheduled_output(path: str) -> FileOutput:
-    return FileOutput(path, schema_of(POSITION, TRIP, model=TEXT))
+def scheduled_output(spark: SparkSession, path: str) -> BatchLog:
+    return BatchLog(spark, path, schema_of(POSITION, TRIP, model=TEXT))
 
 
 def start_scheduled_enrichment(
@@ -130,16 +130,21 @@ def start_scheduled_enrichment(
     if not schedule or None in switches or switches != sorted(set(switches)):
         raise ValueError("after the first model, each needs a starting time later than the last")
 
-    records = topic.stream(spark, run.max_records)
-    parts = []
-    for entry, since, until in zip(schedule, [None, *switches], [*switches, None], strict=True):
-        due = records
-        if since:
-            due = due.where(f"msg_timestamp >= {clock_time(since)}")
-        if until:
-            due = due.where(f"msg_timestamp < {clock_time(until)}")
-        model = load_model(spark, entry.folder)
+    models = [load_model(spark, entry.folder) for entry in schedule]
+    passed = [f"int(msg_timestamp >= {clock_time(switch)})" for switch in switches]
+    output = scheduled_output(spark, path)
+
+    def under_model(records: DataFrame, number: int) -> DataFrame:
+        entry, model = schedule[number], models[number]
+        due = parse_messages(records.where(f"{' + '.join(['0', *passed])} = {number}"))
         digits = len(str(max(model.cids))) if entry.padded_keys else None
-        parts.append(enrich(parse_messages(due), model, digits).withColumn("model", F.lit(entry.name)))
-    writer = scheduled_output(path).writer(reduce(DataFrame.unionByName, parts))
+        return enrich(due, model, digits).withColumn("model", F.lit(entry.name))
+
+    # The models part ways inside the batch. As branches of the stream itself they would count as
+    # several sources, and a checkpoint does not survive a change in their number.
+    def store(batch: DataFrame, name: str) -> None:
+        parts = (under_model(batch, number) for number in range(len(schedule)))
+        output.append(reduce(DataFrame.unionByName, parts), name)
+
+    writer = each_batch(topic.stream(spark, run.max_records), store)
     return run.start(spark, writer, "scheduled_enrichment")
