@@ -1,5 +1 @@
-"""Scalar building blocks.
-
-Each function takes and returns Spark SQL expression text, so that one definition serves
-``selectExpr``, streaming plans and ``CREATE FUNCTION`` alike and always runs inside the JVM.
-"""
+"""Column expressions for times, locations, row keys and text. All of them run inside the JVM."""

@@ -1,48 +1,64 @@
 """Arithmetic on zone-less clock times.
 
 ``date_trunc``, ``timestampdiff`` and ``unix_millis`` pass through the session's time zone and so
-move times that fall into a daylight-saving gap. Interval arithmetic does not, and everything
-here is built from it.
+move times that fall into a daylight-saving gap. Time windows and interval arithmetic do not, and
+everything here is built from them.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from kerbside.functions.literals import clock_time
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from kerbside.functions.general import quotient
 
 MICROSECOND = timedelta(microseconds=1)
 MILLISECOND = timedelta(milliseconds=1)
+SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
 HOURS_PER_WEEK = 168
 
 EPOCH = datetime(1970, 1, 1)
-# Counting from the first Monday of the calendar keeps counts positive, so division is a floor.
-_ORIGIN = datetime(1, 1, 1)
 
 
-def interval(length: timedelta) -> str:
-    return f"INTERVAL '{length.total_seconds():.6f}' SECOND"
+def clock_time(value: datetime) -> Column:
+    """A zone-less literal. Aware times are refused because the tables hold plain clock times."""
+    if value.tzinfo is not None:
+        raise ValueError(f"expected a time without a zone, got {value.isoformat()}")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
 
+def period_start(time: Column | str, length: timedelta, every: timedelta | None = None) -> Column:
+    """The start of the period of ``length`` that holds ``time``.
 
-def period_number(time: str, length: timedelta) -> str:
-    """The number of the period of ``length`` that holds ``time``; neighbours differ by one."""
-    return f"(({time} - {clock_time(_ORIGIN)}) div {interval(length)})"
+    This is a time window, so selecting it drops the rows without a time. With ``every``, periods
+    start that often and overlap, and a row is repeated for each one that holds it.
+    """
+    durations = (f"{span // MICROSECOND} microseconds" for span in (length, every or length))
+    return F.window(time, *durations)["start"]
 
 
-def period_start(number: str, length: timedelta) -> str:
-    """The first instant of a period; the inverse of :func:`period_number`."""
-    return f"({clock_time(_ORIGIN)} + ({number}) * {interval(length)})"
+def periods_since_epoch(time: Column, length: timedelta) -> Column:
+    """The whole periods from 1970 to ``time``, rounded down, reading the clock time as UTC."""
+    # Counting from the start of the calendar keeps the dividend positive, so division is a floor.
+    return quotient(time - clock_time(datetime.min), length) - (EPOCH - datetime.min) // length
 
 
-def epoch_millis(time: str) -> str:
+def epoch_millis(time: Column) -> Column:
     """Whole milliseconds since 1970, reading the clock time as UTC."""
-    return f"({period_number(time, MILLISECOND)} - {(EPOCH - _ORIGIN) // MILLISECOND})"
+    return periods_since_epoch(time, MILLISECOND)
+
+
+def after_periods(start: datetime, count: Column, length: timedelta) -> Column:
+    """The clock time ``count`` periods of ``length`` after ``start``."""
+    return clock_time(start) + F.lit(length) * count
 
 
-def from_epoch_millis(millis: str) -> str:
+def from_epoch_millis(millis: Column) -> Column:
     """The UTC clock time of a count of milliseconds since 1970."""
-    return f"({clock_time(EPOCH)} + ({millis}) * {interval(MILLISECOND)})"
+    return after_periods(EPOCH, millis, MILLISECOND)
 
 
 def millis_of(time: datetime) -> int:

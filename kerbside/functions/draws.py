@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # The seed of every split and sample unless the caller gives another.
 DEFAULT_SEED = 5043
 
+_FRACTION_BITS = 52
+
 
-def uniform(seed: int, *identity: str) -> str:
+def uniform(seed: int, *identity: Column | str) -> Column:
     """A number strictly between 0 and 1 that depends only on the seed and a row's ``identity``."""
-    bits = f"shiftrightunsigned(xxhash64({int(seed)}L, {', '.join(identity)}), 12)"
-    return f"(({bits} + 0.5D) / {2**52}D)"
+    digest = F.xxhash64(F.lit(seed).cast("bigint"), *identity)
+    return (F.shiftrightunsigned(digest, 64 - _FRACTION_BITS) + 0.5) / 2.0**_FRACTION_BITS

@@ -1,56 +1,69 @@
-"""Validity of coordinates, distances and grid cells."""
+"""Validity of locations, distances and grid cells, for rows that have ``lat`` and ``lon``."""
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 EARTH_RADIUS_KM = 6371
 
 
-def on_globe(lat: str = "lat", lon: str = "lon") -> str:
-    """True for a usable location; false for NaN and out-of-range values, null for missing ones."""
+def on_globe_sql(lat: str = "lat", lon: str = "lon") -> str:
+    """:func:`on_globe` as SQL text."""
     return f"({lat} >= -90 AND {lat} <= 90 AND {lon} >= -180 AND {lon} <= 180)"
 
 
-def off_globe(lat: str = "lat", lon: str = "lon") -> str:
-    """True for every location that is not usable, missing ones included; never null."""
-    return f"({on_globe(lat, lon)} IS NOT TRUE)"
+def on_globe() -> Column:
+    """True for a usable location; false for NaN and out-of-range values, null for missing ones."""
+    return F.expr(on_globe_sql())
 
 
-def squared_degrees(to_lat: str = "clat", to_lon: str = "clon") -> str:
-    """Squared Euclidean distance from ``lat, lon`` in degrees: the measure k-means minimises."""
-    return f"(pow(lat - {to_lat}, 2D) + pow(lon - {to_lon}, 2D))"
+def off_globe() -> Column:
+    """True for every location that is not usable, missing ones included; never null."""
+    return F.expr(f"{on_globe_sql()} IS NOT TRUE")
+
 
+def squared_degrees_sql(to_lat: str, to_lon: str) -> str:
+    """SQL text for the squared Euclidean distance in degrees: the measure k-means minimises."""
+    # Products take half the time of pow(), and this is the innermost loop of most jobs.
+    return f"(lat - {to_lat}) * (lat - {to_lat}) + (lon - {to_lon}) * (lon - {to_lon})"
 
-def position_of_least(distances: str) -> str:
-    """The position, from 0, of the first least value in an array of distances."""
-    return f"int(array_position({distances}, array_min({distances})) - 1)"
 
+def squared_degrees_to(lat: float, lon: float) -> Column:
+    """The squared distance in degrees to a fixed point."""
+    return F.expr(squared_degrees_sql(f"({float(lat)}D)", f"({float(lon)}D)"))
 
-def cid_at(cids: str, position: str) -> str:
-    """The cluster number at a position of an array, declared never to be null.
 
-    Otherwise a later join on it makes Spark add a null check that measures all distances again.
-    """
-    return f"coalesce(get({cids}, {position}), -1L)"
+def squared_degrees_to_center() -> Column:
+    """The squared distance in degrees to the row's centre, ``clat, clon``."""
+    return F.expr(squared_degrees_sql("clat", "clon"))
 
 
-def great_circle_km(to_lat: str = "clat", to_lon: str = "clon") -> str:
-    """Haversine distance from ``lat, lon``, accurate down to the shortest distances."""
-    haversine = (
-        f"pow(sin(radians(lat - {to_lat}) / 2), 2D) + cos(radians(lat)) * cos(radians({to_lat}))"
-        f" * pow(sin(radians(lon - {to_lon}) / 2), 2D)"
+def great_circle_km(to_lat: str, to_lon: str) -> Column:
+    """The distance to the location in two other columns, accurate down to the shortest ones."""
+    haversine = F.expr(
+        f"""pow(sin(radians(lat - {to_lat}) / 2), 2)
+        + cos(radians(lat)) * cos(radians({to_lat})) * pow(sin(radians(lon - {to_lon}) / 2), 2)"""
     )
-    return f"({2 * EARTH_RADIUS_KM} * asin(sqrt(least({haversine}, 1D))))"
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
+
+
+def km_to_center() -> Column:
+    """The great-circle distance to the row's centre."""
+    return great_circle_km("clat", "clon")
 
 
-def space_coordinates() -> dict[str, str]:
-    """``lat, lon`` as kilometres from the Earth's centre: no seam at the poles or the date line."""
+def space_coordinates() -> dict[str, Column]:
+    """``x, y, z`` in kilometres from the Earth's centre: no seam at the poles or the date line."""
+    lat, lon = F.radians("lat"), F.radians("lon")
+    from_axis = EARTH_RADIUS_KM * F.cos(lat)
     return {
-        "x": f"({EARTH_RADIUS_KM} * cos(radians(lat)) * cos(radians(lon)))",
-        "y": f"({EARTH_RADIUS_KM} * cos(radians(lat)) * sin(radians(lon)))",
-        "z": f"({EARTH_RADIUS_KM} * sin(radians(lat)))",
+        "x": from_axis * F.cos(lon),
+        "y": from_axis * F.sin(lon),
+        "z": EARTH_RADIUS_KM * F.sin(lat),
     }
 
 
-def grid_cell(degrees: str, per_degree: int | str) -> str:
-    """The index of the grid cell that holds a coordinate."""
-    return f"floor({degrees} * {per_degree})"
+def grid_cell(per_degree: Column | int) -> list[Column]:
+    """``cell_lat, cell_lon``: the row's place in a grid with so many cells per degree."""
+    return [F.floor(F.col(axis) * per_degree).alias(f"cell_{axis}") for axis in ("lat", "lon")]

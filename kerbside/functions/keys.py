@@ -8,43 +8,50 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from kerbside.functions.clock import from_epoch_millis, millis_of
 
 LONG_MAX = 9223372036854775807
 
 # A dated key: cluster digits, an underscore and a reverse timestamp between 2002 and 2034.
 _DATED_KEY = r"^[0-9]+_9223370[0-9]{12}\z"
+_RDT_DIGITS = 19
 
 
-def reverse_timestamp(millis: str) -> str:
-    return f"CAST({LONG_MAX} - ({millis}) AS STRING)"
+def reverse_timestamp(millis: Column) -> Column:
+    """The ``rdt`` of a send time in epoch milliseconds."""
+    return (LONG_MAX - millis).cast("string")
 
 
-def row_key(cid: str = "cid", rdt: str = "rdt", digits: int | None = None) -> str:
+def row_key(cid: Column, rdt: Column | str, digits: int | None = None) -> Column:
     """The key of a trip. Padding ``cid`` to ``digits`` keeps more than ten clusters in order."""
-    prefix = f"CAST({cid} AS STRING)"
+    prefix = cid.cast("string")
     if digits is not None:
-        prefix = f"lpad({prefix}, greatest({digits}, length({prefix})), '0')"
-    return f"concat({prefix}, '_', {rdt})"
+        prefix = F.lpad(prefix, F.greatest(F.lit(digits), F.length(prefix)), "0")
+    return F.concat(prefix, F.lit("_"), rdt)
 
 
-def key_suffix(key: str = "_id") -> str:
+def key_suffix(key: str = "_id") -> Column:
     """What follows the first underscore, null if there is none."""
-    return f"IF(contains({key}, '_'), substring({key}, instr({key}, '_') + 1), NULL)"
+    underscore = F.instr(key, "_")
+    return F.when(underscore > 0, F.substr(key, underscore + 1))
 
 
-def is_dated(key: str = "_id") -> str:
-    return f"({key} RLIKE r'{_DATED_KEY}')"
+def is_dated(key: str = "_id") -> Column:
+    """Whether a key has the regular form, from which its send time can be read."""
+    return F.col(key).rlike(_DATED_KEY)
 
 
-def sent_millis(key: str = "_id") -> str:
-    """The send time of a dated key in epoch milliseconds, null for any other key."""
-    return f"IF({is_dated(key)}, {LONG_MAX} - CAST(right({key}, 19) AS BIGINT), NULL)"
+def sent_millis(dated_key: str = "_id") -> Column:
+    """The send time in epoch milliseconds, for a key that is known to be dated."""
+    return F.try_subtract(F.lit(LONG_MAX), F.right(dated_key, F.lit(_RDT_DIGITS)).try_cast("long"))
 
 
-def sent_at(key: str = "_id") -> str:
-    """:func:`sent_millis` as a UTC clock time."""
-    return from_epoch_millis(sent_millis(key))
+def sent_at(key: str = "_id") -> Column:
+    """The send time of a dated key as a UTC clock time, null for any other key."""
+    return F.when(is_dated(key), from_epoch_millis(sent_millis(key)))
 
 
 def key_at(cid: int, sent: datetime) -> str:

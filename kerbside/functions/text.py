@@ -2,6 +2,9 @@
 
 Spark's casts are generous: they take ``2025-3-1``, ``1.5d``, ``0x1p3`` and ``NaN``. These readers
 check the spelling first and give null for anything else, whether or not ANSI mode is on.
+
+They are SQL text rather than columns because the message parser that is built from them must
+also be the body of a SQL function.
 """
 
 from __future__ import annotations
@@ -10,23 +13,19 @@ _TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _DECIMAL = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
-def parse_time(text: str) -> str:
+def time_sql(text: str) -> str:
     """Exactly ``yyyy-MM-dd HH:mm:ss`` and a time that exists in the calendar, else null."""
     return f"IF({text} RLIKE r'{_TIME}', try_cast({text} AS TIMESTAMP_NTZ), NULL)"
 
 
-def parse_decimal(text: str) -> str:
+def decimal_sql(text: str) -> str:
     """ASCII digits with optional sign, point, exponent and surrounding spaces, else null.
 
-    An exponent too large for a double gives an infinity; see :func:`finite`.
+    An exponent too large for a double gives an infinity; see :func:`finite_sql`.
     """
     return f"IF({text} RLIKE r'{_DECIMAL}', try_cast({text} AS DOUBLE), NULL)"
 
 
-def is_finite(number: str) -> str:
-    return f"(abs({number}) < double('Infinity'))"
-
-
-def finite(number: str) -> str:
+def finite_sql(number: str) -> str:
     """The number itself, or null in place of NaN and the infinities."""
-    return f"IF({is_finite(number)}, {number}, NULL)"
+    return f"IF(abs({number}) < double('Infinity'), {number}, NULL)"

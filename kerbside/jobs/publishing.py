@@ -9,10 +9,12 @@ from time import monotonic, sleep, time_ns
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.functions.general import quotient
+from kerbside.operators.lines import data_lines
 from kerbside.operators.publishing import in_sending_order, stamp
-from kerbside.sources.pickup_files import PickupFiles, data_lines
+from kerbside.sources.pickup_files import PickupFiles
 from kerbside.sources.topics import Topic
-from kerbside.sources.workspace import evaluated, materialize
+from kerbside.workspace import evaluated, materialize
 
 
 def publish_files(
@@ -53,7 +55,7 @@ def publish_lines(
     burst, started = math.ceil(rate * burst_seconds), monotonic()
     for first in range(0, numbered.count(), burst):
         sleep(max(0.0, started + first / rate - monotonic()))
-        due = numbered.where(f"position >= {first} AND position < {first + burst}")
+        due = numbered.where(F.col("position").between(first, first + burst - 1))
         send(due, max(1, int(1000 / rate)))
 
 
@@ -62,11 +64,12 @@ def replay(records: DataFrame, topic: Topic, instalments: int) -> Iterator[int]:
 
     Yields the number of each instalment once it is published, so the caller sets the pace.
     """
-    spans = records.groupBy("msg_partition").agg(
-        F.expr("min(msg_offset) AS first"), F.expr("max(msg_offset) - min(msg_offset) + 1 AS span")
-    )
+    first, last = F.min("msg_offset"), F.max("msg_offset")
+    stretch = quotient(last - first, instalments) + 1
     # One row per partition of the topic.
-    placed = records.join(F.broadcast(evaluated(spans)), "msg_partition")
+    spans = records.groupBy("msg_partition").agg(first.alias("first"), stretch.alias("stretch"))
+    placed = records.join(evaluated(spans), "msg_partition")
+    instalment = quotient(F.col("msg_offset") - F.col("first"), F.col("stretch"))
     for number in range(instalments):
-        topic.publish(placed.where(f"(msg_offset - first) * {instalments} div span = {number}"))
+        topic.publish(placed.where(instalment == number))
         yield number + 1

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.operators.assign import label
+from kerbside.operators.assign import label, score
 from kerbside.operators.reports import (
     CLUSTER_SUMMARIES,
     busiest_first,
@@ -19,11 +19,17 @@ from kerbside.operators.reports import (
     table_reports,
 )
 from kerbside.operators.sketches import DAILY_SUMMARY, daily_summaries
-from kerbside.sources.commits import Versions
+from kerbside.schemas import INT, LONG, TEXT, TIME, schema_of
+from kerbside.sources.folders import BatchLog, Versions
 from kerbside.sources.keyed_table import KeyedTable
 from kerbside.sources.model_store import load_model
 from kerbside.sources.trip_table import load_trips
-from kerbside.sources.workspace import evaluated, materialize
+from kerbside.workspace import evaluated
+
+PREVIEW_ROWS = 20
+INTERIM_REPORT = schema_of(
+    deliveries=INT, report=TEXT, dt=TIME, dom=INT, hr=INT, cid=LONG, pickups=LONG
+)
 
 
 def as_view(frame: DataFrame, name: str) -> DataFrame:
@@ -32,26 +38,38 @@ def as_view(frame: DataFrame, name: str) -> DataFrame:
     return frame
 
 
-def summarize_pickups(pickups: DataFrame, model_folder: str, view: str = "labelled_pickups") -> DataFrame:
-    """Label pickups with a saved model, offer them as ``view``, and summarise them busiest first."""
+def score_pickups(pickups: DataFrame, model_folder: str, view: str = "model_centers") -> DataFrame:
+    """Attach a saved model's clusters to all pickups, and offer its centres as ``view``."""
+    model = load_model(pickups.sparkSession, model_folder)
+    as_view(model.to_frame(pickups.sparkSession), view)
+    return score(pickups, model)
+
+
+def summarize_pickups(
+    pickups: DataFrame, model_folder: str, view: str = "labelled_pickups"
+) -> DataFrame:
+    """Label pickups with a saved model, offer them as ``view``, and count them, busiest first."""
     labelled = as_view(label(pickups, load_model(pickups.sparkSession, model_folder)), view)
     summaries = busiest_first(stacked_counts(labelled, CLUSTER_SUMMARIES))
-    return summaries.selectExpr("report", "cid", "base", "hr", "pickups")
+    return summaries.select("report", "cid", "base", "hr", "pickups")
 
 
 @dataclass(frozen=True)
 class TableReport:
+    """The first rows of the trip table and the answers to the standing questions."""
+
     preview: DataFrame
     counts: DataFrame
 
 
 def report_on_table(spark: SparkSession, table_path: str, view: str = "trips") -> TableReport:
-    """Offer the trip table as ``view``, fetch its first 20 rows and answer the standing questions."""
+    """Offer the trip table as ``view``, fetch its first rows and answer the standing questions."""
     trips = as_view(load_trips(spark, table_path), view)
-    return TableReport(evaluated(trips.limit(20)), busiest_first(table_reports(trips)))
+    return TableReport(evaluated(trips.limit(PREVIEW_ROWS)), busiest_first(table_reports(trips)))
 
 
 def publish_hourly_windows(trips: DataFrame, view: str = "hourly_counts") -> DataFrame:
+    """Offer the trips per cluster and clock hour as ``view``."""
     return as_view(hourly_windows(trips), view)
 
 
@@ -65,32 +83,35 @@ def store_daily_summaries(labelled: DataFrame, folder: str) -> DataFrame:
 
     Returns all stored summaries, so a daily run passes only the new day's pickups.
     """
-    table = KeyedTable(
-        labelled.sparkSession, folder, DAILY_SUMMARY, ("cid", "pickup_date"), compact_after=30
-    )
+    table = KeyedTable(labelled.sparkSession, folder, DAILY_SUMMARY, key=("cid", "pickup_date"))
     table.create_if_missing().upsert(daily_summaries(labelled))
     return table.read()
 
 
 def report_during_stream(
-    spark: SparkSession, table_path: str, query: StreamingQuery, deliveries: Iterable[int]
+    spark: SparkSession,
+    table_path: str,
+    query: StreamingQuery,
+    deliveries: Iterable[int],
+    folder: str,
 ) -> DataFrame:
     """Report on the trip table from a session of its own while ``query`` is writing to it.
 
     The table is opened before each of ``deliveries`` to the stream's topic, and the reports run
-    while the stream stores that delivery; one more follows at the end. ``deliveries`` in the result
-    says how many the table held when it was opened, and no report sees anything of a later one.
+    while the stream stores that delivery; one more follows at the end. They gather in ``folder``.
+    ``deliveries`` in the result says how many the table held when it was opened, and no report
+    sees anything of a later one.
     """
-    reader = spark.newSession()
+    reader, reports = spark.newSession(), BatchLog(spark, folder, INTERIM_REPORT)
 
-    def report(trips: DataFrame, delivered: int) -> DataFrame:
-        counts = table_reports(trips).selectExpr(f"{delivered} AS deliveries", "*")
-        return materialize(counts, "report")
+    def open_report(delivered: int) -> DataFrame:
+        counts = table_reports(load_trips(reader, table_path))
+        return counts.withColumn("deliveries", F.lit(delivered))
 
-    reports, opened = [], (load_trips(reader, table_path), 0)
+    pending = open_report(0)
     for delivered in deliveries:
-        reports.append(report(*opened))
+        reports.append(pending)
         query.processAllAvailable()
-        opened = load_trips(reader, table_path), delivered
-    reports.append(report(*opened))
-    return reduce(DataFrame.union, reports)
+        pending = open_report(delivered)
+    reports.append(pending)
+    return reports.read()

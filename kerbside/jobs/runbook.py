@@ -5,21 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from kerbside.jobs.publishing import publish_lines
-from kerbside.jobs.training import FitSettings, fit_and_save
-from kerbside.operators.publishing import inspect_lines
+from kerbside.jobs.training import DEFAULT_FIT, FitSettings, fit_and_save
+from kerbside.operators.fit import for_every_center
+from kerbside.operators.lines import data_lines, inspect_for_publishing
 from kerbside.operators.reports import count_by
-from kerbside.schemas import PICKUP_LINE
-from kerbside.sources.commits import Versions
-from kerbside.sources.pickup_files import data_lines
+from kerbside.schemas import PICKUP_LINE, conform
+from kerbside.sources.folders import Versions
 from kerbside.sources.topics import FolderTopic, Topic
 from kerbside.sources.trip_table import trip_table
-from kerbside.sources.workspace import cached
 from kerbside.streaming.enrichment import start_enrichment
 from kerbside.streaming.runs import StreamRun, finish
+from kerbside.workspace import cached, side_by_side
 
 
 def run_all_stages(
-    lines: DataFrame, folder: str, topic: Topic | None = None, settings: FitSettings = FitSettings()
+    lines: DataFrame, folder: str, topic: Topic | None = None, settings: FitSettings = DEFAULT_FIT
 ) -> DataFrame:
     """Train on the files' lines, publish them, store the enriched stream and count it per centre.
 
@@ -29,18 +29,19 @@ def run_all_stages(
     spark = lines.sparkSession
     table = trip_table(spark, f"{folder}/trips").create()
     topic = topic or FolderTopic(f"{folder}/pickups")
-    model_folder = f"{folder}/model"
-
-    with cached(inspect_lines(data_lines(lines))) as inspected:
-        bad = inspected.where("NOT is_good").selectExpr(*PICKUP_LINE.names)
-        Versions(spark, f"{folder}/bad_lines").write(bad)
-        good = inspected.where("is_good")
-        model = fit_and_save(good.selectExpr("lat", "lon"), model_folder, settings)
-        if model:
-            publish_lines(good, topic)
+    model_folder, quarantine = f"{folder}/model", f"{folder}/bad_messages"
+
+    with cached(inspect_for_publishing(data_lines(lines))) as inspected:
+        good, bad = inspected.where("is_good"), inspected.where("NOT is_good")
+        Versions(spark, f"{folder}/bad_lines").write(conform(bad, PICKUP_LINE))
+        model, _ = side_by_side(
+            spark,
+            lambda: fit_and_save(good, model_folder, settings),
+            lambda: publish_lines(good, topic),
+        )
     if model:
         run = StreamRun(f"{folder}/checkpoint")
-        finish(start_enrichment(spark, topic, model_folder, table.path, f"{folder}/bad_messages", run))
+        finish(start_enrichment(spark, topic, model_folder, table.path, quarantine, run))
 
     stored = count_by(table.read(), "cid").withColumnRenamed("pickups", "trips")
-    return model.to_frame(spark).join(stored, "cid", "left").fillna(0, ["trips"])
+    return for_every_center(stored, model, "trips")

@@ -8,34 +8,41 @@ from datetime import datetime
 
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside.functions.draws import DEFAULT_SEED
-from kerbside.functions.geo import off_globe
-from kerbside.learning import kmeans
+from kerbside.functions.geo import on_globe
+from kerbside.learning import kmeans, numbering
 from kerbside.learning.selection import challenge
 from kerbside.model import ClusterModel
 from kerbside.operators.assign import label, usable
-from kerbside.operators.fit import center_loads, weighted_locations
+from kerbside.operators.fit import center_loads, for_every_center
+from kerbside.operators.lines import keep_text_of_rejects, rejects
 from kerbside.operators.reports import CLUSTER_SUMMARIES, busiest_first, count_by, stacked_counts
-from kerbside.operators.sampling import split_sides, with_scan_draw
-from kerbside.schemas import LABELLED_PICKUP, PICKUP, PICKUP_FIELDS
-from kerbside.sources.commits import Versions
-from kerbside.sources.json_export import in_time_order
+from kerbside.operators.sampling import is_training, split_sides, with_scan_draw
+from kerbside.operators.skew import sort_evenly
+from kerbside.schemas import LABELLED_PICKUP, LONG, conform
+from kerbside.sources.folders import Versions
 from kerbside.sources.model_store import load_model, save_model
 from kerbside.sources.pickup_files import PickupFiles
-from kerbside.sources.workspace import cached, evaluated
+from kerbside.workspace import cached, evaluated, side_by_side
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class FitSettings:
+    """How to fit a model from scratch. The seed governs both the split and the starting centres."""
+
     k: int = 10
     max_iterations: int = 10
     train_share: float = 0.7
     seed: int = DEFAULT_SEED
 
 
+DEFAULT_FIT = FitSettings()
+
+
 @dataclass(frozen=True)
 class Training:
     """What a training run found. Its frames read the results that it wrote."""
@@ -49,20 +56,23 @@ class Training:
     labelled: DataFrame
 
 
+def _training_locations(rows: DataFrame, settings: FitSettings) -> DataFrame:
+    drawn = with_scan_draw(rows.select("lat", "lon"), settings.seed)
+    return kmeans.condense(split_sides(drawn, settings.train_share).where(is_training()))
+
+
 def fit_and_save(rows: DataFrame, model_folder: str, settings: FitSettings) -> ClusterModel:
-    """Fit a model to a random share of freshly scanned rows, save it and return it as reloaded.
+    """Fit a model to a random share of freshly scanned rows, save it and check that it reloads.
 
     Without usable training rows the model is empty, and an earlier saved one stays in place.
     """
-    spark = rows.sparkSession
-    sided = split_sides(with_scan_draw(rows, settings.seed), settings.train_share)
-    with cached(weighted_locations(sided.where("side = 'train'"))) as locations:
-        model = kmeans.fit(locations, settings.k, settings.max_iterations, settings.seed)
+    locations = _training_locations(rows, settings)
+    model = kmeans.fit(locations, settings.k, settings.max_iterations, settings.seed)
     if not model:
         log.warning("no usable training rows; %s is left as it is", model_folder)
         return model
-    save_model(spark, model, model_folder)
-    if load_model(spark, model_folder) != model:
+    save_model(rows.sparkSession, model, model_folder)
+    if load_model(rows.sparkSession, model_folder) != model:
         raise RuntimeError(f"the model in {model_folder} is not the one that was just saved")
     return model
 
@@ -72,7 +82,7 @@ def train_from_files(
     files: PickupFiles,
     model_folder: str,
     output_folder: str,
-    settings: FitSettings = FitSettings(),
+    settings: FitSettings = DEFAULT_FIT,
 ) -> Training:
     """Fit and save a model, label every pickup and report where and when pickups concentrate.
 
@@ -83,69 +93,83 @@ def train_from_files(
     def deliver(name: str, frame: DataFrame) -> DataFrame:
         return Versions(spark, f"{output_folder}/{name}").write(frame)
 
-    # Parsing text is the costly part, so it is done once; raw fields are kept only where needed.
-    raw = f"IF({off_globe()}, struct(file_name, {', '.join(PICKUP_FIELDS.names)}), NULL) AS raw"
-    with cached(files.read(spark).selectExpr(*PICKUP.names, raw)) as rows:
-        unusable = deliver("unusable", rows.where("raw IS NOT NULL").selectExpr("raw.*"))
-        unusable_count = unusable.count()
+    with cached(keep_text_of_rejects(files.read(spark), on_globe())) as rows:
+        unusable = deliver("unusable", rejects(rows))
+        model, unusable_count, bases = side_by_side(
+            spark,
+            lambda: fit_and_save(rows, model_folder, settings),
+            unusable.count,
+            lambda: deliver("bases", rows.select("base").distinct()),
+        )
         log.info("set aside %d rows without a usable location", unusable_count)
 
-        model = fit_and_save(rows.selectExpr("lat", "lon"), model_folder, settings)
-        labelled = label(rows, model).selectExpr(*LABELLED_PICKUP.names)
-        labelled = deliver("labelled", in_time_order(labelled))
-        return Training(
-            model,
-            loads=evaluated(center_loads(rows, model)),
-            unusable=unusable,
-            unusable_count=unusable_count,
-            bases=deliver("bases", rows.selectExpr("base").distinct()),
-            summaries=deliver("summaries", busiest_first(stacked_counts(labelled, CLUSTER_SUMMARIES))),
-            labelled=labelled,
+        clustered = conform(label(rows, model), LABELLED_PICKUP)
+        counts = stacked_counts(clustered, CLUSTER_SUMMARIES)
+        loads, summaries, labelled = side_by_side(
+            spark,
+            lambda: evaluated(center_loads(rows, model)),
+            lambda: deliver("summaries", busiest_first(counts)),
+            lambda: deliver("labelled", sort_evenly(clustered, "dt")),
         )
+    return Training(model, loads, unusable, unusable_count, bases, summaries, labelled)
 
 
 def train_with_mllib(
-    pickups: DataFrame, model_folder: str, settings: FitSettings = FitSettings()
+    pickups: DataFrame, model_folder: str, settings: FitSettings = DEFAULT_FIT
 ) -> DataFrame:
     """Fit an MLlib model and save it to a new folder, for applications that load it with MLlib.
 
     Returns each centre with the number of usable pickups that the reloaded model gives to it.
     """
-    sided = split_sides(with_scan_draw(usable(pickups), settings.seed), settings.train_share)
-    with cached(weighted_locations(sided.where("side = 'train'"))) as locations:
-        if locations.isEmpty():
-            return center_loads(pickups, ClusterModel(())).drop("cost")
-        fitted = kmeans.fit_with_mllib(locations, settings.k, settings.max_iterations, settings.seed)
+    locations = _training_locations(pickups, settings)
+    if locations.isEmpty():
+        return center_loads(pickups, ClusterModel(())).drop("cost")
+    fitted = kmeans.fit_with_mllib(locations, settings.k, settings.max_iterations, settings.seed)
     fitted.save(model_folder)
 
     reloaded = KMeansModel.load(model_folder)
     predicted = reloaded.transform(kmeans.with_features(usable(pickups)))
-    counts = count_by(predicted.selectExpr("bigint(prediction) AS cid"), "cid")
-    centers = ClusterModel.from_points(reloaded.clusterCenters()).to_frame(pickups.sparkSession)
-    return centers.join(counts, "cid", "left").fillna(0, ["pickups"])
+    counts = count_by(predicted.select(F.col("prediction").cast(LONG).alias("cid")), "cid")
+    return for_every_center(counts, ClusterModel.from_points(reloaded.clusterCenters()), "pickups")
 
 
 def refine_model(
     pickups: DataFrame, start: ClusterModel, model_folder: str, iterations: int = 10
 ) -> DataFrame:
     """Retrain from known centres, keeping their numbers; save the result and return its loads."""
-    with cached(weighted_locations(pickups)) as locations:
-        model = kmeans.refine(locations, start, iterations)
-        loads = evaluated(center_loads(locations, model, "weight"))
+    locations = kmeans.condense(pickups)
+    model = kmeans.refine(locations, start, iterations)
     save_model(pickups.sparkSession, model, model_folder)
-    return loads
+    return center_loads(locations, model, "weight")
+
+
+def retrain_keeping_numbers(
+    pickups: DataFrame, model_folder: str, settings: FitSettings = DEFAULT_FIT
+) -> DataFrame:
+    """Replace the saved model by one fitted afresh to all pickups, under the familiar numbers.
+
+    A fit numbers its clusters arbitrarily, which would change nearly every row key and the meaning
+    of every chart. Returns the new centres with their pickups and those that keep their number.
+    """
+    old, locations = load_model(pickups.sparkSession, model_folder), kmeans.condense(pickups)
+    fitted = kmeans.fit(locations, settings.k, settings.max_iterations, settings.seed)
+    new = numbering.inherit_numbers(locations, old, fitted)
+    if new:
+        save_model(pickups.sparkSession, new, model_folder)
+    return numbering.continuity(locations, old, new)
 
 
 def retrain_and_promote(
     pickups: DataFrame,
     model_folder: str,
     held_out_from: datetime,
-    settings: FitSettings = FitSettings(),
+    settings: FitSettings = DEFAULT_FIT,
 ) -> DataFrame:
     """Replace the saved model if one fitted to older pickups does better on the recent ones."""
-    spark = pickups.sparkSession
-    current = load_model(spark, model_folder)
-    contest = challenge(pickups, current, held_out_from, settings.k, settings.max_iterations)
+    current = load_model(pickups.sparkSession, model_folder)
+    contest = challenge(
+        pickups, current, held_out_from, settings.k, settings.max_iterations, settings.seed
+    )
     if contest.candidate_wins:
-        save_model(spark, contest.candidate, model_folder)
+        save_model(pickups.sparkSession, contest.candidate, model_folder)
     return contest.scores

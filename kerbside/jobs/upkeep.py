@@ -1,7 +1,8 @@
 """Jobs that maintain the trip table. Run them while no stream is writing to it.
 
-Each writes what it takes out of the table before it commits the table's new version, and the old
-version stays current until then. An interrupted job loses nothing and can simply be run again.
+Each writes what it takes out of the table before it commits the table's new revision, and the old
+one stays current until then. An interrupted job loses nothing and can simply be run again, as can
+one that fails because another writer got there first.
 """
 
 from __future__ import annotations
@@ -12,27 +13,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.literals import clock_time
+from kerbside.functions.clock import clock_time
+from kerbside.functions.general import holds
 from kerbside.model import ClusterModel
-from kerbside.operators.rekeying import (
-    BACKFILL_CANDIDATE,
-    collision_winners,
-    missing_trips,
-    relabelled,
-)
-from kerbside.schemas import PICKUP, PICKUP_FIELDS, TEXT, TRIP, schema_of
-from kerbside.sources.commits import BatchLog
+from kerbside.operators import rekeying
+from kerbside.operators.lines import keep_text_of_rejects, rejects
+from kerbside.schemas import REJECTED_ROW, TRIP, conform
+from kerbside.sources.folders import BatchLog
 from kerbside.sources.keyed_table import KeyedTable
 from kerbside.sources.trip_table import STORED_TRIP
-from kerbside.sources.workspace import cached
-
-REJECTED_ROW = schema_of(PICKUP_FIELDS, file_name=TEXT)
-
-
-def _run_name(job: str, table: KeyedTable) -> str:
-    """A name that stays the same until the table changes, and so for a run that is repeated."""
-    snapshot, batches = table.revision()
-    return f"{job}-{snapshot}-{batches}"
+from kerbside.workspace import cached
 
 
 def backfill(
@@ -42,13 +32,11 @@ def backfill(
 
     Rows without a time or a usable location are quarantined. A second run inserts nothing.
     """
-    name = _run_name("backfill", table)
-    raw = f"IF({BACKFILL_CANDIDATE}, NULL, struct({', '.join(REJECTED_ROW.names)})) AS raw"
-    with cached(rows.selectExpr(*PICKUP.names, raw)) as parsed:
-        rejected = parsed.where("raw IS NOT NULL").selectExpr("raw.*")
-        BatchLog(table.spark, quarantine_path, REJECTED_ROW).append(rejected)
-        inserted = table.upsert(missing_trips(parsed, table.read(), model, name), name)
-    return inserted.selectExpr(*TRIP.names)
+    revision = table.revision()
+    with cached(keep_text_of_rejects(rows, rekeying.can_be_backfilled())) as parsed:
+        BatchLog(table.spark, quarantine_path, REJECTED_ROW).append(rejects(parsed))
+        missing = rekeying.missing_trips(parsed, table.read(revision), model, revision.number)
+        return conform(table.upsert_unique(missing, revision), TRIP)
 
 
 def relabel(table: KeyedTable, model: ClusterModel, set_aside_path: str) -> DataFrame:
@@ -56,28 +44,31 @@ def relabel(table: KeyedTable, model: ClusterModel, set_aside_path: str) -> Data
 
     Returns the trips that lost their new key to another one; they are kept at ``set_aside_path``.
     """
-    trips = relabelled(table.read(), model)
-    losers = trips.join(collision_winners(trips), "old_id", "anti")
-    losers = BatchLog(table.spark, set_aside_path, STORED_TRIP).append(losers)
-    table.replace(trips.join(losers.selectExpr("old_id"), "old_id", "anti"))
+    revision = table.revision()
+    trips = rekeying.relabelled(table.read(revision), model)
+    set_aside = BatchLog(table.spark, set_aside_path, STORED_TRIP)
+    losers = set_aside.append(rekeying.collision_losers(trips))
+    table.replace(trips.join(losers.select("old_id"), "old_id", "anti"), revision)
     return losers
 
 
 def expire(table: KeyedTable, archive: KeyedTable, before: datetime) -> None:
     """Move trips picked up ``before`` a time to ``archive``, and compact the rest in key order."""
-    trips, is_old = table.read(), f"dt < {clock_time(before)}"
-    if archive.exists():
-        archive.upsert(trips.where(is_old))
-    else:
-        archive.create(trips.where(is_old))
-    table.replace(trips.where(f"({is_old}) IS NOT TRUE"))
+    revision = table.revision()
+    trips, is_old = table.read(revision), F.col("dt") < clock_time(before)
+    archive.create_if_missing().upsert_unique(trips.where(is_old))
+    table.replace(trips.where(~holds(is_old)), revision)
 
 
 def account_for_trips(**stores: KeyedTable) -> DataFrame:
     """Per named store and cluster: its trips and their range of keys."""
-    named = [table.read().selectExpr(f"'{name}' AS store", "cid", "_id") for name, table in stores.items()]
+    named = [table.read().withColumn("store", F.lit(name)) for name, table in stores.items()]
     return (
-        reduce(DataFrame.union, named)
+        reduce(DataFrame.unionByName, named)
         .groupBy("store", "cid")
-        .agg(F.expr("count(*) AS trips"), F.expr("min(_id) AS first_id"), F.expr("max(_id) AS last_id"))
+        .agg(
+            F.count("*").alias("trips"),
+            F.min("_id").alias("first_id"),
+            F.max("_id").alias("last_id"),
+        )
     )

@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import HOUR, HOURS_PER_WEEK, interval
-from kerbside.functions.literals import clock_time
+from kerbside.functions.clock import HOUR, HOURS_PER_WEEK, after_periods, clock_time
+from kerbside.functions.general import quotient
 from kerbside.model import ClusterModel
 from kerbside.operators.assign import label
+from kerbside.operators.demand import hourly_counts, with_empty_slots
+
+# A past week counts as history if it has more than this share of the busiest one's pickups.
+_LEAST_WEEK_SHARE = 0.1
+# With fewer weeks than this, none can be spared as an outlier.
+_WEEKS_TO_TRIM = 4
 
 
 def forecast_week(
@@ -23,44 +29,41 @@ def forecast_week(
     not carry over. Weeks before the archive got going are not history. ``baseline`` is last week's
     count, and ``actual`` is there to judge both; it never enters the forecast.
     """
-    first = start - timedelta(weeks=history_weeks)
-    period = f"dt >= {clock_time(first)} AND dt < {clock_time(start + timedelta(weeks=1))}"
-    counts = (
-        label(pickups.where(period), model)
-        .groupBy("cid", F.expr(f"(dt - {clock_time(first)}) div {interval(HOUR)} AS hour_no"))
-        .agg(F.expr("count(*) AS pickups"))
-    )
-    every_hour = model.to_frame(pickups.sparkSession).selectExpr(
-        "cid",
-        f"explode(sequence(0L, {(history_weeks + 1) * HOURS_PER_WEEK - 1})) AS hour_no",
-        "0L AS pickups",
-    )
-    hours = (
-        counts.union(every_hour)
-        .groupBy(
-            "cid",
-            F.expr(f"hour_no div {HOURS_PER_WEEK} - {history_weeks} AS week"),
-            F.expr(f"hour_no % {HOURS_PER_WEEK} AS week_hour"),
-        )
-        .agg(F.expr("sum(pickups) AS pickups"))
-        .selectExpr("*", "sum(pickups) OVER (PARTITION BY week) AS citywide")
-        .selectExpr("*", "IF(week < 0, citywide, 0) AS past")
-        .selectExpr("*", "10 * past > max(past) OVER (PARTITION BY cid, week_hour) AS is_history")
-    )
-    trimmed = "(sum(seen) - min(seen) - max(seen)) / (count(seen) - 2)"
+    week, count = F.col("week"), F.col("pickups")
+    past_total = F.when(week < 0, F.sum(count).over(Window.partitionBy(week)))
+    busiest_total = F.max("past_total").over(Window.partitionBy("cid", "week_hour"))
+    is_history = F.col("past_total") > _LEAST_WEEK_SHARE * busiest_total
+
+    weeks_seen = F.count("seen")
+    trimmed_mean = (F.sum("seen") - F.min("seen") - F.max("seen")) / (weeks_seen - 2)
+    predicted = F.when(weeks_seen >= _WEEKS_TO_TRIM, trimmed_mean).otherwise(F.avg("seen"))
     return (
-        hours.selectExpr("*", "IF(is_history, pickups, NULL) AS seen")
+        _counts_by_week(pickups, model, start, history_weeks)
+        .withColumn("past_total", past_total)
+        .withColumn("seen", F.when(is_history, count))
         .groupBy("cid", "week_hour")
         .agg(
-            F.expr("sum(IF(week = 0, pickups, 0)) AS actual"),
-            F.expr("sum(IF(week = -1, pickups, 0)) AS baseline"),
-            F.expr(f"IF(count(seen) >= 4, {trimmed}, coalesce(avg(seen), 0)) AS predicted"),
-        )
-        .selectExpr(
-            "cid",
-            f"{clock_time(start)} + week_hour * {interval(HOUR)} AS hour_start",
-            "actual",
-            "baseline",
-            "predicted",
+            F.sum(F.when(week == 0, count)).alias("actual"),
+            F.sum(F.when(week == -1, count)).alias("baseline"),
+            F.coalesce(predicted, F.lit(0.0)).alias("predicted"),
         )
+        .withColumn("hour_start", after_periods(start, F.col("week_hour"), HOUR))
+        .select("cid", "hour_start", "actual", "baseline", "predicted")
+    )
+
+
+def _counts_by_week(
+    pickups: DataFrame, model: ClusterModel, start: datetime, history_weeks: int
+) -> DataFrame:
+    """``cid, week, week_hour, pickups`` without holes; week 0 begins at ``start``."""
+    first = clock_time(start - timedelta(weeks=history_weeks))
+    end = clock_time(start + timedelta(weeks=1))
+    labelled = label(pickups.where((F.col("dt") >= first) & (F.col("dt") < end)), model)
+    slot = quotient(F.col("hour_start") - first, HOUR)
+    counts = hourly_counts(labelled).select("cid", slot.alias("slot"), "pickups")
+    return with_empty_slots(counts, model, (history_weeks + 1) * HOURS_PER_WEEK).select(
+        "cid",
+        (quotient("slot", HOURS_PER_WEEK) - history_weeks).alias("week"),
+        (F.col("slot") % HOURS_PER_WEEK).alias("week_hour"),
+        "pickups",
     )

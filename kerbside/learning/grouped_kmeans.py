@@ -7,6 +7,7 @@ aggregation per iteration. Both ways give the same result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,23 +16,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.draws import DEFAULT_SEED
-from kerbside.functions.geo import cid_at, position_of_least, squared_degrees
-from kerbside.functions.literals import double
-from kerbside.learning.seeding import (
-    choose_centers,
-    move_to_means,
-    points_and_weights,
-    squared_distances,
-    weighted_sample,
-)
+from kerbside.functions.geo import squared_degrees_to_center
+from kerbside.learning.points import move_to_means, points_and_weights, squared_distances
+from kerbside.learning.seeding import choose_centers, seeding_sample
 from kerbside.model import ClusterModel
-from kerbside.operators.assign import usable, with_nearest
+from kerbside.operators.assign import usable, with_nearest, with_nearest_candidate
+from kerbside.operators.center_grid import CANDIDATES
 from kerbside.operators.fit import weighted_locations
 from kerbside.operators.skew import salted_join
-from kerbside.sources.workspace import cached, materialize
+from kerbside.schemas import CENTER, DOUBLE, LONG, schema_of
+from kerbside.workspace import materialize
 
 _BYTES_PER_CENTER = 64
 
+# Joins rows to a table with one row per large owner, in the given way.
+_OwnerJoin = Callable[[DataFrame, DataFrame, str], DataFrame]
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -41,25 +41,30 @@ class Limits:
     broadcast_bytes: int = 32 * 2**20
 
 
-def refine_per_base(
+DEFAULT_LIMITS = Limits()
+
+
+def refine_per_group(
     pickups: DataFrame,
+    group: str,
     model: ClusterModel,
     least_pickups: int = 50,
     iterations: int = 10,
-    limits: Limits = Limits(),
+    limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """``model`` adapted to each base that has ``least_pickups``, on that base's pickups alone."""
-    rows = usable(pickups).where("base IS NOT NULL")
-    rows = rows.selectExpr("base AS owner", "lat", "lon", "1L AS weight")
-    start = ", ".join(f"({cid}L, {double(lat)}, {double(lon)})" for cid, lat, lon in model.centers)
-    centers = (
-        rows.groupBy("owner")
-        .count()
-        .where(f"count >= {int(least_pickups)}")
-        .selectExpr("owner", f"inline(array({start})) AS (cid, clat, clon)")
+    """``model`` adapted to each value of the column ``group``, on that value's pickups alone.
+
+    Null, and values with fewer than ``least_pickups``, get no model.
+    """
+    rows = usable(pickups.where(F.col(group).isNotNull())).select(
+        F.col(group).alias("owner"), "lat", "lon", F.lit(1).alias("weight")
     )
-    refined = refine_per_owner(rows, centers, len(model), iterations, limits)
-    return refined.selectExpr("owner AS base", "cid", "clat", "clon", "pickups")
+    start = F.arrays_zip(F.lit(model.cids).cast("array<bigint>"), *map(F.lit, model.points.T))
+    sizes = materialize(rows.groupBy("owner").count(), "sizes")
+    sizeable = sizes.where(F.col("count") >= least_pickups)
+    centers = sizeable.select("owner", F.inline(start).alias(*CENTER.names))
+    refined = _refine_per_owner(rows, sizes, centers, len(model), iterations, limits)
+    return refined.select(F.col("owner").alias(group), *CENTER.names, "pickups")
 
 
 def fit_subzones(
@@ -68,7 +73,7 @@ def fit_subzones(
     count: int = 5,
     iterations: int = 3,
     seed: int = DEFAULT_SEED,
-    limits: Limits = Limits(),
+    limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """``count`` centres inside each non-empty cluster, learnt from that cluster's pickups alone."""
 
@@ -78,85 +83,88 @@ def fit_subzones(
         return pa.table({"owner": owners, "cid": np.arange(len(lats)), "clat": lats, "clon": lons})
 
     labelled = with_nearest(weighted_locations(pickups), model)
-    rows = materialize(labelled.selectExpr("cid AS owner", "lat", "lon", "weight"), "locations")
+    rows = materialize(labelled.select(F.col("cid").alias("owner"), "lat", "lon", "weight"), "rows")
     centers = (
-        weighted_sample(rows, ["owner"], seed)
+        seeding_sample(rows, count, seed, per="owner")
         .groupBy("owner")
-        .applyInArrow(start, "owner bigint, cid bigint, clat double, clon double")
+        .applyInArrow(start, schema_of(schema_of(owner=LONG), CENTER))
     )
-    return refine_per_owner(rows, centers, count, iterations, limits).selectExpr(
-        "owner AS cid", "int(cid) AS sub_id", "clat AS slat", "clon AS slon", "pickups", "cost"
+    sizes = rows.groupBy("owner").count()
+    return _refine_per_owner(rows, sizes, centers, count, iterations, limits).select(
+        F.col("owner").alias("cid"),
+        F.col("cid").cast("int").alias("sub_id"),
+        F.col("clat").alias("slat"),
+        F.col("clon").alias("slon"),
+        "pickups",
+        "cost",
     )
 
 
-def refine_per_owner(
-    rows: DataFrame, centers: DataFrame, k: int, iterations: int, limits: Limits = Limits()
+def _refine_per_owner(
+    rows: DataFrame, sizes: DataFrame, centers: DataFrame, k: int, iterations: int, limits: Limits
 ) -> DataFrame:
     """Run k-means iterations for each owner of up to ``k`` ``centers``, on its own ``rows``.
 
-    ``rows`` has ``owner, lat, lon, weight`` and ``centers`` has ``owner, cid, clat, clon``. The
-    result is the moved centres with the ``pickups`` and ``cost`` of their final positions.
+    ``rows`` has ``owner, lat, lon, weight``, ``sizes`` each owner's ``count`` of those, and
+    ``centers`` has ``owner, cid, clat, clon``. The result is the moved centres with the ``pickups``
+    and ``cost`` of their final positions.
     """
-    large = rows.groupBy("owner").count().where(f"count * {k} > {limits.task_distances}")
-    size = f"sum(octet_length(string(owner)) + {k * _BYTES_PER_CENTER})"
-    model_bytes = large.selectExpr(size).first()[0]
-    if model_bytes is None:
+    large = sizes.where(F.col("count") * k > limits.task_distances)
+    model_size = F.octet_length(F.col("owner").cast("string")) + k * _BYTES_PER_CENTER
+    (large_bytes,) = large.agg(F.sum(model_size)).first()
+    if large_bytes is None:
         return _refine_in_tasks(rows, centers, iterations)
 
-    def join(frame: DataFrame, per_owner: DataFrame, how: str = "inner") -> DataFrame:
-        if model_bytes <= limits.broadcast_bytes:
+    def join(frame: DataFrame, per_owner: DataFrame, how: str) -> DataFrame:
+        if large_bytes <= limits.broadcast_bytes:
             return frame.join(F.broadcast(per_owner), "owner", how)
         return salted_join(frame, per_owner, "owner", how)
 
-    large = materialize(large.drop("count"), "owners")
-    moving = materialize(join(centers, large, "semi"), "centers")
-    condensed = join(rows, large, "semi").groupBy("owner", "lat", "lon")
-    with cached(condensed.agg(F.expr("sum(weight) AS weight"))) as locations:
-        for remaining in range(iterations, -1, -1):
-            tally = _tally(join(locations, _packed(moving)), moving, k, move=remaining > 0)
-            moving = materialize(tally, "centers")
-    small = _refine_in_tasks(join(rows, large, "anti"), join(centers, large, "anti"), iterations)
-    return small.unionByName(moving)
-
-
-def _packed(centers: DataFrame) -> DataFrame:
-    packed = F.expr("sort_array(collect_list(struct(cid, clat, clon))) AS packed")
-    return (
-        centers.groupBy("owner")
-        .agg(packed)
-        .selectExpr("owner", "packed.cid AS cids", "packed.clat AS lats", "packed.clon AS lons")
+    large, centers = materialize(large.select("owner"), "owners"), materialize(centers, "centers")
+    small_fits = _refine_in_tasks(
+        join(rows, large, "anti"), join(centers, large, "anti"), iterations
     )
+    large_fits = _refine_across_tasks(
+        join(rows, large, "semi"), join(centers, large, "semi"), k, iterations, join
+    )
+    return small_fits.unionByName(large_fits)
 
 
-def _tally(rows: DataFrame, centers: DataFrame, k: int, move: bool) -> DataFrame:
-    """Each centre's load under the packed centres on ``rows``, and with ``move`` its mean too."""
-    distances = ", ".join(squared_degrees(f"get(lats, {at})", f"get(lons, {at})") for at in range(k))
-    loads = (
-        rows.selectExpr("*", f"array({distances}) AS distances")
-        .selectExpr("*", "array_min(distances) AS distance")
-        .groupBy("owner", F.expr(f"{cid_at('cids', position_of_least('distances'))} AS cid"))
-        .agg(
-            F.expr("sum(weight) AS pickups"),
-            F.expr("sum(weight * distance) AS cost"),
-            F.expr("sum(weight * lat) AS lat_sum"),
-            F.expr("sum(weight * lon) AS lon_sum"),
-        )
-    )
-    return (
-        centers.drop("pickups", "cost")
-        .join(loads, ["owner", "cid"], "left")
-        .selectExpr(
-            "owner",
-            "cid",
-            f"IF({move} AND pickups > 0, lat_sum / pickups, clat) AS clat",
-            f"IF({move} AND pickups > 0, lon_sum / pickups, clon) AS clon",
-            "coalesce(pickups, 0) AS pickups",
-            "coalesce(cost, 0) AS cost",
-        )
-    )
+def _refine_across_tasks(
+    rows: DataFrame, centers: DataFrame, k: int, iterations: int, join: _OwnerJoin
+) -> DataFrame:
+    weight = F.col("weight")
+    locations = rows.groupBy("owner", "lat", "lon").agg(F.sum(weight).alias("weight"))
+    locations = materialize(locations, "locations")
+    figures = [
+        F.sum(weight).alias("pickups"),
+        F.sum(weight * squared_degrees_to_center()).alias("cost"),
+        (F.sum(weight * F.col("lat")) / F.sum(weight)).alias("mean_lat"),
+        (F.sum(weight * F.col("lon")) / F.sum(weight)).alias("mean_lon"),
+    ]
+    moved = [F.coalesce(f"mean_{axis}", f"c{axis}").alias(f"c{axis}") for axis in ("lat", "lon")]
+
+    def with_figures(current: DataFrame) -> DataFrame:
+        assigned = with_nearest_candidate(join(locations, _as_candidates(current), "inner"), k)
+        loads = assigned.groupBy("owner", "cid").agg(*figures)
+        return current.join(loads, ["owner", "cid"], "left")
+
+    for _ in range(iterations):
+        centers = materialize(with_figures(centers).select("owner", "cid", *moved), "centers")
+    return with_figures(centers).drop("mean_lat", "mean_lon").fillna(0, ["pickups", "cost"])
+
+
+def _as_candidates(centers: DataFrame) -> DataFrame:
+    """One row per owner with its centres as arrays, lowest cid first."""
+    packed = F.sort_array(F.collect_list(F.struct(*CENTER.names)))
+    names = zip(CENTER.names, CANDIDATES, strict=True)
+    arrays = (packed[field].alias(array) for field, array in names)
+    return centers.groupBy("owner").agg(*arrays)
 
 
 def _refine_in_tasks(rows: DataFrame, centers: DataFrame, iterations: int) -> DataFrame:
+    schema = schema_of(centers.schema.toNullable(), pickups=LONG, cost=DOUBLE)
+
     def refine(own_rows: pa.Table, own_centers: pa.Table) -> pa.Table:
         own_centers = own_centers.sort_by("cid")
         moved = np.column_stack([own_centers["clat"].to_numpy(), own_centers["clon"].to_numpy()])
@@ -168,9 +176,9 @@ def _refine_in_tasks(rows: DataFrame, centers: DataFrame, iterations: int) -> Da
             nearest = distances.argmin(axis=1)
             pickups = np.bincount(nearest, weights, len(moved))
             cost = np.bincount(nearest, weights * distances.min(axis=1), len(moved))
-        columns = [own_centers["owner"], own_centers["cid"], *moved.T, pickups.astype("int64"), cost]
-        return pa.table(columns, names=["owner", "cid", "clat", "clon", "pickups", "cost"])
+        names = own_centers["owner"], own_centers["cid"]
+        return pa.table([*names, *moved.T, pickups.astype("int64"), cost], names=schema.names)
 
-    schema = centers.selectExpr("*", "0L AS pickups", "0D AS cost").schema.toNullable()
-    locations = rows.selectExpr("owner AS group", "lat", "lon", "weight").groupBy("group")
+    # Both sides may descend from one table, and Spark needs their keys to be different columns.
+    locations = rows.withColumnRenamed("owner", "group").groupBy("group")
     return locations.cogroup(centers.groupBy("owner")).applyInArrow(refine, schema)

@@ -14,16 +14,17 @@ from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from kerbside.functions.draws import DEFAULT_SEED
-from kerbside.functions.geo import squared_degrees
-from kerbside.learning.seeding import choose_centers, weighted_sample
+from kerbside.functions.geo import squared_degrees_to_center
+from kerbside.learning.seeding import choose_centers, seeding_sample
 from kerbside.model import ClusterModel
 from kerbside.operators.assign import with_nearest
+from kerbside.operators.fit import weighted_locations
 from kerbside.schemas import BOOLEAN, DOUBLE, INT, LONG, schema_of
-from kerbside.sources.workspace import local_frame
+from kerbside.workspace import local_frame, materialize
 
 TRACE = schema_of(round_no=INT, cost=DOUBLE, switched=LONG, settled=BOOLEAN)
 
@@ -41,39 +42,49 @@ class Iteration(NamedTuple):
     saving: float
 
 
+def condense(pickups: DataFrame, *keys: str) -> DataFrame:
+    """Write the weighted locations to scratch, so that a fit reads the pickups only once."""
+    return materialize(weighted_locations(pickups, *keys), "locations")
+
+
 def iterate(
     locations: DataFrame, model: ClusterModel, count_switches: bool = False
 ) -> Iterator[Iteration]:
     """Assign every location and move each centre to its mean, for as long as the caller reads on.
 
-    ``locations`` has ``lat, lon, weight`` and should be cached. Centres keep their numbers, and
-    one without rows stays. Each iteration's plan starts afresh from the centres as literals.
+    ``locations`` comes from :func:`condense`. Centres keep their numbers, and one without rows
+    stays. Each iteration starts afresh from the centres' values, so no lineage builds up.
     """
-    previous = None
+    weight = F.col("weight")
+    figures = [
+        F.sum(weight).alias("weight"),
+        (F.sum(weight * F.col("lat")) / F.sum(weight)).alias("lat"),
+        (F.sum(weight * F.col("lon")) / F.sum(weight)).alias("lon"),
+        F.sum(weight * squared_degrees_to_center()).alias("cost"),
+        F.sum(F.when(F.col("cid") != F.col("previous"), weight).otherwise(0)).alias("switched"),
+    ]
+    rows = locations.withColumn("previous", F.lit(None).cast(LONG))
     while True:
-        rows, switched = locations, "0L"
-        if count_switches and previous:
-            rows = with_nearest(locations, previous).withColumnRenamed("cid", "previous_cid")
-            switched = "sum(IF(cid = previous_cid, 0, weight))"
-        tally = F.expr(
-            f"""struct(
-                sum(weight * lat) / sum(weight) AS lat, sum(weight * lon) / sum(weight) AS lon,
-                sum(weight) AS weight, sum(weight * {squared_degrees()}) AS cost,
-                {switched} AS switched)"""
-        )
-        tallies = dict(with_nearest(rows, model).groupBy("cid").agg(tally).collect())
-
-        before = {cid: (lat, lon) for cid, lat, lon in model.centers}
-        after = before | {cid: (found.lat, found.lon) for cid, found in tallies.items()}
-        moves = {cid: math.dist(before[cid], after[cid]) for cid in before}
-        previous, model = model, ClusterModel.of((cid, *point) for cid, point in after.items())
-        yield Iteration(
-            model,
-            cost=math.fsum(found.cost for found in tallies.values()),
-            switched=sum(found.switched for found in tallies.values()),
-            longest_move=max(moves.values()),
-            saving=sum(found.weight * moves[cid] ** 2 for cid, found in tallies.items()),
-        )
+        assigned = with_nearest(rows, model, iterating=True)
+        step = _move(model, assigned.groupBy("cid").agg(*figures).collect())
+        yield step
+        if count_switches:
+            remembered = with_nearest(locations, model, iterating=True)
+            rows = remembered.withColumnRenamed("cid", "previous")
+        model = step.model
+
+
+def _move(model: ClusterModel, clusters: list[Row]) -> Iteration:
+    before = model.points_by_cid()
+    means = {cluster.cid: (cluster.lat, cluster.lon) for cluster in clusters}
+    moves = {cid: math.dist(before[cid], mean) for cid, mean in means.items()}
+    return Iteration(
+        ClusterModel.of((cid, *point) for cid, point in (before | means).items()),
+        cost=math.fsum(cluster.cost for cluster in clusters),
+        switched=sum(cluster.switched for cluster in clusters),
+        longest_move=max(moves.values(), default=0.0),
+        saving=sum(cluster.weight * moves[cluster.cid] ** 2 for cluster in clusters),
+    )
 
 
 def refine(locations: DataFrame, model: ClusterModel, iterations: int = 10) -> ClusterModel:
@@ -103,8 +114,8 @@ def fit(
     locations: DataFrame, k: int = 10, max_iterations: int = 10, seed: int = DEFAULT_SEED
 ) -> ClusterModel:
     """Fit ``k`` centres, numbered from 0; fewer only if there are fewer distinct locations."""
-    sample = weighted_sample(locations, [], seed).toArrow()
-    return polish(locations, ClusterModel.from_points(choose_centers(sample, k, seed)), max_iterations)
+    start = choose_centers(seeding_sample(locations, k, seed).toArrow(), k, seed)
+    return polish(locations, ClusterModel.from_points(start), max_iterations)
 
 
 def polish(locations: DataFrame, model: ClusterModel, max_iterations: int) -> ClusterModel:

@@ -6,25 +6,30 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.geo import squared_degrees
-from kerbside.functions.literals import double
-from kerbside.learning.seeding import points_and_weights
+from kerbside.functions.geo import squared_degrees_to_center
+from kerbside.learning.points import points_and_weights
 from kerbside.model import ClusterModel
 from kerbside.operators.assign import label
 from kerbside.schemas import DOUBLE, LONG, schema_of
-from kerbside.sources.workspace import local_frame
+from kerbside.workspace import local_frame
 
 MEDIAN = schema_of(cid=LONG, pickups=LONG, mlat=DOUBLE, mlon=DOUBLE, mean_distance=DOUBLE)
 
 _VERDICT = schema_of(MEDIAN, lower_bound=DOUBLE)
 _MAX_PASSES = 12
 _SOLVER_STEPS = 500
+_RINGS_PER_DOUBLING = 4
+_SECTORS_PER_RING = 128
+# Distances below this many degrees count as none.
+_NEGLIGIBLE = 1e-12
 
 
-def geometric_medians(pickups: DataFrame, model: ClusterModel, tolerance: float = 5e-4) -> DataFrame:
+def geometric_medians(
+    pickups: DataFrame, model: ClusterModel, tolerance: float = 5e-4
+) -> DataFrame:
     """Per non-empty cluster, a point whose mean distance is provably within ``tolerance`` of least.
 
     A pass measures the exact mean distance from a guess and condenses the cluster into a bounded
@@ -34,15 +39,15 @@ def geometric_medians(pickups: DataFrame, model: ClusterModel, tolerance: float
     are usual, where Weiszfeld's iteration takes dozens.
     """
     spark = pickups.sparkSession
-    labelled = label(pickups, model).selectExpr("cid", "lat", "lon")
-    guesses, medians = {cid: (lat, lon) for cid, lat, lon in model.centers}, []
+    labelled = label(pickups, model).select("cid", "lat", "lon")
+    guesses, medians = model.points_by_cid(), []
     for attempt in range(_MAX_PASSES):
         open_guesses = ClusterModel.of((cid, *point) for cid, point in guesses.items())
         around = labelled.join(F.broadcast(open_guesses.to_frame(spark)), "cid")
         sectors = _ring_sectors(around, fineness=1 + attempt // 2)
         tried, guesses = guesses, {}
         for found in sectors.groupBy("cid").applyInArrow(_solve, _VERDICT).collect():
-            if found.mean_distance <= (1 + tolerance) * found.lower_bound + 1e-12:
+            if found.mean_distance <= (1 + tolerance) * found.lower_bound + _NEGLIGIBLE:
                 medians.append((found.cid, found.pickups, *tried[found.cid], found.mean_distance))
             else:
                 guesses[found.cid] = (found.mlat, found.mlon)
@@ -52,14 +57,20 @@ def geometric_medians(pickups: DataFrame, model: ClusterModel, tolerance: float
 
 
 def _ring_sectors(rows: DataFrame, fineness: int) -> DataFrame:
-    ring = f"floor(log2(greatest(distance, 1e-12D)) * {4 * fineness})"
-    sector = f"floor(atan2(lat - clat, lon - clon) * {double(64 * fineness / math.pi)})"
-    # Clamping keeps the mean of equal values exact, for clusters that are one single spot.
-    means = (f"greatest(min({c}), least(max({c}), avg({c}))) AS {c}" for c in ("lat", "lon"))
+    doublings = F.log2(F.greatest("distance", F.lit(_NEGLIGIBLE)))
+    turns = F.atan2(F.col("lat") - F.col("clat"), F.col("lon") - F.col("clon")) / math.tau
+    ring = F.floor(doublings * (_RINGS_PER_DOUBLING * fineness))
+    sector = F.floor(turns * (_SECTORS_PER_RING * fineness))
+
+    def mean(axis: str) -> Column:
+        # Clamping keeps the mean of equal values exact, for clusters that are one single spot.
+        return F.greatest(F.min(axis), F.least(F.max(axis), F.avg(axis))).alias(axis)
+
+    sums = F.count("*").alias("weight"), F.sum("distance").alias("distance")
     return (
-        rows.selectExpr("*", f"sqrt({squared_degrees()}) AS distance")
-        .groupBy("cid", F.expr(f"{ring} AS ring"), F.expr(f"{sector} AS sector"))
-        .agg(*map(F.expr, means), F.expr("count(*) AS weight"), F.expr("sum(distance) AS distance"))
+        rows.withColumn("distance", F.sqrt(squared_degrees_to_center()))
+        .groupBy("cid", ring.alias("ring"), sector.alias("sector"))
+        .agg(mean("lat"), mean("lon"), *sums)
     )
 
 

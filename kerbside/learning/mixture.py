@@ -15,14 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from kerbside.functions.draws import DEFAULT_SEED
-from kerbside.learning.seeding import (
-    choose_centers,
-    points_and_weights,
-    squared_distances,
-    weighted_sample,
-)
+from kerbside.learning.points import points_and_weights, squared_distances
+from kerbside.learning.seeding import choose_centers, seeding_sample
 from kerbside.schemas import DOUBLE, INT, schema_of
-from kerbside.sources.workspace import local_frame
+from kerbside.workspace import local_frame
 
 ZONE = schema_of(
     zone_id=INT,
@@ -86,12 +82,12 @@ def fit_zones(
     tolerance: float = 0.005,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Fit ``count`` zones to cached, weighted locations.
+    """Fit ``count`` zones to weighted locations, which are read once per iteration.
 
     EM first runs on a bounded sample to find a start, and then on all rows until an iteration
     raises their mean log density by less than ``tolerance``.
     """
-    sample = weighted_sample(locations, [], seed).toArrow()
+    sample = seeding_sample(locations, count, seed).toArrow()
     if not sample.num_rows:
         return local_frame(locations.sparkSession, [], ZONE)
     points, weights = points_and_weights(sample)

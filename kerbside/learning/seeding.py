@@ -2,92 +2,89 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from kerbside.functions.draws import uniform
-from kerbside.operators.skew import top_per_group
+from kerbside.functions.geo import squared_degrees_to, squared_degrees_to_center
+from kerbside.learning.points import move_to_means, points_and_weights, squared_distances
 
-# The sample is drawn in strata because Spark pre-selects inside each task only up to 1000 rows.
-_STRATA = 4
-_PER_STRATUM = 999
+_LEAST_SAMPLE = 4000
+_SAMPLE_PER_CENTER = 10
 _RESTARTS = 6
+_TRIALS_PER_CENTER = 4
 _SAMPLE_ITERATIONS = 15
+# Above the rounding error of a variance in squared degrees, so that none is underestimated.
+_VARIANCE_MARGIN = 1e-8
+
 
+def seeding_sample(locations: DataFrame, k: int, seed: int, per: str | None = None) -> DataFrame:
+    """A few thousand weighted locations that stand for all of them when choosing ``k`` centres.
 
-def weighted_sample(locations: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
-    """At most about 4000 distinct locations per group, reweighted to stand for all of them.
+    This is a lightweight coreset (Bachem, Lucic and Krause, 2018). A location's chance is the mean
+    of its shares of the locations, of the pickups and of the cost around the mean, and its weight
+    is divided by that chance. Busy and remote spots are thus always taken, as is a small input.
 
-    This is priority sampling: heavy locations are always taken and keep their exact weight, and a
-    group with few locations is taken whole. It depends on the data and the seed only.
+    ``per`` names a column with a model's clusters, each of which then gets its own sample.
     """
-    group = [*keys, "stratum"]
-    drawn = locations.selectExpr(
-        "*",
-        f"pmod(hash(lat, lon), {_STRATA}) AS stratum",
-        f"weight / {uniform(seed, 'lat', 'lon')} AS priority",
-    )
-    bar = f"max(IF(place > {_PER_STRATUM}, priority, 0)) OVER (PARTITION BY {', '.join(group)})"
+    size, weight = max(_LEAST_SAMPLE, _SAMPLE_PER_CENTER * k), F.col("weight")
+    if per is None:
+        with_totals = locations.withColumn("totals", locations.agg(_totals()).scalar())
+    else:
+        with_totals = locations.join(F.broadcast(locations.groupBy(per).agg(_totals())), per)
+
+    pickup_share = weight / F.col("pickups")
+    cost_share = pickup_share * squared_degrees_to_center() / F.col("variance")
+    shares = 1 / F.col("locations") + pickup_share + cost_share
     return (
-        top_per_group(drawn, group, "priority DESC", _PER_STRATUM + 1)
-        .selectExpr(*keys, "lat", "lon", f"greatest(weight, {bar}) AS weight", "place")
-        .where(f"place <= {_PER_STRATUM}")
-        .drop("place")
+        with_totals.select(*locations.columns, "totals.*")
+        .withColumn("chance", F.least(shares * (size / 3), F.lit(1.0)))
+        .where(uniform(seed, "lat", "lon") < F.col("chance"))
+        .withColumn("weight", weight / F.col("chance"))
+        .select(*locations.columns)
     )
 
 
-def points_and_weights(locations: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    lat, lon, weight = (locations[name].to_numpy() for name in ("lat", "lon", "weight"))
-    return np.column_stack([lat, lon]), weight
+def _totals() -> Column:
+    def mean(value: Column) -> Column:
+        return F.sum(F.col("weight") * value) / F.sum("weight")
 
+    lat, lon = mean(F.col("lat")), mean(F.col("lon"))
+    variance = F.abs(mean(squared_degrees_to(0, 0)) - lat * lat - lon * lon) + _VARIANCE_MARGIN
+    return F.struct(
+        F.count("*").alias("locations"),
+        F.sum("weight").alias("pickups"),
+        lat.alias("clat"),
+        lon.alias("clon"),
+        variance.alias("variance"),
+    ).alias("totals")
 
-def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """A row per point and a column per centre."""
-    return (points[:, :1] - centers[:, 0]) ** 2 + (points[:, 1:] - centers[:, 1]) ** 2
 
-
-def move_to_means(
-    points: np.ndarray, weights: np.ndarray, centers: np.ndarray, iterations: int
-) -> np.ndarray:
-    """K-means iterations on points held in memory. A centre without points stays."""
-    centers, previous = centers.copy(), None
-    for _ in range(iterations):
-        nearest = squared_distances(points, centers).argmin(axis=1)
-        if np.array_equal(nearest, previous):
-            break
-        previous = nearest
-        mass = np.bincount(nearest, weights, len(centers))
-        for axis in (0, 1):
-            total = np.bincount(nearest, weights * points[:, axis], len(centers))
-            np.divide(total, mass, out=centers[:, axis], where=mass > 0)
-    return centers
-
-
-def choose_centers(sample: pa.Table, count: int, seed: int) -> np.ndarray:
+def choose_centers(sample: pa.Table, k: int, seed: int) -> np.ndarray:
     """The best of several k-means++ starts on a sample; fewer only if it has fewer locations."""
-    points, weights = points_and_weights(sample.sort_by([("lat", "ascending"), ("lon", "ascending")]))
-    if len(points) <= count:
+    in_order = sample.sort_by([("lat", "ascending"), ("lon", "ascending")])
+    points, weights = points_and_weights(in_order)
+    if len(points) <= k:
         return points
     random = np.random.default_rng(seed)
-    starts = (
-        move_to_means(points, weights, _spread_out(points, weights, count, random), _SAMPLE_ITERATIONS)
-        for _ in range(_RESTARTS)
+    starts = (_spread_out(points, weights, k, random) for _ in range(_RESTARTS))
+    return min(
+        (move_to_means(points, weights, start, _SAMPLE_ITERATIONS) for start in starts),
+        key=lambda centers: (weights * squared_distances(points, centers).min(axis=1)).sum(),
     )
-    return min(starts, key=lambda centers: weights @ squared_distances(points, centers).min(axis=1))
 
 
 def _spread_out(
-    points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> np.ndarray:
     """Greedy k-means++: draw a few points by their cost so far and keep the one that saves most."""
     chosen, gaps, chances = [], np.full((len(points), 1), np.inf), weights
-    while len(chosen) < count and chances.sum() > 0:
-        trials = points[random.choice(len(points), size=4, p=chances / chances.sum())]
+    while len(chosen) < k and chances.sum() > 0:
+        trials = points[random.choice(len(points), _TRIALS_PER_CENTER, p=chances / chances.sum())]
         outcomes = np.minimum(gaps, squared_distances(points, trials))
-        best = (weights @ outcomes).argmin()
+        best = (weights[:, None] * outcomes).sum(axis=0).argmin()
         chosen.append(trials[best])
         gaps = outcomes[:, [best]]
         chances = weights * gaps[:, 0]

@@ -8,28 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.draws import DEFAULT_SEED
-from kerbside.functions.literals import longs
 from kerbside.model import ClusterModel
 from kerbside.operators.assign import label
 from kerbside.operators.reports import count_by
-from kerbside.sources.workspace import materialize
+from kerbside.workspace import materialize
 
 
 def territory_profiles(pickups: DataFrame, model: ClusterModel, least_pickups: int) -> DataFrame:
     """Per base with ``least_pickups``: ``profile``, the share of its pickups in each cluster."""
+    per_cluster = F.map_from_entries(F.collect_list(F.struct("cid", "pickups")))
+    profile = F.transform(
+        F.lit(model.cids),
+        lambda cid: F.coalesce(F.try_element_at("per_cluster", cid), F.lit(0)) / F.col("pickups"),
+    )
     return (
-        count_by(label(pickups.where("base IS NOT NULL"), model), "base", "cid")
+        count_by(label(pickups.where(F.col("base").isNotNull()), model), "base", "cid")
         .groupBy("base")
-        .agg(
-            F.expr("sum(pickups) AS pickups"),
-            F.expr("map_from_entries(collect_list(struct(cid, pickups))) AS per_cluster"),
-        )
-        .where(f"pickups >= {int(least_pickups)}")
-        .selectExpr(
-            "base",
-            "pickups",
-            f"transform({longs(model.cids)}, cid -> coalesce(per_cluster[cid], 0) / pickups) AS profile",
-        )
+        .agg(F.sum("pickups").alias("pickups"), per_cluster.alias("per_cluster"))
+        .where(F.col("pickups") >= least_pickups)
+        .select("base", "pickups", profile.alias("profile"))
     )
 
 
@@ -43,7 +40,7 @@ def segment_bases(
     """Each base's ``segment``, by k-means on the profiles; large and small bases weigh the same."""
     profiles = materialize(territory_profiles(pickups, model, least_pickups), "profiles")
     if profiles.isEmpty():
-        return profiles.selectExpr("base", "pickups", "0 AS segment")
+        return profiles.select("base", "pickups", F.lit(0).alias("segment"))
     vectors = profiles.withColumn("features", array_to_vector("profile"))
     estimator = KMeans(k=count, seed=seed, initSteps=3, predictionCol="segment")
-    return estimator.fit(vectors).transform(vectors).selectExpr("base", "pickups", "segment")
+    return estimator.fit(vectors).transform(vectors).select("base", "pickups", "segment")

@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from kerbside.functions.clock import clock_time
 from kerbside.functions.draws import DEFAULT_SEED
-from kerbside.functions.literals import clock_time
 from kerbside.learning import kmeans
-from kerbside.learning.seeding import choose_centers, weighted_sample
+from kerbside.learning.seeding import choose_centers, seeding_sample
 from kerbside.model import ClusterModel
-from kerbside.operators.fit import center_loads, weighted_locations
-from kerbside.sources.workspace import cached, evaluated
+from kerbside.operators.fit import center_loads
+from kerbside.operators.sampling import is_training
+from kerbside.schemas import BOOLEAN, CENTER, DOUBLE, LONG, TEXT, schema_of
+from kerbside.workspace import local_frame, side_by_side
+
+SCORE = schema_of(schema_of(model=TEXT), CENTER, pickups=LONG, cost=DOUBLE, chosen=BOOLEAN)
 
 
 def compare_cluster_counts(
@@ -28,27 +31,26 @@ def compare_cluster_counts(
 ) -> DataFrame:
     """Fit a model of each size ``k`` to the rows whose ``side`` is ``train``.
 
-    Gives every centre's load on all rows and on the test rows alone. The fits share one cache and
-    one sample, and run side by side.
+    Gives every centre's load on all rows and on the test rows alone. The fits share one pass over
+    the pickups and one sample, and run side by side.
     """
-    with cached(weighted_locations(sided, "side")) as locations:
-        training = locations.where("side = 'train'")
-        sample = weighted_sample(training, [], seed).toArrow()
+    locations = kmeans.condense(sided.withColumn("training", is_training()), "training")
+    training = locations.where("training")
+    sample = seeding_sample(training, max(counts), seed).toArrow()
 
-        def assess(k: int) -> DataFrame:
-            start = ClusterModel.from_points(choose_centers(sample, k, seed))
-            model = kmeans.polish(training, start, max_iterations)
-            loads = center_loads(locations, model, "weight", test="side = 'test'")
-            return evaluated(loads.selectExpr(f"{int(k)} AS k", "*"))
+    def assess(k: int) -> DataFrame:
+        start = ClusterModel.from_points(choose_centers(sample, k, seed))
+        model = kmeans.polish(training, start, max_iterations)
+        loads = center_loads(locations, model, "weight", {"test": ~F.col("training")})
+        return loads.select(F.lit(k).alias("k"), "*")
 
-        with ThreadPoolExecutor(len(counts)) as pool:
-            fits = [
-                pool.submit(inheritable_thread_target(sided.sparkSession)(assess), k) for k in counts
-            ]
-            return reduce(DataFrame.union, (fit.result() for fit in fits))
+    fits = side_by_side(sided.sparkSession, *(partial(assess, k) for k in counts))
+    return reduce(DataFrame.unionByName, fits)
 
 
 class Contest(NamedTuple):
+    """A candidate model, whether it beat the current one, and both models' held-out loads."""
+
     candidate: ClusterModel
     candidate_wins: bool
     scores: DataFrame
@@ -60,24 +62,23 @@ def challenge(
     held_out_from: datetime,
     k: int = 10,
     max_iterations: int = 10,
+    seed: int = DEFAULT_SEED,
 ) -> Contest:
     """Fit a candidate to the older pickups and score it and ``current`` on the later ones.
 
     The candidate wins only with a strictly lower cost.
     """
-    timed = pickups.where("dt IS NOT NULL").selectExpr(
-        "lat", "lon", f"dt >= {clock_time(held_out_from)} AS held_out"
-    )
-    with cached(weighted_locations(timed, "held_out")) as locations:
-        candidate = kmeans.fit(locations.where("NOT held_out"), k, max_iterations)
-        loads = {
-            name: evaluated(center_loads(locations.where("held_out"), model, "weight"))
-            for name, model in (("current", current), ("candidate", candidate))
-        }
-    costs = {name: sum(row.cost for row in frame.collect()) for name, frame in loads.items()}
+    dt, held_out = F.col("dt"), F.col("held_out")
+    timed = pickups.where(dt.isNotNull()).withColumn("held_out", dt >= clock_time(held_out_from))
+    locations = kmeans.condense(timed, "held_out")
+    candidate = kmeans.fit(locations.where(~held_out), k, max_iterations, seed)
+
+    loads = {
+        name: center_loads(locations.where(held_out), model, "weight").collect()
+        for name, model in {"current": current, "candidate": candidate}.items()
+    }
+    costs = {name: sum(center.cost for center in centers) for name, centers in loads.items()}
     winner = "candidate" if candidate and costs["candidate"] < costs["current"] else "current"
-    scores = (
-        frame.selectExpr(f"'{name}' AS model", "*", f"{name == winner} AS chosen")
-        for name, frame in loads.items()
-    )
-    return Contest(candidate, winner == "candidate", reduce(DataFrame.union, scores))
+    scores = [(name, *center, name == winner) for name in loads for center in loads[name]]
+    table = local_frame(pickups.sparkSession, scores, SCORE)
+    return Contest(candidate, winner == "candidate", table)

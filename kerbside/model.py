@@ -11,12 +11,16 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.schemas import CENTER
-from kerbside.sources.workspace import local_frame
+from kerbside.workspace import local_frame
 
-MAX_CENTERS = 1_000_000
+MAX_CENTERS = 100_000
+
+Point = tuple[float, float]
 
 
 class Center(NamedTuple):
+    """A cluster's number and the location of its centre."""
+
     cid: int
     clat: float
     clon: float
@@ -56,11 +60,17 @@ class ClusterModel:
 
     @property
     def cids(self) -> list[int]:
+        """The cluster numbers, ascending."""
         return [center.cid for center in self.centers]
 
     @property
     def points(self) -> np.ndarray:
+        """A row of ``clat, clon`` per centre."""
         return np.array([center[1:] for center in self.centers], dtype=float).reshape(-1, 2)
 
+    def points_by_cid(self) -> dict[int, Point]:
+        """Each cluster's ``clat, clon``."""
+        return {cid: (lat, lon) for cid, lat, lon in self.centers}
+
     def __len__(self) -> int:
         return len(self.centers)

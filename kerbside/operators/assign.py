@@ -1,18 +1,24 @@
-"""Giving each pickup its nearest centre. Never shuffles, and works on streams as on tables."""
+"""Giving each pickup its nearest centre. Never shuffles, and works on streams as on tables.
+
+The expressions here have dozens of terms and a fit builds them anew in each iteration, so they are
+handed to Spark as SQL text, in one call rather than in one per operator.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.geo import cid_at, on_globe, position_of_least, squared_degrees
-from kerbside.functions.literals import double, doubles, longs
+from kerbside.functions.geo import on_globe, squared_degrees_sql
 from kerbside.model import ClusterModel
-from kerbside.operators.center_grid import CenterGrid
+from kerbside.operators.center_grid import CANDIDATES, CenterGrid
 from kerbside.schemas import CENTER
 
-# Up to this many centres are all measured in generated code; more are looked up in a grid.
-INLINE_CENTERS = 48
+# Spark fuses a stage into one method, and the JVM does not compile methods beyond 8000 bytes. That
+# leaves room for this many distances beside a parser or a second model.
+_FUSED_CENTERS = 12
 
 
 def usable(pickups: DataFrame) -> DataFrame:
@@ -26,48 +32,80 @@ def label(pickups: DataFrame, model: ClusterModel) -> DataFrame:
     A model that was fitted to no rows has no centres and labels none.
     """
     if not model:
-        return with_nearest(pickups.where("false"), ClusterModel.from_points([(0, 0)]))
+        return with_nearest(pickups.limit(0), ClusterModel.from_points([(0, 0)]))
     return with_nearest(usable(pickups), model)
 
 
 def score(pickups: DataFrame, model: ClusterModel) -> DataFrame:
     """Like :func:`label`, but unusable rows stay, with null location and cluster."""
-    blanked = ["lat", "lon", *CENTER.names]
-    scored = with_nearest(pickups, model)
-    return scored.selectExpr(
-        *(
-            f"IF({on_globe()}, {name}, NULL) AS {name}" if name in blanked else f"`{name}`"
-            for name in scored.columns
-        )
-    )
+    if_usable = {name: F.when(on_globe(), F.col(name)) for name in ("lat", "lon", *CENTER.names)}
+    return with_nearest(pickups, model).withColumns(if_usable)
 
 
-def with_nearest(rows: DataFrame, model: ClusterModel) -> DataFrame:
-    """Add ``cid, clat, clon``: the centre nearest to ``lat, lon`` in degrees, lowest cid on ties.
+def with_nearest(rows: DataFrame, model: ClusterModel, iterating: bool = False) -> DataFrame:
+    """Set ``cid, clat, clon`` to the centre nearest to ``lat, lon`` in degrees, lowest cid on ties.
 
-    No row is dropped. For an unusable location the centre is arbitrary.
+    No row is dropped; for an unusable location the result is arbitrary. A small model is measured
+    whole. With a larger one, a broadcast lookup first narrows the choice to a few centres.
+
+    ``iterating`` keeps the centres' values out of the generated code. Successive models of one size
+    then share their code, and each iteration of a fit finds it compiled and warm.
     """
     if not model:
         raise ValueError("the model has no centres")
-    rows = rows.drop(*CENTER.names)
-    if len(model) <= INLINE_CENTERS:
-        cids, lats, lons = longs(model.cids), *map(doubles, model.points.T)
-        measures = (squared_degrees(double(lat), double(lon)) for lat, lon in model.points)
-        distances = f"array({', '.join(measures)})"
-    else:
+    if len(model) > _FUSED_CENTERS:
         grid = CenterGrid(model)
-        rows = rows.selectExpr("*", f"{grid.cell_of('lat', 'lon')} AS _cell")
-        rows = rows.join(F.broadcast(grid.candidates(rows.sparkSession)), "_cell")
-        cids, lats, lons = "_cids", "_lats", "_lons"
-        distances = f"zip_with(_lats, _lons, (clat, clon) -> {squared_degrees()})"
-    return (
-        rows.selectExpr("*", f"{distances} AS _distances")
-        .selectExpr("*", f"{position_of_least('_distances')} AS _nearest")
-        .selectExpr(
-            "*",
-            f"{cid_at(cids, '_nearest')} AS cid",
-            f"get({lats}, _nearest) AS clat",
-            f"get({lons}, _nearest) AS clon",
-        )
-        .drop("_cell", "_cids", "_lats", "_lons", "_distances", "_nearest")
-    )
+        candidates = F.broadcast(grid.candidates(rows.sparkSession))
+        narrowed = grid.with_shortlist(rows).join(candidates, "_shortlist").drop("_shortlist")
+        return with_nearest_candidate(narrowed, grid.most_candidates)
+
+    cids = _array(f"{cid}L" for cid in model.cids)
+    lats, lons = ([f"({value}D)" for value in axis] for axis in model.points.T.tolist())
+    if iterating:
+        # Spark cannot fold an array that depends on a column, so it passes it in as an object.
+        arrays = cids, *(f"IF(lat IS NULL, NULL, {_array(axis)})" for axis in (lats, lons))
+        carrying = rows.withColumns(dict(zip(CANDIDATES, map(F.expr, arrays), strict=True)))
+        return with_nearest_candidate(carrying, len(model))
+    placed = _with_slot_of_least(rows, list(map(squared_degrees_sql, lats, lons)))
+    return _with_center_at_slot(placed, cids, _array(lats), _array(lons))
+
+
+def with_nearest_candidate(rows: DataFrame, most_candidates: int) -> DataFrame:
+    """Replace each row's arrays ``_cids, _lats, _lons`` by the first of their nearest centres."""
+    if most_candidates <= _FUSED_CENTERS:
+        distances = [
+            squared_degrees_sql(f"get(_lats, {slot})", f"get(_lons, {slot})")
+            for slot in range(most_candidates)
+        ]
+        placed = _with_slot_of_least(rows, distances)
+    else:
+        # A lambda takes arrays of any length, but Spark runs it several times slower.
+        measured = F.expr(f"zip_with(_lats, _lons, (y, x) -> {squared_degrees_sql('y', 'x')})")
+        slot = F.array_position("_distances", F.array_min("_distances")).cast("int") - 1
+        placed = rows.withColumn("_distances", measured).withColumn("_slot", slot)
+    return _with_center_at_slot(placed, *CANDIDATES).drop("_distances", *CANDIDATES)
+
+
+def _array(items: Iterable[str]) -> str:
+    return f"array({', '.join(items)})"
+
+
+def _with_slot_of_least(rows: DataFrame, distances: Sequence[str]) -> DataFrame:
+    names = [f"_distance_{slot}" for slot in range(len(distances))]
+    cases = " ".join(f"WHEN {name} THEN {slot}" for slot, name in enumerate(names))
+    return rows.selectExpr(
+        "*",
+        *(f"{distance} AS {name}" for distance, name in zip(distances, names, strict=True)),
+        f"least({', '.join(names)}, double('Infinity')) AS _least",
+        f"CASE _least {cases} ELSE 0 END AS _slot",
+    ).drop(*names, "_least")
+
+
+def _with_center_at_slot(rows: DataFrame, cids: str, lats: str, lons: str) -> DataFrame:
+    center = {
+        # If cid could be null, a later join on it would add a filter that measures all over again.
+        "cid": F.expr(f"coalesce(get({cids}, _slot), -1L)"),
+        "clat": F.expr(f"get({lats}, _slot)"),
+        "clon": F.expr(f"get({lons}, _slot)"),
+    }
+    return rows.withColumns(center).drop("_slot")

@@ -2,51 +2,90 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.functions.general import holds, quotient
 from kerbside.functions.geo import off_globe
-from kerbside.functions.keys import sent_at
+from kerbside.functions.keys import row_key, sent_at
 from kerbside.model import ClusterModel
+from kerbside.operators.assign import usable
+from kerbside.operators.lines import is_pickup_row, with_fields
 from kerbside.operators.messages import enrich, parse_messages
 from kerbside.schemas import PICKUP
-from kerbside.sources.pickup_files import parse_lines
 
 
 def file_quality(lines: DataFrame) -> DataFrame:
-    """Per archived file: its data rows, those with each kind of fault, and its span of times."""
-    rows = parse_lines(lines).selectExpr("file_name", *PICKUP.names, "true AS is_data")
-    # Every line marks its file as present, so that a file with only a header is reported too.
-    presence = lines.selectExpr("file_name", "false AS is_data")
+    """Per archived file: its data rows, those with each kind of fault, and its span of times.
+
+    Headers and blank lines take part without counting, so a file with nothing else is reported too.
+    """
+    counted, dt = F.col("counted"), F.col("dt")
     return (
-        rows.unionByName(presence, allowMissingColumns=True)
+        with_fields(lines.withColumn("counted", is_pickup_row()))
         .groupBy("file_name")
         .agg(
-            F.expr("count_if(is_data) AS data_rows"),
-            F.expr("count_if(is_data AND dt IS NULL) AS bad_time"),
-            F.expr(f"count_if(is_data AND {off_globe()}) AS bad_location"),
-            F.expr("count_if(is_data AND base IS NULL) AS no_base"),
-            F.expr("min(dt) AS first_dt"),
-            F.expr("max(dt) AS last_dt"),
+            F.count_if(counted).alias("data_rows"),
+            F.count_if(counted & dt.isNull()).alias("bad_time"),
+            F.count_if(counted & off_globe()).alias("bad_location"),
+            F.count_if(counted & F.col("base").isNull()).alias("no_base"),
+            F.min(F.when(counted, dt)).alias("first_dt"),
+            F.max(F.when(counted, dt)).alias("last_dt"),
         )
     )
 
 
 def trip_faults(trips: DataFrame, model: ClusterModel) -> DataFrame:
     """One row of ``_id, fault`` for each way in which a stored trip breaks the table's design."""
+    cid, dt, sent = F.col("cid"), F.col("dt"), F.col("sent_at")
     faults = {
-        "key_form": "sent_at IS NULL",
-        "key_cluster": "cid IS NULL OR NOT startswith(_id, concat(cid, '_'))",
-        "unknown_cluster": f"cid NOT IN ({', '.join(map(str, model.cids))})",
-        "no_time": "dt IS NULL",
-        "sent_early": "sent_at < dt",
+        "key_form": sent.isNull(),
+        "key_cluster": ~holds(F.col("_id").startswith(row_key(cid, F.lit("")))),
+        "unknown_cluster": ~cid.isin(model.cids),
+        "no_time": dt.isNull(),
+        "sent_early": sent < dt,
         "location": off_globe(),
     }
-    found = ", ".join(f"IF({condition}, '{fault}', NULL)" for fault, condition in faults.items())
+    found = F.array(*(F.when(condition, fault) for fault, condition in faults.items()))
+    return (
+        trips.withColumn("sent_at", sent_at())
+        .select("_id", F.explode(found).alias("fault"))
+        .where(F.col("fault").isNotNull())
+    )
+
+
+def repeated_pickups(trips: DataFrame) -> DataFrame:
+    """The pickups that are stored under several keys, with the count and range of those keys.
+
+    ``clusters`` above 1 means that the copies were labelled by different models. Trips without a
+    time or a location cannot be told from each other and are left out.
+    """
     return (
-        trips.selectExpr("*", f"{sent_at()} AS sent_at")
-        .selectExpr("_id", f"explode(array({found})) AS fault")
-        .where("fault IS NOT NULL")
+        usable(trips.where(F.col("dt").isNotNull()))
+        .groupBy(*PICKUP.names, "cid")
+        .agg(F.count("*").alias("keys"), F.min("_id").alias("first"), F.max("_id").alias("last"))
+        .groupBy(*PICKUP.names)
+        .agg(
+            F.sum("keys").alias("keys"),
+            F.count("cid").alias("clusters"),
+            F.min("first").alias("first_id"),
+            F.max("last").alias("last_id"),
+        )
+        .where(F.col("keys") > 1)
+    )
+
+
+def partition_extents(records: DataFrame) -> DataFrame:
+    """Per topic partition: its records and their bytes, its offsets and its span of send times."""
+    first, last = F.min("msg_offset"), F.max("msg_offset")
+    return records.groupBy("msg_partition").agg(
+        F.count("*").alias("records"),
+        F.coalesce(F.sum(F.octet_length("msg_value")), F.lit(0)).alias("value_bytes"),
+        first.alias("first_offset"),
+        last.alias("last_offset"),
+        (last - first + 1 - F.count("*")).alias("lost"),
+        F.min("msg_timestamp").alias("oldest"),
+        F.max("msg_timestamp").alias("newest"),
     )
 
 
@@ -55,47 +94,45 @@ def colliding_keys(records: DataFrame, model: ClusterModel) -> DataFrame:
     return (
         enrich(parse_messages(records), model)
         .groupBy("_id", *PICKUP.names)
-        .agg(F.expr("count(*) AS records"))
+        .agg(F.count("*").alias("records"))
         .groupBy("_id")
-        .agg(F.expr("count(*) AS trips"), F.expr("sum(records) AS records"))
-        .where("trips > 1")
+        .agg(F.count("*").alias("trips"), F.sum("records").alias("records"))
+        .where(F.col("trips") > 1)
     )
 
 
-def offset_gaps(records: DataFrame, block_offsets: int = 1_000_000) -> DataFrame:
-    """The runs of offsets missing between two records of a partition, with their neighbours' times.
+def offset_gaps(records: DataFrame, block_offsets: int = 100_000) -> DataFrame:
+    """The runs of offsets missing between two records of a partition, with those records' times.
 
     A partition is never sorted whole. Gaps inside a block of offsets are found in that block, and
     only each block's first and last record go on to reveal the gaps between blocks.
     """
+    offset, previous = F.col("msg_offset"), F.col("previous_offset")
 
-    def with_previous(rows: DataFrame, group: str) -> DataFrame:
-        window = f"OVER (PARTITION BY {group} ORDER BY msg_offset)"
-        return rows.selectExpr(
-            "msg_partition",
-            "block",
-            "msg_offset",
-            "msg_timestamp",
-            f"lag(msg_offset) {window} AS previous_offset",
-            f"lag(msg_timestamp) {window} AS previous_time",
-            f"lead(msg_offset) {window} AS next_offset",
-        )
+    def with_neighbours(rows: DataFrame, *group: str) -> DataFrame:
+        in_order = Window.partitionBy(*group).orderBy(offset)
+        neighbours = {
+            "previous_offset": F.lag(offset).over(in_order),
+            "previous_time": F.lag("msg_timestamp").over(in_order),
+            "next_offset": F.lead(offset).over(in_order),
+        }
+        return rows.withColumns(neighbours)
 
-    blocked = records.selectExpr("*", f"msg_offset div {block_offsets} AS block")
-    inside = with_previous(blocked, "msg_partition, block")
-    edges = inside.where("previous_offset IS NULL OR next_offset IS NULL")
-    between = with_previous(edges, "msg_partition").where(
-        f"previous_offset div {block_offsets} != block"
-    )
+    block = quotient(offset, block_offsets).alias("block")
+    blocked = records.select("msg_partition", "msg_offset", "msg_timestamp", block)
+    inside = with_neighbours(blocked, "msg_partition", "block")
+    edges = inside.where(previous.isNull() | F.col("next_offset").isNull())
+    follows_other_block = quotient(previous, block_offsets) != F.col("block")
+    between = with_neighbours(edges, "msg_partition").where(follows_other_block)
     return (
-        inside.union(between)
-        .where("msg_offset - previous_offset > 1")
-        .selectExpr(
+        inside.unionByName(between)
+        .where(offset - previous > 1)
+        .select(
             "msg_partition",
-            "previous_offset + 1 AS first_missing",
-            "msg_offset - 1 AS last_missing",
-            "msg_offset - previous_offset - 1 AS lost",
-            "previous_time AS before_time",
-            "msg_timestamp AS after_time",
+            (previous + 1).alias("first_missing"),
+            (offset - 1).alias("last_missing"),
+            (offset - previous - 1).alias("lost"),
+            F.col("previous_time").alias("before_time"),
+            F.col("msg_timestamp").alias("after_time"),
         )
     )

@@ -1,95 +1,156 @@
-"""A lookup table from grid cell to the few centres that can be nearest somewhere in the cell."""
+"""A lookup from location to the few centres that can be nearest to it."""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kerbside.functions.literals import double
 from kerbside.model import ClusterModel
-from kerbside.schemas import CENTER
 
-# Refinement stops before the table could outgrow this many entries, which bounds the broadcast.
+# The parallel arrays in which a row carries the centres that it has to choose from.
+CANDIDATES = ("_cids", "_lats", "_lons")
+
+# Refinement stops before there could be more candidates than this in all: the broadcast's bound.
 MAX_ENTRIES = 2_000_000
 
-_CELLS_PER_CENTER = 32
-_GLOBE = np.array([90.0, 180.0])
-_QUARTERS = np.array([(0, 0), (0, 1), (1, 0), (1, 1)])
+# A crowded cell is cut into so many parts along each axis, at most so many times over.
+_PART_BITS = 2
+_PARTS = 2**_PART_BITS
+_MAX_LEVELS = 8
+_CORNERS = np.array([(0, 0), (0, 1), (1, 0), (1, 1)])
 # Far above floating-point error, so a centre is never ruled out by it.
 _SLACK = 1e-9
 
 
+class _Entries(NamedTuple):
+    """Pairs of a cell and one of its candidates, as parallel arrays in the order of both."""
+
+    cell: np.ndarray
+    row_and_column: np.ndarray
+    center: np.ndarray
+
+    def take(self, selection: np.ndarray) -> _Entries:
+        return _Entries(*(values[selection] for values in self))
+
+
 class CenterGrid:
-    """A grid over the whole globe whose cells are small among the centres and widen outwards.
+    """A grid over the whole plane that is refined wherever a cell has over ``goal`` candidates.
+
+    An offset ``p`` from the middle of the centres, in units of their spread, is squeezed into the
+    square from -1 to 1 as ``p / (1 + max|p|)``, and it is this square that is cut into cells. Far
+    from town they are narrow wedges, so stray pickups have as few candidates as any others.
 
-    The lookup is exact. A centre is struck from a cell only when another centre is strictly
-    nearer at every point of that cell.
+    The lookup is exact: a centre is struck from a cell only when another is strictly nearer at
+    every point of it.
     """
 
-    def __init__(self, model: ClusterModel) -> None:
+    def __init__(self, model: ClusterModel, goal: int = 6) -> None:
         # Of several centres in one place only the first, with the lowest cid, can ever win.
-        self._points, first = np.unique(model.points, axis=0, return_index=True)
-        self._cids = np.array(model.cids)[first]
+        distinct = np.sort(np.unique(model.points, axis=0, return_index=True)[1])
+        self._points, self._cids = model.points[distinct], np.array(model.cids)[distinct]
         self._middle = np.median(self._points, axis=0)
-        self._reach = np.maximum(np.abs(self._points - self._middle).mean(axis=0), 1e-4) * 2
+        self._spread = 2 * max(float(np.abs(self._points - self._middle).mean()), 1e-4)
 
-        self.side = 1
-        self._cells = np.zeros((len(self._points), 2), dtype=np.int64)
-        self._members = np.arange(len(self._points))
-        while self.side**2 < _CELLS_PER_CENTER * len(model) and 4 * len(self) <= MAX_ENTRIES:
-            self._quarter_cells()
-            self._strike_dominated()
+        # Per level and cell: its number among those that are cut further, or -1 - its shortlist's.
+        self._levels: list[np.ndarray] = []
+        self._shortlists: dict[tuple[int, ...], int] = {}
+        count = len(distinct)
+        crowded = _Entries(np.zeros(count, int), np.zeros((count, 2), int), np.arange(count))
+        while len(crowded.cell):
+            crowded = self._add_level(crowded, goal)
 
     def __len__(self) -> int:
-        return len(self._members)
-
-    def cell_of(self, lat: str, lon: str) -> str:
-        """SQL for the number of the cell that holds a location; some cell for an unusable one."""
-        indexes = []
-        for column, middle, reach in zip((lat, lon), self._middle, self._reach, strict=True):
-            offset = f"({column} - {double(middle)})"
-            squeezed = f"{offset} / (abs({offset}) + {double(reach)})"
-            index = f"floor(({squeezed} + 1) * {double(self.side / 2)})"
-            indexes.append(f"greatest(least({index}, {self.side - 1}), 0)")
-        return f"({indexes[0]} * {self.side} + {indexes[1]})"
+        return sum(map(len, self._shortlists))
+
+    @property
+    def most_candidates(self) -> int:
+        """The length of the longest shortlist."""
+        return max(map(len, self._shortlists))
+
+    def with_shortlist(self, rows: DataFrame) -> DataFrame:
+        """Add the number of the ``_shortlist`` for ``lat, lon``; any, for an unusable location."""
+        placed = rows.withColumns({**self._finest_cell(), "_cell": F.lit(0)})
+        for level, links in enumerate(self._levels, start=1):
+            shift = _PART_BITS * (len(self._levels) - level)
+            row, column = (f"(({name} >> {shift}) & {_PARTS - 1})" for name in ("_row", "_column"))
+            part = F.expr(f"(_cell * {_PARTS} + {row}) * {_PARTS} + {column}")
+            # As a literal, so long an array would take seconds to build and to analyse.
+            table = rows.sparkSession.createDataFrame(pa.table({"links": [links]})).scalar()
+            # A shortlist's negative number finds nothing in the table and so stays as it is.
+            placed = placed.withColumn("_cell", F.coalesce(F.get(table, part), "_cell"))
+        return placed.withColumn("_shortlist", -1 - F.col("_cell")).drop("_row", "_column", "_cell")
 
     def candidates(self, spark: SparkSession) -> DataFrame:
-        """One row per ``_cell`` with its candidates as ``_cids, _lats, _lons``, lowest cid first."""
-        numbers = self._cell_numbers()
-        members = self._members[np.lexsort((self._cids[self._members], numbers))]
-        cells, starts = np.unique(numbers, return_index=True)
-        bounds = np.append(starts, len(self))
-        values = [self._cids[members], *self._points[members].T]
-        columns = [cells, *(pa.ListArray.from_arrays(bounds, column) for column in values)]
-        return spark.createDataFrame(pa.table(columns, names=["_cell", "_cids", "_lats", "_lons"]))
-
-    def _cell_numbers(self) -> np.ndarray:
-        return self._cells[:, 0] * self.side + self._cells[:, 1]
-
-    def _degrees(self, indexes: np.ndarray) -> np.ndarray:
-        """The location at fractional cell indexes: the inverse of :meth:`cell_of`."""
-        squeezed = indexes * 2 / self.side - 1
-        with np.errstate(divide="ignore"):
-            offsets = self._reach * squeezed / (1 - np.abs(squeezed))
-        return np.clip(self._middle + offsets, -_GLOBE, _GLOBE)
-
-    def _quarter_cells(self) -> None:
-        """Split every cell in four, listing each quarter's candidates nearest first."""
-        self.side *= 2
-        self._cells = (2 * self._cells[:, None, :] + _QUARTERS).reshape(-1, 2)
-        self._members = self._members.repeat(4)
-        gaps = self._points[self._members] - self._degrees(self._cells + 0.5)
-        order = np.lexsort(((gaps**2).sum(axis=1), self._cell_numbers()))
-        self._cells, self._members = self._cells[order], self._members[order]
-
-    def _strike_dominated(self) -> None:
-        """Drop candidates that lose to their cell's first one even in their own best corner."""
-        _, starts, sizes = np.unique(self._cell_numbers(), return_index=True, return_counts=True)
-        own = self._points[self._members]
-        rival = own[starts].repeat(sizes, axis=0)
-        towards = own > rival
-        corner = self._degrees(self._cells + towards) + np.where(towards, _SLACK, -_SLACK)
-        handicap = ((corner - own) ** 2 - (corner - rival) ** 2).sum(axis=1)
-        keep = handicap <= _SLACK
-        self._cells, self._members = self._cells[keep], self._members[keep]
+        """One row per ``_shortlist`` with the arrays of :data:`CANDIDATES`, lowest cid first."""
+        centers = np.concatenate(list(self._shortlists))
+        bounds = np.cumsum([0, *map(len, self._shortlists)])
+        values = (self._cids[centers], *self._points[centers].T)
+        arrays = [pa.ListArray.from_arrays(bounds, column) for column in values]
+        numbers = np.arange(len(self._shortlists), dtype=np.int32)
+        return spark.createDataFrame(pa.table([numbers, *arrays], ["_shortlist", *CANDIDATES]))
+
+    def _finest_cell(self) -> dict[str, Column]:
+        """The ``_row`` and ``_column`` that a location would have if every cell were cut fully."""
+        side = _PARTS ** len(self._levels)
+        north, east = f"(lat - ({self._middle[0]}D))", f"(lon - ({self._middle[1]}D))"
+        reach = f"({self._spread}D + greatest(abs({north}), abs({east})))"
+
+        def index(offset: str) -> Column:
+            position = f"floor(({offset} / {reach} + 1) * {side // 2})"
+            return F.expr(f"int(greatest(least({position}, {side - 1}), 0))")
+
+        return {"_row": index(north), "_column": index(east)}
+
+    def _add_level(self, crowded: _Entries, goal: int) -> _Entries:
+        """Cut the crowded cells into parts, and return the parts that are still crowded."""
+        level = len(self._levels) + 1
+        entries = self._without_beaten(_cut(crowded), side=_PARTS**level)
+        sizes = np.bincount(entries.cell)
+        is_crowded = sizes > goal
+        next_size = len(self) + sizes.sum() + sizes[is_crowded].sum() * _PARTS**2
+        # With more crowded cells than centres, cutting has failed to tell some centres apart.
+        if level == _MAX_LEVELS or next_size > MAX_ENTRIES or is_crowded.sum() > len(self._points):
+            is_crowded[:] = False
+
+        links, ends = np.cumsum(is_crowded) - 1, np.cumsum(sizes)
+        centers = entries.center.tolist()
+        for cell in np.flatnonzero(~is_crowded):
+            shortlist = tuple(centers[ends[cell] - sizes[cell] : ends[cell]])
+            links[cell] = -1 - self._shortlists.setdefault(shortlist, len(self._shortlists))
+        self._levels.append(links.astype(np.int32))
+        return entries._replace(cell=links[entries.cell]).take(is_crowded[entries.cell])
+
+    def _without_beaten(self, entries: _Entries, side: int) -> _Entries:
+        """Drop each candidate that loses, in all four corners, to the winner of one of them."""
+        scores = np.array([self._scores(entries, corner, side) for corner in _CORNERS])
+        starts = np.flatnonzero(np.diff(entries.cell, prepend=-1))
+        keep = np.ones(len(entries.cell), dtype=bool)
+        for at_corner in scores:
+            best = np.flatnonzero(at_corner == np.minimum.reduceat(at_corner, starts)[entries.cell])
+            winners = best[np.searchsorted(best, starts)][entries.cell]
+            keep &= (scores <= scores[:, winners] + _SLACK).any(axis=0)
+        return entries.take(keep)
+
+    def _scores(self, entries: _Entries, corner: np.ndarray, side: int) -> np.ndarray:
+        """A figure that orders a cell's candidates as their distance from one corner does.
+
+        For a corner ``p`` and a centre ``c`` that is ``|c|^2 - 2 p.c``. Here it is multiplied by
+        the squeeze at ``p``, which keeps it finite for the corners that lie infinitely far out.
+        """
+        north, east = ((entries.row_and_column + corner) * 2 / side - 1).T
+        squeeze = 1 - np.maximum(np.abs(north), np.abs(east))
+        lat, lon = (self._points - self._middle)[entries.center].T
+        return squeeze * (lat**2 + lon**2) - 2 * self._spread * (north * lat + east * lon)
+
+
+def _cut(entries: _Entries) -> _Entries:
+    """Each cell's parts, every one with all the cell's candidates."""
+    parts = np.arange(_PARTS**2)
+    cells = (entries.cell[:, None] * len(parts) + parts).ravel()
+    places = entries.row_and_column[:, None] * _PARTS + np.column_stack(np.divmod(parts, _PARTS))
+    cut = _Entries(cells, places.reshape(-1, 2), entries.center.repeat(len(parts)))
+    return cut.take(np.argsort(cells, kind="stable"))

@@ -8,87 +8,95 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import HOUR, HOURS_PER_WEEK, period_number, period_start
-from kerbside.functions.literals import clock_time, double
+from kerbside.functions.clock import (
+    HOUR,
+    HOURS_PER_WEEK,
+    clock_time,
+    period_start,
+    periods_since_epoch,
+)
+from kerbside.functions.general import quotient
 from kerbside.model import ClusterModel
-from kerbside.operators.reports import count_by
+from kerbside.operators.reports import count_by, share_within
 from kerbside.operators.skew import top_per_group
 
 
-def _timed_counts(labelled: DataFrame, *groups: str) -> DataFrame:
-    timed = labelled.where("dt IS NOT NULL AND cid IS NOT NULL")
-    return timed.groupBy("cid", *map(F.expr, groups)).agg(F.expr("count(*) AS pickups"))
+def _timed_counts(labelled: DataFrame, period: Column) -> DataFrame:
+    timed = labelled.where(F.col("dt").isNotNull() & F.col("cid").isNotNull())
+    return timed.groupBy("cid", period).agg(F.count("*").alias("pickups"))
+
+
+def hourly_counts(labelled: DataFrame) -> DataFrame:
+    """``cid, hour_start, pickups`` for every clock hour in which a cluster had any."""
+    return _timed_counts(labelled, period_start("dt", HOUR).alias("hour_start"))
+
+
+def with_empty_slots(counts: DataFrame, model: ClusterModel, slots: int) -> DataFrame:
+    """``cid, slot, pickups`` added up, with 0 for each centre's missing slots below ``slots``."""
+    zeros = model.to_frame(counts.sparkSession).select(
+        "cid",
+        F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"),
+        F.lit(0).alias("pickups"),
+    )
+    return counts.unionByName(zeros).groupBy("cid", "slot").agg(F.sum("pickups").alias("pickups"))
 
 
 def peak_hours(trips: DataFrame, count: int = 3) -> DataFrame:
     """Each cluster's busiest hours of the day, with their share of its pickups."""
-    ranked = _timed_counts(trips, "hour(dt) AS hr").selectExpr(
-        "cid",
-        "row_number() OVER (PARTITION BY cid ORDER BY pickups DESC, hr) AS place",
-        "hr",
-        "pickups",
-        "pickups / sum(pickups) OVER (PARTITION BY cid) AS share",
+    place = F.row_number().over(Window.partitionBy("cid").orderBy(F.desc("pickups"), "hr"))
+    share = share_within("pickups", "cid")
+    return (
+        _timed_counts(trips, F.hour("dt").alias("hr"))
+        .select("cid", place.alias("place"), "hr", "pickups", share.alias("share"))
+        .where(F.col("place") <= count)
     )
-    return ranked.where(f"place <= {int(count)}")
 
 
 def leading_bases(labelled: DataFrame, count: int = 5) -> DataFrame:
     """Each cluster's main bases. ``lift`` compares a base's share there with its share citywide."""
-    counts = count_by(labelled.where("base IS NOT NULL"), "cid", "base")
+    counts = count_by(labelled.where(F.col("base").isNotNull()), "cid", "base")
     clusters = (
         counts.groupBy("cid")
-        .agg(F.expr("sum(pickups) AS in_cluster"))
-        .selectExpr("*", "sum(in_cluster) OVER () AS in_city")
+        .agg(F.sum("pickups").alias("in_cluster"))
+        .withColumn("in_city", F.sum("in_cluster").over(Window.partitionBy()))
     )
-    with_totals = counts.selectExpr("*", "sum(pickups) OVER (PARTITION BY base) AS of_base")
+    with_totals = counts.withColumn("of_base", F.sum("pickups").over(Window.partitionBy("base")))
+    share = F.col("pickups") / F.col("in_cluster")
+    lift = share / (F.col("of_base") / F.col("in_city"))
     return (
-        top_per_group(with_totals, ["cid"], "pickups DESC, base", count)
+        top_per_group(with_totals, ["cid"], [F.desc("pickups"), "base"], count)
         .join(clusters, "cid")
-        .selectExpr(
-            "cid",
-            "place",
-            "base",
-            "pickups",
-            "pickups / in_cluster AS share",
-            "(pickups / in_cluster) / (of_base / in_city) AS lift",
-        )
+        .select("cid", "place", "base", "pickups", share.alias("share"), lift.alias("lift"))
     )
 
 
 def weekly_profile(labelled: DataFrame, model: ClusterModel) -> DataFrame:
     """Pickups and share for every centre, weekday (1 is Monday) and hour, empty ones included."""
-    counts = _timed_counts(labelled, "weekday(dt) * 24 + hour(dt) AS week_hour")
-    every_hour = model.to_frame(labelled.sparkSession).selectExpr(
-        "cid", f"explode(sequence(0, {HOURS_PER_WEEK - 1})) AS week_hour", "0L AS pickups"
-    )
-    return (
-        counts.unionByName(every_hour)
-        .groupBy("cid", "week_hour")
-        .agg(F.expr("sum(pickups) AS pickups"))
-        .selectExpr(
-            "cid",
-            "int(week_hour div 24) + 1 AS dow",
-            "week_hour % 24 AS hr",
-            "pickups",
-            "try_divide(pickups, sum(pickups) OVER (PARTITION BY cid)) AS share",
-        )
+    hour_of_week = F.weekday("hour_start") * 24 + F.hour("hour_start")
+    counts = hourly_counts(labelled).select("cid", hour_of_week.alias("slot"), "pickups")
+    return with_empty_slots(counts, model, HOURS_PER_WEEK).select(
+        "cid",
+        (quotient("slot", 24) + 1).cast("int").alias("dow"),
+        (F.col("slot") % 24).alias("hr"),
+        "pickups",
+        share_within("pickups", "cid").alias("share"),
     )
 
 
 def daily_trend(labelled: DataFrame) -> DataFrame:
     """Each cluster's daily pickups, their seven-day total and the ratio to a week earlier."""
-    days = "PARTITION BY cid ORDER BY unix_date(pickup_date) RANGE BETWEEN"
+    days = Window.partitionBy("cid").orderBy(F.unix_date("pickup_date"))
+    totals = {
+        "week_total": F.sum("pickups").over(days.rangeBetween(-6, 0)),
+        "week_ago": F.coalesce(F.sum("pickups").over(days.rangeBetween(-7, -7)), F.lit(0)),
+    }
     return (
-        _timed_counts(labelled, "date(dt) AS pickup_date")
-        .selectExpr(
-            "*",
-            f"sum(pickups) OVER ({days} 6 PRECEDING AND CURRENT ROW) AS week_total",
-            f"coalesce(sum(pickups) OVER ({days} 7 PRECEDING AND 7 PRECEDING), 0) AS week_ago",
-        )
-        .selectExpr("*", "try_divide(pickups, week_ago) AS growth")
+        _timed_counts(labelled, F.to_date("dt").alias("pickup_date"))
+        .withColumns(totals)
+        .withColumn("growth", F.try_divide("pickups", "week_ago"))
     )
 
 
@@ -99,24 +107,22 @@ def surges(
 
     ``usual`` is the cluster's mean at the same hour of the ``weeks`` before; empty hours count 0.
     """
+    hour_start, pickups = F.col("hour_start"), F.col("pickups")
+    hour_number = periods_since_epoch(hour_start, HOUR)
     earlier_weeks = (
-        f"PARTITION BY cid, hour_no % {HOURS_PER_WEEK} ORDER BY hour_no "
-        f"RANGE BETWEEN {weeks * HOURS_PER_WEEK} PRECEDING AND {HOURS_PER_WEEK} PRECEDING"
+        Window.partitionBy("cid", F.pmod(hour_number, HOURS_PER_WEEK))
+        .orderBy(hour_number)
+        .rangeBetween(-weeks * HOURS_PER_WEEK, -HOURS_PER_WEEK)
     )
-    hours = _timed_counts(labelled, f"{period_number('dt', HOUR)} AS hour_no").selectExpr(
-        "cid",
-        f"{period_start('hour_no', HOUR)} AS hour_start",
-        "pickups",
-        f"coalesce(sum(pickups) OVER ({earlier_weeks}), 0) / {weeks} AS usual",
-    )
-    return hours.where(
-        f"hour_start >= {clock_time(since)} "
-        f"AND pickups >= {int(least)} AND pickups >= {double(factor)} * usual"
+    return (
+        hourly_counts(labelled)
+        .withColumn("usual", F.coalesce(F.sum(pickups).over(earlier_weeks), F.lit(0)) / weeks)
+        .where(hour_start >= clock_time(since))
+        .where((pickups >= least) & (pickups >= factor * F.col("usual")))
     )
 
 
 def usual_shares(labelled: DataFrame) -> DataFrame:
     """Each cluster's share of the pickups at each hour of the day: ``cid, hr, usual_share``."""
-    return _timed_counts(labelled, "hour(dt) AS hr").selectExpr(
-        "cid", "hr", "pickups / sum(pickups) OVER (PARTITION BY hr) AS usual_share"
-    )
+    counts = _timed_counts(labelled, F.hour("dt").alias("hr"))
+    return counts.select("cid", "hr", share_within("pickups", "hr").alias("usual_share"))

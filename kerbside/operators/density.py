@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.geo import grid_cell
-from kerbside.functions.literals import double
 from kerbside.operators.assign import usable
 from kerbside.schemas import LONG, schema_of
-from kerbside.sources.workspace import local_frame
+from kerbside.workspace import local_frame
 
 HOTSPOT_CELL = schema_of(
     cell_lat=LONG,
@@ -27,27 +26,21 @@ MAX_DENSE_CELLS = 200_000
 Cell = tuple[int, int]
 
 
-def inside_box(pickups: DataFrame, south: float, north: float, west: float, east: float) -> DataFrame:
+def inside_box(
+    pickups: DataFrame, south: float, north: float, west: float, east: float
+) -> DataFrame:
     """The rows strictly inside a rectangle; points on its edges are outside."""
-    return pickups.where(
-        f"lat > {double(south)} AND lat < {double(north)} "
-        f"AND lon > {double(west)} AND lon < {double(east)}"
-    )
-
-
-def _cells(per_degree: int | str) -> list[str]:
-    return [f"{grid_cell(axis, per_degree)} AS cell_{axis}" for axis in ("lat", "lon")]
+    lat, lon = F.col("lat"), F.col("lon")
+    return pickups.where((lat > south) & (lat < north) & (lon > west) & (lon < east))
 
 
 def density_tiles(pickups: DataFrame, zoom_levels: Sequence[int] = (10, 100, 1000)) -> DataFrame:
     """Pickups and distinct bases per non-empty cell of grids with so many cells per degree."""
-    tile = ["per_degree", "cell_lat", "cell_lon"]
     return (
         usable(pickups)
-        .selectExpr("*", f"explode(array({', '.join(map(str, zoom_levels))})) AS per_degree")
-        .selectExpr("per_degree", *_cells("per_degree"), "base")
-        .groupBy(*tile)
-        .agg(F.expr("count(*) AS pickups"), F.expr("count(DISTINCT base) AS bases"))
+        .withColumn("per_degree", F.explode(F.lit(list(zoom_levels))))
+        .groupBy("per_degree", *grid_cell(F.col("per_degree")))
+        .agg(F.count("*").alias("pickups"), F.count_distinct("base").alias("bases"))
     )
 
 
@@ -58,13 +51,13 @@ def hotspots(
 
     A cell is dense with at least ``least`` pickups and at least one in ``one_in`` of all. There
     cannot be more than ``one_in`` such cells however large the input, so after Spark has counted
-    them they are linked locally. A hotspot is named by its least cell.
+    them they are linked in memory. A hotspot is named by its least cell.
     """
     if one_in > MAX_DENSE_CELLS:
         raise ValueError(f"one_in may be at most {MAX_DENSE_CELLS}")
-    counts = usable(pickups).selectExpr(*_cells(per_degree)).groupBy("cell_lat", "cell_lon").count()
-    total = counts.selectExpr("sum(count)").scalar()
-    dense = counts.where(F.expr(f"count * {int(one_in)}") >= total).where(f"count >= {int(least)}")
+    counts = usable(pickups).groupBy(*grid_cell(per_degree)).count()
+    total = counts.agg(F.sum("count")).scalar()
+    dense = counts.where((F.col("count") >= least) & (F.col("count") * one_in >= total))
     sizes = {(lat, lon): size for lat, lon, size in dense.collect()}
 
     rows = []
@@ -77,9 +70,11 @@ def hotspots(
 def _touching_groups(cells: Iterable[Cell]) -> Iterator[list[Cell]]:
     unvisited = set(cells)
     while unvisited:
-        group = [unvisited.pop()]
-        for lat, lon in group:
+        group, frontier = [], [unvisited.pop()]
+        while frontier:
+            lat, lon = cell = frontier.pop()
+            group.append(cell)
             around = unvisited & set(product(range(lat - 1, lat + 2), range(lon - 1, lon + 2)))
             unvisited -= around
-            group += around
+            frontier += around
         yield group

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.geo import great_circle_km, squared_degrees
-from kerbside.functions.literals import double, longs
+from kerbside.functions.geo import km_to_center, squared_degrees_to, squared_degrees_to_center
 from kerbside.model import ClusterModel
 from kerbside.operators.assign import label, usable, with_nearest
+from kerbside.operators.reports import share_within
 from kerbside.operators.skew import top_per_group
 from kerbside.schemas import DOUBLE, LONG, schema_of
-from kerbside.sources.workspace import local_frame
+from kerbside.workspace import local_frame
 
 SILHOUETTE = schema_of(cid=LONG, pickups=LONG, silhouette=DOUBLE)
 
@@ -22,40 +24,53 @@ def weighted_locations(pickups: DataFrame, *keys: str) -> DataFrame:
     A city has only so many kerbs, so this grows far more slowly than the pickups do. Iterative
     fits run on it and get the same result as on the pickups themselves.
     """
-    return usable(pickups).groupBy(*keys, "lat", "lon").agg(F.expr("count(*) AS weight"))
+    return usable(pickups).groupBy(*keys, "lat", "lon").agg(F.count("*").alias("weight"))
+
+
+def for_every_center(figures: DataFrame, model: ClusterModel, *zero_if_absent: str) -> DataFrame:
+    """All the model's centres with their ``figures``, null or 0 for those that have none."""
+    centers = model.to_frame(figures.sparkSession)
+    return centers.join(figures, "cid", "left").fillna(0, list(zero_if_absent))
 
 
 def center_loads(
-    pickups: DataFrame, model: ClusterModel, weight: str = "1L", **subsets: str
+    rows: DataFrame,
+    model: ClusterModel,
+    weight: str | None = None,
+    subsets: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Every centre with its ``pickups`` and their summed squared distance, ``cost``; 0 if none.
 
-    A row counts ``weight`` times. Each ``name=condition`` adds ``name_pickups`` and ``name_cost``
-    for the rows that meet the condition.
+    A row counts once, or as often as its column ``weight`` says. Each of the named conditions in
+    ``subsets`` adds ``<name>_pickups`` and ``<name>_cost`` for the rows that meet it.
     """
-    weights = {"": weight} | {f"{name}_": f"IF({met}, {weight}, 0)" for name, met in subsets.items()}
+    whole = F.col(weight) if weight else F.lit(1)
+    weights = {"": whole}
+    weights |= {f"{name}_": F.when(met, whole) for name, met in (subsets or {}).items()}
     sums = {}
     for prefix, counted in weights.items():
-        sums[f"{prefix}pickups"] = f"sum({counted})"
-        sums[f"{prefix}cost"] = f"sum({counted} * {squared_degrees()})"
-    figures = [F.expr(f"{total} AS {name}") for name, total in sums.items()]
-    loads = label(pickups, model).groupBy("cid").agg(*figures)
-    return model.to_frame(pickups.sparkSession).join(loads, "cid", "left").fillna(0, list(sums))
+        sums[f"{prefix}pickups"] = F.sum(counted)
+        sums[f"{prefix}cost"] = F.sum(counted * squared_degrees_to_center())
+    loads = label(rows, model).groupBy("cid").agg(*(sums[name].alias(name) for name in sums))
+    return for_every_center(loads, model, *sums)
 
 
 def spread(pickups: DataFrame, model: ClusterModel) -> DataFrame:
     """Every centre's size, mean location, k-means cost and reach in kilometres."""
-    measured = label(pickups, model).selectExpr("*", f"{great_circle_km()} AS km")
-    figures = measured.groupBy("cid").agg(
-        F.expr("count(*) AS pickups"),
-        F.expr("avg(lat) AS mean_lat"),
-        F.expr("avg(lon) AS mean_lon"),
-        F.expr(f"sum({squared_degrees()}) AS cost"),
-        F.expr("avg(km) AS mean_km"),
-        F.expr("max(km) AS max_km"),
+    figures = (
+        label(pickups, model)
+        .withColumn("km", km_to_center())
+        .groupBy("cid")
+        .agg(
+            F.count("*").alias("pickups"),
+            F.avg("lat").alias("mean_lat"),
+            F.avg("lon").alias("mean_lon"),
+            F.sum(squared_degrees_to_center()).alias("cost"),
+            F.avg("km").alias("mean_km"),
+            F.max("km").alias("max_km"),
+        )
     )
-    centers = model.to_frame(pickups.sparkSession).selectExpr("cid")
-    return centers.join(figures, "cid", "left").fillna(0, ["pickups", "cost"])
+    return for_every_center(figures, model, "pickups", "cost").drop("clat", "clon")
 
 
 def silhouettes(pickups: DataFrame, model: ClusterModel) -> DataFrame:
@@ -69,71 +84,63 @@ def silhouettes(pickups: DataFrame, model: ClusterModel) -> DataFrame:
     clusters = (
         labelled.groupBy("cid")
         .agg(
-            F.expr("count(*) AS size"),
-            F.expr("avg(lat) AS lat"),
-            F.expr("avg(lon) AS lon"),
-            F.expr("var_pop(lat) + var_pop(lon) AS variance"),
+            F.count("*").alias("size"),
+            F.avg("lat").alias("lat"),
+            F.avg("lon").alias("lon"),
+            (F.var_pop("lat") + F.var_pop("lon")).alias("variance"),
         )
         .collect()
     )
-    if len(clusters) < 2:
+    if len(clusters) < 2 or all(cluster.size == 1 for cluster in clusters):
         rows = [(cluster.cid, cluster.size, 0.0) for cluster in clusters]
         return local_frame(pickups.sparkSession, rows, SILHOUETTE)
 
-    means = ", ".join(
-        f"{squared_degrees(double(cluster.lat), double(cluster.lon))} + {double(cluster.variance)}"
-        for cluster in clusters
-    )
-    own = f"int(array_position({longs(cluster.cid for cluster in clusters)}, cid)) - 1"
-    size = f"get({longs(cluster.size for cluster in clusters)}, own)"
-    foreign = ", ".join(f"IF(own = {at}, NULL, get(means, {at}))" for at in range(len(clusters)))
-    score = "coalesce(try_divide(outside - inside, greatest(inside, outside)), 0D)"
+    cid, to_own, to_others = F.col("cid"), [], []
+    for cluster in clusters:
+        to_all_rows = squared_degrees_to(cluster.lat, cluster.lon) + cluster.variance
+        to_others.append(F.when(cid != cluster.cid, to_all_rows))
+        if cluster.size > 1:
+            without_itself = to_all_rows * (cluster.size / (cluster.size - 1))
+            to_own.append(F.when(cid == cluster.cid, without_itself))
+
+    inside, outside = F.col("inside"), F.col("outside")
+    score = F.coalesce(F.try_divide(outside - inside, F.greatest(inside, outside)), F.lit(0.0))
     return (
-        labelled.selectExpr("cid", f"array({means}) AS means", f"{own} AS own")
-        .selectExpr(
-            "cid",
-            f"get(means, own) * try_divide({size}, {size} - 1) AS inside",
-            f"least({foreign}) AS outside",
-        )
+        labelled.withColumns({"inside": F.coalesce(*to_own), "outside": F.least(*to_others)})
         .groupBy("cid")
-        .agg(F.expr("count(*) AS pickups"), F.expr(f"avg({score}) AS silhouette"))
+        .agg(F.count("*").alias("pickups"), F.avg(score).alias("silhouette"))
     )
 
 
 def farthest_locations(pickups: DataFrame, model: ClusterModel, count: int = 20) -> DataFrame:
     """Each cluster's distinct locations farthest from its centre, in kilometres."""
-    locations = with_nearest(weighted_locations(pickups), model).selectExpr(
-        "cid", "lat", "lon", f"{great_circle_km()} AS km", "weight AS pickups"
+    locations = with_nearest(weighted_locations(pickups), model).select(
+        "cid", "lat", "lon", km_to_center().alias("km"), F.col("weight").alias("pickups")
     )
-    farthest = top_per_group(locations, ["cid"], "km DESC, lat, lon", count)
-    return farthest.selectExpr("cid", "place", "lat", "lon", "km", "pickups")
+    farthest = top_per_group(locations, ["cid"], [F.desc("km"), "lat", "lon"], count)
+    return farthest.select("cid", "place", "lat", "lon", "km", "pickups")
 
 
 def transitions(trips: DataFrame, model: ClusterModel) -> DataFrame:
     """How the trips of each stored cluster divide among the clusters of ``model``."""
     return (
         label(trips.withColumnRenamed("cid", "old_cid"), model)
-        .groupBy("old_cid", F.expr("cid AS new_cid"))
-        .agg(F.expr("count(*) AS trips"))
-        .selectExpr("*", "trips / sum(trips) OVER (PARTITION BY old_cid) AS share")
+        .groupBy("old_cid", F.col("cid").alias("new_cid"))
+        .agg(F.count("*").alias("trips"))
+        .withColumn("share", share_within("trips", "old_cid"))
     )
 
 
 def weekly_drift(pickups: DataFrame, model: ClusterModel) -> DataFrame:
     """Per week and cluster: its share, that share against its usual one, and its mean's shift."""
+    shift = F.hypot(F.avg(F.col("lat") - F.col("clat")), F.avg(F.col("lon") - F.col("clon")))
     weeks = (
-        label(pickups.where("dt IS NOT NULL"), model)
-        .groupBy(F.expr("trunc(date(dt), 'week') AS week_start"), "cid")
-        .agg(
-            F.expr("count(*) AS pickups"),
-            F.expr("hypot(avg(lat - clat), avg(lon - clon)) AS shift"),
-        )
-        .selectExpr(
-            "*",
-            "pickups / sum(pickups) OVER (PARTITION BY week_start) AS share",
-            "sum(pickups) OVER (PARTITION BY cid) / sum(pickups) OVER () AS usual_share",
-        )
-    )
-    return weeks.selectExpr(
-        "week_start", "cid", "pickups", "share", "share / usual_share AS share_ratio", "shift"
+        label(pickups.where(F.col("dt").isNotNull()), model)
+        .groupBy(F.trunc(F.to_date("dt"), "week").alias("week_start"), "cid")
+        .agg(F.count("*").alias("pickups"), shift.alias("shift"))
     )
+    # These windows see one row per week and centre.
+    share, total = share_within("pickups", "week_start"), F.sum("pickups")
+    usual_share = total.over(Window.partitionBy("cid")) / total.over(Window.partitionBy())
+    ratio = (share / usual_share).alias("share_ratio")
+    return weeks.select("week_start", "cid", "pickups", share.alias("share"), ratio, "shift")

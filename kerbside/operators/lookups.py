@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import HOUR, MILLISECOND, epoch_millis
+from kerbside.functions.clock import HOUR, MILLISECOND, clock_time, epoch_millis
 from kerbside.functions.keys import is_dated, key_at, sent_at, sent_millis
-from kerbside.functions.literals import clock_time
 from kerbside.operators.quantiles import exact_percentiles
 from kerbside.operators.skew import top_per_group
+from kerbside.schemas import PICKUP
 
 
 def find_trips(
@@ -37,35 +37,36 @@ def sent_between(trips: DataFrame, cid: int, start: datetime, end: datetime) ->
 
     Keys run backwards in time, so the period is the key range from ``end`` up to ``start``.
     """
+    sent = F.col("sent_at")
     return (
-        trips.where(f"_id >= '{key_at(cid, end)}' AND _id <= '{key_at(cid, start)}'")
-        .selectExpr("_id", f"{sent_at()} AS sent_at", "dt", "lat", "lon", "base", "cid")
-        .where(f"sent_at >= {clock_time(start)} AND sent_at < {clock_time(end)}")
+        trips.where(F.col("_id").between(key_at(cid, end), key_at(cid, start)))
+        .select("_id", sent_at().alias("sent_at"), *PICKUP.names, "cid")
+        .where((sent >= clock_time(start)) & (sent < clock_time(end)))
     )
 
 
 def newest_per_cluster(trips: DataFrame, count: int = 10) -> DataFrame:
     """Each cluster's most recently sent trips, going by the reverse timestamp in their keys."""
-    dated = trips.where(f"cid IS NOT NULL AND {is_dated()}").selectExpr("*", "right(_id, 19) AS rdt")
-    return top_per_group(dated, ["cid"], "rdt, _id", count).selectExpr(
-        "cid", "place", "_id", f"{sent_at()} AS sent_at", "dt", "lat", "lon", "base"
-    )
+    dated = trips.where(F.col("cid").isNotNull() & is_dated()).withColumn("sent", sent_millis())
+    newest = top_per_group(dated, ["cid"], [F.desc("sent"), "_id"], count)
+    return newest.select("cid", "place", "_id", sent_at().alias("sent_at"), *PICKUP.names)
 
 
-def reporting_delays(trips: DataFrame) -> DataFrame:
+def reporting_delays(trips: DataFrame, late_after: timedelta = HOUR) -> DataFrame:
     """Per base, how long after the pickup its trips were sent, as exact figures in milliseconds."""
     counts = (
-        trips.where(f"dt IS NOT NULL AND {is_dated()}")
-        .groupBy("base", F.expr(f"{sent_millis()} - {epoch_millis('dt')} AS value"))
-        .agg(F.expr("count(*) AS rows"))
+        trips.where(F.col("dt").isNotNull() & is_dated())
+        .groupBy("base", (sent_millis() - epoch_millis(F.col("dt"))).alias("value"))
+        .agg(F.count("*").alias("rows"))
     )
-    totals = counts.groupBy(F.expr("base AS totals_base")).agg(
-        F.expr("sum(rows) AS trips"),
-        F.expr("max(value) AS max_ms"),
-        F.expr(f"sum(IF(value > {HOUR // MILLISECOND}, rows, 0)) AS late_trips"),
+    late_rows = F.when(F.col("value") > late_after // MILLISECOND, F.col("rows")).otherwise(0)
+    totals = counts.groupBy(F.col("base").alias("totals_base")).agg(
+        F.sum("rows").alias("trips"),
+        F.max("value").alias("max_ms"),
+        F.sum(late_rows).alias("late_trips"),
     )
     return (
         exact_percentiles(counts, "base", {"median_ms": 50, "p95_ms": 95})
-        .join(totals, F.expr("base <=> totals_base"))
-        .selectExpr("base", "trips", "median_ms", "p95_ms", "max_ms", "late_trips")
+        .join(totals, F.col("base").eqNullSafe(F.col("totals_base")))
+        .select("base", "trips", "median_ms", "p95_ms", "max_ms", "late_trips")
     )

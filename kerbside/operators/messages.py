@@ -10,61 +10,68 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.functions.geo import on_globe
+from kerbside.functions.general import computed_once
+from kerbside.functions.geo import on_globe_sql
 from kerbside.functions.keys import row_key
-from kerbside.functions.text import is_finite, parse_decimal, parse_time
+from kerbside.functions.text import decimal_sql, finite_sql, time_sql
 from kerbside.model import ClusterModel
 from kerbside.operators.assign import with_nearest
 from kerbside.schemas import MESSAGE
 
+# Why a message can be invalid, in the order in which it is checked.
 REASONS = ("empty", "encoding", "fields", "number", "range")
 
-_TEXT = "CAST(msg_value AS STRING)"
-_FIELDS = f"split({_TEXT}, ',', 6)"
+_PARTS_SQL = f"split(string(msg_value), ',', {len(MESSAGE) + 1})"
+_FIELD_SQL = {
+    "dt": time_sql("get(_parts, 0)"),
+    "lat": decimal_sql("get(_parts, 1)"),
+    "lon": decimal_sql("get(_parts, 2)"),
+    "base": "get(_parts, 3)",
+    "rdt": "get(_parts, 4)",
+}
 
 
-def _record(fields: str) -> str:
-    dt, lat, lon, base, rdt = (f"get({fields}, {index})" for index in range(5))
-    return f"""named_struct(
-        'dt', {parse_time(dt)}, 'lat', {parse_decimal(lat)}, 'lon', {parse_decimal(lon)},
-        'base', {base}, 'rdt', {rdt})"""
-
-
-def _reason(lat: str = "lat", lon: str = "lon", rdt: str = "rdt") -> str:
+def _reason_sql(lat: str, lon: str, rdt: str) -> str:
     return f"""CASE
         WHEN coalesce(length(msg_value), 0) = 0 THEN 'empty'
-        WHEN NOT is_valid_utf8({_TEXT}) THEN 'encoding'
+        WHEN NOT is_valid_utf8(string(msg_value)) THEN 'encoding'
         WHEN coalesce({rdt}, '') = '' THEN 'fields'
-        WHEN ({is_finite(lat)} AND {is_finite(lon)}) IS NOT TRUE THEN 'number'
-        WHEN NOT {on_globe(lat, lon)} THEN 'range'
+        WHEN {finite_sql(lat)} IS NULL OR {finite_sql(lon)} IS NULL THEN 'number'
+        WHEN NOT {on_globe_sql(lat, lon)} THEN 'range'
     END"""
 
 
+def is_valid() -> Column:
+    """Whether an inspected record holds a valid message."""
+    return F.col("reason").isNull()
+
+
 def inspect_messages(records: DataFrame) -> DataFrame:
     """Add the five fields of ``msg_value`` and ``reason``: why it is invalid, null if it isn't."""
-    # Spark copies a projection into every filter above it, but not a generator: passing the record
-    # through ``inline`` makes sure each message is split and parsed once.
+    fields = computed_once(**{name: F.expr(sql) for name, sql in _FIELD_SQL.items()})
     return (
-        records.selectExpr("*", f"{_FIELDS} AS _fields")
-        .selectExpr("* EXCEPT (_fields)", f"inline(array({_record('_fields')}))")
-        .selectExpr("*", f"{_reason()} AS reason")
+        records.withColumn("_parts", F.expr(_PARTS_SQL))
+        .select(*records.columns, fields)
+        .withColumn("reason", F.expr(_reason_sql("lat", "lon", "rdt")))
     )
 
 
 def parse_messages(records: DataFrame, strict: bool = False) -> DataFrame:
     """The valid records with their five fields. If ``strict``, an invalid one fails the job."""
-    keep = "reason IS NULL"
+    keep = is_valid()
     if strict:
-        complaint = "'invalid message (%s) in partition %d at offset %d'"
-        failure = f"raise_error(format_string({complaint}, reason, msg_partition, msg_offset))"
-        keep = f"IF({keep}, true, {failure})"
+        complaint = "invalid message (%s) in partition %d at offset %d"
+        failure = F.raise_error(F.format_string(complaint, "reason", "msg_partition", "msg_offset"))
+        keep = F.when(keep, True).otherwise(failure)
     return inspect_messages(records).where(keep).drop("reason")
 
 
 def register_parser(spark: SparkSession, name: str = "parse_pickup") -> None:
     """Offer the parser to SQL: ``parse_pickup(value)`` is a five-field record, null if invalid."""
-    parsed = f"transform(array({_FIELDS}), fields -> {_record('fields')})"
-    valid = f"filter({parsed}, one -> {_reason('one.lat', 'one.lon', 'one.rdt')} IS NULL)"
+    record = ", ".join(f"'{field}', {sql}" for field, sql in _FIELD_SQL.items())
+    # A function's body is one expression; lambdas over a one-element array name its steps.
+    parsed = f"transform(array({_PARTS_SQL}), _parts -> named_struct({record}))"
+    valid = f"filter({parsed}, one -> {_reason_sql('one.lat', 'one.lon', 'one.rdt')} IS NULL)"
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(msg_value BINARY) "
         f"RETURNS {MESSAGE.simpleString()} RETURN get({valid}, 0)"
@@ -73,23 +80,24 @@ def register_parser(spark: SparkSession, name: str = "parse_pickup") -> None:
 
 def enrich(messages: DataFrame, model: ClusterModel, key_digits: int | None = None) -> DataFrame:
     """Add cluster, centre and row key to valid messages."""
-    return with_nearest(messages, model).selectExpr("*", f"{row_key(digits=key_digits)} AS _id")
+    return with_nearest(messages, model).withColumn("_id", row_key(F.col("cid"), "rdt", key_digits))
 
 
 def as_text(records: DataFrame) -> DataFrame:
     """Each record's position and value, with U+FFFD for every malformed byte sequence."""
-    return records.selectExpr("msg_partition", "msg_offset", f"make_valid_utf8({_TEXT}) AS message")
+    message = F.make_valid_utf8(F.col("msg_value").cast("string"))
+    return records.select("msg_partition", "msg_offset", message.alias("message"))
 
 
 def quality_counters() -> list[Column]:
     """Aggregates over inspected records: valid ones, their unreadable times, and each fault."""
-    counters = [
-        "count(*) AS records",
-        "count_if(reason IS NULL) AS valid",
-        "count_if(reason IS NULL AND dt IS NULL) AS unreadable_times",
-        *(f"count_if(reason = '{reason}') AS bad_{reason}" for reason in REASONS),
+    reason = F.col("reason")
+    return [
+        F.count("*").alias("records"),
+        F.count_if(is_valid()).alias("valid"),
+        F.count_if(is_valid() & F.col("dt").isNull()).alias("unreadable_times"),
+        *(F.count_if(reason == fault).alias(f"bad_{fault}") for fault in REASONS),
     ]
-    return [F.expr(counter) for counter in counters]
 
 
 def message_quality(records: DataFrame) -> DataFrame:

@@ -9,23 +9,33 @@ point. Crowds are never compared pair by pair.
 from __future__ import annotations
 
 import math
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import MICROSECOND, period_number
-from kerbside.functions.geo import EARTH_RADIUS_KM, space_coordinates
-from kerbside.functions.literals import double
+from kerbside.functions.clock import HOUR, MICROSECOND, clock_time
+from kerbside.functions.general import holds, quotient
+from kerbside.functions.geo import EARTH_RADIUS_KM, great_circle_km, space_coordinates
 from kerbside.model import ClusterModel
 from kerbside.operators.assign import usable, with_nearest
 
 # The side of a search block in multiples of the reach. Larger blocks mean fewer blocks to search
 # but more pickups to compare in each.
-_BLOCK_REACHES = 6
+_BLOCK_REACHES = 8
+# Room for rounding errors, as a factor on distances.
+_MARGIN = 1.001
 
-_POINT = ("dt", "lat", "lon")
-_AXES = {"t": period_number("dt", MICROSECOND), **space_coordinates()}
+_POINT = ("micros", "lat", "lon")
+_SPACE = ("x", "y", "z")
+
+
+class _Reach(NamedTuple):
+    km: float
+    micros: int
 
 
 def accompanied_by_cluster(
@@ -35,63 +45,71 @@ def accompanied_by_cluster(
     within: timedelta = timedelta(seconds=120),
 ) -> DataFrame:
     """Per cluster and hour: ``pickups``, and those ``accompanied`` within ``km`` and ``within``."""
-    rows = usable(pickups).where("dt IS NOT NULL").selectExpr(*_POINT)
-    chord = 2 * EARTH_RADIUS_KM * math.sin(km / (2 * EARTH_RADIUS_KM))
-    micros = within // MICROSECOND
-
-    alone = _alone_in_cell(rows, chord, micros)
-    found = _with_neighbour(alone, rows.distinct(), chord, micros)
-    # Everyone counts as accompanied, less those alone in their cell, plus those who found someone.
-    ledger = (
-        rows.selectExpr("*", "1 AS pickups", "1 AS accompanied")
-        .union(alone.selectExpr("*", "0", "-1"))
-        .union(found.selectExpr("*", "0", "1"))
-    )
+    reach = _Reach(km, within // MICROSECOND)
+    micros = quotient(F.col("dt") - clock_time(datetime.min), MICROSECOND).alias("micros")
+    points = usable(pickups).where(F.col("dt").isNotNull()).select(micros, "lat", "lon")
+    hour = (quotient("micros", HOUR // MICROSECOND) % 24).cast("int")
+    labelled = with_nearest(points, model).withColumn("hr", hour)
+    everyone = labelled.groupBy("cid", "hr").agg(F.count("*").alias("pickups"))
+
+    # A seeker finds its own point exactly once, which counts it as lonely. All its other finds form
+    # one group, which takes that back.
+    pairs = _pairs_within_reach(_alone_in_cell(labelled, reach), points.distinct(), reach)
+    is_another = reduce(or_, (F.col(name) != F.col(f"other_{name}") for name in _POINT))
+    finder = [F.when(is_another, F.col(name)).alias(name) for name in _POINT]
+    lonely = F.when(F.col("micros").isNull(), F.col("count")).otherwise(-1).alias("lonely")
+    outcomes = pairs.groupBy("cid", "hr", *finder).count().select("cid", "hr", lonely)
+
+    accompanied = F.sum("pickups") - F.coalesce(F.sum("lonely"), F.lit(0))
     return (
-        with_nearest(ledger, model)
-        .groupBy("cid", F.expr("hour(dt) AS hr"))
-        .agg(F.expr("sum(pickups) AS pickups"), F.expr("sum(accompanied) AS accompanied"))
+        everyone.unionByName(outcomes, allowMissingColumns=True)
+        .groupBy("cid", "hr")
+        .agg(F.sum("pickups").alias("pickups"), accompanied.alias("accompanied"))
     )
 
 
-def _placed(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", *(f"{value} AS {axis}" for axis, value in _AXES.items()))
-
-
-def _alone_in_cell(rows: DataFrame, chord: float, micros: int) -> DataFrame:
-    side = double(0.999 * chord / math.sqrt(3))
-    cell = [f"t div {micros}", *(f"floor({axis} / {side})" for axis in "xyz")]
+def _alone_in_cell(labelled: DataFrame, reach: _Reach) -> DataFrame:
+    """The points that share their cell with no other pickup of the same cluster and hour."""
+    side = reach.km / _MARGIN / math.sqrt(len(_SPACE))
+    cell = [quotient("micros", reach.micros), *(F.floor(F.col(axis) / side) for axis in _SPACE)]
     return (
-        _placed(rows)
-        .groupBy(*map(F.expr, cell))
-        .agg(F.expr("count(*) AS crowd"), *(F.expr(f"min({name}) AS {name}") for name in _POINT))
-        .where("crowd = 1")
-        .selectExpr(*_POINT)
+        labelled.withColumns(space_coordinates())
+        .groupBy("cid", "hr", *cell)
+        .agg(F.count("*").alias("crowd"), *(F.min(name).alias(name) for name in _POINT))
+        .where(F.col("crowd") == 1)
+        .select("cid", "hr", *_POINT)
     )
 
 
-def _with_neighbour(seekers: DataFrame, points: DataFrame, chord: float, micros: int) -> DataFrame:
-    """The seekers that have one of ``points``, other than themselves, within reach."""
+def _pairs_within_reach(seekers: DataFrame, points: DataFrame, reach: _Reach) -> DataFrame:
+    """Each seeker with each of ``points`` within its reach, as ``other_micros`` and so on."""
+    axes = ("micros", *_SPACE)
 
-    def block(axis: str, reaches: int = 0) -> str:
-        if axis == "t":
-            return f"(t + {reaches * micros}) div {_BLOCK_REACHES * micros}"
-        return f"floor(({axis} + {double(reaches * chord)}) / {double(_BLOCK_REACHES * chord)})"
+    def block(axis: str, reaches: int = 0) -> Column:
+        if axis == "micros":
+            return quotient(F.col(axis) + reaches * reach.micros, _BLOCK_REACHES * reach.micros)
+        return F.floor((F.col(axis) + reaches * reach.km * _MARGIN) / (_BLOCK_REACHES * reach.km))
 
-    probes = _placed(seekers)
-    for axis in _AXES:
-        reached = f"sequence({block(axis, -1)}, {block(axis, 1)})"
-        probes = probes.selectExpr("*", f"explode({reached}) AS block_{axis}")
+    probes = seekers.withColumns(space_coordinates())
+    for axis in axes:
+        reached = F.sequence(block(axis, -1), block(axis, 1))
+        probes = probes.withColumn(f"block_{axis}", F.explode(reached))
     # Two blocks with one hash only cost a few comparisons, as the join checks the distance itself.
-    probes = probes.selectExpr(
-        *_POINT, *_AXES, f"xxhash64({', '.join(f'block_{axis}' for axis in _AXES)}) AS block"
+    probes = probes.withColumn("block", F.xxhash64(*(f"block_{axis}" for axis in axes)))
+    others = points.withColumns(space_coordinates()).select(
+        *(F.col(name).alias(f"other_{name}") for name in _POINT),
+        F.xxhash64(*map(block, axes)).alias("other_block"),
     )
-    others = _placed(points).selectExpr(
-        *(f"{axis} AS other_{axis}" for axis in _AXES),
-        f"xxhash64({', '.join(map(block, _AXES))}) AS other_block",
+    matches = (F.col("block") == F.col("other_block")) & holds(_is_within(reach))
+    # A merge join streams its left side and buffers the right, where a block's rows are bounded.
+    return others.hint("merge").join(probes, matches)
+
+
+def _is_within(reach: _Reach) -> Column:
+    reach_degrees = math.degrees(reach.km / EARTH_RADIUS_KM) * _MARGIN
+    # The cheap conditions come first and spare most pairs the trigonometry.
+    return (
+        (F.abs(F.col("micros") - F.col("other_micros")) <= reach.micros)
+        & (F.abs(F.col("lat") - F.col("other_lat")) <= reach_degrees)
+        & (great_circle_km("other_lat", "other_lon") <= reach.km)
     )
-    apart = " + ".join(f"pow({axis} - other_{axis}, 2D)" for axis in "xyz")
-    close = f"abs(t - other_t) <= {micros} AND {apart} <= {double(chord**2)}"
-    someone_else = " OR ".join(f"{axis} != other_{axis}" for axis in _AXES)
-    matches = F.expr(f"block = other_block AND ({close} AND ({someone_else})) IS TRUE")
-    return others.hint("merge").join(probes, matches).selectExpr(*_POINT).distinct()

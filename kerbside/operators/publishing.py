@@ -2,49 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import from_epoch_millis
-from kerbside.functions.geo import on_globe
+from kerbside.functions.general import lookup, quotient
 from kerbside.functions.keys import reverse_timestamp
-from kerbside.functions.text import parse_decimal
-from kerbside.operators.skew import with_running
-from kerbside.sources.workspace import materialize
+from kerbside.workspace import materialize
 
-
-def inspect_lines(lines: DataFrame) -> DataFrame:
-    """Add ``lat``, ``lon`` and ``is_good``: whether the line would make a sound message.
-
-    Messages know no quoting, so a good line has exactly four fields when split at every comma,
-    and a location on the globe. With more fields, one of them would be taken for the stamp.
-    """
-    lat, lon = (parse_decimal(f"get(_fields, {index})") for index in (1, 2))
-    return (
-        lines.selectExpr("*", "split(line_text, ',', 5) AS _fields")
-        .selectExpr("*", f"inline(array(struct({lat} AS lat, {lon} AS lon, size(_fields) AS _size)))")
-        .selectExpr("* EXCEPT (_fields, _size)", f"(_size = 4 AND {on_globe()}) IS TRUE AS is_good")
-    )
+_CHUNK = ["file_name", "chunk"]
 
 
 def in_sending_order(lines: DataFrame, chunk_lines: int = 100_000) -> DataFrame:
     """``position, line_text``: the lines numbered from 0 without gaps, by file name and line.
 
-    Lines are numbered within bounded chunks of a file, and only the chunks' sizes are added up.
+    Files are cut into bounded chunks, and only the chunks' sizes are sorted and added up. Within a
+    chunk the line numbers give the order, so the text is not sorted unless they have holes.
     """
-    chunk = ["file_name", "chunk"]
-    chunked = lines.selectExpr("*", f"line_no div {chunk_lines} AS chunk")
-    sizes = chunked.groupBy(*chunk).count().repartitionByRange(*chunk)
-    sizes = materialize(sizes.withColumn("stretch", F.spark_partition_id()), "chunks")
-    starts = with_running(
-        sizes, "start", "sum", "count", keys=[], order=", ".join(chunk), block="stretch"
-    )
-    within = "row_number() OVER (PARTITION BY file_name, chunk ORDER BY line_no) - 1"
-    return (
-        chunked.selectExpr("*", f"{within} AS within")
-        .join(starts, chunk)
-        .selectExpr("coalesce(start, 0) + within AS position", "line_text")
+    chunked = lines.withColumn("chunk", quotient("line_no", chunk_lines))
+    chunks, has_holes = _placed_chunks(chunked)
+    if has_holes:
+        within = F.row_number().over(Window.partitionBy(*_CHUNK).orderBy("line_no")) - 1
+    else:
+        within = F.col("line_no") - F.col("first_line")
+    position = (F.col("start") + within).alias("position")
+    # Every line has its chunk. The outer join only rules out that Spark broadcasts the lines.
+    return chunked.join(chunks, _CHUNK, "left").select(position, "line_text")
+
+
+def _placed_chunks(chunked: DataFrame) -> tuple[DataFrame, bool]:
+    """Each chunk's ``first_line`` and its position, ``start``, and whether any chunk has holes."""
+    first, last, size = F.min("line_no"), F.max("line_no"), F.count("*")
+    chunks = materialize(
+        chunked.groupBy(*_CHUNK)
+        .agg(first.alias("first_line"), size.alias("size"), (last - first >= size).alias("holes"))
+        .repartitionByRange(*_CHUNK)
+        .withColumn("stretch", F.spark_partition_id()),
+        "chunks",
     )
+    # One row per shuffle partition.
+    stretches = sorted(chunks.groupBy("stretch").agg(F.sum("size"), F.bool_or("holes")).collect())
+    starts, lines_so_far = {0: 0}, 0
+    for stretch, stretch_lines, _ in stretches:
+        starts[stretch] = lines_so_far
+        lines_so_far += stretch_lines
+
+    in_stretch = F.sum("size").over(Window.partitionBy("stretch").orderBy(*_CHUNK)) - F.col("size")
+    placed = chunks.withColumn("start", lookup(F.col("stretch"), starts) + in_stretch)
+    return placed, any(holes for _, _, holes in stretches)
 
 
 def stamp(
@@ -55,22 +60,25 @@ def stamp(
     Each line gets a millisecond of its own, because two pickups of one cluster that share a send
     time also share a row key, and the table would keep only one of them.
     """
-    millis = f"{first_millis}L + position * {step_millis}"
-    return numbered.selectExpr(
-        "CAST(NULL AS BINARY) AS msg_key",
-        f"CAST(concat(line_text, ',', {reverse_timestamp(millis)}) AS BINARY) AS msg_value",
-        f"int(position % {partitions}) AS msg_partition",
-        f"{first_offset}L + position div {partitions} AS msg_offset",
-        f"{from_epoch_millis(millis)} AS msg_timestamp",
-        "0 AS msg_timestamp_type",
+    position = F.col("position")
+    millis = first_millis + position * step_millis
+    value = F.concat("line_text", F.lit(","), reverse_timestamp(millis))
+    return numbered.select(
+        F.lit(None).cast("binary").alias("msg_key"),
+        value.cast("binary").alias("msg_value"),
+        (position % partitions).cast("int").alias("msg_partition"),
+        (first_offset + quotient(position, partitions)).alias("msg_offset"),
+        from_epoch_millis(millis).alias("msg_timestamp"),
+        F.lit(0).alias("msg_timestamp_type"),
     )
 
 
 def unstamp(records: DataFrame) -> DataFrame:
     """``body, rdt``: each UTF-8 value that has a comma, cut at its last one."""
+    text = F.col("msg_value").cast("string")
+    body_bytes = F.octet_length("msg_value") - F.octet_length("rdt") - 1
     return (
-        records.selectExpr("CAST(msg_value AS STRING) AS text")
-        .where("is_valid_utf8(text) AND contains(text, ',')")
-        .selectExpr("text", "substring_index(text, ',', -1) AS rdt")
-        .selectExpr("left(text, length(text) - length(rdt) - 1) AS body", "rdt")
+        records.where(F.is_valid_utf8(text) & text.contains(","))
+        .withColumn("rdt", F.substring_index(text, ",", -1))
+        .select(F.substr("msg_value", F.lit(1), body_bytes).cast("string").alias("body"), "rdt")
     )

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.functions.general import quotient
+
 
 def exact_percentiles(
     counts: DataFrame, key: str, percents: Mapping[str, int], bucket_bits: int = 14
@@ -18,28 +20,33 @@ def exact_percentiles(
     the bucket that holds each position, and only that bucket is sorted; it has at most
     ``2 ** bucket_bits`` distinct values.
     """
-    bucketed = counts.selectExpr("*", f"shiftright(value, {bucket_bits}) AS bucket")
-    targets = (
+    percent, size = F.col("percent"), F.col("size")
+    bucketed = counts.withColumn("bucket", F.shiftright("value", bucket_bits))
+
+    group = Window.partitionBy(key)
+    histogram = (
         bucketed.groupBy(key, "bucket")
-        .agg(F.expr("sum(rows) AS size"))
-        .selectExpr(
-            "*",
-            f"sum(size) OVER (PARTITION BY {key} ORDER BY bucket) - size AS below",
-            f"sum(size) OVER (PARTITION BY {key}) AS total",
-        )
-        .selectExpr("*", f"explode(array({', '.join(map(str, set(percents.values())))})) AS percent")
-        .selectExpr("*", "(percent * total + 99) div 100 - below AS position")
-        .where("position BETWEEN 1 AND size")
-        .selectExpr(f"{key} AS target_key", "bucket AS target_bucket", "percent", "position")
+        .agg(F.sum("rows").alias("size"))
+        .withColumn("below", F.sum(size).over(group.orderBy("bucket")) - size)
+        .withColumn("total", F.sum(size).over(group))
+    )
+    targets = (
+        histogram.withColumn("percent", F.explode(F.lit(sorted(set(percents.values())))))
+        .withColumn("position", quotient(percent * F.col("total") + 99, 100) - F.col("below"))
+        .where(F.col("position").between(1, size))
+        .withColumnsRenamed({key: "target_key", "bucket": "target_bucket"})
+    )
+
+    is_target = F.equal_null(key, "target_key") & F.equal_null("bucket", "target_bucket")
+    reached = F.sum("rows").over(Window.partitionBy(key, percent).orderBy("value"))
+    picks = (
+        F.min(F.when(percent == wanted, F.col("value"))).alias(name)
+        for name, wanted in percents.items()
     )
-    picks = [
-        F.expr(f"min(value) FILTER (WHERE percent = {percent}) AS {name}")
-        for name, percent in percents.items()
-    ]
     return (
-        bucketed.join(targets, F.expr(f"{key} <=> target_key AND bucket <=> target_bucket"))
-        .selectExpr("*", f"sum(rows) OVER (PARTITION BY {key}, percent ORDER BY value) AS reached")
-        .where("reached >= position")
+        bucketed.join(targets, is_target)
+        .withColumn("reached", reached)
+        .where(F.col("reached") >= F.col("position"))
         .groupBy(key)
         .agg(*picks)
     )

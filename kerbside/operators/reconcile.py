@@ -1,7 +1,7 @@
 """Checks between stores: did the files reach the topic, and the topic the table?
 
-Both sides are reduced to one row per join key before each join, so a line or a reverse timestamp
-that occurs very often neither multiplies rows nor overloads a task.
+Both sides are aggregated before each join, so a line or a reverse timestamp that occurs very often
+neither multiplies rows nor overloads a task.
 """
 
 from __future__ import annotations
@@ -10,32 +10,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.keys import key_suffix
-from kerbside.operators.messages import inspect_messages
+from kerbside.operators.lines import data_lines, is_header
+from kerbside.operators.messages import inspect_messages, is_valid
 from kerbside.operators.publishing import unstamp
-from kerbside.sources.pickup_files import data_lines
+from kerbside.schemas import PICKUP
 
 
 def files_against_topic(lines: DataFrame, records: DataFrame) -> DataFrame:
     """Per archived file, its data lines whose text was sent never, too seldom or too often."""
-    delivered = data_lines(lines).groupBy("line_text", "file_name").agg(F.expr("count(*) AS lines"))
-    sent = unstamp(records).selectExpr("body AS line_text", "0L AS lines", "1L AS messages")
-    outcomes = (
-        delivered.selectExpr("line_text", "lines", "0L AS messages")
-        .union(sent)
+    delivered = data_lines(lines).groupBy("line_text", "file_name").agg(F.count("*").alias("lines"))
+    messages = unstamp(records).select(F.col("body").alias("line_text"), F.lit(1).alias("message"))
+    texts = (
+        delivered.unionByName(messages, allowMissingColumns=True)
         .groupBy("line_text")
-        .agg(F.expr("sum(lines) AS due"), F.expr("sum(messages) AS sent"))
+        .agg(F.sum("lines").alias("due"), F.count("message").alias("sent"))
     )
-    headers = lines.where("line_no = 1").selectExpr("file_name", "0L AS lines")
+    due, sent = F.col("due"), F.col("sent")
+    faults = {
+        "never_sent": sent == 0,
+        "under_sent": (sent > 0) & (sent < due),
+        "over_sent": sent > due,
+    }
+    counts = (
+        F.sum(F.when(fault, F.col("lines")).otherwise(0)).alias(name)
+        for name, fault in faults.items()
+    )
+    # The header stands for a file that has no other lines.
+    headers = lines.where(is_header()).select("file_name", F.lit(0).alias("lines"))
     return (
-        delivered.join(outcomes, "line_text")
+        delivered.join(texts.where(sent != due), "line_text", "left")
         .unionByName(headers, allowMissingColumns=True)
         .groupBy("file_name")
-        .agg(
-            F.expr("sum(lines) AS data_lines"),
-            F.expr("sum(IF(sent = 0, lines, 0)) AS never_sent"),
-            F.expr("sum(IF(sent > 0 AND sent < due, lines, 0)) AS under_sent"),
-            F.expr("sum(IF(sent > due, lines, 0)) AS over_sent"),
-        )
+        .agg(F.sum("lines").alias("data_lines"), *counts)
     )
 
 
@@ -46,34 +52,36 @@ def topic_against_table(records: DataFrame, trips: DataFrame) -> DataFrame:
     if a partner is the same pickup, ``differs`` if none is, ``missing`` without partners, and
     ``invalid`` if it cannot be parsed.
     """
-    pickup = "struct(dt, lat, lon, base)"
     span = [
-        F.expr("sum(records) AS records"),
-        F.expr("min(first_offset) AS first_offset"),
-        F.expr("max(last_offset) AS last_offset"),
+        F.sum("records").alias("records"),
+        F.min("first_offset").alias("first_offset"),
+        F.max("last_offset").alias("last_offset"),
     ]
-    messages = inspect_messages(records).selectExpr(
+    pickup = F.struct(*PICKUP.names)
+    messages = inspect_messages(records).select(
         "msg_partition",
-        "IF(reason IS NULL, rdt, NULL) AS rdt",
-        f"IF(reason IS NULL, {pickup}, NULL) AS pickup",
-        "1L AS records",
-        "msg_offset AS first_offset",
-        "msg_offset AS last_offset",
+        F.when(is_valid(), F.col("rdt")).alias("rdt"),
+        F.when(is_valid(), pickup).alias("pickup"),
+        F.lit(1).alias("records"),
+        F.col("msg_offset").alias("first_offset"),
+        F.col("msg_offset").alias("last_offset"),
+    )
+    partners = trips.select(key_suffix().alias("rdt"), pickup.alias("pickup"))
+    stored_pickups = partners.distinct().withColumn("is_stored", F.lit(True))
+    stored_rdts = partners.select("rdt").distinct().withColumn("has_partner", F.lit(True))
+    status = (
+        F.when(F.col("rdt").isNull(), "invalid")
+        .when(F.col("is_stored"), "stored")
+        .when(F.col("has_partner"), "differs")
+        .otherwise("missing")
     )
-    partners = trips.selectExpr(f"{key_suffix()} AS rdt", f"{pickup} AS pickup")
-    status = """CASE
-        WHEN rdt IS NULL THEN 'invalid'
-        WHEN is_stored THEN 'stored'
-        WHEN has_partner THEN 'differs'
-        ELSE 'missing'
-    END"""
     return (
         messages.groupBy("rdt", "pickup", "msg_partition")
         .agg(*span)
-        .join(partners.distinct().selectExpr("*", "true AS is_stored"), ["rdt", "pickup"], "left")
+        .join(stored_pickups, ["rdt", "pickup"], "left")
         .groupBy("rdt", "is_stored", "msg_partition")
         .agg(*span)
-        .join(partners.selectExpr("rdt").distinct().selectExpr("*", "true AS has_partner"), "rdt", "left")
-        .groupBy("msg_partition", F.expr(f"{status} AS status"))
+        .join(stored_rdts, "rdt", "left")
+        .groupBy("msg_partition", status.alias("status"))
         .agg(*span)
     )

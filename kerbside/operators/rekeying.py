@@ -2,61 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import MICROSECOND, epoch_millis, period_number
+from kerbside.functions.clock import MICROSECOND, epoch_millis, periods_since_epoch
 from kerbside.functions.geo import on_globe
 from kerbside.functions.keys import key_suffix, reverse_timestamp, row_key
 from kerbside.model import ClusterModel
-from kerbside.operators.assign import usable, with_nearest
+from kerbside.operators.assign import with_nearest
 from kerbside.operators.skew import repeat_rows
 from kerbside.schemas import CENTER, PICKUP
 
-BACKFILL_CANDIDATE = f"(dt IS NOT NULL AND {on_globe()}) IS TRUE"
-
 
 def relabelled(trips: DataFrame, model: ClusterModel) -> DataFrame:
     """Trips with cluster, centre and key under ``model``, and the former key as ``old_id``.
 
     A trip without a usable location or without an underscore in its key stays as it is. Keys need
-    not be unique any more; see :func:`collision_winners`.
+    not be unique any more; see :func:`collision_losers`.
     """
-    kept = trips.drop("old_id").selectExpr(
-        "* EXCEPT (_id)",
-        "_id AS old_id",
-        "struct(cid, clat, clon) AS _stored",
-        f"{on_globe()} AND contains(_id, '_') AS _movable",
-    )
-    return with_nearest(kept, model).selectExpr(
-        f"IF(_movable, {row_key(rdt=key_suffix('old_id'))}, old_id) AS _id",
-        "* EXCEPT (cid, clat, clon, _stored, _movable)",
-        *(f"IF(_movable, {name}, _stored.{name}) AS {name}" for name in CENTER.names),
+    movable = on_globe() & F.col("old_id").contains("_")
+    labels = {
+        name: F.when(movable, F.col(name)).otherwise(F.col(f"_stored.{name}"))
+        for name in CENTER.names
+    }
+    key = F.when(movable, row_key(F.col("cid"), key_suffix("old_id"))).otherwise(F.col("old_id"))
+    remembering = trips.withColumns({"old_id": F.col("_id"), "_stored": F.struct(*CENTER.names)})
+    return with_nearest(remembering, model).withColumns({"_id": key, **labels}).drop("_stored")
+
+
+def collision_losers(trips: DataFrame) -> DataFrame:
+    """The relabelled trips whose new key goes to another one with a smaller ``old_id``."""
+    contested = (
+        trips.groupBy(F.col("_id").alias("contested_id"))
+        .agg(F.min("old_id").alias("winner"), F.count("*").alias("claims"))
+        .where(F.col("claims") > 1)
     )
+    loses = F.equal_null("_id", "contested_id") & (F.col("old_id") != F.col("winner"))
+    return trips.join(contested, loses, "semi")
 
 
-def collision_winners(trips: DataFrame) -> DataFrame:
-    """The ``old_id`` that keeps each key of relabelled trips: the smallest of those claiming it."""
-    return trips.groupBy("_id").agg(F.expr("min(old_id) AS old_id")).drop("_id")
+def can_be_backfilled() -> Column:
+    """Whether a parsed row has all that a stored trip needs: a time and a usable location."""
+    return F.col("dt").isNotNull() & on_globe()
 
 
-def missing_trips(rows: DataFrame, trips: DataFrame, model: ClusterModel, batch: str) -> DataFrame:
+def missing_trips(rows: DataFrame, trips: DataFrame, model: ClusterModel, run: int) -> DataFrame:
     """New trips for the pickups that occur more often among ``rows`` than in ``trips``.
 
     Null and empty bases match. These trips were never sent, so their key holds the reverse
-    timestamp of the pickup, followed by a digest of the pickup, its copy number and ``batch``.
-    With a ``batch`` that no earlier backfill used, the keys are new to the table.
+    timestamp of the pickup, followed by a digest of the pickup, its copy number and ``run``.
+    With a ``run`` that no earlier backfill used, the keys are new to the table.
     """
-    pickup = ["dt", "lat", "lon", "nullif(base, '') AS base"]
-    surplus = (
-        rows.where(BACKFILL_CANDIDATE)
-        .selectExpr(*pickup, "1 AS sign")
-        .union(usable(trips).selectExpr(*pickup, "-1 AS sign"))
-        .groupBy(*PICKUP.names)
-        .agg(F.expr("sum(sign) AS surplus"))
-    )
-    identity = f"concat_ws(',', _batch, copy, {period_number('dt', MICROSECOND)}, lat, lon, base)"
-    rdt = reverse_timestamp(f"greatest({epoch_millis('dt')}, 0)")
-    key = row_key(rdt=f"concat({rdt}, '_', left(sha2({identity}, 256), 32))")
-    copies = repeat_rows(surplus, "surplus").withColumn("_batch", F.lit(batch))
-    return with_nearest(copies, model).selectExpr(f"{key} AS _id", *PICKUP.names, *CENTER.names)
+
+    def signed(pickups: DataFrame, sign: int) -> DataFrame:
+        base = F.nullif("base", F.lit("")).alias("base")
+        complete = pickups.where(can_be_backfilled())
+        return complete.select("dt", "lat", "lon", base, F.lit(sign).alias("sign"))
+
+    balance = signed(rows, 1).union(signed(trips, -1))
+    surplus = balance.groupBy(*PICKUP.names).agg(F.sum("sign").alias("surplus"))
+
+    dt = F.col("dt")
+    identity = F.lit(run), "copy", periods_since_epoch(dt, MICROSECOND), "lat", "lon", "base"
+    digest = F.substring(F.sha2(F.concat_ws(",", *identity), 256), 1, 32)
+    rdt = reverse_timestamp(F.greatest(epoch_millis(dt), F.lit(0)))
+    key = row_key(F.col("cid"), F.concat_ws("_", rdt, digest))
+    copies = with_nearest(repeat_rows(surplus, "surplus"), model)
+    return copies.select(key.alias("_id"), *PICKUP.names, *CENTER.names)

@@ -8,16 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import HOUR, interval, period_number, period_start
-from kerbside.functions.literals import clock_time
-from kerbside.sources.workspace import materialize
+from kerbside.functions.clock import HOUR, period_start
+from kerbside.functions.general import lookup
 
 # What a report can group by, in the order in which the columns are shown.
 DIMENSIONS = {"dt": "dt", "dom": "dayofmonth(dt)", "hr": "hour(dt)", "base": "base", "cid": "cid"}
 
+# Named reports, each with its dimensions.
 Reports = Mapping[str, Sequence[str]]
 
 CLUSTER_SUMMARIES: Reports = {
@@ -26,46 +26,58 @@ CLUSTER_SUMMARIES: Reports = {
     "hour_cluster": ("hr", "cid"),
     "hour": ("hr",),
 }
-DASHBOARD_PANELS: Reports = {
-    "hour_cluster": ("hr", "cid"),
-    "cluster": ("cid",),
-    "hour": ("hr",),
-    "day_cluster": ("dom", "cid"),
-    "base_cluster": ("base", "cid"),
-}
-TABLE_REPORTS: Reports = {
+TABLE_SUMMARIES: Reports = {
     "cluster": ("cid",),
     "hour_cluster": ("hr", "cid"),
     "day_hour_cluster": ("dom", "hr", "cid"),
 }
 
+# Every key of cluster 0 begins with "0_" and so sorts before this.
+_END_OF_CLUSTER_ZERO = "1"
+
+
+def _dimension(name: str) -> Column:
+    return F.expr(f"{DIMENSIONS[name]} AS {name}")
+
 
-def count_by(trips: DataFrame, *dimensions: str, total: str = "count(*)") -> DataFrame:
-    """``pickups`` per group of :data:`DIMENSIONS`, as counted by the aggregate ``total``."""
-    groups = [F.expr(f"{DIMENSIONS[name]} AS {name}") for name in dimensions]
-    return trips.groupBy(*groups).agg(F.expr(f"{total} AS pickups"))
+def _dimensions_of(reports: Reports) -> list[str]:
+    return [name for name in DIMENSIONS if any(name in groups for groups in reports.values())]
+
+
+def count_by(trips: DataFrame, *dimensions: str, counting: str = "*") -> DataFrame:
+    """``pickups`` per group of :data:`DIMENSIONS`: all rows, or those that have ``counting``."""
+    return trips.groupBy(*map(_dimension, dimensions)).agg(F.count(counting).alias("pickups"))
+
+
+def share_within(value: str, *group: str) -> Column:
+    """A count as a share of its group's total, null if that is 0. For tables of counts only."""
+    return F.try_divide(value, F.sum(value).over(Window.partitionBy(*group)))
 
 
 def busiest_first(counts: DataFrame) -> DataFrame:
     """Order counts by ``pickups`` descending, report by report, with ties in group order."""
-    leading = [name for name in counts.columns if name == "report"]
+    leading = ["report"] if "report" in counts.columns else []
     groups = [name for name in DIMENSIONS if name in counts.columns]
     return counts.orderBy(*leading, F.desc("pickups"), *groups)
 
 
-def stacked_counts(trips: DataFrame, reports: Reports, total: str = "count(*)") -> DataFrame:
+def stacked_counts(trips: DataFrame, reports: Reports) -> DataFrame:
     """Several reports from one scan, told apart by ``report``; unused group columns are null."""
-    used = [name for name in DIMENSIONS if any(name in groups for groups in reports.values())]
+    return _roll_up(count_by(trips, *_dimensions_of(reports)), reports)
 
-    def heading(report: str) -> str:
-        cells = (f"IF({name in reports[report]}, {name}, NULL) AS {name}" for name in used)
-        return f"struct('{report}' AS report, {', '.join(cells)})"
 
+def _roll_up(counts: DataFrame, reports: Reports) -> DataFrame:
+    used = _dimensions_of(reports)
+    bits = {name: 1 << position for position, name in enumerate(reversed(used))}
+    by_grouping_id = {
+        sum(bit for name, bit in bits.items() if name not in groups): report
+        for report, groups in reports.items()
+    }
+    report = lookup(F.grouping_id().cast("int"), by_grouping_id)
     return (
-        count_by(trips, *used, total=total)
-        .selectExpr(f"inline(array({', '.join(map(heading, reports))}))", "pickups")
-        .groupBy("report", *used)
-        .agg(F.expr("sum(pickups) AS pickups"))
+        counts.groupingSets(list(reports.values()), *used)
+        .agg(report.alias("report"), F.sum("pickups").alias("pickups"))
+        .select("report", *used, "pickups")
     )
 
 
@@ -75,33 +87,31 @@ def table_reports(trips: DataFrame, first_groups: int = 100) -> DataFrame:
     ``total`` and ``cluster`` count every row. The others count labelled rows, so their groups
     without a cluster show 0.
 
-    Only one scan reads every trip, to count them by hour. ``key_range_hours`` reads cluster 0's
-    range of keys, and ``first_times`` the hours in which its groups must lie.
+    One scan counts the trips by time and cluster, and all reports are worked out from that, except
+    ``key_range_hours``, which reads cluster 0's range of keys.
     """
-    by_hour = trips.selectExpr(f"{period_start(period_number('dt', HOUR), HOUR)} AS dt", "cid")
-    hourly = materialize(count_by(by_hour, "dt", "cid"), "hourly")
-    last_hour = hourly.orderBy("dt", "cid").limit(first_groups).selectExpr("max(dt)").first()[0]
-    early = f"dt < {clock_time(last_hour)} + {interval(HOUR)}" if last_hour else "false"
-
-    earliest = count_by(trips.where(f"dt IS NULL OR {early}"), "dt", "cid", total="count(cid)")
-    parts = {
-        "total": count_by(hourly, total="coalesce(sum(pickups), 0)"),
-        "first_times": earliest.orderBy("dt", "cid").limit(first_groups),
-        "key_range_hours": count_by(trips.where("_id <= '1'"), "hr", "cid", total="count(cid)"),
+    by_time = count_by(trips, "dt", "cid")
+    key_range = trips.where(F.col("_id") <= _END_OF_CLUSTER_ZERO)
+    others = {
+        "total": by_time.agg(F.coalesce(F.sum("pickups"), F.lit(0)).alias("pickups")),
+        "first_times": by_time.orderBy("dt", "cid").limit(first_groups),
+        "key_range_hours": count_by(key_range, "hr", "cid"),
     }
-    stacked = stacked_counts(hourly, TABLE_REPORTS, "sum(pickups)").selectExpr(
-        "* EXCEPT (pickups)", "IF(cid IS NULL AND report != 'cluster', 0, pickups) AS pickups"
-    )
-    for report, counts in parts.items():
-        named = counts.selectExpr(f"'{report}' AS report", "*")
+    stacked = _roll_up(by_time.select("*", _dimension("dom"), _dimension("hr")), TABLE_SUMMARIES)
+    for report, counts in others.items():
+        named = counts.withColumn("report", F.lit(report))
         stacked = stacked.unionByName(named, allowMissingColumns=True)
-    return stacked.selectExpr("report", "dt", "dom", "hr", "cid", "pickups")
+
+    is_counted = F.col("cid").isNotNull() | F.col("report").isin("total", "cluster")
+    pickups = F.when(is_counted, F.col("pickups")).otherwise(0)
+    return stacked.select("report", "dt", "dom", "hr", "cid", pickups.alias("pickups"))
 
 
 def busiest_day_hours(trips: DataFrame, limit: int = 20) -> DataFrame:
     """The combinations of day of month, hour and cluster with the most pickups, with ``place``."""
-    leaders = busiest_first(count_by(trips, "dom", "hr", "cid", total="count(cid)")).limit(limit)
-    return leaders.selectExpr("row_number() OVER (ORDER BY pickups DESC, dom, hr, cid) AS place", "*")
+    order = [F.desc("pickups"), "dom", "hr", "cid"]
+    leaders = count_by(trips, "dom", "hr", "cid", counting="cid").orderBy(*order).limit(limit)
+    return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
 def cross_table(
@@ -112,31 +122,33 @@ def cross_table(
     ``columns`` maps the values that get a column of their own to its name, and ``other`` takes the
     rest, so the shape never depends on the data. A cell without trips is null.
     """
-    names = F.create_map(*(F.lit(item) for pair in columns.items() for item in pair))
-    heading = F.coalesce(names[F.col(across)], F.lit(other))
+    heading = F.coalesce(lookup(F.col(across), columns), F.lit(other))
     return (
-        count_by(trips.where("cid IS NOT NULL"), rows, across)
-        .withColumn("heading", heading)
+        trips.where(F.col("cid").isNotNull())
+        .select(_dimension(rows), heading.alias("heading"))
         .groupBy(rows)
         .pivot("heading", [*columns.values(), other])
-        .sum("pickups")
+        .count()
     )
 
 
 def pivot_by_cluster(trips: DataFrame, rows: str, cids: Sequence[int] = range(10)) -> DataFrame:
+    """A cross table with the columns ``c<cid>`` and ``c_other``."""
     return cross_table(trips, rows, "cid", {cid: f"c{cid}" for cid in cids}, "c_other")
 
 
 def pivot_by_base(trips: DataFrame, bases: Sequence[str]) -> DataFrame:
+    """A cross table of clusters, with the bases' lower-case names and ``other_bases`` across."""
     return cross_table(trips, "cid", "base", {base: base.lower() for base in bases}, "other_bases")
 
 
 def hourly_windows(trips: DataFrame) -> DataFrame:
     """Counts per cluster and clock hour of ``dt``, on a table or a stream; no time, no count."""
+    window_end = (F.col("window_start") + HOUR).alias("window_end")
     return (
-        trips.groupBy("cid", F.window("dt", "1 hour"))
-        .agg(F.expr("count(*) AS pickups"))
-        .selectExpr("cid", "window.start AS window_start", "window.end AS window_end", "pickups")
+        trips.groupBy("cid", period_start("dt", HOUR).alias("window_start"))
+        .agg(F.count("*").alias("pickups"))
+        .select("cid", "window_start", window_end, "pickups")
     )
 
 
@@ -149,6 +161,6 @@ def subtotal_cube(trips: DataFrame) -> DataFrame:
     return (
         count_by(trips, "cid", "base", "hr")
         .cube("cid", "base", "hr")
-        .agg(F.expr("int(grouping_id()) AS rolled_up"), F.expr("sum(pickups) AS pickups"))
-        .selectExpr("rolled_up", "cid", "base", "hr", "pickups")
+        .agg(F.grouping_id().cast("int").alias("rolled_up"), F.sum("pickups").alias("pickups"))
+        .select("rolled_up", "cid", "base", "hr", "pickups")
     )

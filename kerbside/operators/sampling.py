@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.draws import DEFAULT_SEED, uniform
-from kerbside.functions.literals import double
 from kerbside.operators.skew import top_per_group
 
 
@@ -17,7 +16,7 @@ def with_archive_draw(archive: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame
     however the files are divided among tasks, and without a shuffle.
     """
     identity = ["_metadata.row_index", "_metadata.file_size", *archive.columns]
-    return archive.selectExpr("*", f"{uniform(seed, *identity)} AS draw")
+    return archive.withColumn("draw", uniform(seed, *identity))
 
 
 def with_scan_draw(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -25,23 +24,27 @@ def with_scan_draw(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
     It is the same whenever the files are divided among tasks in the same way, as in a retry.
     """
-    return rows.selectExpr("*", f"rand({int(seed)}) AS draw")
+    return rows.withColumn("draw", F.rand(seed))
 
 
 def split_sides(drawn: DataFrame, train_share: float = 0.7) -> DataFrame:
     """Turn each row's ``draw`` into its ``side``: ``train`` or ``test``."""
-    side = f"IF(draw < {double(train_share)}, 'train', 'test') AS side"
-    return drawn.selectExpr("* EXCEPT (draw)", side)
+    side = F.when(F.col("draw") < train_share, "train").otherwise("test")
+    return drawn.withColumn("side", side).drop("draw")
+
+
+def is_training() -> Column:
+    """Whether :func:`split_sides` has put a row on the training side."""
+    return F.col("side") == "train"
 
 
 def sample_per_cluster(drawn: DataFrame, size: int = 500) -> DataFrame:
-    """A uniform sample of ``size`` rows from each cluster, or all its rows if it has fewer.
+    """A uniform sample of ``size`` labelled rows per cluster, or all its rows if it has fewer.
 
     The sample is the rows with the smallest draws. To spare sorting the rest, only draws that are
     small for the cluster's size compete; the chance that too few are is below 1e-40.
     """
     # One row per centre of the model.
-    sizes = F.broadcast(drawn.groupBy("cid").agg(F.expr("count(*) AS _rows")))
-    contenders = drawn.join(sizes, "cid").where(f"draw * _rows < {2 * int(size) + 100}")
-    sample = top_per_group(contenders, ["cid"], "draw", size)
-    return sample.selectExpr(*drawn.drop("draw").columns)
+    sizes = F.broadcast(drawn.groupBy("cid").agg(F.count("*").alias("_rows")))
+    contenders = drawn.join(sizes, "cid").where(F.col("draw") * F.col("_rows") < 2 * size + 100)
+    return top_per_group(contenders, ["cid"], ["draw"], size).select(*drawn.drop("draw").columns)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import interval, period_number
+from kerbside.functions.clock import period_start
+from kerbside.functions.general import holds
 from kerbside.schemas import LONG, TEXT, TIME, schema_of
 
 SESSION = schema_of(base=TEXT, first_dt=TIME, last_dt=TIME, pickups=LONG)
@@ -20,10 +21,14 @@ def session_pieces(pickups: DataFrame, gap: timedelta) -> DataFrame:
     calendar bounds the rows of even the largest base.
     """
     return (
-        pickups.where("dt IS NOT NULL AND base IS NOT NULL")
-        .groupBy("base", F.expr(period_number("dt", gap)))
-        .agg(F.expr("min(dt) AS first_dt"), F.expr("max(dt) AS last_dt"), F.expr("count(*) AS pickups"))
-        .selectExpr(*SESSION.names)
+        pickups.where(F.col("base").isNotNull())
+        .groupBy("base", period_start("dt", gap))
+        .agg(
+            F.min("dt").alias("first_dt"),
+            F.max("dt").alias("last_dt"),
+            F.count("*").alias("pickups"),
+        )
+        .select(*SESSION.names)
     )
 
 
@@ -33,27 +38,28 @@ def session_changes(sessions: DataFrame, pieces: DataFrame, gap: timedelta) -> D
     The result holds every new or extended session and, marked as ``absorbed``, every known one
     that has become part of a session with an earlier start.
     """
-    reach = pieces.groupBy(F.expr("base AS reach_base")).agg(
-        F.expr(f"min(first_dt) - {interval(gap)} AS reach_start"),
-        F.expr(f"max(last_dt) + {interval(gap)} AS reach_end"),
-    )
-    within_reach = F.expr("base = reach_base AND last_dt >= reach_start AND first_dt <= reach_end")
-    touched = sessions.join(reach, within_reach, "semi").selectExpr("*", "true AS known")
+    known = _within_reach(sessions, pieces, gap).withColumn("known", F.lit(True))
+    stretches = known.unionByName(pieces.withColumn("known", F.lit(False)))
 
-    in_order = "PARTITION BY base ORDER BY first_dt, known DESC ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    latest = f"max(last_dt) OVER ({in_order} 1 PRECEDING)"
+    in_order = Window.partitionBy("base").orderBy("first_dt", F.desc("known"))
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    session = Window.partitionBy("base", "session_no")
+    continues = F.col("first_dt") - F.max("last_dt").over(before) <= F.lit(gap)
+    whole = {"last_dt": F.max("last_dt").over(session), "pickups": F.sum("pickups").over(session)}
     return (
-        touched.unionByName(pieces.selectExpr("*", "false AS known"))
-        .selectExpr("*", f"(first_dt <= {latest} + {interval(gap)}) IS NOT TRUE AS opens")
-        .selectExpr("*", f"count_if(opens) OVER ({in_order} CURRENT ROW) AS session_no")
-        .selectExpr(
-            "base",
-            "first_dt",
-            "max(last_dt) OVER (PARTITION BY base, session_no) AS last_dt",
-            "sum(pickups) OVER (PARTITION BY base, session_no) AS pickups",
-            "NOT opens AS absorbed",
-            "known",
-        )
-        .where("known OR NOT absorbed")
-        .drop("known")
+        stretches.withColumn("absorbed", holds(continues))
+        .withColumn("session_no", F.count_if(~F.col("absorbed")).over(so_far))
+        .withColumns(whole)
+        .where(F.col("known") | ~F.col("absorbed"))
+        .select(*SESSION.names, "absorbed")
+    )
+
+
+def _within_reach(sessions: DataFrame, pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """The sessions that lie within ``gap`` of the time spanned by their base's pieces."""
+    reach = pieces.groupBy(F.col("base").alias("reach_base")).agg(
+        (F.min("first_dt") - gap).alias("reach_start"), (F.max("last_dt") + gap).alias("reach_end")
     )
+    overlaps = F.expr("last_dt >= reach_start AND first_dt <= reach_end")
+    return sessions.join(reach, (F.col("base") == F.col("reach_base")) & overlaps, "semi")

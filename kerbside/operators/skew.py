@@ -1,11 +1,11 @@
-"""Ranking, running totals, joins and repetition that stay parallel when one key has most rows."""
+"""Ranking, running totals, sorts and joins that stay parallel when one key has most of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The tasks over which one hot key is spread.
@@ -13,10 +13,13 @@ LANES = 128
 
 
 def _in_lanes(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", f"spark_partition_id() % {LANES} AS _lane")
+    """Salt rows by the task that they come from, which costs nothing and keeps them together."""
+    return rows.withColumn("_lane", F.spark_partition_id() % LANES)
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
+) -> DataFrame:
     """The first ``count`` rows of each group in ``order``, numbered from 1 as ``place``.
 
     Each task hands on only its own best rows. A group's heats run in many lanes and only their
@@ -24,10 +27,11 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, count: int)
     """
 
     def best(frame: DataFrame, group: Sequence[str]) -> DataFrame:
-        place = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {order})"
-        return frame.selectExpr("*", f"{place} AS place").where(f"place <= {int(count)}")
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return frame.withColumn("place", place).where(F.col("place") <= count)
 
-    return best(best(_in_lanes(rows), [*keys, "_lane"]).drop("_lane", "place"), keys)
+    finalists = best(_in_lanes(rows), [*keys, "_lane"]).drop("_lane", "place")
+    return best(finalists, keys)
 
 
 def with_running(
@@ -37,8 +41,8 @@ def with_running(
     value: str,
     *,
     keys: Sequence[str],
-    order: str,
-    block: str,
+    order: Sequence[str],
+    block: Column,
 ) -> DataFrame:
     """Add ``name``: the aggregate of ``value`` over the group's earlier rows, null for the first.
 
@@ -46,48 +50,54 @@ def with_running(
     is scanned by itself, and only one total per block is carried through the group. ``keys`` and
     ``block`` must not be null. ``rows`` is evaluated twice.
     """
+    carried, within = F.col("_carried"), F.col("_within")
+    if aggregate == "sum":
+        total, combined = F.sum, F.coalesce(carried + within, carried, within)
+    else:
+        total, combined = F.max, F.greatest(carried, within)
 
-    def over_earlier(column: str, group: Sequence[str], by: str) -> str:
-        partition = f"PARTITION BY {', '.join(group)}" if group else ""
-        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        return f"{aggregate}({column}) OVER ({partition} ORDER BY {by} {frame})"
+    def over_earlier(column: str, group: Sequence[str], by: Sequence[str]) -> Column:
+        window = Window.partitionBy(*group).orderBy(*by)
+        return total(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    combined = {
-        "sum": "coalesce(_carried + _within, _carried, _within)",
-        "max": "greatest(_carried, _within)",
-    }[aggregate]
     stretch = [*keys, "_block"]
-    blocked = rows.selectExpr("*", f"{block} AS _block")
-    carried = (
+    blocked = rows.withColumn("_block", block)
+    before_block = (
         blocked.groupBy(*stretch)
-        .agg(F.expr(f"{aggregate}({value}) AS _total"))
-        .selectExpr(*stretch, f"{over_earlier('_total', keys, '_block')} AS _carried")
+        .agg(total(value).alias("_total"))
+        .select(*stretch, over_earlier("_total", keys, ["_block"]).alias("_carried"))
     )
+    # The window has already partitioned the rows as the join needs them.
     return (
-        blocked.selectExpr("*", f"{over_earlier(value, stretch, order)} AS _within")
-        .join(carried, stretch)
-        .selectExpr(*rows.columns, f"{combined} AS {name}")
+        blocked.withColumn("_within", over_earlier(value, stretch, order))
+        .join(before_block.hint("shuffle_hash"), stretch)
+        .select(*rows.columns, combined.alias(name))
     )
 
 
+def sort_evenly(rows: DataFrame, column: str) -> DataFrame:
+    """Sort by ``column``. A very common value, such as null, is spread over several partitions."""
+    salted = rows.withColumn("_salt", F.spark_partition_id())
+    return salted.repartitionByRange(column, "_salt").sortWithinPartitions(column).drop("_salt")
+
+
 def salted_join(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table with one row per ``key`` that is too large to broadcast.
 
-    The rows of a key keep apart in lanes, by the task that they come from, and the other side is
-    repeated for each lane. For inner, left, semi and anti joins.
+    The rows of a key keep apart in lanes, and the other side is repeated for each lane. For inner,
+    left, semi and anti joins.
     """
-    repeated = groups.selectExpr("*", f"explode(sequence(0, {LANES - 1})) AS _lane")
+    repeated = groups.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
     return _in_lanes(rows).join(repeated.hint("merge"), [key, "_lane"], how).drop("_lane")
 
 
 def repeat_rows(rows: DataFrame, times: str, chunk: int = 10_000) -> DataFrame:
-    """Each row ``times`` times over, numbered from 1 as ``copy``; many tasks share a large count."""
+    """Each row ``times`` times over, numbered from 1 as ``copy``; tasks share a large count."""
+    first = F.col("_first")
     return (
-        rows.where(f"{times} > 0")
-        .selectExpr("*", f"explode(sequence(1L, {times}, {chunk}L)) AS _first")
+        rows.where(F.col(times) > 0)
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), times, F.lit(chunk))))
         .repartition(*rows.columns, "_first")
-        .selectExpr(
-            "* EXCEPT (_first)",
-            f"explode(sequence(_first, least(_first + {chunk - 1}, {times}))) AS copy",
-        )
+        .withColumn("copy", F.explode(F.sequence(first, F.least(first + (chunk - 1), times))))
+        .drop("_first")
     )

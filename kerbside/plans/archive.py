@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.jobs.reporting import summarize_pickups
-from kerbside.operators.assign import label, score, usable
+from kerbside.jobs.reporting import score_pickups, summarize_pickups
+from kerbside.operators.assign import label, usable
 from kerbside.operators.density import inside_box
 from kerbside.operators.sampling import sample_per_cluster, split_sides, with_archive_draw
 from kerbside.plans.shared_sql import LABELLED, ON_GLOBE
 from kerbside.schemas import LABELLED_PICKUP
 from kerbside.sources.dataset import Dataset
 from kerbside.sources.json_export import export_json, read_json_export
-from kerbside.sources.model_store import load_model, save_model
-from kerbside.sources.workspace import scratch_folder
+from kerbside.sources.model_store import save_model
+from kerbside.workspace import scratch_folder
 
 # The rectangle of the standing area report, in degrees.
 REPORT_AREA = {"south": 40.699, "north": 40.720, "west": -74.747, "east": -73.969}
@@ -23,7 +23,7 @@ def assign_nearest_center(spark: SparkSession, folder: str) -> DataFrame:
     """Every pickup with its nearest cluster and centre, under a saved and reloaded model."""
     data, model_folder = Dataset(spark, folder), scratch_folder(spark, "model")
     save_model(spark, data.model(), model_folder)
-    return score(data.pickups(), load_model(spark, model_folder))
+    return score_pickups(data.pickups(), model_folder)
 
 
 SCORED_PICKUPS_SQL = f"""
@@ -61,7 +61,7 @@ LABELLED_PICKUPS_SQL = f"SELECT dt, lat, lon, base, cid FROM {LABELLED}"
 
 def distinct_bases(spark: SparkSession, folder: str) -> DataFrame:
     """The dispatching bases that occur in the archive, compared verbatim."""
-    return Dataset(spark, folder).pickups().selectExpr("base").distinct()
+    return Dataset(spark, folder).pickups().select("base").distinct()
 
 
 DISTINCT_BASES_SQL = "SELECT DISTINCT base FROM pickups"
@@ -86,4 +86,4 @@ def sample_pickups_per_cluster(spark: SparkSession, folder: str) -> DataFrame:
     """500 pickups drawn uniformly from every cluster, few enough to plot on a map."""
     data = Dataset(spark, folder)
     drawn = label(with_archive_draw(data.pickups()), data.model())
-    return sample_per_cluster(drawn.selectExpr(*LABELLED_PICKUP.names, "draw"))
+    return sample_per_cluster(drawn.select(*LABELLED_PICKUP.names, "draw"))

@@ -12,9 +12,9 @@ from kerbside.plans.shared_sql import FILE_ROWS, ON_GLOBE, nearest
 from kerbside.sources.dataset import Dataset
 from kerbside.sources.pickup_files import repack_files, restore_files
 from kerbside.sources.topics import FolderTopic
-from kerbside.sources.workspace import scratch_folder
 from kerbside.streaming.file_ingest import ingested_counts, start_file_ingest
 from kerbside.streaming.runs import StreamRun, finish
+from kerbside.workspace import scratch_folder
 
 
 def read_pickup_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,8 @@ def nearest(rows: str, centers: str = "centers") -> str:
 
 
 def _time(text: str) -> str:
-    spelt = f"regexp_full_match({text}, '\\d{{4}}-\\d\\d-\\d\\d ([01]\\d|2[0-3]):[0-5]\\d:[0-5]\\d')"
+    pattern = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+    spelt = f"regexp_full_match({text}, '{pattern}')"
     return f"CASE WHEN {spelt} AND {text} >= '0001' THEN try_cast({text} AS TIMESTAMP) END"
 
 

@@ -5,17 +5,18 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kerbside.functions.literals import clock_time
+from kerbside.functions.clock import clock_time
 from kerbside.jobs.publishing import replay
 from kerbside.plans.shared_sql import ENRICHED, TIMED
 from kerbside.sources.dataset import Dataset
 from kerbside.sources.topics import FolderTopic
-from kerbside.sources.workspace import scratch_folder
 from kerbside.streaming import summaries
 from kerbside.streaming.base_sessions import sessions_table, start_base_sessions
 from kerbside.streaming.online_kmeans import live_centers_table, start_online_kmeans
 from kerbside.streaming.runs import StreamRun, finish
+from kerbside.workspace import scratch_folder
 
 # Pickups before this time tell what share of an hour is usual for a cluster.
 HISTORY_UNTIL = datetime(2025, 3, 17)
@@ -79,7 +80,7 @@ QUALIFY row_number() OVER (PARTITION BY window_start ORDER BY pickups DESC, cid)
 def stream_surge_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The hours in which a cluster's share of the topic is over twice its usual share."""
     data, (table, run) = Dataset(spark, folder), _table_and_run(spark, "alerts")
-    history = data.pickups().where(f"dt < {clock_time(HISTORY_UNTIL)}")
+    history = data.pickups().where(F.col("dt") < clock_time(HISTORY_UNTIL))
     finish(summaries.start_surge_alerts(spark, data.topic(), history, data.model(), table, run))
     return summaries.surge_alerts_table(spark, table).read()
 

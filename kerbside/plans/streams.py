@@ -14,12 +14,12 @@ from kerbside.plans.shared_sql import ENRICHED, MESSAGES, RECORDS, nearest
 from kerbside.schemas import CENTER, POSITION
 from kerbside.sources.dataset import Dataset
 from kerbside.sources.topics import FolderTopic
-from kerbside.sources.trip_table import load_trips, trip_table
-from kerbside.sources.workspace import scratch_folder
-from kerbside.streaming import enrichment, relays
+from kerbside.sources.trip_table import load_trips
+from kerbside.streaming import enrichment, model_switch, relays
 from kerbside.streaming.late_arrivals import late_output, start_late_arrivals
 from kerbside.streaming.live_table import start_live_table
 from kerbside.streaming.runs import StreamRun, finish, running, stop_after_first_batch
+from kerbside.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -38,9 +38,10 @@ def tail_topic(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_stream_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """A copy of the trip table after the whole topic has been enriched and upserted into it."""
     data, work = Dataset(spark, folder), scratch_folder(spark, "enrich")
-    table = trip_table(spark, f"{work}/trips").create(data.trips())
+    table = data.writable_trips(f"{work}/trips")
     paths = data.path("centers"), table.path, f"{work}/quarantine"
-    finish(enrichment.start_enrichment(spark, data.topic(), *paths, StreamRun(f"{work}/checkpoint")))
+    run = StreamRun(f"{work}/checkpoint")
+    finish(enrichment.start_enrichment(spark, data.topic(), *paths, run))
     return load_trips(spark, table.path)
 
 
@@ -59,12 +60,13 @@ SELECT * FROM stored_trips ANTI JOIN latest USING (_id)
 def query_table_while_streaming(spark: SparkSession, folder: str) -> DataFrame:
     """The table's standing reports, run from another session as the stream stores the topic."""
     data, work = Dataset(spark, folder), scratch_folder(spark, "concurrent")
-    table = trip_table(spark, f"{work}/trips").create(data.trips())
+    table = data.writable_trips(f"{work}/trips")
     topic = FolderTopic(f"{work}/pickups").create(spark)
     paths = data.path("centers"), table.path, f"{work}/quarantine"
     run = StreamRun(f"{work}/checkpoint", interval="200 milliseconds")
     with running(enrichment.start_enrichment(spark, topic, *paths, run)) as query:
-        return report_during_stream(spark, table.path, query, replay(data.records(), topic, 2))
+        deliveries = replay(data.records(), topic, instalments=2)
+        return report_during_stream(spark, table.path, query, deliveries, f"{work}/reports")
 
 
 def resume_stream_after_stop(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,16 +109,21 @@ def stream_switch_model(spark: SparkSession, folder: str) -> DataFrame:
     """The topic enriched across a restart and a switch to the fine model with padded keys."""
     data, work = Dataset(spark, folder), scratch_folder(spark, "switch")
     schedule = [
-        enrichment.ScheduledModel("centers", data.path("centers")),
-        enrichment.ScheduledModel(
+        model_switch.ScheduledModel("centers", data.path("centers")),
+        model_switch.ScheduledModel(
             "fine_centers", data.path("fine_centers"), since=FINE_MODEL_FROM, padded_keys=True
         ),
     ]
-    topic, run = FolderTopic(f"{work}/pickups"), StreamRun(f"{work}/checkpoint")
-    for _ in replay(data.records(), topic, 2):
-        finish(enrichment.start_scheduled_enrichment(spark, topic, schedule, f"{work}/trips", run))
-    trips = enrichment.scheduled_output(spark, f"{work}/trips").read()
-    return trips.selectExpr(*POSITION.names, "model", "_id", *CENTER.names)
+    topic, output = FolderTopic(f"{work}/pickups"), f"{work}/trips"
+    run = StreamRun(f"{work}/checkpoint")
+
+    topic.publish(model_switch.sent_during(data.records(), None, FINE_MODEL_FROM))
+    finish(model_switch.start_scheduled_enrichment(spark, topic, schedule[:1], output, run))
+    topic.publish(model_switch.sent_during(data.records(), FINE_MODEL_FROM, None))
+    finish(model_switch.start_scheduled_enrichment(spark, topic, schedule, output, run))
+
+    trips = model_switch.scheduled_output(spark, output).read()
+    return trips.select(*POSITION.names, "model", "_id", *CENTER.names)
 
 
 SWITCHED_MODEL_SQL = f"""

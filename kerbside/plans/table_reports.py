@@ -8,7 +8,7 @@ from kerbside.jobs.reporting import publish_hourly_windows, report_on_table, sto
 from kerbside.operators.demand import peak_hours
 from kerbside.operators.reports import busiest_day_hours, pivot_by_base, pivot_by_cluster
 from kerbside.sources.dataset import Dataset
-from kerbside.sources.workspace import scratch_folder
+from kerbside.workspace import scratch_folder
 
 # The bases that get a bar of their own in the chart.
 MAIN_BASES = ("Z004170", "Z004307", "Z004444", "Z004581", "Z004718")

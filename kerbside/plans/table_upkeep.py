@@ -7,13 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.jobs.upkeep import account_for_trips, backfill, expire, relabel
-from kerbside.operators.audits import trip_faults
+from kerbside.operators.audits import repeated_pickups, trip_faults
+from kerbside.operators.lines import parse_lines
 from kerbside.plans.shared_sql import FILE_ROWS, ON_GLOBE, SENT_TRIPS, nearest
 from kerbside.schemas import TRIP
 from kerbside.sources.dataset import Dataset
-from kerbside.sources.pickup_files import parse_lines
 from kerbside.sources.trip_table import trip_table
-from kerbside.sources.workspace import scratch_folder
+from kerbside.workspace import scratch_folder
 
 # Trips picked up before this time leave the table for the archive.
 RETAINED_FROM = datetime(2025, 2, 17)
@@ -36,10 +36,25 @@ UNION ALL SELECT _id, 'location' FROM trips WHERE ({ON_GLOBE}) IS NOT TRUE
 """
 
 
+def repeated_stored_pickups(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickups that are stored under several keys, and that every report counts several times."""
+    return repeated_pickups(Dataset(spark, folder).trips())
+
+
+REPEATED_PICKUPS_SQL = f"""
+SELECT dt, lat, lon, base, count(*) AS keys, count(DISTINCT cid) AS clusters,
+    min(_id) AS first_id, max(_id) AS last_id
+FROM stored_trips
+WHERE dt IS NOT NULL AND {ON_GLOBE}
+GROUP BY ALL
+HAVING count(*) > 1
+"""
+
+
 def backfill_files_into_table(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the pickup files into the table, and return the trips that it did not hold yet."""
     data, work = Dataset(spark, folder), scratch_folder(spark, "backfill")
-    table = trip_table(spark, f"{work}/trips").create(data.trips())
+    table = data.writable_trips(f"{work}/trips")
     return backfill(table, parse_lines(data.lines()), data.model(), f"{work}/quarantine")
 
 
@@ -53,9 +68,9 @@ BACKFILLED_TRIPS_WITHOUT_KEYS_SQL = f"SELECT * FROM {nearest(_MISSING_PICKUPS)}"
 def relabel_stored_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The table rewritten so that clusters, centres and keys follow the model now in use."""
     data, work = Dataset(spark, folder), scratch_folder(spark, "relabel")
-    table = trip_table(spark, f"{work}/trips").create(data.trips())
+    table = data.writable_trips(f"{work}/trips")
     relabel(table, data.model(), f"{work}/set_aside")
-    return table.read().selectExpr(*TRIP.names, "old_id")
+    return table.read().select(*TRIP.names, "old_id")
 
 
 _MOVABLE = f"({ON_GLOBE} AND contains(_id, '_'))"
@@ -72,7 +87,7 @@ QUALIFY old_id = min(old_id) OVER (PARTITION BY _id)
 def expire_and_compact_table(spark: SparkSession, folder: str) -> DataFrame:
     """Move old trips to an archive, compact the rest, and account for both stores."""
     work = scratch_folder(spark, "expire")
-    table = trip_table(spark, f"{work}/trips").create(Dataset(spark, folder).trips())
+    table = Dataset(spark, folder).writable_trips(f"{work}/trips")
     archive = trip_table(spark, f"{work}/archive")
     expire(table, archive, RETAINED_FROM)
     return account_for_trips(archive=archive, table=table)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.operators.audits import colliding_keys, offset_gaps
+from kerbside.operators.audits import colliding_keys, offset_gaps, partition_extents
 from kerbside.operators.messages import message_quality, parse_messages, register_parser
 from kerbside.operators.reconcile import topic_against_table
 from kerbside.plans.shared_sql import ENRICHED, MESSAGES, RECORDS
@@ -42,6 +42,22 @@ GROUP BY msg_partition
 """
 
 
+def topic_partition_extents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each partition's size, offsets and send times, to see whether the topic is evenly loaded."""
+    return partition_extents(Dataset(spark, folder).records())
+
+
+PARTITION_EXTENTS_SQL = """
+SELECT msg_partition, count(*) AS records,
+    coalesce(sum(octet_length(msg_value)), 0)::BIGINT AS value_bytes,
+    min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
+    last_offset - first_offset + 1 - records AS lost,
+    min(msg_timestamp) AS oldest, max(msg_timestamp) AS newest
+FROM topic_records
+GROUP BY msg_partition
+"""
+
+
 def key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Row keys claimed by different pickups, of which an upsert would silently keep only one."""
     data = Dataset(spark, folder)

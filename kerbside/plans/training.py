@@ -5,25 +5,26 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside.jobs.runbook import run_all_stages
 from kerbside.jobs.training import (
     refine_model,
     retrain_and_promote,
+    retrain_keeping_numbers,
     train_from_files,
     train_with_mllib,
 )
 from kerbside.learning import kmeans
-from kerbside.learning.grouped_kmeans import fit_subzones, refine_per_base
+from kerbside.learning.grouped_kmeans import fit_subzones, refine_per_group
 from kerbside.learning.mixture import fit_zones
 from kerbside.learning.selection import compare_cluster_counts
-from kerbside.operators.fit import weighted_locations
 from kerbside.operators.sampling import split_sides, with_archive_draw
-from kerbside.sources.commits import Versions
 from kerbside.sources.dataset import Dataset
+from kerbside.sources.folders import Versions
 from kerbside.sources.model_store import save_model
 from kerbside.sources.pickup_files import repack_files
-from kerbside.sources.workspace import cached, scratch_folder
+from kerbside.workspace import scratch_folder
 
 # A candidate model is judged on the pickups from this time on.
 HELD_OUT_FROM = datetime(2025, 3, 17)
@@ -56,14 +57,19 @@ def refine_saved_centers(spark: SparkSession, folder: str) -> DataFrame:
 def kmeans_convergence_trace(spark: SparkSession, folder: str) -> DataFrame:
     """Every k-means iteration from the saved centres until they settle: how many a run needs."""
     data = Dataset(spark, folder)
-    with cached(weighted_locations(data.pickups())) as locations:
-        return kmeans.trace(locations, data.model())
+    return kmeans.trace(kmeans.condense(data.pickups()), data.model())
 
 
 def refine_centers_per_base(spark: SparkSession, folder: str) -> DataFrame:
     """Every sizeable base's own version of the model, adapted to its own pickups."""
     data = Dataset(spark, folder)
-    return refine_per_base(data.pickups(), data.model())
+    return refine_per_group(data.pickups(), "base", data.model())
+
+
+def refine_centers_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """A version of the model for each hour of the day: where cars should wait, and when."""
+    data = Dataset(spark, folder)
+    return refine_per_group(data.pickups().withColumn("hr", F.hour("dt")), "hr", data.model())
 
 
 def split_clusters_into_subzones(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +91,13 @@ def retrain_and_promote_model(spark: SparkSession, folder: str) -> DataFrame:
     return retrain_and_promote(data.pickups(), model_folder, HELD_OUT_FROM)
 
 
+def retrain_with_stable_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Refit a copy of the model from scratch, numbered so that most pickups keep their cluster."""
+    data, model_folder = Dataset(spark, folder), scratch_folder(spark, "model")
+    save_model(spark, data.model(), model_folder)
+    return retrain_keeping_numbers(data.pickups(), model_folder)
+
+
 def gaussian_mixture_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Ten overlapping elliptical zones, which suit long streets and tight terminals alike."""
-    with cached(weighted_locations(Dataset(spark, folder).pickups())) as locations:
-        return fit_zones(locations)
+    return fit_zones(kmeans.condense(Dataset(spark, folder).pickups()))

@@ -35,6 +35,7 @@ def schema_of(*parts: StructType, **columns: DataType) -> StructType:
 
 PICKUP = schema_of(dt=TIME, lat=DOUBLE, lon=DOUBLE, base=TEXT)
 PICKUP_FIELDS = schema_of(raw_dt=TEXT, raw_lat=TEXT, raw_lon=TEXT, raw_base=TEXT)
+REJECTED_ROW = schema_of(schema_of(file_name=TEXT), PICKUP_FIELDS)
 PICKUP_LINE = schema_of(file_name=TEXT, line_no=LONG, line_text=TEXT)
 
 POSITION = schema_of(msg_partition=INT, msg_offset=LONG)

@@ -8,8 +8,12 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM only interprets longer methods, so Spark should rather not fuse a stage into one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader per session, every stream would compile the same generated code again.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

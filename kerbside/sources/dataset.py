@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.model import ClusterModel
 from kerbside.schemas import PICKUP, PICKUP_LINE
+from kerbside.sources.keyed_table import KeyedTable
 from kerbside.sources.model_store import load_model
 from kerbside.sources.topics import FolderTopic, stream_parquet
-from kerbside.sources.trip_table import load_trips
+from kerbside.sources.trip_table import load_trips, trip_table
 
 
 @dataclass(frozen=True)
@@ -21,6 +22,7 @@ class Dataset:
     folder: str
 
     def path(self, table: str) -> str:
+        """Where a table is stored."""
         return f"{str(self.folder).rstrip('/')}/{table}.parquet"
 
     def pickups(self) -> DataFrame:
@@ -28,6 +30,7 @@ class Dataset:
         return self.spark.read.schema(PICKUP).parquet(self.path("pickups"))
 
     def pickup_stream(self) -> DataFrame:
+        """The archive as a stream, file by file."""
         return stream_parquet(self.spark, self.path("pickups"), PICKUP)
 
     def lines(self) -> DataFrame:
@@ -39,12 +42,20 @@ class Dataset:
         return FolderTopic(self.path("topic_records"))
 
     def records(self) -> DataFrame:
+        """The pickup topic's records as a table."""
         return self.topic().read(self.spark)
 
     def trips(self) -> DataFrame:
         """The keyed table of enriched trips."""
         return load_trips(self.spark, self.path("stored_trips"))
 
+    def writable_trips(self, path: str) -> KeyedTable:
+        """A new trip table at ``path`` that starts as the stored trips but never changes them."""
+        table, source = trip_table(self.spark, path), self.path("stored_trips")
+        if trip_table(self.spark, source).exists():
+            return table.create(self.trips())
+        return table.create_over(source)
+
     def model(self) -> ClusterModel:
         """The cluster model in use."""
         return load_model(self.spark, self.path("centers"))

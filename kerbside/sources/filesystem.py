@@ -1,42 +1,84 @@
-"""The few folder operations Spark has no API for, on whichever file system a path names."""
+"""The few file operations Spark has no API for, on whichever file system a path names."""
 
 from __future__ import annotations
 
+import posixpath
 import uuid
+from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def unique_name() -> str:
+    """A name that no other attempt at the same write will use."""
+    return uuid.uuid4().hex[:16]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a file rather than a folder or nothing."""
     system, location = _locate(spark, path)
     return system.isFile(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from its root, so that it means the same to any application."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The full paths that match a glob pattern, in name order."""
+    """The absolute paths that match a glob pattern, in name order."""
     system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+    return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
+def last_matching(spark: SparkSession, pattern: str) -> str | None:
+    """The last path of :func:`matching`, without fetching all the others."""
+    system, location = _locate(spark, pattern)
+    statuses = system.globStatus(location)
+    return statuses[-1].getPath().toString() if statuses else None
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small UTF-8 file."""
     system, location = _locate(spark, path)
-    system.mkdirs(location)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
-def make_empty_file(spark: SparkSession, path: str) -> None:
-    """Create an empty file and its parents; fails if the file is already there."""
+def create_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all. There must be none at ``path`` yet."""
+    system, target = _locate(spark, path)
+    _, draft = _locate(spark, f"{posixpath.dirname(path)}/draft-{unique_name()}")
+    with closing(system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if system.exists(target) or not system.rename(draft, target):
+        raise FileExistsError(path)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they are there."""
     system, location = _locate(spark, path)
-    system.create(location, False).close()
+    system.mkdirs(location)
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.operators.skew import sort_evenly
 from kerbside.schemas import LABELLED_PICKUP, conform
 
 # Spark's defaults would cut times to milliseconds and leave out null fields.
-JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
+JSON_WRITE_OPTIONS = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "ignoreNullFields": "false",
+}
+JSON_READ_OPTIONS = {"mode": "FAILFAST"}
 
 
 def export_json(labelled: DataFrame, folder: str, single_file: bool = False) -> None:
@@ -16,17 +21,14 @@ def export_json(labelled: DataFrame, folder: str, single_file: bool = False) ->
     Reading the files in name order gives the whole export in time order. ``single_file`` funnels
     everything through one task and is only for exports that one machine can handle.
     """
-    ordered = in_time_order(conform(labelled, LABELLED_PICKUP), 1 if single_file else None)
-    ordered.write.options(maxRecordsPerFile=0, **JSON_OPTIONS).json(folder)
+    rows = conform(labelled, LABELLED_PICKUP)
+    if single_file:
+        ordered = rows.repartition(1).sortWithinPartitions("dt")
+    else:
+        ordered = sort_evenly(rows, "dt")
+    ordered.write.options(maxRecordsPerFile=0, **JSON_WRITE_OPTIONS).json(folder)
 
 
 def read_json_export(spark: SparkSession, folder: str) -> DataFrame:
-    reader = spark.read.schema(LABELLED_PICKUP).options(mode="FAILFAST", **JSON_OPTIONS)
-    return reader.json(folder)
-
-
-def in_time_order(rows: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Sort by ``dt``. A very common time, such as null, is spread over several partitions."""
-    salted = rows.selectExpr("*", "spark_partition_id() AS _salt")
-    bounds = ("dt", "_salt") if partitions is None else (partitions, "dt", "_salt")
-    return salted.repartitionByRange(*bounds).sortWithinPartitions("dt").drop("_salt")
+    """The labelled pickups of an export. A damaged object fails the read."""
+    return spark.read.schema(LABELLED_PICKUP).options(**JSON_READ_OPTIONS).json(folder)

@@ -1,29 +1,62 @@
-"""A Parquet table with one row per key that takes upserts from a stream."""
+"""A Parquet table with one row per key that takes upserts from a stream.
+
+The table is a snapshot plus the batches of changes written since, merged when it is read::
+
+    data/<name>/             one Parquet folder per snapshot or batch of changes
+    revisions/<number>.json  which of those folders make up the table; the last one counts
+
+An upsert writes only its own rows, so it costs the same on a table of any size. It takes effect
+when its revision file appears, so readers in any session see whole batches only.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import dataclasses
+import json
+import posixpath
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbside.functions.general import holds
 from kerbside.schemas import BOOLEAN, LONG, conform, schema_of
-from kerbside.sources.commits import BatchLog, Versions, version_number
+from kerbside.sources import filesystem
+from kerbside.sources.folders import BatchId, read_folders
 
+# An upserted row with this column set removes its key.
 DELETED = "_deleted"
+_WRITTEN_IN = "_revision"
+
+
+class ConcurrentWrite(RuntimeError):
+    """Another writer changed the table first. This write has had no effect."""
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A snapshot plus the batches of changes written since, merged when the table is read.
+class Revision:
+    """One state of a table.
+
+    ``snapshot`` and ``changes`` name folders under ``data``. Until there is a snapshot, ``dump``
+    may name outside data to use in its place. ``streams`` has each stream's last stored batch.
+    """
+
+    number: int = 0
+    dump: str | None = None
+    snapshot: str | None = None
+    changes: Sequence[str] = ()
+    streams: Mapping[str, int] = field(default_factory=dict)
+
 
-    An upsert only appends its own rows, so it costs the same on a table of any size. Of several
-    rows with one key, the one with the greatest ``precedence`` columns wins, then the one written
-    last. Readers in any session see whole batches only. There may be one writer at a time.
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table whose ``key`` columns are unique and never null.
 
-    ``compact_after`` folds the changes into a new snapshot once that many batches have gathered.
-    That suits small summary tables; large ones leave it off and are compacted by an upkeep job.
+    Of several rows with one key, the one with the greatest ``precedence`` columns wins, then the
+    one written last. Once ``max_batches`` batches of changes have gathered, the next upsert merges
+    them, so reads stay quick however long a stream runs. There may be one writer at a time.
     """
 
     spark: SparkSession
@@ -31,110 +64,182 @@ class KeyedTable:
     schema: StructType
     key: tuple[str, ...]
     precedence: tuple[str, ...] = ()
-    compact_after: int | None = None
+    max_batches: int = 30
 
     def exists(self) -> bool:
-        return self._versions.current() is not None
+        """Whether the table has been created."""
+        return filesystem.last_matching(self.spark, self._revision_files) is not None
 
-    def require(self) -> None:
+    def require(self) -> KeyedTable:
         """Fail unless the table has been created."""
-        self._snapshot_folder()
+        self.revision()
+        return self
+
+    def revision(self) -> Revision:
+        """The table's current state. Fails if the table has not been created."""
+        newest = filesystem.last_matching(self.spark, self._revision_files)
+        if newest is None:
+            raise FileNotFoundError(f"there is no table at {self.path}; create it first")
+        return Revision(**json.loads(filesystem.read_text(self.spark, newest)))
 
     def create(self, rows: DataFrame | None = None) -> KeyedTable:
-        """Create the table, empty or from rows with unique keys. It must not exist yet."""
-        if self.exists():
-            raise FileExistsError(f"there already is a table at {self.path}")
-        if rows is None:
-            self._versions.write_empty()
-        else:
-            self._versions.write(self._complete(rows, self.schema))
+        """Create the table, empty or from rows with unique keys."""
+        self._require_absent()
+        snapshot = None if rows is None else self._write(self._complete(rows, self.schema))
+        self._commit(Revision(), snapshot=snapshot)
         return self
 
-    def create_if_missing(self) -> KeyedTable:
-        return self if self.exists() else self.create()
+    def create_over(self, dump: str) -> KeyedTable:
+        """Create the table on top of Parquet data with unique keys, without copying it.
 
-    def revision(self) -> tuple[int, int]:
-        """The snapshot's number and the count of batches since; it grows with every write."""
-        folder = self._snapshot_folder()
-        return version_number(folder), len(self._changes(folder).folders())
-
-    def has_batch(self, name: str) -> bool:
-        """Whether a batch of this name was ever written, even before a compaction."""
-        return self._changes(f"{self.path}/*").has(name)
-
-    def upsert(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Write one batch and return it as stored. Rows with ``_deleted`` set remove their key."""
-        if self.compact_after and self.revision()[1] >= self.compact_after:
-            self.compact()
-        changes = self._changes(self._snapshot_folder())
-        numbered = rows.selectExpr("*", f"{len(changes.folders()) + 1}L AS _sequence")
-        stored = changes.append(self._complete(numbered, changes.schema), batch)
-        return stored.selectExpr(*self.schema.names)
-
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not affect the returned frame."""
-        folder = self._snapshot_folder()
-        snapshot = self.spark.read.schema(self.schema).parquet(folder)
-        log = self._changes(folder)
-        batches = log.folders()
-        if not batches:
-            return snapshot
-        changes = log.read(batches)
-        if version_number(folder) == 0:
-            return self._winners(changes)
-
-        # Only changed keys take part in the merge. While they are few, Spark broadcasts them and
-        # the snapshot is not shuffled at all.
-        key = list(self.key)
-        changed = changes.selectExpr(*key).distinct()
-        if self.precedence:
-            defenders = snapshot.where(f"{self.precedence[0]} IS NOT NULL").join(changed, key, "semi")
-            changes = changes.unionByName(defenders, allowMissingColumns=True)
-        return self._winners(changes).unionByName(snapshot.join(changed, key, "anti"))
+        The dump is only ever read, and must stay in place until the table has been compacted.
+        Any upserted row takes precedence over its rows.
+        """
+        self._require_absent()
+        if not filesystem.exists(self.spark, dump):
+            raise FileNotFoundError(f"there is no dump at {dump}")
+        self._commit(Revision(), dump=filesystem.absolute(self.spark, dump))
+        return self
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table, in key order so that key ranges skip most of the files."""
-        rows = self._complete(rows, self.schema)
-        self._versions.write(rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key))
+    def create_if_missing(self) -> KeyedTable:
+        """Create the table empty unless it is there."""
+        return self if self.exists() else self.create()
 
-    def compact(self) -> None:
-        self.replace(self.read())
+    def has_batch(self, batch: BatchId) -> bool:
+        """Whether this micro-batch has been upserted."""
+        return self.revision().streams.get(batch.stream, -1) >= batch.number
 
-    def superseded_folders(self) -> list[str]:
-        """Earlier snapshots with their changes, for a retention policy to dispose of."""
-        return self._versions.history()[:-1]
+    def upsert(self, rows: DataFrame, batch: BatchId | None = None) -> DataFrame:
+        """Insert or replace rows, all or none, and return them as stored.
 
-    @property
-    def _versions(self) -> Versions:
-        return Versions(self.spark, self.path)
+        A key may occur more than once in ``rows`` only if the table has a precedence.
+        """
+        if self.precedence:
+            rows = self._winners(self._complete(rows, self._change_schema))
+        return self.upsert_unique(rows, batch=batch)
+
+    def upsert_unique(
+        self, rows: DataFrame, revision: Revision | None = None, batch: BatchId | None = None
+    ) -> DataFrame:
+        """:meth:`upsert` without a shuffle, for rows whose keys are known to be unique.
+
+        See :meth:`replace` for ``revision``.
+        """
+        before = revision or self.revision()
+        if len(before.changes) >= self.max_batches:
+            before = self._merge_batches(before)
+        numbered = rows.withColumn(_WRITTEN_IN, F.lit(before.number + 1).cast(LONG))
+        written = self._write(self._complete(numbered, self._change_schema))
+        streams = {**before.streams, batch.stream: batch.number} if batch else before.streams
+        self._commit(before, changes=[*before.changes, written], streams=streams)
+        return self._scan([written], self.schema)
+
+    def read(self, revision: Revision | None = None) -> DataFrame:
+        """The table at ``revision``, by default as it is now. Later writes don't affect it."""
+        revision = revision or self.revision()
+        base = self._base_folder(revision)
+        snapshot = read_folders(self.spark, [base] if base else [], self.schema)
+        if not revision.changes:
+            return snapshot
 
-    def _snapshot_folder(self) -> str:
-        folder = self._versions.current()
-        if folder is None:
-            raise FileNotFoundError(f"there is no table at {self.path}; create it first")
-        return folder
+        changes = self._scan(revision.changes, self._change_schema)
+        changed_keys, key = changes.select(*self.key), list(self.key)
+        if self.precedence and revision.snapshot:
+            ranked = snapshot.where(F.col(self.precedence[0]).isNotNull())
+            defenders = ranked.join(changed_keys, key, "semi")
+            changes = self._winners(changes.unionByName(defenders, allowMissingColumns=True))
+        elif len(revision.changes) > 1:
+            changes = self._winners(changes)
+        current = conform(changes.where(~holds(F.col(DELETED))), self.schema)
+        # While the changed keys are few, Spark broadcasts them and never shuffles the snapshot.
+        return current.unionByName(snapshot.join(changed_keys, key, "anti")) if base else current
+
+    def replace(self, rows: DataFrame, revision: Revision | None = None) -> Revision:
+        """Make ``rows`` the whole table, in key order so that key ranges skip most of the files.
+
+        Give the ``revision`` that the rows were worked out from; if the table has moved on since,
+        this fails rather than undo the other write.
+        """
+        before = revision or self.revision()
+        snapshot = self._write(self._complete(rows, self.schema).orderBy(*self.key))
+        return self._commit(before, dump=None, snapshot=snapshot, changes=())
+
+    def compact(self) -> Revision:
+        """Fold all changes into a new snapshot."""
+        revision = self.revision()
+        return self.replace(self.read(revision), revision)
+
+    def superseded_paths(self) -> list[str]:
+        """What the current revision does not need, for a retention policy to dispose of.
+
+        A read or write that is still under way may be using them.
+        """
+        revision = self.revision()
+        needed = {revision.snapshot, *revision.changes}
+        folders = filesystem.matching(self.spark, self._folder("*"))
+        unused = [folder for folder in folders if posixpath.basename(folder) not in needed]
+        return unused + filesystem.matching(self.spark, self._revision_files)[:-1]
+
+    def _merge_batches(self, revision: Revision) -> Revision:
+        """Merge the newest batches, leaving alone anything that is larger than all that follows it.
+
+        A row is thus rewritten only when the data around it has doubled.
+        """
+        base = self._base_folder(revision)
+        folders = map(self._folder, revision.changes)
+        sizes = [filesystem.size_in_bytes(self.spark, folder) for folder in folders]
+        if base is None or filesystem.size_in_bytes(self.spark, base) <= sum(sizes):
+            return self.replace(self.read(revision), revision)
+        kept = 0
+        while kept < len(sizes) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        merged = self._winners(self._scan(revision.changes[kept:], self._change_schema))
+        return self._commit(revision, changes=[*revision.changes[:kept], self._write(merged)])
 
-    def _changes(self, snapshot_folder: str) -> BatchLog:
-        schema = schema_of(self.schema, _sequence=LONG, **{DELETED: BOOLEAN})
-        return BatchLog(self.spark, f"{snapshot_folder}/_changes", schema)
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        """One row per key. Spark keeps each task's best before shuffling, so hot keys are safe."""
+        best_first = [F.desc(name) for name in (*self.precedence, _WRITTEN_IN)]
+        place = F.row_number().over(Window.partitionBy(*self.key).orderBy(*best_first))
+        return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
     def _complete(self, rows: DataFrame, schema: StructType) -> DataFrame:
         """Check ``rows`` against ``schema``; any column but the key may be left out and is null."""
         present = {*rows.columns, *self.key}
-        absent = [
-            f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in schema
-            if field.name not in present
-        ]
-        return conform(rows.selectExpr("*", *absent), schema)
+        absent = [column for column in schema if column.name not in present]
+        nulls = {column.name: F.lit(None).cast(column.dataType) for column in absent}
+        return conform(rows.withColumns(nulls), schema)
+
+    def _commit(self, before: Revision, **changed: object) -> Revision:
+        after = dataclasses.replace(before, number=before.number + 1, **changed)
+        path = f"{self.path}/revisions/{after.number:012d}.json"
+        try:
+            filesystem.create_text_file(self.spark, path, json.dumps(dataclasses.asdict(after)))
+        except FileExistsError as taken:
+            raise ConcurrentWrite(f"another writer has changed {self.path}") from taken
+        return after
+
+    def _require_absent(self) -> None:
+        if self.exists():
+            raise FileExistsError(f"there already is a table at {self.path}")
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        values = [name for name in self.schema.names if name not in self.key + self.precedence]
-        ranked = ", ".join([*self.precedence, "_sequence", DELETED, *values])
-        return (
-            rows.groupBy(*self.key)
-            .agg(F.expr(f"max(struct({ranked})) AS winner"))
-            .selectExpr(*self.key, "winner.*")
-            .where(f"{DELETED} IS NOT TRUE")
-            .selectExpr(*self.schema.names)
-        )
+    def _write(self, rows: DataFrame) -> str:
+        name = filesystem.unique_name()
+        rows.write.parquet(self._folder(name))
+        return name
+
+    def _scan(self, names: Sequence[str], schema: StructType) -> DataFrame:
+        return read_folders(self.spark, [self._folder(name) for name in names], schema)
+
+    def _folder(self, name: str) -> str:
+        return f"{self.path}/data/{name}"
+
+    def _base_folder(self, revision: Revision) -> str | None:
+        return self._folder(revision.snapshot) if revision.snapshot else revision.dump
+
+    @property
+    def _revision_files(self) -> str:
+        return f"{self.path}/revisions/*.json"
+
+    @property
+    def _change_schema(self) -> StructType:
+        return schema_of(self.schema, **{_WRITTEN_IN: LONG, DELETED: BOOLEAN})

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from kerbside.model import ClusterModel
 from kerbside.schemas import CENTER
 from kerbside.sources import filesystem
-from kerbside.sources.commits import Versions
+from kerbside.sources.folders import Versions
 
 
 def save_model(spark: SparkSession, model: ClusterModel, folder: str) -> None:

@@ -1,36 +1,37 @@
-"""Headed CSV files of pickups (``dt,lat,lon,base``) and the line archive that preserves them.
-
-Fields are read as text and typed afterwards, one by one, so that a damaged field becomes null
-without spoiling its neighbours and the original text is still there for a quarantine.
-"""
+"""Headed CSV files of pickups: ``dt,lat,lon,base``."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from kerbside.functions.text import finite, parse_decimal, parse_time
+from kerbside.functions.general import quotient
+from kerbside.operators.lines import CSV_OPTIONS, data_lines, with_typed_fields
 from kerbside.schemas import PICKUP, PICKUP_FIELDS, TEXT, conform, schema_of
-from kerbside.sources.workspace import materialize
+from kerbside.workspace import materialize
 
 HEADER = ",".join(PICKUP.names)
 
-# Quotes inside a quoted field are doubled, and a backslash is an ordinary character.
-_CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
+# The longest encoded file name that still fits into a folder name once Spark has escaped it.
+_MAX_ENCODED_NAME = 120
+# The low bits of monotonically_increasing_id count the rows of a task.
+_ROW_IN_TASK = 2**33 - 1
 
 
 @dataclass(frozen=True)
 class PickupFiles:
     """A file, folder or glob pattern of headed CSV files.
 
-    ``restored`` marks the layout that :func:`restore_files` writes, where a file's name is in the
-    name of its folder.
+    Lines end in any of the usual ways unless ``line_end`` says otherwise. ``named_by_folder``
+    marks the layout that :func:`restore_files` writes.
     """
 
     path: str
-    restored: bool = False
+    line_end: str | None = None
+    named_by_folder: bool = False
 
     def pickups(self, spark: SparkSession) -> DataFrame:
         """One row of the four declared columns per data line."""
@@ -51,85 +52,67 @@ class PickupFiles:
         Lines are counted within each split of a file, and the counts are written down before they
         are used, so that a retried task cannot number them differently.
         """
-        scanned = spark.read.text(self.path).selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS serial",
-            "value AS line_text",
+        scanned = spark.read.text(self.path, lineSep=self.line_end).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line_text"),
         )
         scanned = materialize(scanned, "lines")
+        lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
         shifts = (
             scanned.groupBy("file_name", "split")
-            .agg(F.expr("max(serial) AS last_serial"), F.expr("count(*) AS lines"))
-            .selectExpr(
-                "file_name",
-                "split",
-                "sum(lines) OVER (PARTITION BY file_name ORDER BY split) - last_serial AS shift",
-            )
+            .agg(F.max("serial").alias("last_serial"), F.count("*").alias("lines"))
+            .select("file_name", "split", (lines_so_far - F.col("last_serial")).alias("shift"))
         )
-        return scanned.join(shifts, ["file_name", "split"]).selectExpr(
-            "file_name", "serial + shift AS line_no", "line_text"
+        return scanned.join(shifts, ["file_name", "split"]).select(
+            "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
         )
 
-    def _rows(self, reader) -> DataFrame:
-        schema, name = PICKUP_FIELDS, "_metadata.file_name"
-        if self.restored:
+    def _rows(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        schema, name = PICKUP_FIELDS, F.col("_metadata.file_name")
+        if self.named_by_folder:
             schema = schema_of(PICKUP_FIELDS, piece=TEXT)
-            name = "url_decode(substring(piece, instr(piece, '-') + 1))"
-        fields = reader.schema(schema).options(header=True, **_CSV_OPTIONS).csv(self.path)
-        return _typed(fields.selectExpr(f"{name} AS file_name", *PICKUP_FIELDS.names))
-
-
-def data_lines(lines: DataFrame) -> DataFrame:
-    """Archived lines without each file's header, however that is spelt."""
-    return lines.where("line_no != 1")
-
-
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Read archived lines as :meth:`PickupFiles.read` reads files, keeping the lines' columns."""
-    fields = F.from_csv("line_text", PICKUP_FIELDS.simpleString(), _CSV_OPTIONS)
-    filled = data_lines(lines).where("trim(line_text) != ''")
-    return _typed(filled.withColumn("fields", fields).selectExpr(*lines.columns, "fields.*"))
+            name = F.url_decode(F.substr("piece", F.instr("piece", "-") + 1))
+        if self.line_end:
+            reader = reader.option("lineSep", self.line_end)
+        fields = reader.schema(schema).options(header=True, **CSV_OPTIONS).csv(self.path)
+        return with_typed_fields(fields.select(name.alias("file_name"), *PICKUP_FIELDS.names))
 
 
-def _typed(fields: DataFrame) -> DataFrame:
-    # Spark copies a projection into every filter above it, but not a generator: passing the row
-    # through ``inline`` makes sure each field is parsed once.
-    return fields.selectExpr(
-        "*",
-        f"""inline(array(named_struct(
-            'dt', {parse_time("raw_dt")},
-            'lat', {finite(parse_decimal("raw_lat"))},
-            'lon', {finite(parse_decimal("raw_lon"))},
-            'base', nullif(raw_base, ''))))""",
-    )
-
-
-def restore_files(lines: DataFrame, folder: str, piece_lines: int = 1_000_000) -> PickupFiles:
-    """Deliver archived lines again as headed CSV files, one folder per original file.
+def restore_files(lines: DataFrame, folder: str, piece_lines: int = 200_000) -> PickupFiles:
+    """Deliver archived lines again as headed CSV files, in folders named after the originals.
 
     A long file is cut into headed pieces of ``piece_lines`` so that no single task writes it all.
+    A name too long for a folder is replaced by its SHA-256 digest.
     """
-    pieces = data_lines(lines).selectExpr(
-        f"concat(line_no div {piece_lines}, '-', url_encode(file_name)) AS piece",
-        "line_no",
-        "line_text",
+    encoded = F.url_encode("file_name")
+    name = F.when(F.length(encoded) <= _MAX_ENCODED_NAME, encoded).otherwise(F.sha2(encoded, 256))
+    piece = F.concat_ws("-", quotient("line_no", piece_lines), name)
+    opens_piece = F.row_number().over(Window.partitionBy("piece").orderBy("line_no")) == 1
+    pieces = (
+        data_lines(lines)
+        .withColumn("piece", piece)
+        .withColumn("line_text", _file_text(opens_piece))
+        .sortWithinPartitions("piece", "line_no")
+        .select("piece", "line_text")
     )
-    first = "row_number() OVER (PARTITION BY piece ORDER BY line_no) = 1"
-    headed = pieces.selectExpr("piece", "line_no", _under_header(first))
-    ordered = headed.sortWithinPartitions("piece", "line_no").drop("line_no")
-    ordered.write.option("maxRecordsPerFile", 0).partitionBy("piece").text(folder)
-    return PickupFiles(folder, restored=True)
+    pieces.write.option("maxRecordsPerFile", 0).partitionBy("piece").text(folder)
+    return PickupFiles(folder, line_end="\n", named_by_folder=True)
 
 
 def repack_files(lines: DataFrame, folder: str) -> PickupFiles:
     """Write archived lines as few, large headed CSV files: one per task, without a shuffle."""
-    # The low 33 bits of the id count the rows of a task.
-    first = f"monotonically_increasing_id() & {2**33 - 1} = 0"
-    headed = data_lines(lines).selectExpr(_under_header(first))
-    headed.write.option("maxRecordsPerFile", 0).text(folder)
-    return PickupFiles(folder)
-
-
-def _under_header(first: str) -> str:
-    return f"IF({first}, concat('{HEADER}', chr(10), line_text), line_text) AS line_text"
+    opens_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0
+    text = data_lines(lines).select(_file_text(opens_task).alias("line_text"))
+    text.write.option("maxRecordsPerFile", 0).text(folder)
+    return PickupFiles(folder, line_end="\n")
+
+
+def _file_text(opens_file: Column) -> Column:
+    """What to write for an archived line, with the header above it if it opens a file."""
+    line = F.col("line_text")
+    # Spark's reader would skip a line of nothing but tabs or other control characters as blank.
+    looks_blank = (line < "!") & (F.trim(line) != "") & ~line.rlike(r"[^\x00-\x20]")
+    line = F.when(looks_blank, F.concat(line, F.lit(","))).otherwise(line)
+    return F.when(opens_file, F.concat(F.lit(f"{HEADER}\n"), line)).otherwise(line)

@@ -40,6 +40,7 @@ class KafkaTopic:
     connector: str = "kafka"
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """All records that the broker holds now."""
         return _from_kafka(spark.read.load(format=self.connector, **self._source_options()))
 
     def stream(self, spark: SparkSession, max_records: int | None = None) -> DataFrame:
@@ -53,6 +54,7 @@ class KafkaTopic:
         return TopicEnd(0, 0)
 
     def publish(self, records: DataFrame) -> None:
+        """Send the records' keys and values."""
         _to_kafka(records).write.save(format=self.connector, mode="append", **self._sink_options())
 
     def sink(self, records: DataFrame) -> DataStreamWriter:
@@ -73,19 +75,19 @@ class KafkaTopic:
 
 
 def _from_kafka(records: DataFrame) -> DataFrame:
-    return records.selectExpr(
-        "key AS msg_key",
-        "value AS msg_value",
-        "topic",
-        "`partition` AS msg_partition",
-        "`offset` AS msg_offset",
-        f"{from_epoch_millis('unix_millis(`timestamp`)')} AS msg_timestamp",
-        "timestampType AS msg_timestamp_type",
+    return records.select(
+        F.col("key").alias("msg_key"),
+        F.col("value").alias("msg_value"),
+        F.col("topic"),
+        F.col("partition").alias("msg_partition"),
+        F.col("offset").alias("msg_offset"),
+        from_epoch_millis(F.unix_millis("timestamp")).alias("msg_timestamp"),
+        F.col("timestampType").alias("msg_timestamp_type"),
     )
 
 
 def _to_kafka(records: DataFrame) -> DataFrame:
-    return records.selectExpr("msg_key AS key", "msg_value AS value")
+    return records.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
 
 
 @dataclass(frozen=True)
@@ -101,13 +103,16 @@ class FolderTopic:
 
     @property
     def name(self) -> str:
+        """The topic is named after its folder."""
         return posixpath.basename(self.path.rstrip("/"))
 
     def create(self, spark: SparkSession) -> FolderTopic:
+        """Make the folder, so that a stream can start before anything is published."""
         filesystem.make_folder(spark, self.path)
         return self
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """All records that are in the folder now."""
         return spark.read.schema(ENVELOPE).parquet(self.path)
 
     def stream(self, spark: SparkSession, max_records: int | None = None) -> DataFrame:
@@ -116,15 +121,15 @@ class FolderTopic:
         return stream_parquet(spark, self.path, ENVELOPE, max_files)
 
     def end(self, spark: SparkSession) -> TopicEnd:
+        """The offset and the millisecond after the greatest ones in the folder."""
         if not filesystem.exists(spark, self.path):
             return TopicEnd(0, 0)
-        ends = self.read(spark).selectExpr(
-            "coalesce(max(msg_offset) + 1, 0)",
-            f"coalesce({epoch_millis('max(msg_timestamp)')} + 1, 0)",
-        )
+        greatest = F.max("msg_offset"), epoch_millis(F.max("msg_timestamp"))
+        ends = self.read(spark).select(*(F.coalesce(value + 1, F.lit(0)) for value in greatest))
         return TopicEnd(*ends.first())
 
     def publish(self, records: DataFrame) -> None:
+        """Add the records as new segments."""
         writer = self._envelopes(records).write.option("maxRecordsPerFile", self.segment_records)
         writer.parquet(self.path, mode="append")
 

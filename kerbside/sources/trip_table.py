@@ -13,6 +13,7 @@ STORED_TRIP = schema_of(TRIP, POSITION, msg_timestamp=TIME, old_id=TEXT)
 
 
 def trip_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The trip table at ``path``. Of the messages with one key, the one sent last wins."""
     precedence = ("msg_timestamp", "msg_partition", "msg_offset")
     return KeyedTable(spark, path, STORED_TRIP, key=("_id",), precedence=precedence)
 

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.operators.sessions import SESSION, session_changes, session_pieces
+from kerbside.sources.folders import BatchId
 from kerbside.sources.keyed_table import DELETED, KeyedTable
-from kerbside.sources.workspace import cached
 from kerbside.streaming.runs import StreamRun, each_batch
-from kerbside.streaming.summaries import summary_table
 
 
 def sessions_table(spark: SparkSession, path: str) -> KeyedTable:
-    return summary_table(spark, path, SESSION, "base", "first_dt")
+    """What :func:`start_base_sessions` keeps up to date."""
+    return KeyedTable(spark, path, SESSION, key=("base", "first_dt"))
 
 
 def start_base_sessions(
@@ -29,12 +29,9 @@ def start_base_sessions(
     """
     table = sessions_table(pickups.sparkSession, path).create_if_missing()
 
-    def merge(batch: DataFrame, name: str) -> None:
-        if table.has_batch(name):
-            return
-        with cached(session_pieces(batch, gap)) as pieces:
-            changes = session_changes(table.read(), pieces, gap)
-            table.upsert(changes.withColumnRenamed("absorbed", DELETED), name)
+    def merge(batch: DataFrame, batch_id: BatchId) -> None:
+        changes = session_changes(table.read(), session_pieces(batch, gap), gap)
+        table.upsert(changes.withColumnRenamed("absorbed", DELETED), batch_id)
 
-    writer = each_batch(pickups.selectExpr("base", "dt"), merge)
+    writer = each_batch(pickups.select("base", "dt"), merge, table.has_batch)
     return run.start(pickups.sparkSession, writer, "base_sessions")

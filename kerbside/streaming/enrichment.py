@@ -2,28 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import datetime
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.functions.literals import clock_time
-from kerbside.operators.messages import enrich, inspect_messages, parse_messages, quality_counters
-from kerbside.schemas import MESSAGE, POSITION, REJECTED_MESSAGE, TEXT, TRIP, schema_of
-from kerbside.sources.commits import BatchLog
+from kerbside.operators.messages import enrich, inspect_messages, is_valid, quality_counters
+from kerbside.schemas import MESSAGE, POSITION, REJECTED_MESSAGE, TRIP, schema_of
+from kerbside.sources.folders import BatchId, BatchLog
 from kerbside.sources.model_store import load_model
 from kerbside.sources.topics import Topic
 from kerbside.sources.trip_table import trip_table
-from kerbside.sources.workspace import cached
 from kerbside.streaming.outputs import SplitOutput
 from kerbside.streaming.runs import StreamRun, each_batch
+from kerbside.workspace import cached
 
 
 def message_quarantine(spark: SparkSession, path: str) -> BatchLog:
+    """Where :func:`start_enrichment` keeps the invalid messages."""
     return BatchLog(spark, path, REJECTED_MESSAGE)
 
 
@@ -41,41 +36,39 @@ def start_enrichment(
     ones go to the quarantine with their raw value. Each batch's counts of both appear in the
     stream's progress as the observed metrics ``messages``.
     """
-    table = trip_table(spark, table_path)
-    table.require()
+    table = trip_table(spark, table_path).require()
     model = load_model(spark, model_folder)
     quarantine = message_quarantine(spark, quarantine_path)
 
-    def store(batch: DataFrame, name: str) -> None:
+    def store(batch: DataFrame, batch_id: BatchId) -> None:
         with cached(batch):
-            quarantine.append(batch.where("reason IS NOT NULL"), name)
-            table.upsert(enrich(batch.where("reason IS NULL"), model), name)
+            quarantine.append(batch.where(~is_valid()), batch_id)
+            table.upsert(enrich(batch.where(is_valid()), model), batch_id)
 
+    value_if_invalid = F.when(~is_valid(), F.col("msg_value")).alias("msg_value")
     messages = (
         inspect_messages(topic.stream(spark, run.max_records))
-        .selectExpr(
-            *POSITION.names,
-            *MESSAGE.names,
-            "msg_timestamp",
-            "reason",
-            "IF(reason IS NULL, NULL, msg_value) AS msg_value",
-        )
+        .select(*POSITION.names, *MESSAGE.names, "msg_timestamp", "reason", value_if_invalid)
         .observe("messages", *quality_counters())
     )
-    return run.start(spark, each_batch(messages, store), "enrichment")
+    return run.start(spark, each_batch(messages, store, table.has_batch), "enrichment")
 
 
 def validated_output(path: str) -> SplitOutput:
+    """What :func:`start_validation` writes."""
     return SplitOutput(path, schema_of(POSITION, MESSAGE), REJECTED_MESSAGE)
 
 
-def start_validation(spark: SparkSession, topic: Topic, path: str, run: StreamRun) -> StreamingQuery:
+def start_validation(
+    spark: SparkSession, topic: Topic, path: str, run: StreamRun
+) -> StreamingQuery:
     """Pass on valid messages as typed rows, and quarantine the rest with a reason."""
     messages = inspect_messages(topic.stream(spark, run.max_records))
-    return run.start(spark, validated_output(path).writer(messages, "reason IS NULL"), "validation")
+    return run.start(spark, validated_output(path).writer(messages, is_valid()), "validation")
 
 
 def enriched_log(path: str) -> SplitOutput:
+    """What :func:`start_enriched_log` writes."""
     return SplitOutput(path, schema_of(POSITION, TRIP), REJECTED_MESSAGE)
 
 
@@ -85,7 +78,7 @@ def start_enriched_log(
     """Append every record, with its position in the topic, as an enriched trip or to quarantine."""
     messages = inspect_messages(topic.stream(spark, run.max_records))
     trips = enrich(messages, load_model(spark, model_folder))
-    return run.start(spark, enriched_log(path).writer(trips, "reason IS NULL"), "enriched_log")
+    return run.start(spark, enriched_log(path).writer(trips, is_valid()), "enriched_log")
 
 
 def account_for_records(spark: SparkSession, path: str) -> DataFrame:
@@ -96,55 +89,8 @@ def account_for_records(spark: SparkSession, path: str) -> DataFrame:
         .unionByName(log.quarantined(spark), allowMissingColumns=True)
         .groupBy("msg_partition", "cid")
         .agg(
-            F.expr("count(*) AS records"),
-            F.expr("min(msg_offset) AS first_offset"),
-            F.expr("max(msg_offset) AS last_offset"),
+            F.count("*").alias("records"),
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
         )
     )
-
-
-@dataclass(frozen=True)
-class ScheduledModel:
-    """A saved model that applies to records sent from ``since`` on; the first applies from ever."""
-
-    name: str
-    folder: str
-    since: datetime | None = None
-    padded_keys: bool = False
-
-
-def scheduled_output(spark: SparkSession, path: str) -> BatchLog:
-    return BatchLog(spark, path, schema_of(POSITION, TRIP, model=TEXT))
-
-
-def start_scheduled_enrichment(
-    spark: SparkSession, topic: Topic, schedule: Sequence[ScheduledModel], path: str, run: StreamRun
-) -> StreamingQuery:
-    """Append each valid message, enriched by the model that was due when it was sent.
-
-    The choice rests on the record's timestamp, not on when the stream was restarted with the new
-    schedule, so a switch is reproducible. Padded keys keep key ranges meaning clusters when a
-    model has more than ten.
-    """
-    switches = [entry.since for entry in schedule[1:]]
-    if not schedule or None in switches or switches != sorted(set(switches)):
-        raise ValueError("after the first model, each needs a starting time later than the last")
-
-    models = [load_model(spark, entry.folder) for entry in schedule]
-    passed = [f"int(msg_timestamp >= {clock_time(switch)})" for switch in switches]
-    output = scheduled_output(spark, path)
-
-    def under_model(records: DataFrame, number: int) -> DataFrame:
-        entry, model = schedule[number], models[number]
-        due = parse_messages(records.where(f"{' + '.join(['0', *passed])} = {number}"))
-        digits = len(str(max(model.cids))) if entry.padded_keys else None
-        return enrich(due, model, digits).withColumn("model", F.lit(entry.name))
-
-    # The models part ways inside the batch. As branches of the stream itself they would count as
-    # several sources, and a checkpoint does not survive a change in their number.
-    def store(batch: DataFrame, name: str) -> None:
-        parts = (under_model(batch, number) for number in range(len(schedule)))
-        output.append(reduce(DataFrame.unionByName, parts), name)
-
-    writer = each_batch(topic.stream(spark, run.max_records), store)
-    return run.start(spark, writer, "scheduled_enrichment")

@@ -9,17 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbside.functions.geo import on_globe
 from kerbside.model import ClusterModel
 from kerbside.operators.assign import with_nearest
-from kerbside.schemas import DATE, LABELLED_PICKUP, PICKUP_FIELDS, TEXT, schema_of
+from kerbside.schemas import DATE, LABELLED_PICKUP, REJECTED_ROW, TEXT, schema_of
 from kerbside.sources.pickup_files import PickupFiles
 from kerbside.streaming.outputs import SplitOutput
 from kerbside.streaming.runs import StreamRun
 
 
 def ingested_pickups(path: str) -> SplitOutput:
+    """What :func:`start_file_ingest` writes."""
     return SplitOutput(
         path,
         accepted_schema=schema_of(LABELLED_PICKUP, file_name=TEXT, pickup_date=DATE),
-        quarantined_schema=schema_of(PICKUP_FIELDS, file_name=TEXT),
+        quarantined_schema=REJECTED_ROW,
         partition_by=("pickup_date",),
     )
 
@@ -37,11 +38,11 @@ def start_file_ingest(
     Rows without a usable location are quarantined with their fields as they were written.
     """
     rows = with_nearest(files.stream(spark, max_files), model)
-    dated = rows.selectExpr("*", "date(dt) AS pickup_date")
+    dated = rows.withColumn("pickup_date", F.to_date("dt"))
     return run.start(spark, ingested_pickups(path).writer(dated, on_globe()), "file_ingest")
 
 
 def ingested_counts(spark: SparkSession, path: str) -> DataFrame:
     """Per pickup date and cluster: the table's rows and the files that they came from."""
-    counts = [F.expr("count(*) AS pickups"), F.expr("count(DISTINCT file_name) AS files")]
+    counts = F.count("*").alias("pickups"), F.count_distinct("file_name").alias("files")
     return ingested_pickups(path).accepted(spark).groupBy("pickup_date", "cid").agg(*counts)

@@ -8,46 +8,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.functions.clock import interval
+from kerbside.functions.clock import HOUR, SECOND
+from kerbside.functions.general import quotient
 from kerbside.operators.messages import parse_messages
 from kerbside.operators.skew import with_running
 from kerbside.schemas import LONG, POSITION, TIME, schema_of
-from kerbside.sources.commits import BatchLog
+from kerbside.sources.folders import BatchId, BatchLog
+from kerbside.sources.keyed_table import KeyedTable
 from kerbside.sources.topics import Topic
-from kerbside.sources.workspace import cached
 from kerbside.streaming.runs import StreamRun, each_batch
-from kerbside.streaming.summaries import summary_table
+from kerbside.workspace import cached
 
 TIMED_POSITION = schema_of(POSITION, dt=TIME)
 LATE_RECORD = schema_of(TIMED_POSITION, newest_dt=TIME, behind_seconds=LONG)
 
 
 def late_records(timed: DataFrame, allowance: timedelta, block_offsets: int = 100_000) -> DataFrame:
-    """The records more than ``allowance`` behind the newest ``dt`` at lower offsets of their partition."""
+    """The records over ``allowance`` behind the newest ``dt`` before them in their partition."""
     with_newest = with_running(
         timed,
         "newest_dt",
         "max",
         "dt",
         keys=["msg_partition"],
-        order="msg_offset",
-        block=f"msg_offset div {block_offsets}",
-    )
-    return with_newest.where(f"newest_dt - dt > {interval(allowance)}").selectExpr(
-        "*", f"(newest_dt - dt) div {interval(timedelta(seconds=1))} AS behind_seconds"
+        order=["msg_offset"],
+        block=quotient("msg_offset", block_offsets),
     )
+    behind = F.col("newest_dt") - F.col("dt")
+    late = with_newest.where(behind > allowance)
+    return late.withColumn("behind_seconds", quotient(behind, SECOND))
 
 
 def late_output(spark: SparkSession, path: str) -> BatchLog:
+    """What :func:`start_late_arrivals` writes."""
     return BatchLog(spark, path, LATE_RECORD)
 
 
 def start_late_arrivals(
-    spark: SparkSession,
-    topic: Topic,
-    path: str,
-    run: StreamRun,
-    allowance: timedelta = timedelta(hours=1),
+    spark: SparkSession, topic: Topic, path: str, run: StreamRun, allowance: timedelta = HOUR
 ) -> StreamingQuery:
     """Append the topic's :func:`late_records` to a side output.
 
@@ -56,22 +54,20 @@ def start_late_arrivals(
     must follow each other in offset order, as a broker's do; the stream fails if they don't.
     """
     output = late_output(spark, path)
-    marks = summary_table(spark, f"{run.checkpoint}/marks", TIMED_POSITION, "msg_partition")
+    marks = KeyedTable(spark, f"{run.checkpoint}/marks", TIMED_POSITION, key=("msg_partition",))
     marks.create_if_missing()
 
-    def divert(batch: DataFrame, name: str) -> None:
-        if marks.has_batch(name):
-            return
+    def divert(batch: DataFrame, batch_id: BatchId) -> None:
         with cached(batch):
             earlier = marks.read()
             _require_offset_order(batch, earlier)
-            timed = batch.union(earlier)
-            output.append(late_records(timed, allowance), name)
-            ends = [F.expr("max(msg_offset) AS msg_offset"), F.expr("max(dt) AS dt")]
-            marks.upsert(timed.groupBy("msg_partition").agg(*ends), name)
+            timed = batch.unionByName(earlier)
+            output.append(late_records(timed, allowance), batch_id)
+            ends = F.max("msg_offset").alias("msg_offset"), F.max("dt").alias("dt")
+            marks.upsert(timed.groupBy("msg_partition").agg(*ends), batch_id)
 
-    messages = parse_messages(topic.stream(spark, run.max_records)).where("dt IS NOT NULL")
-    writer = each_batch(messages.selectExpr(*TIMED_POSITION.names), divert)
+    messages = parse_messages(topic.stream(spark, run.max_records)).where(F.col("dt").isNotNull())
+    writer = each_batch(messages.select(*TIMED_POSITION.names), divert, marks.has_batch)
     return run.start(spark, writer, "late_arrivals")
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.operators.messages import enrich, parse_messages
-from kerbside.operators.reports import DASHBOARD_PANELS, stacked_counts
 from kerbside.schemas import TRIP
 from kerbside.sources.model_store import load_model
 from kerbside.sources.topics import KafkaTopic, Topic
@@ -18,12 +17,29 @@ from kerbside.streaming.runs import StreamRun
 # A dashboard prefers fresh figures to throughput, so it takes small batches from a broker.
 BROKER_BATCH_RECORDS = 100
 
+_PANELS = """
+WITH counts AS (
+    SELECT day(dt) AS dom, hour(dt) AS hr, base, cid, count(*) AS pickups
+    FROM IDENTIFIER(:table)
+    GROUP BY ALL
+)
+SELECT
+    concat_ws('_',
+        IF(grouping(dom) = 0, 'day', NULL),
+        IF(grouping(hr) = 0, 'hour', NULL),
+        IF(grouping(base) = 0, 'base', NULL),
+        IF(grouping(cid) = 0, 'cluster', NULL)) AS report,
+    dom, hr, base, cid, sum(pickups) AS pickups
+FROM counts
+GROUP BY GROUPING SETS ((hr, cid), (cid), (hr), (dom, cid), (base, cid))
+"""
+
 
 @dataclass(frozen=True)
 class LiveTable:
-    """The rows are kept in files, not in the memory sink, so the table can outgrow any machine.
+    """A growing table and the stream that feeds it. As a context manager, it stops that stream.
 
-    Used as a context manager, it stops its stream at the end.
+    The rows are kept in files, not in the memory sink, so the table can outgrow any machine.
     """
 
     spark: SparkSession
@@ -31,23 +47,28 @@ class LiveTable:
     output: FileOutput
     query: StreamingQuery
 
-    def refresh(self) -> DataFrame:
-        """Point the view at all batches that are complete by now."""
+    def refresh(self) -> None:
+        """Point the table's name at all batches that are complete by now."""
         self.output.read(self.spark).createOrReplaceTempView(self.name)
-        return self.spark.table(self.name)
 
-    def sql(self, statement: str) -> DataFrame:
+    def sql(self, statement: str, **parameters: object) -> DataFrame:
+        """Run a statement, with the table as it is at this moment."""
         self.refresh()
-        return self.spark.sql(statement)
+        return self.spark.sql(statement, parameters)
 
     def preview(self, rows: int = 10) -> list[Row]:
-        return self.refresh().take(rows)
+        """Any few rows of the table."""
+        return self.sql("SELECT * FROM IDENTIFIER(:table)", table=self.name).take(rows)
 
     def dashboard(self) -> DataFrame:
-        """The five panels, from one scan of one moment, so that their totals agree."""
-        return stacked_counts(self.refresh(), DASHBOARD_PANELS)
+        """Pickups by hour and cluster, cluster, hour, day and cluster, and base and cluster.
+
+        The five panels come from one scan of one moment, so their totals agree.
+        """
+        return self.sql(_PANELS, table=self.name)
 
     def catch_up(self) -> None:
+        """Wait until everything that has been published so far is in the table."""
         self.query.processAllAvailable()
 
     def __enter__(self) -> LiveTable:

@@ -3,28 +3,61 @@
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.model import ClusterModel
+from kerbside.model import ClusterModel, Point
 from kerbside.operators.assign import with_nearest
 from kerbside.operators.messages import parse_messages
 from kerbside.schemas import CENTER, DOUBLE, LONG, schema_of
+from kerbside.sources.folders import BatchId
 from kerbside.sources.keyed_table import KeyedTable
 from kerbside.sources.topics import Topic
-from kerbside.sources.workspace import local_frame
 from kerbside.streaming.runs import StreamRun, each_batch
-from kerbside.streaming.summaries import summary_table
+from kerbside.workspace import local_frame
 
 LIVE_CENTER = schema_of(CENTER, weight=DOUBLE, pickups=LONG, shift=DOUBLE)
 
 
+class _Tally(NamedTuple):
+    pickups: int = 0
+    lat_sum: float = 0.0
+    lon_sum: float = 0.0
+
+
+class LiveCenter(NamedTuple):
+    """A moving centre.
+
+    ``weight`` is the demand that it still remembers, ``pickups`` all that it was ever given, and
+    ``shift`` its distance in degrees from where it started.
+    """
+
+    cid: int
+    clat: float
+    clon: float
+    weight: float
+    pickups: int = 0
+    shift: float = 0.0
+
+    def after(self, batch: _Tally, decay: float, origin: Point) -> LiveCenter:
+        """The centre at the weighted mean of its fading past and its pickups in a batch."""
+        remembered = self.weight * decay
+        weight, point = remembered + batch.pickups, (self.clat, self.clon)
+        if batch.pickups:
+            point = (
+                (remembered * self.clat + batch.lat_sum) / weight,
+                (remembered * self.clon + batch.lon_sum) / weight,
+            )
+        pickups = self.pickups + batch.pickups
+        return LiveCenter(self.cid, *point, weight, pickups, math.dist(point, origin))
+
+
 def live_centers_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Per centre: its position, the ``weight`` of the demand that it remembers, all ``pickups`` it
-    was ever given, and its ``shift`` from the starting model in degrees."""
-    return summary_table(spark, path, LIVE_CENTER, "cid")
+    """What :func:`start_online_kmeans` keeps up to date: a :class:`LiveCenter` per cluster."""
+    return KeyedTable(spark, path, LIVE_CENTER, key=("cid",))
 
 
 def start_online_kmeans(
@@ -34,7 +67,7 @@ def start_online_kmeans(
     path: str,
     run: StreamRun,
     decay: float = 0.9,
-    starting_weight: float = 1,
+    starting_weight: float = 1.0,
 ) -> StreamingQuery:
     """Move each centre, with every batch, to the weighted mean of its past and its new pickups.
 
@@ -45,28 +78,20 @@ def start_online_kmeans(
     if not 0 <= decay <= 1:
         raise ValueError("decay must be between 0 and 1")
     table = live_centers_table(spark, path).create_if_missing()
-    origins = {cid: (lat, lon) for cid, lat, lon in model.centers}
-    live_center = Row(*LIVE_CENTER.names)
-    untouched = [live_center(*center, float(starting_weight), 0, 0.0) for center in model.centers]
-
-    def absorb(center: Row, pickups: int = 0, lat_sum: float = 0, lon_sum: float = 0) -> tuple:
-        kept = center.weight * decay
-        point = (center.clat, center.clon)
-        if pickups:
-            sums = (kept * center.clat + lat_sum, kept * center.clon + lon_sum)
-            point = tuple(total / (kept + pickups) for total in sums)
-        shift = math.dist(point, origins[center.cid])
-        return center.cid, *point, kept + pickups, center.pickups + pickups, shift
-
-    def update(batch: DataFrame, name: str) -> None:
-        if table.has_batch(name):
-            return
-        centers = table.read().collect() or untouched
-        assigned = with_nearest(batch, ClusterModel.of(center[:3] for center in centers))
-        tally = F.expr("struct(count(*), sum(lat), sum(lon))")
-        tallies = dict(assigned.groupBy("cid").agg(tally).collect())
-        moved = [absorb(center, *tallies.get(center.cid, ())) for center in centers]
-        table.upsert(local_frame(spark, moved, LIVE_CENTER).coalesce(1), name)
-
-    locations = parse_messages(topic.stream(spark, run.max_records)).selectExpr("lat", "lon")
-    return run.start(spark, each_batch(locations, update), "online_kmeans")
+    origins = model.points_by_cid()
+    at_start = [LiveCenter(*center, starting_weight) for center in model.centers]
+
+    def update(batch: DataFrame, batch_id: BatchId) -> None:
+        centers = [LiveCenter(*row) for row in table.read().collect()] or at_start
+        current = ClusterModel.of((center.cid, center.clat, center.clon) for center in centers)
+        clusters = with_nearest(batch, current).groupBy("cid")
+        sums = clusters.agg(F.count("*"), F.sum("lat"), F.sum("lon")).collect()
+        tallies = {cid: _Tally(*figures) for cid, *figures in sums}
+        moved = [
+            center.after(tallies.get(center.cid, _Tally()), decay, origins[center.cid])
+            for center in centers
+        ]
+        table.upsert(local_frame(spark, moved, LIVE_CENTER).coalesce(1), batch_id)
+
+    locations = parse_messages(topic.stream(spark, run.max_records)).select("lat", "lon")
+    return run.start(spark, each_batch(locations, update, table.has_batch), "online_kmeans")

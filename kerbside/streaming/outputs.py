@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from kerbside.schemas import TEXT, conform, schema_of
 
+_ACCEPTED, _QUARANTINED = "accepted", "quarantined"
+
 
 @dataclass(frozen=True)
 class FileOutput:
@@ -19,9 +22,11 @@ class FileOutput:
     schema: StructType
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
+        """A writer that appends the declared columns of ``rows``."""
         return conform(rows, self.schema).writeStream.format("parquet").option("path", self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The rows of all batches that are complete by now."""
         return spark.read.schema(self.schema).parquet(self.path)
 
 
@@ -38,26 +43,29 @@ class SplitOutput:
     quarantined_schema: StructType
     partition_by: tuple[str, ...] = ()
 
-    def writer(self, rows: DataFrame, accept: str) -> DataStreamWriter:
-        """Send the rows that meet the condition ``accept`` one way and all others the other."""
+    def writer(self, rows: DataFrame, accept: Column) -> DataStreamWriter:
+        """A writer that accepts the rows which meet a condition and quarantines all others."""
         accepted, quarantined = self.accepted_schema.names, self.quarantined_schema.names
 
-        def column(name: str) -> str:
+        def where_needed(name: str) -> Column:
             if name in accepted and name in quarantined:
-                return name
-            return f"IF((outcome = 'accepted') = {name in accepted}, {name}, NULL) AS {name}"
+                return F.col(name)
+            outcome = _ACCEPTED if name in accepted else _QUARANTINED
+            return F.when(F.col("outcome") == outcome, F.col(name)).alias(name)
 
-        routed = rows.selectExpr("*", f"IF({accept}, 'accepted', 'quarantined') AS outcome")
-        routed = routed.selectExpr("outcome", *map(column, dict.fromkeys(accepted + quarantined)))
+        routed = rows.withColumn("outcome", F.when(accept, _ACCEPTED).otherwise(_QUARANTINED))
+        routed = routed.select("outcome", *map(where_needed, dict.fromkeys(accepted + quarantined)))
         writer = routed.writeStream.format("parquet").option("path", self.path)
         return writer.partitionBy("outcome", *self.partition_by)
 
     def accepted(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, "accepted", self.accepted_schema)
+        """The rows that met the condition."""
+        return self._read(spark, _ACCEPTED, self.accepted_schema)
 
     def quarantined(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, "quarantined", self.quarantined_schema)
+        """The rows that did not."""
+        return self._read(spark, _QUARANTINED, self.quarantined_schema)
 
     def _read(self, spark: SparkSession, outcome: str, schema: StructType) -> DataFrame:
         rows = spark.read.schema(schema_of(schema, outcome=TEXT)).parquet(self.path)
-        return rows.where(f"outcome = '{outcome}'").selectExpr(*schema.names)
+        return conform(rows.where(F.col("outcome") == outcome), schema)

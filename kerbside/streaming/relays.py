@@ -2,44 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.operators.messages import as_text, enrich, parse_messages
 from kerbside.schemas import MESSAGE, POSITION, TEXT, TRIP, schema_of
-from kerbside.sources.commits import BatchLog
-from kerbside.sources.json_export import JSON_OPTIONS
+from kerbside.sources.folders import BatchLog
+from kerbside.sources.json_export import JSON_READ_OPTIONS, JSON_WRITE_OPTIONS
 from kerbside.sources.model_store import load_model
 from kerbside.sources.topics import Topic
 from kerbside.streaming.outputs import FileOutput
-from kerbside.streaming.runs import StreamRun, drain, each_batch
+from kerbside.streaming.runs import StreamRun, each_batch
 
 
 def tail_output(path: str) -> FileOutput:
+    """What :func:`start_tail` writes."""
     return FileOutput(path, schema_of(POSITION, message=TEXT))
 
 
-def start_tail(spark: SparkSession, topic: Topic, path: str | None, run: StreamRun) -> StreamingQuery:
-    """Deliver every message as text: to a folder, or without ``path`` to standard output."""
+def start_tail(
+    spark: SparkSession, topic: Topic, path: str | None, run: StreamRun
+) -> StreamingQuery:
+    """Deliver every message as text to a folder or, for a person to watch, to standard output."""
     messages = as_text(topic.stream(spark, run.max_records))
-    writer = tail_output(path).writer(messages) if path else each_batch(messages, _print_messages)
-    return run.start(spark, writer, "tail")
+    if path is None:
+        return run.start(spark, messages.writeStream.foreachBatch(_print_messages), "tail")
+    return run.start(spark, tail_output(path).writer(messages), "tail")
 
 
-def _print_messages(batch: DataFrame, _name: str) -> None:
+def _print_messages(batch: DataFrame, _number: int) -> None:
     for row in batch.toLocalIterator():
         print(row.message, flush=True)
 
 
-def _outgoing(rows: DataFrame, key: str, value: str) -> DataFrame:
-    return rows.selectExpr(
-        f"CAST({key} AS BINARY) AS msg_key",
-        f"CAST({value} AS BINARY) AS msg_value",
-        *POSITION.names,
-        "msg_timestamp",
-        "msg_timestamp_type",
-    )
+def _outgoing(records: DataFrame, key: Column, value: Column) -> DataFrame:
+    """The records with a new key and value. They keep their place and time in the topic."""
+    return records.withColumns({"msg_key": key.cast("binary"), "msg_value": value.cast("binary")})
 
 
 def start_latitude_relay(
@@ -47,7 +46,8 @@ def start_latitude_relay(
 ) -> StreamingQuery:
     """Republish each valid message with its base as the key and its latitude as the value."""
     messages = parse_messages(source.stream(spark, run.max_records))
-    return run.start(spark, target.sink(_outgoing(messages, "base", "string(lat)")), "latitude_relay")
+    records = _outgoing(messages, F.col("base"), F.col("lat").cast("string"))
+    return run.start(spark, target.sink(records), "latitude_relay")
 
 
 def start_json_relay(
@@ -56,17 +56,18 @@ def start_json_relay(
     """Republish each valid message as a JSON trip, with cluster and centre, under its row key."""
     messages = parse_messages(source.stream(spark, run.max_records))
     trips = enrich(messages, load_model(spark, model_folder))
-    documents = trips.withColumn("document", F.to_json(F.struct(*TRIP.names), JSON_OPTIONS))
-    return run.start(spark, target.sink(_outgoing(documents, "_id", "document")), "json_relay")
+    records = _outgoing(trips, F.col("_id"), F.to_json(F.struct(*TRIP.names), JSON_WRITE_OPTIONS))
+    return run.start(spark, target.sink(records), "json_relay")
 
 
 def parse_json_trips(records: DataFrame) -> DataFrame:
     """The trips in the records of a JSON relay's topic."""
-    trip = F.from_json(F.expr("string(msg_value)"), TRIP, JSON_OPTIONS | {"mode": "FAILFAST"})
+    trip = F.from_json(F.col("msg_value").cast("string"), TRIP, JSON_READ_OPTIONS)
     return records.select(F.inline(F.array(trip)))
 
 
 def unique_messages(spark: SparkSession, path: str) -> BatchLog:
+    """What :func:`start_deduplication` writes."""
     return BatchLog(spark, path, MESSAGE)
 
 
@@ -79,19 +80,13 @@ def start_deduplication(
     copy to one task; an aggregation folds the copies inside each task first. A value is new while
     the first and the last batch that saw it are the same.
     """
-    output = unique_messages(spark, path)
-
-    def store(batch: DataFrame, name: str) -> None:
-        if output.has(name):
-            drain(batch)
-        else:
-            output.append(parse_messages(batch), name)
-
     first_sightings = (
         topic.stream(spark, run.max_records)
-        .selectExpr("msg_value", "current_timestamp() AS batch_time")
+        .withColumn("batch_time", F.current_timestamp())
         .groupBy("msg_value")
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
     )
-    return run.start(spark, each_batch(first_sightings, store), "deduplication", large_state=True)
+    output = unique_messages(spark, path)
+    writer = each_batch(parse_messages(first_sightings), output.append, output.has_batch)
+    return run.start(spark, writer, "deduplication", large_state=True)

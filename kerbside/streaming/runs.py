@@ -5,14 +5,15 @@ from __future__ import annotations
 import hashlib
 import threading
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kerbside.sources.workspace import is_local
+from kerbside.sources.folders import BatchId
+from kerbside.workspace import is_local
 
 # State that grows with the data is kept off the heap, and only its changes are checkpointed.
 _LARGE_STATE = {
@@ -23,6 +24,8 @@ _LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_POLL_SECONDS = 0.02
+
 _settings_lock = threading.Lock()
 
 
@@ -43,22 +46,25 @@ class StreamRun:
     def start(
         self, spark: SparkSession, writer: DataStreamWriter, job: str, large_state: bool = False
     ) -> StreamingQuery:
+        """Start ``writer``. Unless it has a name, it is named after ``job`` and its checkpoint."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         name = self.name or f"{job}_{hashlib.sha256(self.checkpoint.encode()).hexdigest()[:8]}"
         writer = writer.queryName(name).option("checkpointLocation", self.checkpoint)
-        with _stream_settings(spark, large_state):
+
+        settings = dict(_LARGE_STATE) if large_state else {}
+        if is_local(spark):
+            # Stateful stages are never coalesced, and each partition pays for a store of its own.
+            configured = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+            cores = spark.sparkContext.defaultParallelism
+            settings[_SHUFFLE_PARTITIONS] = str(min(configured, cores))
+        with _while_starting(spark, settings):
             return writer.trigger(**trigger).start()
 
 
 @contextmanager
-def _stream_settings(spark: SparkSession, large_state: bool) -> Iterator[None]:
+def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they can be put back right after."""
     with _settings_lock:
-        settings = dict(_LARGE_STATE) if large_state else {}
-        if is_local(spark):
-            # Stateful stages are never coalesced, and each partition pays for a store of its own.
-            cores = spark.sparkContext.defaultParallelism
-            settings[_SHUFFLE_PARTITIONS] = str(min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), cores))
         before = {key: spark.conf.get(key, None) for key in settings}
         for key, value in settings.items():
             spark.conf.set(key, value)
@@ -72,33 +78,28 @@ def _stream_settings(spark: SparkSession, large_state: bool) -> Iterator[None]:
                     spark.conf.set(key, value)
 
 
-def each_batch(rows: DataFrame, write: Callable[[DataFrame, str], object]) -> DataStreamWriter:
-    """A writer that calls ``write(batch, name)`` with the rows that each micro-batch changed.
+def each_batch(
+    rows: DataFrame,
+    store: Callable[[DataFrame, BatchId], object],
+    is_stored: Callable[[BatchId], bool],
+) -> DataStreamWriter:
+    """A writer that hands the rows which each micro-batch added or changed to ``store``, once.
 
-    The name is the same when a batch is run again after a failure, and differs between
-    checkpoints, so a sink that stores each name once gets every batch exactly once.
+    After a failure Spark repeats the last batch, which may have been stored already; ``is_stored``
+    must tell, from what ``store`` commits last.
     """
 
-    def named(batch: DataFrame, number: int) -> None:
+    def store_once(batch: DataFrame, number: int) -> None:
         stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if stream is None:
             raise RuntimeError("the stream's id is unknown; PYSPARK_PIN_THREAD must not be false")
-        write(batch, f"{stream}-{number:010d}")
-
-    return rows.writeStream.outputMode("update").foreachBatch(named)
-
+        if is_stored(BatchId(stream, number)):
+            # A stateful stream saves its state only if the batch is run.
+            batch.write.format("noop").save(mode="append")
+        else:
+            store(batch, BatchId(stream, number))
 
-def drain(batch: DataFrame) -> None:
-    """Run a batch whose output is stored already; a stateful stream needs that to save its state."""
-    batch.write.format("noop").save(mode="append")
-
-
-def finish(query: StreamingQuery) -> None:
-    """Wait for a catch-up run to end. The stream is stopped even if the wait is interrupted."""
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    return rows.writeStream.outputMode("update").foreachBatch(store_once)
 
 
 @contextmanager
@@ -110,10 +111,16 @@ def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
         query.stop()
 
 
+def finish(query: StreamingQuery) -> None:
+    """Wait for a stream to end. It is stopped even if the wait is interrupted."""
+    with running(query):
+        query.awaitTermination()
+
+
 def stop_after_first_batch(query: StreamingQuery) -> None:
     """Stop a stream as soon as it has completed one trigger."""
     with running(query):
         while query.isActive and query.lastProgress is None:
-            time.sleep(0.02)
+            time.sleep(_POLL_SECONDS)
         if failure := query.exception():
             raise failure

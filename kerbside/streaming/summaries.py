@@ -7,12 +7,13 @@ bounded by the calendar or by the number of bases, not by the number of pickups.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from kerbside.functions.literals import double, longs
+from kerbside.functions.clock import HOUR, period_start
 from kerbside.model import ClusterModel
 from kerbside.operators.assign import label, with_nearest
 from kerbside.operators.demand import usual_shares
@@ -21,8 +22,8 @@ from kerbside.operators.reports import hourly_windows
 from kerbside.schemas import DOUBLE, LONG, TEXT, TIME, schema_of
 from kerbside.sources.keyed_table import DELETED, KeyedTable
 from kerbside.sources.topics import Topic
-from kerbside.sources.workspace import evaluated
-from kerbside.streaming.runs import StreamRun, drain, each_batch
+from kerbside.streaming.runs import StreamRun, each_batch
+from kerbside.workspace import evaluated
 
 HOURLY_COUNT = schema_of(cid=LONG, window_start=TIME, window_end=TIME, pickups=LONG)
 LATEST_PICKUP = schema_of(base=TEXT, dt=TIME, lat=DOUBLE, lon=DOUBLE, cid=LONG, records=LONG)
@@ -33,68 +34,67 @@ SURGE_ALERT = schema_of(
     cid=LONG, hour_start=TIME, pickups=LONG, all_pickups=LONG, usual_share=DOUBLE
 )
 
-_COMPACT_AFTER = 30
-
-
-def summary_table(spark: SparkSession, path: str, schema: StructType, *key: str) -> KeyedTable:
-    return KeyedTable(spark, path, schema, key, compact_after=_COMPACT_AFTER)
-
 
 def _upserting(changes: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    def store(batch: DataFrame, name: str) -> None:
-        if table.has_batch(name):
-            drain(batch)
-        else:
-            table.upsert(batch, name)
-
     table.create_if_missing()
-    return each_batch(changes, store)
+    return each_batch(changes, table.upsert, table.has_batch)
+
 
+def timed_messages(spark: SparkSession, topic: Topic, run: StreamRun) -> DataFrame:
+    """A topic's valid messages that have a pickup time, as a stream."""
+    return parse_messages(topic.stream(spark, run.max_records)).where(F.col("dt").isNotNull())
 
-def _timed_messages(spark: SparkSession, topic: Topic, run: StreamRun) -> DataFrame:
-    return parse_messages(topic.stream(spark, run.max_records)).where("dt IS NOT NULL")
 
+def _clusters_per_period(labelled: DataFrame, period: Column, model: ClusterModel) -> DataFrame:
+    """Per period: ``all_pickups``, and the model's ``cids`` with their ``counts`` as arrays.
 
-def _count_per_cluster(model: ClusterModel) -> Column:
-    """All clusters' counts in one state row, so that they can be compared without a second step."""
-    return F.expr(f"array({', '.join(f'count_if(cid = {cid})' for cid in model.cids)}) AS counts")
+    A stream may aggregate only once in update mode, so clusters that have to be compared with each
+    other share a row.
+    """
+    counts = F.array(*(F.count_if(F.col("cid") == cid) for cid in model.cids))
+    return (
+        labelled.groupBy(period)
+        .agg(counts.alias("counts"), F.count("*").alias("all_pickups"))
+        .withColumn("cids", F.lit(model.cids).cast("array<bigint>"))
+    )
 
 
 def hourly_counts_table(spark: SparkSession, path: str) -> KeyedTable:
-    return summary_table(spark, path, HOURLY_COUNT, "cid", "window_start")
+    """What :func:`start_hourly_counts` keeps up to date."""
+    return KeyedTable(spark, path, HOURLY_COUNT, key=("cid", "window_start"))
 
 
 def start_hourly_counts(
     spark: SparkSession, topic: Topic, model: ClusterModel, path: str, run: StreamRun
 ) -> StreamingQuery:
     """Keep the pickups per cluster and clock hour."""
-    counts = hourly_windows(with_nearest(_timed_messages(spark, topic, run), model))
+    counts = hourly_windows(with_nearest(timed_messages(spark, topic, run), model))
     return run.start(spark, _upserting(counts, hourly_counts_table(spark, path)), "hourly_counts")
 
 
 def latest_pickups_table(spark: SparkSession, path: str) -> KeyedTable:
-    return summary_table(spark, path, LATEST_PICKUP, "base")
+    """What :func:`start_latest_pickups` keeps up to date."""
+    return KeyedTable(spark, path, LATEST_PICKUP, key=("base",))
 
 
 def start_latest_pickups(
     spark: SparkSession, topic: Topic, model: ClusterModel, path: str, run: StreamRun
 ) -> StreamingQuery:
     """Keep each base's latest pickup by ``dt``, with its cluster, and the base's message count."""
+    pickup = F.struct("dt", "msg_partition", "msg_offset", "lat", "lon")
     latest = (
-        _timed_messages(spark, topic, run)
+        timed_messages(spark, topic, run)
         .groupBy("base")
-        .agg(
-            F.expr("max(struct(dt, msg_partition, msg_offset, lat, lon)) AS latest"),
-            F.expr("count(*) AS records"),
-        )
-        .selectExpr("base", "latest.*", "records")
+        .agg(F.max(pickup).alias("latest"), F.count("*").alias("records"))
+        .select("base", "latest.*", "records")
     )
     writer = _upserting(with_nearest(latest, model), latest_pickups_table(spark, path))
     return run.start(spark, writer, "latest_pickups")
 
 
 def busiest_cluster_table(spark: SparkSession, path: str) -> KeyedTable:
-    return summary_table(spark, path, BUSIEST_CLUSTER, "window_start")
+    """What :func:`start_busiest_cluster` keeps up to date."""
+    return KeyedTable(spark, path, BUSIEST_CLUSTER, key=("window_start",))
 
 
 def start_busiest_cluster(
@@ -102,30 +102,27 @@ def start_busiest_cluster(
     model: ClusterModel,
     path: str,
     run: StreamRun,
-    length: str = "30 minutes",
-    slide: str = "10 minutes",
+    length: timedelta = timedelta(minutes=30),
+    every: timedelta = timedelta(minutes=10),
 ) -> StreamingQuery:
     """Keep the cluster with the most pickups, the lowest on ties, for every sliding window."""
     spark = pickups.sparkSession
-    leader = f"get({longs(model.cids)}, int(array_position(counts, array_max(counts))) - 1)"
-    leaders = (
-        label(pickups, model)
-        .groupBy(F.window("dt", length, slide))
-        .agg(_count_per_cluster(model), F.expr("count(*) AS all_pickups"))
-        .selectExpr(
-            "window.start AS window_start",
-            "window.end AS window_end",
-            f"{leader} AS cid",
-            "array_max(counts) AS pickups",
-            "all_pickups",
-        )
+    window_start = period_start("dt", length, every).alias("window_start")
+    most = F.array_max("counts")
+    leaders = _clusters_per_period(label(pickups, model), window_start, model).select(
+        "window_start",
+        (F.col("window_start") + length).alias("window_end"),
+        F.element_at("cids", F.array_position("counts", most).cast("int")).alias("cid"),
+        most.alias("pickups"),
+        "all_pickups",
     )
     writer = _upserting(leaders, busiest_cluster_table(spark, path))
     return run.start(spark, writer, "busiest_cluster")
 
 
 def surge_alerts_table(spark: SparkSession, path: str) -> KeyedTable:
-    return summary_table(spark, path, SURGE_ALERT, "cid", "hour_start")
+    """What :func:`start_surge_alerts` keeps up to date."""
+    return KeyedTable(spark, path, SURGE_ALERT, key=("cid", "hour_start"))
 
 
 def start_surge_alerts(
@@ -144,16 +141,16 @@ def start_surge_alerts(
     hour gets new records all its clusters are judged again, and refuted alerts are withdrawn.
     """
     # At most 24 rows per centre, worked out once instead of in every batch.
-    usual = evaluated(usual_shares(label(history, model)))
-    alarming = f"pickups >= {int(least)} AND pickups / all_pickups > {double(factor)} * usual_share"
+    usual = F.broadcast(evaluated(usual_shares(label(history, model))))
+    labelled = with_nearest(timed_messages(spark, topic, run), model)
+    pickups = F.col("pickups")
+    is_surge = (pickups >= least) & (pickups / F.col("all_pickups") > factor * F.col("usual_share"))
     verdicts = (
-        with_nearest(_timed_messages(spark, topic, run), model)
-        .groupBy(F.window("dt", "1 hour"))
-        .agg(_count_per_cluster(model), F.expr("count(*) AS all_pickups"))
-        .selectExpr("window.start AS hour_start", "all_pickups", "posexplode(counts) AS (at, pickups)")
-        .selectExpr("*", f"get({longs(model.cids)}, at) AS cid", "hour(hour_start) AS hr")
-        .join(F.broadcast(usual), ["cid", "hr"], "left")
+        _clusters_per_period(labelled, period_start("dt", HOUR).alias("hour_start"), model)
+        .select("*", F.inline(F.arrays_zip("cids", "counts")).alias("cid", "pickups"))
+        .withColumn("hr", F.hour("hour_start"))
+        .join(usual, ["cid", "hr"], "left")
         .fillna(0, ["usual_share"])
-        .selectExpr(*SURGE_ALERT.names, f"NOT ({alarming}) AS {DELETED}")
+        .select(*SURGE_ALERT.names, (~is_surge).alias(DELETED))
     )
     return run.start(spark, _upserting(verdicts, surge_alerts_table(spark, path)), "surge_alerts")

@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kerbside.sources.filesystem import make_temporary_folder
 
+Result = TypeVar("Result")
+
 
 def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
     return spark.sparkContext.master.startswith("local")
 
 
@@ -39,7 +45,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
-    """Write ``frame`` to shared scratch and read it back: no lineage, and safe from executor loss."""
+    """Write ``frame`` to shared scratch and read it back.
+
+    The result has no lineage, outlives any executor, and has a size that the planner knows.
+    """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
     frame.write.parquet(path)
@@ -63,5 +72,12 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 
 def evaluated(frame: DataFrame) -> DataFrame:
-    """Compute a small frame now, such as one with a row per centre, and keep it as a local table."""
+    """Compute a model-sized frame now, such as one with a row per centre, and keep it in memory."""
     return frame.sparkSession.createDataFrame(frame.toArrow(), frame.schema)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps at once, so that one's last tasks don't leave the cluster idle."""
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in started]

@@ -49,6 +49,8 @@ CSV_LINES = [
     "#comment,40.6,-74.1,Z1",
     "dt,lat,lon,base",
     ",,,",
+    "2025-03-17 12:00:00,40.6,-74.1,carriage\rreturn",
+    " \t",
     "   ",
     "",
 ]
@@ -72,7 +74,7 @@ def _pickups(chance: random.Random) -> list[tuple]:
         *[(IN_CLOCK_GAP, 40.75, -74.0, "Z004170")] * 400,
         *_scattered(chance, 500, datetime(2025, 2, 3), 8 * 168),
         *_scattered(chance, 300, datetime(2025, 3, 23, 23), 2),
-        *[(NOON, lat, lon, "Z2") for lat, lon in [(nan, 0), (0, inf), (None, 0), (91, 0), (0, -181)]],
+        *[(NOON, *place, "Z2") for place in [(nan, 0), (0, inf), (None, 0), (91, 0), (0, -181)]],
         (None, None, None, None),
         (None, 40.6, -74.1, "Z3"),
         (datetime(1969, 12, 31, 23, 59, 59, 999999), 40.6, -74.1, "Z3"),

@@ -1,3 +1,5 @@
+"""The session and the data folders that the tests share."""
+
 from __future__ import annotations
 
 import os
@@ -15,6 +17,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "kerbside-tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            # The tests run thousands of tiny jobs, on which the optimising compiler never pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             # A zone with a daylight-saving gap inside the data shows up any dependence on zones.
             "spark.sql.session.timeZone": "America/New_York",

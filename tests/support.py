@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.model import ClusterModel
 from kerbside.schemas import ENVELOPE, PICKUP
-from kerbside.sources.workspace import local_frame
+from kerbside.workspace import local_frame
 
 TABLES = ("pickups", "pickup_lines", "topic_records", "stored_trips", "centers", "fine_centers")
 NOON = datetime(2025, 3, 17, 12)
@@ -48,7 +48,9 @@ def assert_same_rows(frame: DataFrame, expected: pa.Table) -> None:
     assert actual.select(exact).to_pylist() == expected.select(exact).to_pylist()
     for name in doubles:
         assert actual[name].is_null().to_pylist() == expected[name].is_null().to_pylist()
-        np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, atol=1e-12, err_msg=name)
+        np.testing.assert_allclose(
+            actual[name], expected[name], rtol=1e-9, atol=1e-12, err_msg=name
+        )
 
 
 def bag(frame: DataFrame) -> Counter:
@@ -76,7 +78,7 @@ def records_of(spark: SparkSession, values: Iterable, first_offset: int = 0) ->
 
 
 def forget_last_commit(folder: str, log: str = "commits") -> None:
-    """Leave a checkpoint, or a sink's log, as a crash would just after the last batch was written."""
+    """Leave a checkpoint or a sink's log as a crash would, just after writing the last batch."""
     commits = Path(folder, log)
     last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
     for path in commits.iterdir():
@@ -118,7 +120,7 @@ def cost_around_mean(points: np.ndarray) -> float:
 
 
 def assert_loads(loads: pd.DataFrame, points: np.ndarray, where=("clat", "clon")) -> None:
-    """``pickups``, and ``cost`` if there, are those of ``points`` under the centres in ``loads``."""
+    """``pickups``, and ``cost`` if there, are those of ``points`` under the given centres."""
     position, cost = nearest(points, loads[list(where)].to_numpy())
     assert loads.pickups.tolist() == np.bincount(position, minlength=len(loads)).tolist()
     if "cost" in loads:

@@ -1,14 +1,27 @@
+"""The command line, run in the tests' session."""
+
 from __future__ import annotations
 
+import shlex
+
 import pytest
+from pyspark.sql import DataFrame
 
 from kerbside.cli import build_parser, main
+from kerbside.sources.model_store import load_model, save_model
 from kerbside.sources.topics import FolderTopic
 from kerbside.sources.trip_table import load_trips
+from kerbside.streaming import enrichment, relays, summaries
+from kerbside.streaming.base_sessions import sessions_table
 from kerbside.streaming.file_ingest import ingested_pickups
-from kerbside.streaming.summaries import hourly_counts_table
+from kerbside.streaming.late_arrivals import late_output
+from kerbside.streaming.model_switch import scheduled_output
+from kerbside.streaming.online_kmeans import live_centers_table
+from tests.support import TWO_CENTERS, records_of
 
-LINES = [f"2025-03-{10 + at % 2} 12:{at:02d}:00,{40 + at % 3}.{at},-74,Z{at % 4}" for at in range(30)]
+LINES = [
+    f"2025-03-{10 + at % 2} 12:{at:02d}:00,{40 + at % 3}.{at},-74,Z{at % 4}" for at in range(30)
+]
 
 
 @pytest.fixture
@@ -18,20 +31,24 @@ def kerbside(spark, tmp_path, capsys):
     (tmp_path / "inbox" / "a.csv").write_text("\n".join(["dt,lat,lon,base", *LINES, "broken"]))
 
     def run(line: str) -> str:
-        main([word.replace("@", f"{tmp_path}/") for word in line.split()])
+        main([word.replace("@", f"{tmp_path}/") for word in shlex.split(line)])
         return capsys.readouterr().out
 
     return run
 
 
 def test_the_commands_carry_pickups_from_files_to_reports(spark, kerbside, tmp_path):
-    assert "Rows set aside: 1" in kerbside("train --files @inbox --model @model --output @out --k 3")
+    printed = kerbside("train --files @inbox --model @model --output @out --k 3")
+    assert "Rows set aside: 1" in printed
     kerbside("publish --files @inbox --topic @topic")
     tailed = kerbside("tail --topic @topic").splitlines()
     assert sorted(line.rpartition(",")[0] for line in tailed) == sorted([*LINES, "broken"])
 
+    assert "value_bytes" in kerbside("topic-info --topic @topic")
+
     kerbside("create-table --table @trips")
-    kerbside("enrich --topic @topic --model @model --table @trips --quarantine @bad --checkpoint @c1")
+    stores = "--table @trips --quarantine @bad --checkpoint @c1"
+    kerbside(f"enrich --topic @topic --model @model {stores}")
     assert load_trips(spark, f"{tmp_path}/trips").count() == 30
     assert "Report: key_range_hours" in kerbside("report --table @trips")
     assert kerbside("find --table @trips --base Z1 --rows 50").count("|  Z1|") == 8
@@ -41,6 +58,9 @@ def test_the_commands_carry_pickups_from_files_to_reports(spark, kerbside, tmp_p
     assert "Trips set aside: 0" in kerbside(f"relabel {upkeep} @losers")
     kerbside("expire --table @trips --archive @archive --before 2025-03-11")
     assert load_trips(spark, f"{tmp_path}/archive").count() == 15
+    assert f"{tmp_path}/trips/data/" in kerbside("superseded --table @trips")
+    statement = "SELECT 1000 + count(*) AS n FROM trips"
+    assert "|1015|" in kerbside(f"sql --table @trips --statement '{statement}'")
 
     kerbside("relay-json --model @model --topic @topic --to-topic @json --checkpoint @c2")
     kerbside("relay-latitudes --topic @topic --to-topic @latitudes --checkpoint @c3")
@@ -49,13 +69,55 @@ def test_the_commands_carry_pickups_from_files_to_reports(spark, kerbside, tmp_p
     panels = kerbside("dashboard --topic @topic --model @model --output @live --checkpoint @c4")
     assert panels.count("Report: ") == 5
     kerbside("count-hourly --topic @topic --model @model --output @hours --checkpoint @c5")
-    assert hourly_counts_table(spark, f"{tmp_path}/hours").read().count() == 6
+    assert summaries.hourly_counts_table(spark, f"{tmp_path}/hours").read().count() == 6
     kerbside("ingest --files @inbox --model @model --output @days --checkpoint @c6")
     assert ingested_pickups(f"{tmp_path}/days").accepted(spark).count() == 30
     kerbside("export --files @inbox --model @model --output @export --single-file")
     assert spark.read.text(f"{tmp_path}/export").count() == 30
 
 
+@pytest.mark.parametrize(
+    ("command", "output", "rows"),
+    [
+        ("validate", lambda spark, path: enrichment.validated_output(path).accepted(spark), 31),
+        ("log-trips --model @m", lambda spark, at: enrichment.enriched_log(at).accepted(spark), 31),
+        ("deduplicate", relays.unique_messages, 30),
+        ("divert-late", late_output, 15),
+        ("track-latest --model @m", summaries.latest_pickups_table, 4),
+        ("track-busiest --model @m", summaries.busiest_cluster_table, 10),
+        ("track-sessions", sessions_table, 4),
+        ("alert-surges --model @m --table @trips", summaries.surge_alerts_table, 4),
+        ("follow-centers --model @m --decay 0.5", live_centers_table, 2),
+        ("switch-model --model @m --next-model @m --switch-at 2025-03-17", scheduled_output, 31),
+    ],
+    ids=lambda value: value.split()[0] if isinstance(value, str) else "",
+)
+def test_a_stream_command_writes_its_output(spark, kerbside, tmp_path, command, output, rows):
+    messages = [f"{line},1" for line in (*LINES, LINES[0], "broken")]
+    FolderTopic(f"{tmp_path}/topic").publish(records_of(spark, messages))
+    save_model(spark, TWO_CENTERS, f"{tmp_path}/m")
+    kerbside("create-table --table @trips")
+    kerbside(f"{command} --topic @topic --output @out --checkpoint @checkpoint")
+    written = output(spark, f"{tmp_path}/out")
+    assert (written if isinstance(written, DataFrame) else written.read()).count() == rows
+
+
+def test_a_saved_model_is_shown_refined_and_challenged(spark, kerbside, tmp_path):
+    save_model(spark, TWO_CENTERS, f"{tmp_path}/model")
+    assert "|  1|41.0|-74.0|" in kerbside("centers --model @model")
+    kerbside("refine --files @inbox --model @model --iterations 1")
+    refined = load_model(spark, f"{tmp_path}/model")
+    assert refined.cids == TWO_CENTERS.cids and refined != TWO_CENTERS
+    kerbside("retrain --files @inbox --model @model --held-out-from 2025-03-11 --k 3")
+    assert len(load_model(spark, f"{tmp_path}/model")) == 3
+
+
+def test_a_table_starts_from_a_dump(spark, kerbside, small_folder, tmp_path):
+    dump = f"{small_folder}/stored_trips.parquet"
+    kerbside(f"create-table --table @trips --dump {dump}")
+    assert load_trips(spark, f"{tmp_path}/trips").count() == load_trips(spark, dump).count()
+
+
 def test_all_stages_run_from_one_command(spark, kerbside, tmp_path):
     assert "Stored trips per centre" in kerbside("run-all --files @inbox --output @run --k 2")
     assert load_trips(spark, f"{tmp_path}/run/trips").count() == 30

@@ -1,23 +1,28 @@
+"""Column expressions for text, times, keys and distances."""
+
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbside.functions import clock, geo, keys, text
-from kerbside.functions.literals import clock_time, double
+from kerbside.functions.clock import clock_time
+from kerbside.functions.general import holds, lookup, quotient
 from kerbside.schemas import PICKUP, TEXT, SchemaMismatch, conform, schema_of
-from kerbside.sources.workspace import local_frame
+from kerbside.workspace import local_frame
 from tests.awkward_data import IN_CLOCK_GAP
+from tests.support import pickups_at
 
 
-def value_of(spark, expression):
-    return spark.sql(f"SELECT {expression}").first()[0]
+def value_of(spark, column):
+    return spark.range(0, 1, 1, 1).select(column).first()[0]
 
 
-def read_each(spark, expression, texts):
+def read_each(spark, column, texts):
     frame = local_frame(spark, [(one,) for one in texts], schema_of(field=TEXT))
-    return dict(frame.selectExpr("field", expression).collect())
+    return dict(frame.select("field", column).collect())
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
@@ -31,7 +36,8 @@ def test_decimals_are_read_strictly(either_mode):
     expected = {"40.75": 40.75, " -74 ": -74.0, "+.5": 0.5, "1.": 1.0, "4.07E+1": 40.7}
     refused = ["", " ", ".", "1e", "1.5d", "0x1p3", "NaN", "Infinity", "1e999", "4 0", "\t1", "1\n"]
     expected |= dict.fromkeys([*refused, "٤٠", "1_0", None])
-    assert read_each(either_mode, text.finite(text.parse_decimal("field")), expected) == expected
+    reader = F.expr(text.finite_sql(text.decimal_sql("field")))
+    assert read_each(either_mode, reader, expected) == expected
 
 
 def test_times_are_read_strictly(either_mode):
@@ -51,54 +57,74 @@ def test_times_are_read_strictly(either_mode):
             None,
         ]
     )
-    assert read_each(either_mode, text.parse_time("field"), expected) == expected
+    assert read_each(either_mode, F.expr(text.time_sql("field")), expected) == expected
 
 
 @pytest.mark.parametrize(
-    "time", [IN_CLOCK_GAP, datetime(1969, 12, 31, 23, 59, 59, 999_500), datetime(9999, 12, 31, 23, 59)]
+    "time",
+    [IN_CLOCK_GAP, datetime(1969, 12, 31, 23, 59, 59, 999_500), datetime(9999, 12, 31, 23, 59)],
 )
 def test_clock_arithmetic_floors_and_ignores_the_session_zone(spark, time):
     literal = clock_time(time)
-    hour = clock.period_start(clock.period_number(literal, clock.HOUR), clock.HOUR)
+    hour = clock.period_start(literal, clock.HOUR)
     assert value_of(spark, hour) == time.replace(minute=0, second=0, microsecond=0)
     assert value_of(spark, clock.epoch_millis(literal)) == clock.millis_of(time)
     cut = time.replace(microsecond=time.microsecond // 1000 * 1000)
     assert value_of(spark, clock.from_epoch_millis(clock.epoch_millis(literal))) == cut
 
 
+def test_overlapping_periods_repeat_a_row(spark):
+    step = timedelta(minutes=10)
+    starts = spark.range(1).select(clock.period_start(clock_time(IN_CLOCK_GAP), 3 * step, step))
+    assert sorted(starts.collect()) == [(IN_CLOCK_GAP - back * step,) for back in (2, 1, 0)]
+
+
 def test_a_time_with_a_zone_is_refused():
     with pytest.raises(ValueError, match="without a zone"):
         clock_time(datetime(2025, 3, 1, tzinfo=UTC))
 
 
-@pytest.mark.parametrize("number", [0.1 + 0.2, -73.98253669425347, 1e-300, 5e22])
-def test_double_literals_keep_every_bit(spark, number):
-    assert value_of(spark, double(number)) == number
+@pytest.mark.parametrize("number", [0.1 + 0.2, -73.98253669425347, 1e-100, 5e22])
+def test_a_fixed_point_keeps_every_bit(spark, number):
+    here = pickups_at(spark, [(number, -number)])
+    assert here.select(geo.squared_degrees_to(number, -number)).first()[0] == 0
 
 
 def test_keys_sort_newest_first_and_give_back_their_send_time(spark):
     older, newer = keys.key_at(3, IN_CLOCK_GAP), keys.key_at(3, IN_CLOCK_GAP + clock.MILLISECOND)
     assert newer < older
     rdt = keys.reverse_timestamp(clock.epoch_millis(clock_time(IN_CLOCK_GAP)))
-    assert value_of(spark, keys.row_key("3", rdt)) == older
-    others = dict.fromkeys(["x" + older, older + "0", older[:-1], "3_-922337029468513575", "", "fix"])
-    expected = {older: IN_CLOCK_GAP} | others
+    assert value_of(spark, keys.row_key(F.lit(3), rdt)) == older
+    others = ["x" + older, older + "0", older[:-1], "3_-922337029468513575", "", "fix"]
+    expected = {older: IN_CLOCK_GAP} | dict.fromkeys(others)
     assert read_each(spark, keys.sent_at("field"), expected) == expected
 
 
 def test_padding_never_cuts_a_cluster_number(spark):
-    assert value_of(spark, keys.row_key("7", "'r'", digits=3)) == "007_r"
-    assert value_of(spark, keys.row_key("1234", "'r'", digits=3)) == "1234_r"
+    assert value_of(spark, keys.row_key(F.lit(7), F.lit("r"), digits=3)) == "007_r"
+    assert value_of(spark, keys.row_key(F.lit(1234), F.lit("r"), digits=3)) == "1234_r"
 
 
 def test_great_circle_distance_of_a_quarter_and_half_of_the_globe(spark):
-    rows = spark.sql("SELECT 0D AS lat, 0D AS lon")
-    distances = rows.selectExpr(geo.great_circle_km("90", "0"), geo.great_circle_km("0", "180"))
-    assert list(distances.first()) == pytest.approx([10007.543398, 20015.086796])
+    rows = pickups_at(spark, [(90.0, 0.0), (0.0, 180.0)]).withColumn("zero", F.lit(0.0))
+    distances = [km for (km,) in rows.select(geo.great_circle_km("zero", "zero")).collect()]
+    assert distances == pytest.approx([10007.543398, 20015.086796])
+
+
+def test_division_is_exact_beyond_the_precision_of_a_double(spark):
+    assert value_of(spark, quotient(F.lit(keys.LONG_MAX), 10)) == keys.LONG_MAX // 10
+
+
+def test_a_missing_key_gives_null_and_an_unknown_condition_does_not_hold(spark):
+    missing = lookup(F.lit(2), {1: "one"})
+    assert value_of(spark, lookup(F.lit(1), {1: "one"})) == "one"
+    assert value_of(spark, missing) is None
+    assert value_of(spark, holds(missing == "one")) is False
 
 
 def test_conform_orders_columns_and_names_every_mismatch(spark):
     pickups = local_frame(spark, [], PICKUP)
     assert conform(pickups.selectExpr("1 AS x", *reversed(PICKUP.names)), PICKUP).schema == PICKUP
-    with pytest.raises(SchemaMismatch, match="lat: expected double, found string; base: .* no such"):
+    complaint = "lat: expected double, found string; base: .* no such"
+    with pytest.raises(SchemaMismatch, match=complaint):
         conform(pickups.selectExpr("dt", "string(lat) AS lat", "lon"), PICKUP)

@@ -13,14 +13,16 @@ from kerbside.jobs.training import (
     FitSettings,
     refine_model,
     retrain_and_promote,
+    retrain_keeping_numbers,
     train_from_files,
     train_with_mllib,
 )
 from kerbside.learning import kmeans
 from kerbside.learning.forecast import forecast_week
-from kerbside.learning.grouped_kmeans import Limits, fit_subzones, refine_per_base
+from kerbside.learning.grouped_kmeans import Limits, fit_subzones, refine_per_group
 from kerbside.learning.medians import geometric_medians
 from kerbside.learning.mixture import fit_zones
+from kerbside.learning.seeding import seeding_sample
 from kerbside.learning.selection import challenge
 from kerbside.model import ClusterModel
 from kerbside.operators.assign import label
@@ -31,7 +33,7 @@ from kerbside.schemas import PICKUP
 from kerbside.sources.dataset import Dataset
 from kerbside.sources.model_store import load_model, save_model
 from kerbside.sources.pickup_files import PickupFiles
-from kerbside.sources.workspace import local_frame
+from kerbside.workspace import local_frame
 from tests.support import (
     NOON,
     TWO_CENTERS,
@@ -77,7 +79,8 @@ def test_the_refined_model_is_saved(spark, tmp_path):
 
 @BOTH_FOLDERS
 def test_the_trace_follows_plain_iterations_until_they_settle(spark, folder):
-    points, centers, expected, before = points_of(usable_pickups(folder)), starting_points(folder), [], None
+    points, centers = points_of(usable_pickups(folder)), starting_points(folder)
+    expected, before = [], None
     while len(expected) < 30 and not (expected and expected[-1][-1]):
         position, cost = nearest(points, centers)
         moved = plain_kmeans_step(points, centers)
@@ -88,27 +91,37 @@ def test_the_trace_follows_plain_iterations_until_they_settle(spark, folder):
     assert list(map(tuple, training.kmeans_convergence_trace(spark, folder).collect())) == expected
 
 
-def assert_refined_per_base(refined: pd.DataFrame, folder: str, iterations: int) -> None:
-    bases = {base: rows for base, rows in usable_pickups(folder).groupby("base") if len(rows) >= 50}
-    assert len(bases) > 1 and set(refined.base) == set(bases)
-    for base, centers in refined.sort_values("cid").groupby("base"):
-        expected = plain_kmeans(points_of(bases[base]), starting_points(folder), iterations)
+def assert_refined_per(column: str, refined: pd.DataFrame, folder: str, iterations: int) -> None:
+    pickups = usable_pickups(folder).assign(hr=lambda rows: rows.dt.dt.hour)
+    groups = {group: points_of(rows) for group, rows in pickups.groupby(column) if len(rows) >= 50}
+    assert len(groups) > 1 and set(refined[column]) == set(groups)
+    for group, centers in refined.sort_values("cid").groupby(column):
+        expected = plain_kmeans(groups[group], starting_points(folder), iterations)
         np.testing.assert_allclose(centers[["clat", "clon"]], expected, rtol=0, atol=1e-9)
-        assert_loads(centers, points_of(bases[base]))
+        assert_loads(centers, groups[group])
 
 
 @BOTH_FOLDERS
 def test_each_base_is_refined_on_its_own_rows(spark, folder):
-    assert_refined_per_base(training.refine_centers_per_base(spark, folder).toPandas(), folder, 10)
+    refined = training.refine_centers_per_base(spark, folder)
+    assert_refined_per("base", refined.toPandas(), folder, 10)
+
+
+@BOTH_FOLDERS
+def test_each_hour_is_refined_on_its_own_rows(spark, folder):
+    refined = training.refine_centers_per_hour(spark, folder)
+    assert_refined_per("hr", refined.toPandas(), folder, 10)
 
 
 @pytest.mark.parametrize(
-    "limits", [Limits(task_distances=900), Limits(900, broadcast_bytes=0)], ids=["broadcast", "salted"]
+    "limits",
+    [Limits(task_distances=900), Limits(900, broadcast_bytes=0)],
+    ids=["broadcast", "salted"],
 )
 def test_bases_too_large_for_a_task_get_the_same_result(spark, awkward_folder, limits):
     data = Dataset(spark, awkward_folder)
-    refined = refine_per_base(data.pickups(), data.model(), iterations=2, limits=limits)
-    assert_refined_per_base(refined.toPandas(), awkward_folder, 2)
+    refined = refine_per_group(data.pickups(), "base", data.model(), iterations=2, limits=limits)
+    assert_refined_per("base", refined.toPandas(), awkward_folder, 2)
 
 
 def assert_subzones(subzones: pd.DataFrame, rows: pd.DataFrame) -> None:
@@ -182,7 +195,8 @@ def test_an_mllib_model_loads_and_assigns_like_mllib(spark, small_folder, tmp_pa
 
 def test_more_clusters_fit_better_on_one_held_out_split(spark, small_folder):
     points = points_of(usable_pickups(small_folder))
-    fits = training.choose_cluster_count(spark, small_folder).toPandas().sort_values("cid").groupby("k")
+    all_loads = training.choose_cluster_count(spark, small_folder).toPandas()
+    fits = all_loads.sort_values("cid").groupby("k")
     for k, share in {5: 0.55, 10: 0.2, 20: 0.06, 40: 0.03}.items():
         loads = fits.get_group(k)
         assert loads.cid.tolist() == list(range(k))
@@ -212,6 +226,35 @@ def test_only_a_strictly_better_candidate_is_promoted(spark, tmp_path, recent_la
     assert load_model(spark, str(tmp_path)) == (candidate if promoted else TWO_CENTERS)
 
 
+def test_retrained_clusters_inherit_numbers_and_a_new_one_gets_an_unused_number(spark, tmp_path):
+    old = ClusterModel.of([(7, 10, 0), (2, 20, 0), (4, 80, 0)])
+    save_model(spark, old, str(tmp_path))
+    pickups = pickups_at(spark, [(8.0, 0.0)] * 2 + [(12.0, 0.0)] * 3 + [(21.0, 0.0), (None, 0.0)])
+    loads = retrain_keeping_numbers(pickups, str(tmp_path), FitSettings(k=3))
+    assert sorted(loads.collect()) == [(2, 21, 0, 1, 1), (7, 12, 0, 3, 3), (8, 8, 0, 2, 0)]
+    assert load_model(spark, str(tmp_path)).cids == [2, 7, 8]
+
+
+def test_a_retrained_model_fits_better_and_most_pickups_keep_their_number(spark, small_folder):
+    rows = usable_pickups(small_folder)
+    loads = training.retrain_with_stable_numbers(spark, small_folder).toPandas().sort_values("cid")
+    assert_loads(loads, points_of(rows))
+    position, cost = nearest(points_of(rows), loads[["clat", "clon"]].to_numpy())
+    kept = loads.cid.to_numpy()[position] == rows.cid
+    assert loads.kept_pickups.tolist() == np.bincount(position, kept, len(loads)).tolist()
+    assert kept.mean() > 0.5 and cost.sum() < rows.cost.sum()
+
+
+def test_the_seeding_sample_is_bounded_and_stands_for_all_pickups(spark, medium_folder):
+    rows = usable_pickups(medium_folder)
+    locations = weighted_locations(Dataset(spark, medium_folder).pickups())
+    sample = seeding_sample(locations, k=10, seed=1).toPandas()
+    assert 2000 < len(sample) < 4400
+    assert sample.weight.sum() == pytest.approx(len(rows), rel=0.05)
+    _, cost = nearest(points_of(sample), starting_points(medium_folder))
+    assert sample.weight @ cost == pytest.approx(rows.cost.sum(), rel=0.05)
+
+
 def test_without_older_pickups_the_current_model_stays(spark):
     contest = challenge(pickups_at(spark, [(10.0, 10.0)]), TWO_CENTERS, NOON)
     assert not contest.candidate_wins

@@ -72,7 +72,9 @@ def test_a_message_is_split_once_however_it_is_filtered(spark, awkward_folder):
 
 
 # Lead and continuation bytes at the edges of their ranges make for many malformed sequences.
-TRICKY_BYTES = st.sampled_from(b"a,\x00\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xe2\xed\xf0\xf4\xf5\xff")
+TRICKY_BYTES = st.sampled_from(
+    b"a,\x00\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xe2\xed\xf0\xf4\xf5\xff"
+)
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)

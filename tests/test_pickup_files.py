@@ -9,10 +9,12 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from kerbside.operators.assign import label
-from kerbside.schemas import PICKUP
+from kerbside.operators.lines import parse_lines
+from kerbside.schemas import PICKUP, PICKUP_LINE
 from kerbside.sources.dataset import Dataset
 from kerbside.sources.json_export import export_json
-from kerbside.sources.pickup_files import PickupFiles, parse_lines, restore_files
+from kerbside.sources.pickup_files import PickupFiles, restore_files
+from kerbside.workspace import local_frame
 from tests.support import NOON, bag
 
 
@@ -39,7 +41,10 @@ def test_damaged_fields_become_null_one_by_one(spark, tmp_path):
 
 
 def test_lines_are_numbered_through_the_splits_of_a_file(spark, tmp_path):
-    files = {"long.csv": ["head", "", *map(str, range(3000)), "", "head"], "short.csv": ["head", "x"]}
+    files = {
+        "long.csv": ["head", "", *map(str, range(3000)), "", "head"],
+        "short.csv": ["head", "x"],
+    }
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines))
     session = spark.newSession()
@@ -50,15 +55,23 @@ def test_lines_are_numbered_through_the_splits_of_a_file(spark, tmp_path):
     ]
 
 
-def test_restored_files_read_like_the_archived_lines_even_in_pieces(spark, awkward_folder, tmp_path):
+def test_files_restored_in_pieces_read_like_the_archived_lines(spark, awkward_folder, tmp_path):
     lines, columns = Dataset(spark, awkward_folder).lines(), ["file_name", *PICKUP.names]
     files = restore_files(lines, f"{tmp_path}/inbox", piece_lines=25)
     assert bag(files.read(spark).select(columns)) == bag(parse_lines(lines).select(columns))
-    assert max(len(path.read_bytes().splitlines()) for path in tmp_path.rglob("part-*")) == 26
+    assert max(path.read_bytes().count(b"\n") for path in tmp_path.rglob("part-*")) == 26
+
+
+def test_files_with_very_long_names_are_restored_apart(spark, tmp_path):
+    lines = local_frame(spark, [("車" * 99 + end, 2, "x") for end in "ab"], PICKUP_LINE)
+    rows = restore_files(lines, f"{tmp_path}/inbox").read(spark)
+    assert len({row.file_name for row in rows.collect()}) == 2
 
 
 @pytest.mark.parametrize("single_file", [False, True])
-def test_the_json_export_is_in_time_order_through_its_files(spark, awkward_folder, tmp_path, single_file):
+def test_the_json_export_is_in_time_order_through_its_files(
+    spark, awkward_folder, tmp_path, single_file
+):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     data = Dataset(session, awkward_folder)

@@ -17,7 +17,7 @@ from kerbside.schemas import PICKUP_LINE
 from kerbside.sources.dataset import Dataset
 from kerbside.sources.pickup_files import PickupFiles
 from kerbside.sources.topics import FolderTopic
-from kerbside.sources.workspace import local_frame
+from kerbside.workspace import local_frame
 from tests.support import assert_loads, bag, cost_around_mean, nearest, points_of, run_sql
 
 
@@ -54,8 +54,10 @@ def test_a_rate_spaces_out_both_the_bursts_and_the_stamps(spark, tmp_path, monke
     pauses, sent = [], []
     monkeypatch.setattr("kerbside.jobs.publishing.monotonic", lambda: sum(pauses))
     monkeypatch.setattr("kerbside.jobs.publishing.sleep", pauses.append)
-    monkeypatch.setattr(FolderTopic, "publish", lambda _, burst: sent.append(unstamp(burst).collect()))
-    lines = local_frame(spark, [("a.csv", number, str(number)) for number in range(1, 7)], PICKUP_LINE)
+    monkeypatch.setattr(
+        FolderTopic, "publish", lambda _, burst: sent.append(unstamp(burst).collect())
+    )
+    lines = local_frame(spark, [("a.csv", at, str(at)) for at in range(1, 7)], PICKUP_LINE)
     publish_lines(lines, FolderTopic(f"{tmp_path}/topic"), rate=0.5, burst_seconds=4)
 
     assert [sorted(row.body for row in burst) for burst in sent] == [["2", "3"], ["4", "5"], ["6"]]

@@ -6,7 +6,10 @@ import re
 
 import pytest
 
+from kerbside.operators.messages import enrich, inspect_messages
+from kerbside.operators.publishing import in_sending_order
 from kerbside.plans import archive, demand, model_fit, table_lookups, table_reports, topic
+from kerbside.sources.dataset import Dataset
 from tests.support import plan_of
 
 
@@ -23,6 +26,12 @@ def name_of(parameter) -> str:
     return getattr(parameter, "__name__", "")
 
 
+def assert_compilable(frame) -> None:
+    """The JVM leaves longer methods to its interpreter, which is some twenty times slower."""
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(frame, "codegen"))
+    assert max(map(int, sizes)) < 8000
+
+
 @pytest.mark.parametrize(
     ("query", "pushed"),
     [
@@ -31,7 +40,6 @@ def name_of(parameter) -> str:
         (table_lookups.find_base_by_key_prefix, "EqualTo(base,Z004170), StringStartsWith(_id,9)"),
         (table_lookups.scan_key_range_by_send_time, "GreaterThanOrEqual(_id,0_92233702952"),
         (table_reports.report_stored_trips, "LessThanOrEqual(_id,1)"),
-        (table_reports.report_stored_trips, "Or(IsNull(dt),LessThan(dt,2025-02"),
         (demand.forecast_hourly_demand, "GreaterThanOrEqual(dt,2025-02-03T00:00)"),
     ],
     ids=name_of,
@@ -64,6 +72,7 @@ def test_only_the_needed_columns_are_read(session, small_folder, query, columns)
         demand.leading_bases_per_cluster,
         demand.weekday_hour_profile,
         demand.hourly_surges,
+        model_fit.assign_fine_zones,
         model_fit.cluster_spread,
         model_fit.weekly_cluster_drift,
     ],
@@ -72,7 +81,24 @@ def test_only_the_needed_columns_are_read(session, small_folder, query, columns)
 def test_the_archive_is_scanned_once_in_code_that_the_jvm_compiles(session, small_folder, query):
     result = query(session, small_folder)
     assert plan_of(result).count("pickups.parquet") == 1
-    assert plan_of(result).count("array_position") == 1
-    # The JVM leaves longer methods to its interpreter, which is some twenty times slower.
-    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(result, "codegen"))
-    assert max(map(int, sizes)) < 8000
+    assert len(re.findall(r"least\(.*Infinity\)", plan_of(result))) == 1
+    assert_compilable(result)
+
+
+@pytest.mark.parametrize("model_of", [Dataset.model, Dataset.fine_model], ids=name_of)
+def test_parsing_and_labelling_fit_into_compiled_code_together(session, small_folder, model_of):
+    data = Dataset(session, small_folder)
+    trips = enrich(inspect_messages(data.records()), model_of(data))
+    assert "lambdafunction" not in plan_of(trips)
+    assert_compilable(trips)
+
+
+def test_the_table_reports_share_one_full_scan(session, small_folder):
+    plan = plan_of(table_reports.report_stored_trips(session, small_folder))
+    assert plan.count("stored_trips.parquet") == 1 + plan.count("LessThanOrEqual(_id,1)") == 2
+
+
+def test_lines_without_holes_are_numbered_without_moving_their_text(session, small_folder):
+    plan = plan_of(in_sending_order(Dataset(session, small_folder).lines()))
+    exchanged = re.findall(r"Exchange\nInput \[\d+\]: (.*)", plan)
+    assert exchanged and not any("line_text" in columns for columns in exchanged)

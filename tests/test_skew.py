@@ -8,16 +8,23 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kerbside.operators.audits import offset_gaps
 from kerbside.operators.density import hotspots
 from kerbside.operators.proximity import accompanied_by_cluster
 from kerbside.operators.quantiles import exact_percentiles
-from kerbside.operators.skew import repeat_rows, salted_join, top_per_group, with_running
+from kerbside.operators.skew import (
+    repeat_rows,
+    salted_join,
+    sort_evenly,
+    top_per_group,
+    with_running,
+)
 from kerbside.plans.topic import OFFSET_GAPS_SQL
 from kerbside.schemas import PICKUP
 from kerbside.sources.dataset import Dataset
-from kerbside.sources.workspace import local_frame
+from kerbside.workspace import local_frame
 from tests.support import NOON, TWO_CENTERS, assert_same_rows, bag, pickups_at, plan_of, run_sql
 
 
@@ -25,12 +32,14 @@ from tests.support import NOON, TWO_CENTERS, assert_same_rows, bag, pickups_at,
 def lopsided(spark):
     """3000 rows in seven tasks, of which key 0 holds over half; some values are null."""
     return spark.range(0, 3000, 1, 7).selectExpr(
-        "id", "IF(id % 2 = 0, 0, id % 11) AS key", "IF(id % 97 < 9, NULL, bigint(hash(id))) AS value"
+        "id",
+        "IF(id % 2 = 0, 0, id % 11) AS key",
+        "IF(id % 97 < 9, NULL, bigint(hash(id))) AS value",
     )
 
 
 def test_top_rows_equal_one_window_and_are_preselected_in_each_task(lopsided):
-    top = top_per_group(lopsided, ["key"], "value DESC, id", 4)
+    top = top_per_group(lopsided, ["key"], [F.desc("value"), "id"], 4)
     place = "row_number() OVER (PARTITION BY key ORDER BY value DESC, id) AS place"
     assert "Partial" in plan_of(top)
     assert bag(top) == bag(lopsided.selectExpr("*", place).where("place <= 4"))
@@ -38,8 +47,9 @@ def test_top_rows_equal_one_window_and_are_preselected_in_each_task(lopsided):
 
 @pytest.mark.parametrize("aggregate", ["sum", "max"])
 def test_running_aggregates_carry_across_blocks(lopsided, aggregate):
+    block = F.expr("id div 40")
     blocked = with_running(
-        lopsided, "before", aggregate, "value", keys=["key"], order="id", block="id div 40"
+        lopsided, "before", aggregate, "value", keys=["key"], order=["id"], block=block
     )
     window = "PARTITION BY key ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     assert bag(blocked) == bag(lopsided.selectExpr("*", f"{aggregate}(value) OVER ({window})"))
@@ -51,6 +61,16 @@ def test_a_salted_join_is_a_join(spark, lopsided, how):
     assert bag(salted_join(lopsided, groups, "key", how)) == bag(lopsided.join(groups, "key", how))
 
 
+def test_a_sort_spreads_its_most_common_value_over_partitions(spark, lopsided):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        placed = sort_evenly(lopsided, "key").select("key", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert placed == sorted(placed)
+    assert max(Counter(partition for _, partition in placed).values()) < len(placed) / 4
+
+
 def test_rows_are_repeated_across_chunks(spark):
     counts = spark.sql("SELECT explode(array(-1L, 0L, 1L, 10L, 11L, 25L)) AS times")
     expected = Counter((times, copy + 1) for times in (1, 10, 11, 25) for copy in range(times))
@@ -59,7 +79,7 @@ def test_rows_are_repeated_across_chunks(spark):
 
 @pytest.mark.parametrize("bucket_bits", [0, 6, 40])
 def test_percentiles_are_exact_for_any_bucket_width(lopsided, bucket_bits):
-    rows = lopsided.where("value IS NOT NULL").selectExpr("nullif(key, 0) AS key", "value % 500 AS value")
+    rows = lopsided.dropna().selectExpr("nullif(key, 0) AS key", "value % 500 AS value")
     counts = rows.groupBy("key", "value").count().withColumnRenamed("count", "rows")
     percents = {"lowest": 1, "median": 50, "high": 95, "top": 100}
     groups = {}
@@ -88,7 +108,8 @@ def test_neighbours_are_those_found_by_comparing_all_pairs(spark, middle):
     north, east = np.radians(lat), np.radians(lon)
     haversine = np.sin((north[:, None] - north) / 2) ** 2
     haversine += np.outer(np.cos(north), np.cos(north)) * np.sin((east[:, None] - east) / 2) ** 2
-    close = (2 * 6371 * np.arcsin(np.sqrt(haversine)) <= 0.1) & (abs(seconds[:, None] - seconds) <= 120)
+    km = 2 * 6371 * np.arcsin(np.sqrt(haversine))
+    close = (km <= 0.1) & (abs(seconds[:, None] - seconds) <= 120)
     expected = Counter(
         (int(row[1] > 40.5), row[0].hour) for row, near in zip(rows, close.sum(axis=1)) if near > 1
     )

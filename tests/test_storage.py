@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from types import SimpleNamespace
 
 import pytest
@@ -9,10 +10,10 @@ from pyspark.errors import PySparkException
 
 from kerbside.model import ClusterModel
 from kerbside.schemas import BOOLEAN, LONG, TEXT, SchemaMismatch, schema_of
-from kerbside.sources.commits import BatchLog
-from kerbside.sources.keyed_table import KeyedTable
+from kerbside.sources.folders import BatchId, BatchLog
+from kerbside.sources.keyed_table import ConcurrentWrite, KeyedTable
 from kerbside.sources.model_store import load_model, save_model
-from kerbside.sources.workspace import local_frame, materialize, shared_folder
+from kerbside.workspace import local_frame, materialize, shared_folder, side_by_side
 from tests.support import TWO_CENTERS, plan_of
 
 ITEM = schema_of(name=TEXT, version=LONG, value=TEXT)
@@ -49,22 +50,80 @@ def test_precedence_beats_arrival_order_even_after_compaction(spark, tmp_path, i
     table.compact()
     table.upsert(items(("a", 1, "replayed")))
     assert contents(table) == [("a", 3, "third"), ("b", -1, "first")]
-    assert len(table.superseded_folders()) == 1
+
+
+def test_a_table_needs_nothing_of_what_it_lists_as_superseded(spark, tmp_path, items):
+    table = KeyedTable(spark, str(tmp_path), ITEM, ("name",)).create(items(("a", 1, "x")))
+    table.upsert(items(("b", 1, "x")))
+    table.compact()
+    table.upsert(items(("c", 1, "x")))
+    superseded = table.superseded_paths()
+    assert [path.split("/")[-2] for path in superseded] == ["data"] * 2 + ["revisions"] * 3
+    needed = table.read().inputFiles()
+    assert not any(path.split("/")[-1] in file for path in superseded for file in needed)
+
+
+def test_a_table_over_a_dump_neither_copies_nor_changes_it(spark, tmp_path, items):
+    items(("a", 9, "dumped"), ("b", 9, "dumped")).write.parquet(f"{tmp_path}/dump")
+    before = {file: file.read_bytes() for file in (tmp_path / "dump").iterdir()}
+    table = KeyedTable(spark, f"{tmp_path}/table", ITEM, ("name",), precedence=("version",))
+    with pytest.raises(FileNotFoundError, match="no dump"):
+        table.create_over(f"{tmp_path}/elsewhere")
+    table.create_over(f"{tmp_path}/dump")
+    assert not (tmp_path / "table" / "data").exists()
+
+    table.upsert(items(("a", 1, "upserted")))
+    table.compact()
+    assert contents(table) == [("a", 1, "upserted"), ("b", 9, "dumped")]
+    assert not any("/dump/" in file for file in table.read().inputFiles())
+    assert {file: file.read_bytes() for file in (tmp_path / "dump").iterdir()} == before
+
+
+def test_a_write_based_on_an_outdated_revision_fails_and_undoes_nothing(spark, tmp_path, items):
+    table = KeyedTable(spark, str(tmp_path), ITEM, ("name",)).create(items(("a", 1, "x")))
+    outdated = table.revision()
+    table.upsert(items(("b", 1, "x")))
+    for write in (table.replace, table.upsert_unique):
+        with pytest.raises(ConcurrentWrite):
+            write(items(("c", 1, "x")), outdated)
+    assert contents(table) == [("a", 1, "x"), ("b", 1, "x")]
+
+
+def test_small_batches_are_merged_without_rewriting_a_large_snapshot(spark, tmp_path):
+    rows = spark.range(0, 3000, 1, 1).selectExpr("string(id) AS name", "sha(string(id)) AS value")
+    table = KeyedTable(spark, str(tmp_path), ITEM, ("name",), max_batches=3).create(rows)
+    snapshot, expected, chance = table.revision().snapshot, dict(rows.collect()), random.Random(1)
+    change = schema_of(name=TEXT, value=TEXT, _deleted=BOOLEAN)
+    for size in (1200, 4, 4, 4, 4, 4):
+        names = map(str, chance.sample(range(2 * size), size))
+        batch = [(name, str(chance.random()), chance.random() < 0.3) for name in names]
+        table.upsert(local_frame(spark, batch, change).coalesce(1))
+        expected |= {name: None if deleted else value for name, value, deleted in batch}
+        if size > 4:
+            (large_batch,) = table.revision().changes
+    revision = table.revision()
+    assert (revision.snapshot, revision.changes[0]) == (snapshot, large_batch)
+    assert len(revision.changes) <= 3
+    assert contents(table) == sorted((key, None, value) for key, value in expected.items() if value)
 
 
 def test_deleted_keys_vanish_and_can_come_back(spark, tmp_path, items):
-    table = KeyedTable(spark, str(tmp_path), ITEM, ("name",)).create(items(("a", 1, "x"), ("b", 1, "x")))
-    table.upsert(local_frame(spark, [("a", True), ("b", True)], schema_of(name=TEXT, _deleted=BOOLEAN)))
+    table = KeyedTable(spark, str(tmp_path), ITEM, ("name",))
+    table.create(items(("a", 1, "x"), ("b", 1, "x")))
+    deletion = schema_of(name=TEXT, _deleted=BOOLEAN)
+    table.upsert(local_frame(spark, [("a", True), ("b", True)], deletion))
     table.upsert(items(("b", 2, "back")))
     assert contents(table) == [("b", 2, "back")]
 
 
 def test_a_summary_table_compacts_itself_and_remembers_its_batches(spark, tmp_path, items):
-    table = KeyedTable(spark, str(tmp_path), ITEM, ("name",), compact_after=2).create()
+    table = KeyedTable(spark, str(tmp_path), ITEM, ("name",), max_batches=2).create()
     for number in range(3):
-        table.upsert(items(("a", number, "x")), f"batch-{number}")
-    assert table.revision() == (1, 1) and contents(table) == [("a", 2, "x")]
-    assert table.has_batch("batch-0") and not table.has_batch("batch-3")
+        table.upsert(items(("a", number, "x")), BatchId("stream", number))
+    assert table.revision().snapshot and len(table.revision().changes) == 1
+    assert contents(table) == [("a", 2, "x")]
+    assert table.has_batch(BatchId("stream", 0))
+    assert not table.has_batch(BatchId("stream", 3)) and not table.has_batch(BatchId("other", 0))
 
 
 def test_a_reader_keeps_its_view_and_never_sees_a_failed_write(spark, tmp_path, items, failing):
@@ -98,12 +157,12 @@ def test_tables_are_neither_created_twice_nor_by_accident(spark, tmp_path, items
 
 
 def test_a_named_batch_is_stored_once_whatever_its_attempts(spark, tmp_path, items, failing):
-    log = BatchLog(spark, str(tmp_path), ITEM)
+    log, one = BatchLog(spark, str(tmp_path), ITEM), BatchId("stream", 1)
     with pytest.raises(PySparkException, match="executor lost"):
-        log.append(failing, "one")
-    assert not log.has("one") and contents(log) == []
-    log.append(items(("a", 1, "x")), "one")
-    log.append(items(("a", 1, "x")), "one")
+        log.append(failing, one)
+    assert not log.has_batch(one) and contents(log) == []
+    log.append(items(("a", 1, "x")), one)
+    log.append(items(("a", 1, "x")), one)
     assert contents(log) == [("a", 1, "x")]
 
 
@@ -126,6 +185,12 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in file
 
 
+def test_steps_side_by_side_keep_their_order_and_report_a_failure(spark, failing):
+    assert side_by_side(spark, spark.range(3).count, spark.range(2).count) == [3, 2]
+    with pytest.raises(PySparkException, match="executor lost"):
+        side_by_side(spark, spark.range(3).count, failing.collect)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(**settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -20,14 +20,19 @@ from kerbside.sources.keyed_table import KeyedTable
 from kerbside.sources.pickup_files import PickupFiles
 from kerbside.sources.topics import FolderTopic, stream_parquet
 from kerbside.sources.trip_table import load_trips, trip_table
-from kerbside.sources.workspace import local_frame
 from kerbside.streaming import enrichment, relays, summaries
 from kerbside.streaming.base_sessions import sessions_table, start_base_sessions
 from kerbside.streaming.file_ingest import ingested_pickups, start_file_ingest
 from kerbside.streaming.late_arrivals import late_output, start_late_arrivals
 from kerbside.streaming.live_table import start_live_table
+from kerbside.streaming.model_switch import (
+    ScheduledModel,
+    scheduled_output,
+    start_scheduled_enrichment,
+)
 from kerbside.streaming.online_kmeans import live_centers_table, start_online_kmeans
 from kerbside.streaming.runs import StreamRun, finish, stop_after_first_batch
+from kerbside.workspace import local_frame
 from tests.support import (
     NOON,
     TWO_CENTERS,
@@ -54,7 +59,7 @@ class Rig:
         self.run = StreamRun(f"{work}/checkpoint")
 
     def feed_with_a_crash(self, start, deliveries=None):
-        """Three deliveries with a restart each; the second batch is written, forgotten and redone."""
+        """Three deliveries, each with a restart; the second is written, forgotten and redone."""
         for number in deliveries or replay(self.data.records(), self.topic, 3):
             finish(start())
             if number == 2:
@@ -109,7 +114,8 @@ def test_a_failure_between_quarantine_and_table_doubles_neither(spark, rig, tmp_
         finish(enrichment.start_enrichment(*arguments))
     finish(enrichment.start_enrichment(*arguments))
     rig.expect(load_trips(spark, table.path), streams.UPSERTED_TRIPS_SQL)
-    rig.expect(enrichment.message_quarantine(spark, f"{tmp_path}/bad").read(), streams.BAD_MESSAGES_SQL)
+    quarantine = enrichment.message_quarantine(spark, f"{tmp_path}/bad")
+    rig.expect(quarantine.read(), streams.BAD_MESSAGES_SQL)
 
 
 def test_enrichment_needs_its_table_caps_its_batches_and_counts_them(spark, rig, tmp_path):
@@ -122,9 +128,11 @@ def test_enrichment_needs_its_table_caps_its_batches_and_counts_them(spark, rig,
 
     trip_table(spark, rig.output).create()
     finish(query := enrichment.start_enrichment(*arguments))
-    counts = pd.DataFrame(batch.observedMetrics["messages"].asDict() for batch in query.recentProgress)
+    observed = (batch.observedMetrics["messages"] for batch in query.recentProgress)
+    counts = pd.DataFrame(metrics.asDict() for metrics in observed)
     assert len(counts) == 2 and counts.records.max() <= 4
-    assert counts.sum()[["records", "valid", "unreadable_times", "bad_range"]].tolist() == [5, 3, 1, 1]
+    totals = counts.sum()[["records", "valid", "unreadable_times", "bad_range"]]
+    assert totals.tolist() == [5, 3, 1, 1]
 
 
 def test_a_stopped_stream_resumes_without_rereading_and_a_new_one_starts_over(spark, rig, tmp_path):
@@ -158,31 +166,33 @@ def test_a_batch_cut_off_before_its_commit_is_written_once(spark, rig):
 
 
 def test_validation_passes_on_or_quarantines_every_record_once(spark, rig):
-    rig.feed_with_a_crash(lambda: enrichment.start_validation(spark, rig.topic, rig.output, rig.run))
+    arguments = spark, rig.topic, rig.output, rig.run
+    rig.feed_with_a_crash(lambda: enrichment.start_validation(*arguments))
     output = enrichment.validated_output(rig.output)
     rig.expect(output.accepted(spark), PARSED_MESSAGES_SQL)
     rig.expect(output.quarantined(spark), streams.BAD_MESSAGES_SQL)
 
 
 def test_a_model_can_be_added_to_the_schedule_at_a_restart(spark, rig):
-    old = enrichment.ScheduledModel("centers", rig.model_folder)
-    new = enrichment.ScheduledModel(
+    old = ScheduledModel("centers", rig.model_folder)
+    new = ScheduledModel(
         "fine_centers", rig.data.path("fine_centers"), streams.FINE_MODEL_FROM, padded_keys=True
     )
     early = "msg_timestamp < TIMESTAMP_NTZ '2025-03-23 23:59:59.999'"
     for schedule, due in (([old], early), ([old, new], f"NOT {early}")):
         rig.topic.publish(rig.data.records().where(due))
-        finish(enrichment.start_scheduled_enrichment(spark, rig.topic, schedule, rig.output, rig.run))
-    trips = enrichment.scheduled_output(spark, rig.output).read()
-    rig.expect(trips.select(*POSITION.names, "model", "_id", *CENTER.names), streams.SWITCHED_MODEL_SQL)
+        finish(start_scheduled_enrichment(spark, rig.topic, schedule, rig.output, rig.run))
+    trips = scheduled_output(spark, rig.output).read()
+    labels = trips.select(*POSITION.names, "model", "_id", *CENTER.names)
+    rig.expect(labels, streams.SWITCHED_MODEL_SQL)
     with pytest.raises(ValueError, match="starting time"):
-        enrichment.start_scheduled_enrichment(spark, rig.topic, [new, old], rig.output, rig.run)
+        start_scheduled_enrichment(spark, rig.topic, [new, old], rig.output, rig.run)
 
 
 @pytest.mark.parametrize("folder", ["small_folder", "awkward_folder"], indirect=True)
 def test_the_tail_delivers_every_record_as_text(spark, folder):
     records = pd.read_parquet(f"{folder}/topic_records.parquet")
-    texts = [None if value is None else value.decode(errors="replace") for value in records.msg_value]
+    texts = [None if raw is None else raw.decode(errors="replace") for raw in records.msg_value]
     expected = sorted(zip(records.msg_partition, records.msg_offset, texts))
     assert sorted(map(tuple, streams.tail_topic(spark, folder).collect())) == expected
 
@@ -246,7 +256,8 @@ def test_a_late_message_never_replaces_a_newer_pickup(spark, rig):
 def test_busiest_clusters_do_not_depend_on_arrival_order(spark, rig):
     arguments = rig.data.model(), rig.output, rig.run
     rig.feed_with_a_crash(
-        lambda: summaries.start_busiest_cluster(rig.pickup_stream(), *arguments), rig.shuffled_pickups()
+        lambda: summaries.start_busiest_cluster(rig.pickup_stream(), *arguments),
+        rig.shuffled_pickups(),
     )
     leaders = summaries.busiest_cluster_table(spark, rig.output).read()
     rig.expect(leaders, stream_summaries.BUSIEST_CLUSTERS_SQL)
@@ -254,7 +265,8 @@ def test_busiest_clusters_do_not_depend_on_arrival_order(spark, rig):
 
 def test_sessions_do_not_depend_on_arrival_order(spark, rig):
     rig.feed_with_a_crash(
-        lambda: start_base_sessions(rig.pickup_stream(), rig.output, rig.run), rig.shuffled_pickups()
+        lambda: start_base_sessions(rig.pickup_stream(), rig.output, rig.run),
+        rig.shuffled_pickups(),
     )
     rig.expect(sessions_table(spark, rig.output).read(), stream_summaries.BASE_SESSIONS_SQL)
 
@@ -276,7 +288,8 @@ def test_an_alert_is_withdrawn_when_other_clusters_catch_up(spark, rig):
 
     def alerts_after(values, first_offset):
         rig.topic.publish(records_of(spark, values, first_offset))
-        finish(summaries.start_surge_alerts(spark, rig.topic, history, TWO_CENTERS, rig.output, rig.run))
+        arguments = spark, rig.topic, history, TWO_CENTERS, rig.output, rig.run
+        finish(summaries.start_surge_alerts(*arguments))
         return list(map(tuple, summaries.surge_alerts_table(spark, rig.output).read().collect()))
 
     assert alerts_after([message(40)] * 3, 0) == [(0, NOON, 3, 3, 0.25)]
@@ -349,5 +362,5 @@ def test_only_new_files_are_ingested_after_a_restart(spark, rig, tmp_path):
         ("a.csv", NOON.date(), 0): 1,
         ("a.csv", None, 1): 1,
     }
-    assert bag(output.quarantined(spark)) == {(str(NOON), "north", "-74", "Z1", "b.csv"): 1}
+    assert bag(output.quarantined(spark)) == {("b.csv", str(NOON), "north", "-74", "Z1"): 1}
     assert (tmp_path / "output" / "outcome=accepted" / "pickup_date=2025-03-17").is_dir()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC
 from pathlib import Path
 
 import pytest
@@ -118,6 +118,7 @@ def test_batches_from_a_broker_are_capped(spark, connector, tmp_path, cap, expec
 def test_the_live_table_takes_smaller_batches_from_a_broker(spark, connector, tmp_path):
     save_model(spark, TWO_CENTERS, f"{tmp_path}/model")
     run = StreamRun(f"{tmp_path}/checkpoint", "100 milliseconds")
-    with start_live_table(spark, TOPIC, f"{tmp_path}/model", "live", f"{tmp_path}/rows", run) as table:
+    arguments = spark, TOPIC, f"{tmp_path}/model", "live", f"{tmp_path}/rows", run
+    with start_live_table(*arguments) as table:
         table.catch_up()
         assert [trip._id for trip in table.preview()] == ["0_100"]

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from kerbside.jobs.upkeep import REJECTED_ROW, backfill, expire, relabel
+from kerbside.jobs.upkeep import backfill, expire, relabel
+from kerbside.operators.lines import parse_lines
 from kerbside.plans import table_upkeep
 from kerbside.plans.table_upkeep import RETAINED_FROM
-from kerbside.schemas import TRIP
-from kerbside.sources.commits import BatchLog
+from kerbside.schemas import REJECTED_ROW, TRIP
 from kerbside.sources.dataset import Dataset
+from kerbside.sources.folders import BatchLog
 from kerbside.sources.keyed_table import KeyedTable
-from kerbside.sources.pickup_files import parse_lines
 from kerbside.sources.trip_table import load_trips, trip_table
 from tests.support import assert_same_rows, run_sql
 
@@ -39,7 +39,8 @@ def test_a_backfill_inserts_exactly_the_surplus(spark, folder):
     inserted = table_upkeep.backfill_files_into_table(spark, folder)
     expected = run_sql(folder, table_upkeep.BACKFILLED_TRIPS_WITHOUT_KEYS_SQL)
     assert_same_rows(inserted.drop("_id"), expected)
-    assert inserted.where("startswith(_id, concat(cid, '_'))").dropDuplicates(["_id"]).count() == len(expected)
+    well_formed = inserted.where("startswith(_id, concat(cid, '_'))")
+    assert well_formed.dropDuplicates(["_id"]).count() == len(expected)
 
 
 def test_a_backfill_keeps_old_rows_quarantines_and_adds_nothing_twice(spark, data, table, tmp_path):
@@ -47,7 +48,8 @@ def test_a_backfill_keeps_old_rows_quarantines_and_adds_nothing_twice(spark, dat
     inserted = backfill(table, rows, data.model(), quarantine)
     assert_same_rows(load_trips(spark, table.path), data.trips().union(inserted).toArrow())
     candidates = rows.where("dt IS NOT NULL AND abs(lat) <= 90 AND abs(lon) <= 180")
-    assert BatchLog(spark, quarantine, REJECTED_ROW).read().count() == rows.count() - candidates.count()
+    quarantined = BatchLog(spark, quarantine, REJECTED_ROW).read()
+    assert quarantined.count() == rows.count() - candidates.count()
     assert backfill(table, rows, data.model(), quarantine).isEmpty()
 
 
