@@ -20,7 +20,11 @@ REPORT_AREA = {"south": 40.699, "north": 40.720, "west": -74.747, "east": -73.96
 
 
 def assign_nearest_center(spark: SparkSession, folder: str) -> DataFrame:
-    """Every pickup with its nearest cluster and centre, under a saved and reloaded model."""
+    """Every pickup with its nearest cluster and centre, under a saved and reloaded model.
+
+    No row is lost: a pickup whose location is missing or off the globe keeps its time and base, and
+    has nulls elsewhere. The centres are left in the view ``model_centers``.
+    """
     data, model_folder = Dataset(spark, folder), scratch_folder(spark, "model")
     save_model(spark, data.model(), model_folder)
     return score_pickups(data.pickups(), model_folder)
@@ -34,7 +38,11 @@ SELECT dt, base FROM pickups WHERE ({ON_GLOBE}) IS NOT TRUE
 
 
 def label_and_summarize_pickups(spark: SparkSession, folder: str) -> DataFrame:
-    """Pickups by cluster, by cluster and base, by hour and cluster, and by hour; busiest first."""
+    """Pickups by cluster, by cluster and base, by hour and cluster, and by hour; busiest first.
+
+    ``report`` says which of the four a row belongs to, and each adds up to the usable pickups. The
+    labelled rows are left in the view ``labelled_pickups`` for further questions.
+    """
     data = Dataset(spark, folder)
     return summarize_pickups(data.pickups(), data.path("centers"))
 
@@ -50,7 +58,11 @@ UNION ALL SELECT 'hour', NULL, NULL, hr, count(*) FROM labelled GROUP BY hr
 
 
 def export_labelled_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the labelled pickups as JSON in time order, and read the export back."""
+    """Export the labelled pickups as JSON in time order, and read the export back.
+
+    The export is for tools outside the cluster. Times and coordinates keep all their digits, and an
+    empty base stays apart from a missing one.
+    """
     data, export = Dataset(spark, folder), f"{scratch_folder(spark, 'export')}/json"
     export_json(label(data.pickups(), data.model()), export)
     return read_json_export(spark, export)
@@ -78,12 +90,18 @@ SELECT * FROM pickups WHERE lat > 40.699 AND lat < 40.720 AND lon > -74.747 AND
 
 
 def split_train_test(spark: SparkSession, folder: str) -> DataFrame:
-    """The usable pickups, split reproducibly at random into 70% training and 30% test rows."""
+    """The usable pickups, split reproducibly at random into 70% training and 30% test rows.
+
+    Every row comes back with its ``side``. Repeated rows are drawn one by one.
+    """
     return split_sides(with_archive_draw(usable(Dataset(spark, folder).pickups())))
 
 
 def sample_pickups_per_cluster(spark: SparkSession, folder: str) -> DataFrame:
-    """500 pickups drawn uniformly from every cluster, few enough to plot on a map."""
+    """500 pickups drawn uniformly from every cluster, few enough to plot on a map.
+
+    Equal sizes keep small clusters visible beside large ones. The seed is fixed.
+    """
     data = Dataset(spark, folder)
     drawn = label(with_archive_draw(data.pickups()), data.model())
     return sample_per_cluster(drawn.select(*LABELLED_PICKUP.names, "draw"))

@@ -19,7 +19,10 @@ FORECAST_FROM = datetime(2025, 3, 24)
 
 
 def leading_bases_per_cluster(spark: SparkSession, folder: str) -> DataFrame:
-    """The five bases that serve each cluster most, and how much more there than citywide."""
+    """The five bases that serve each cluster most, and how much more there than citywide.
+
+    A ``lift`` of 2 means that the base has twice the share in this cluster that it has overall.
+    """
     data = Dataset(spark, folder)
     return leading_bases(label(data.pickups(), data.model()))
 
@@ -35,7 +38,10 @@ QUALIFY place <= 5
 
 
 def weekday_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Every cluster's weekly demand, hour by hour, for planning shifts."""
+    """Every cluster's weekly demand, hour by hour, for planning shifts.
+
+    Each centre has all 168 hours, idle ones too, and ``share`` is of its own pickups.
+    """
     data = Dataset(spark, folder)
     model = data.model()
     return weekly_profile(label(data.pickups(), model), model)
@@ -54,7 +60,10 @@ GROUP BY 1, 2, 3
 
 
 def daily_cluster_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Each cluster's daily pickups, with a seven-day total and the ratio to the week before."""
+    """Each cluster's daily pickups, with a seven-day total and the ratio to the week before.
+
+    Days without pickups have no row but count as 0 in the figures of later days.
+    """
     data = Dataset(spark, folder)
     return daily_trend(label(data.pickups(), data.model()))
 
@@ -72,7 +81,11 @@ GROUP BY 1, 2, 3
 
 
 def hourly_surges(spark: SparkSession, folder: str) -> DataFrame:
-    """The hours in which a cluster had at least twice the pickups of the four weeks before."""
+    """The hours in which a cluster had at least twice the pickups of the four weeks before.
+
+    ``usual`` is the mean of the same hour in those weeks. Hours with fewer than five pickups are
+    too noisy to report.
+    """
     data = Dataset(spark, folder)
     return surges(label(data.pickups(), data.model()), SURGES_FROM)
 
@@ -91,12 +104,19 @@ HAVING h.pickups >= 2 * usual
 
 
 def forecast_hourly_demand(spark: SparkSession, folder: str) -> DataFrame:
-    """A week's predicted pickups per cluster and hour, beside the actual and last week's counts."""
+    """A week's predicted pickups per cluster and hour, beside the actual and last week's counts.
+
+    The forecast learns only from before that week, so ``actual`` is a fair test of it, and
+    ``baseline``, a plain repeat of the previous week, is what it has to beat.
+    """
     data = Dataset(spark, folder)
     return forecast_week(data.pickups(), data.model(), FORECAST_FROM)
 
 
 def segment_bases_by_territory(spark: SparkSession, folder: str) -> DataFrame:
-    """Five segments of bases whose pickups spread over the clusters in a similar way."""
+    """Five segments of bases whose pickups spread over the clusters in a similar way.
+
+    Bases with fewer than 20 pickups have too rough a profile and are left out.
+    """
     data = Dataset(spark, folder)
     return segment_bases(data.pickups(), data.model())

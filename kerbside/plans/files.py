@@ -18,7 +18,11 @@ from kerbside.workspace import scratch_folder
 
 
 def read_pickup_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The archived lines, read as headed CSV files; a damaged field is null and its row stays."""
+    """The archived lines, read as headed CSV files; a damaged field is null and its row stays.
+
+    Headers and blank lines give no row. Coordinates are not checked for range here, so that later
+    steps can tell unreadable numbers from impossible ones.
+    """
     files = repack_files(Dataset(spark, folder).lines(), f"{scratch_folder(spark, 'files')}/csv")
     return files.pickups(spark)
 
@@ -27,7 +31,10 @@ FILE_PICKUPS_SQL = f"SELECT dt, lat, lon, base FROM {FILE_ROWS}"
 
 
 def file_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per file, the rows with a bad time, a bad location or no base, to check before training."""
+    """Per file, the rows with a bad time, a bad location or no base, to check before training.
+
+    A row can count under several faults. ``first_dt`` and ``last_dt`` give away wrong clocks.
+    """
     return file_quality(Dataset(spark, folder).lines())
 
 
@@ -46,14 +53,22 @@ GROUP BY file_name
 
 
 def publish_files_to_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish every line but the headers with a reverse timestamp, and read the topic back."""
+    """Publish every line but the headers with a reverse timestamp, and read the topic back.
+
+    Lines are sent as they are, sound or not; judging them is the consumer's business. Each row of
+    the result is a message, cut into the line, ``body``, and its stamp, ``rdt``.
+    """
     topic = FolderTopic(f"{scratch_folder(spark, 'publish')}/pickups")
     publish_lines(Dataset(spark, folder).lines(), topic)
     return unstamp(topic.read(spark))
 
 
 def reconcile_files_with_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """Per file, the lines that reached the topic never, too seldom or too often."""
+    """Per file, the lines that reached the topic never, too seldom or too often.
+
+    Messages don't name their file, so a line is judged by its text: how often all files hold it
+    against how often the topic does.
+    """
     data = Dataset(spark, folder)
     return files_against_topic(data.lines(), data.records())
 
@@ -79,7 +94,11 @@ GROUP BY file_name
 
 
 def stream_ingest_new_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Deliver the archived files to a watched folder, ingest them and count the resulting table."""
+    """Deliver the archived files to a watched folder, ingest them and count the resulting table.
+
+    The table is partitioned by pickup date. The result has a row per date and cluster, with its
+    pickups and the number of files that brought them; many files mean many stragglers.
+    """
     data, work = Dataset(spark, folder), scratch_folder(spark, "ingest")
     files = restore_files(data.lines(), f"{work}/inbox")
     run = StreamRun(f"{work}/checkpoint")

@@ -12,7 +12,10 @@ from kerbside.sources.dataset import Dataset
 
 
 def pickup_density_tiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Pickups and bases on map grids at three zoom levels, for a heat map."""
+    """Pickups and bases on map grids at three zoom levels, for a heat map.
+
+    Cells are a tenth, a hundredth and a thousandth of a degree wide; empty ones have no row.
+    """
     return density_tiles(Dataset(spark, folder).pickups())
 
 
@@ -26,7 +29,11 @@ GROUP BY ALL
 
 
 def density_hotspots(spark: SparkSession, folder: str) -> DataFrame:
-    """Hotspots of any shape, as chains of dense grid cells, without a number of clusters."""
+    """Hotspots of any shape, as chains of dense grid cells, without a number of clusters.
+
+    There is a row per dense cell, a five-hundredth of a degree wide, with the name and the total of
+    its hotspot.
+    """
     return hotspots(Dataset(spark, folder).pickups())
 
 
@@ -51,7 +58,10 @@ GROUP BY 1, 2, 3
 
 
 def nearby_pickups_by_cluster(spark: SparkSession, folder: str) -> DataFrame:
-    """Per cluster and hour, the pickups that had another within 100 metres and two minutes."""
+    """Per cluster and hour, the pickups that had another within 100 metres and two minutes.
+
+    Those are the rides that could have been shared. The other pickup may be in any cluster.
+    """
     data = Dataset(spark, folder)
     return accompanied_by_cluster(data.pickups(), data.model())
 
@@ -72,6 +82,10 @@ GROUP BY 1, 2
 
 
 def cluster_geometric_medians(spark: SparkSession, folder: str) -> DataFrame:
-    """Each cluster's best waiting point: the place with the least mean distance to its pickups."""
+    """Each cluster's best waiting point: the place with the least mean distance to its pickups.
+
+    Unlike a k-means centre it is hardly pulled by a few far-off pickups. ``mean_distance`` is in
+    degrees and is proven to be within 0.05% of the least possible.
+    """
     data = Dataset(spark, folder)
     return geometric_medians(data.pickups(), data.model())

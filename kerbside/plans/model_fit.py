@@ -18,7 +18,10 @@ from kerbside.sources.dataset import Dataset
 
 
 def assign_fine_zones(spark: SparkSession, folder: str) -> DataFrame:
-    """The load and cost of every zone of the model with a thousand centres."""
+    """The load and cost of every zone of the model with a thousand centres.
+
+    ``cost`` is the summed squared distance in degrees. A zone that attracts nothing shows zeros.
+    """
     data = Dataset(spark, folder)
     return fit.center_loads(data.pickups(), data.fine_model())
 
@@ -45,7 +48,11 @@ GROUP BY cid
 
 
 def cluster_silhouette(spark: SparkSession, folder: str) -> DataFrame:
-    """How cleanly the model separates the pickups, cluster by cluster, over all rows."""
+    """How cleanly the model separates the pickups, cluster by cluster, over all rows.
+
+    A score near 1 means that a cluster's pickups are far nearer to each other than to any other
+    cluster's; near 0, that the border could as well be elsewhere.
+    """
     data = Dataset(spark, folder)
     return fit.silhouettes(data.pickups(), data.model())
 
@@ -65,7 +72,10 @@ QUALIFY place <= 20
 
 
 def model_transition_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many stored trips of each old cluster fall into each cluster of the model in use."""
+    """How many stored trips of each old cluster fall into each cluster of the model in use.
+
+    It shows what relabelling the table would change. The shares of an old cluster add up to 1.
+    """
     data = Dataset(spark, folder)
     return fit.transitions(data.trips(), data.model())
 
@@ -80,7 +90,11 @@ GROUP BY 1, 2
 
 
 def weekly_cluster_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """How each cluster's share and mean location move week by week: when to retrain."""
+    """How each cluster's share and mean location move week by week: when to retrain.
+
+    ``share_ratio`` compares the week's share with the cluster's share over all weeks, and ``shift``
+    is how far, in degrees, the week's mean location lies from the centre.
+    """
     data = Dataset(spark, folder)
     return fit.weekly_drift(data.pickups(), data.model())
 

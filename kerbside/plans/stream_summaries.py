@@ -44,7 +44,10 @@ GROUP BY cid, window_start
 
 
 def stream_latest_pickup_per_base(spark: SparkSession, folder: str) -> DataFrame:
-    """One current row per base: its latest pickup, that pickup's cluster and a running count."""
+    """One current row per base: its latest pickup, that pickup's cluster and a running count.
+
+    Latest means by pickup time, so a message that arrives late never displaces a newer pickup.
+    """
     data, (table, run) = Dataset(spark, folder), _table_and_run(spark, "latest")
     finish(summaries.start_latest_pickups(spark, data.topic(), data.model(), table, run))
     return summaries.latest_pickups_table(spark, table).read()
@@ -60,7 +63,10 @@ QUALIFY row_number() OVER (
 
 
 def stream_sliding_busiest_cluster(spark: SparkSession, folder: str) -> DataFrame:
-    """For every ten minutes, the cluster with the most pickups in the last half hour."""
+    """For every ten minutes, the cluster with the most pickups in the last half hour.
+
+    ``pickups`` is that cluster's count and ``all_pickups`` the whole city's. Late rows count.
+    """
     data, (table, run) = Dataset(spark, folder), _table_and_run(spark, "busiest")
     finish(summaries.start_busiest_cluster(data.pickup_stream(), data.model(), table, run))
     return summaries.busiest_cluster_table(spark, table).read()
@@ -78,7 +84,11 @@ QUALIFY row_number() OVER (PARTITION BY window_start ORDER BY pickups DESC, cid)
 
 
 def stream_surge_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """The hours in which a cluster's share of the topic is over twice its usual share."""
+    """The hours in which a cluster's share of the topic is over twice its usual share.
+
+    The usual share is that of the archive at the same hour of the day. An alert needs three
+    pickups, and is withdrawn if later messages for its hour refute it.
+    """
     data, (table, run) = Dataset(spark, folder), _table_and_run(spark, "alerts")
     history = data.pickups().where(F.col("dt") < clock_time(HISTORY_UNTIL))
     finish(summaries.start_surge_alerts(spark, data.topic(), history, data.model(), table, run))
@@ -104,7 +114,11 @@ WHERE pickups >= 3 AND pickups / all_pickups > 2 * usual_share
 
 
 def stream_base_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Each base's stretches of activity without a pause of over 30 minutes."""
+    """Each base's stretches of activity without a pause of over 30 minutes.
+
+    Sessions show shifts, and the holes between them outages of a base's feed. A late pickup can
+    join two sessions into one.
+    """
     table, run = _table_and_run(spark, "sessions")
     finish(start_base_sessions(Dataset(spark, folder).pickup_stream(), table, run))
     return sessions_table(spark, table).read()
@@ -122,7 +136,11 @@ GROUP BY base, stretch
 
 
 def stream_online_kmeans(spark: SparkSession, folder: str) -> DataFrame:
-    """The saved centres after following the topic in three batches, halving the past each time."""
+    """The saved centres after following the topic in three batches, halving the past each time.
+
+    ``weight`` is the demand that a centre still remembers, ``pickups`` all that it was given, and
+    ``shift`` how far it has moved, in degrees.
+    """
     data, (table, run) = Dataset(spark, folder), _table_and_run(spark, "online")
     model, topic = data.model(), FolderTopic(f"{scratch_folder(spark, 'topic')}/pickups")
     for _ in replay(data.records(), topic, 3):

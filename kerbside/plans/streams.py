@@ -28,7 +28,10 @@ FINE_MODEL_FROM = datetime(2025, 3, 24)
 
 
 def tail_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """Every message from the earliest offset on, as text, to see what was published."""
+    """Every message from the earliest offset on, as text, to see what was published.
+
+    Nothing is parsed or left out. Bytes that are not UTF-8 show as the replacement character.
+    """
     work = scratch_folder(spark, "tail")
     run = StreamRun(f"{work}/checkpoint")
     finish(relays.start_tail(spark, Dataset(spark, folder).topic(), f"{work}/text", run))
@@ -36,7 +39,11 @@ def tail_topic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_stream_to_table(spark: SparkSession, folder: str) -> DataFrame:
-    """A copy of the trip table after the whole topic has been enriched and upserted into it."""
+    """A copy of the trip table after the whole topic has been enriched and upserted into it.
+
+    This is the main stream. Of the messages with one key the one sent last wins, so restarts and
+    replays leave the same table. Invalid messages are quarantined.
+    """
     data, work = Dataset(spark, folder), scratch_folder(spark, "enrich")
     table = data.writable_trips(f"{work}/trips")
     paths = data.path("centers"), table.path, f"{work}/quarantine"
@@ -58,7 +65,11 @@ SELECT * FROM stored_trips ANTI JOIN latest USING (_id)
 
 
 def query_table_while_streaming(spark: SparkSession, folder: str) -> DataFrame:
-    """The table's standing reports, run from another session as the stream stores the topic."""
+    """The table's standing reports, run from another session as the stream stores the topic.
+
+    The topic arrives in two deliveries. ``deliveries`` says how many of them a report saw; it never
+    sees part of a batch, so its totals always agree with each other.
+    """
     data, work = Dataset(spark, folder), scratch_folder(spark, "concurrent")
     table = data.writable_trips(f"{work}/trips")
     topic = FolderTopic(f"{work}/pickups").create(spark)
@@ -70,7 +81,11 @@ def query_table_while_streaming(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resume_stream_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """Stop the enrichment after one batch, restart it, and account for every record once."""
+    """Stop the enrichment after one batch, restart it, and account for every record once.
+
+    The topic is first republished in segments, so that the stream has somewhere to stop. The result
+    counts what the output holds per partition and cluster, with null for the quarantine.
+    """
     data, work = Dataset(spark, folder), scratch_folder(spark, "resume")
     half = max(1, data.records().count() // 2)
     topic = FolderTopic(f"{work}/pickups", segment_records=min(1 + half // 8, 1_000_000))
@@ -93,7 +108,11 @@ GROUP BY ALL
 
 
 def stream_quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The malformed messages that a stream diverted, with a reason and their raw bytes."""
+    """The malformed messages that a stream diverted, with a reason and their raw bytes.
+
+    The reasons are ``empty``, ``encoding``, ``fields``, ``number`` and ``range``. Valid messages go
+    on to an output of their own, so one bad sender cannot stop the stream.
+    """
     work = scratch_folder(spark, "validate")
     run = StreamRun(f"{work}/checkpoint")
     finish(enrichment.start_validation(spark, Dataset(spark, folder).topic(), f"{work}/out", run))
@@ -106,7 +125,11 @@ SELECT msg_partition, msg_offset, reason, msg_value FROM {RECORDS} WHERE reason
 
 
 def stream_switch_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The topic enriched across a restart and a switch to the fine model with padded keys."""
+    """The topic enriched across a restart and a switch to the fine model with padded keys.
+
+    The stream first runs with the model in use, and is restarted on the same checkpoint with the
+    fine model added. Each row names the model that labelled it.
+    """
     data, work = Dataset(spark, folder), scratch_folder(spark, "switch")
     schedule = [
         model_switch.ScheduledModel("centers", data.path("centers")),
@@ -140,7 +163,10 @@ WHERE msg_timestamp >= '2025-03-24'
 
 
 def live_table_dashboard(spark: SparkSession, folder: str) -> DataFrame:
-    """The dashboard's five panels, from the live table ``live_trips`` once it has caught up."""
+    """The dashboard's five panels, from the live table ``live_trips`` once it has caught up.
+
+    The table takes every valid message, resent ones too. ``report`` names a row's panel.
+    """
     data, work = Dataset(spark, folder), scratch_folder(spark, "live")
     run = StreamRun(f"{work}/checkpoint", interval="200 milliseconds")
     source = data.topic(), data.path("centers")
@@ -175,7 +201,10 @@ BASE_LATITUDES_SQL = f"SELECT base AS out_key, lat::TEXT AS out_value FROM {MESS
 
 
 def stream_enriched_json_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """A second topic with each message as an enriched JSON trip, parsed back."""
+    """A second topic with each message as an enriched JSON trip, parsed back.
+
+    Consumers of that topic get clusters without needing the model. Equal keys are not merged.
+    """
     data, work = Dataset(spark, folder), scratch_folder(spark, "json")
     target, run = FolderTopic(f"{work}/trips"), StreamRun(f"{work}/checkpoint")
     finish(relays.start_json_relay(spark, data.path("centers"), data.topic(), target, run))
@@ -186,7 +215,10 @@ ENRICHED_MESSAGES_SQL = f"SELECT _id, dt, lat, lon, base, cid, clat, clon FROM {
 
 
 def stream_drop_resent_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each valid message once, although senders resend some."""
+    """Each valid message once, although senders resend some.
+
+    Only messages that are equal byte for byte are copies, however far apart they arrive.
+    """
     work = scratch_folder(spark, "unique")
     run = StreamRun(f"{work}/checkpoint")
     finish(relays.start_deduplication(spark, Dataset(spark, folder).topic(), f"{work}/out", run))
@@ -197,7 +229,11 @@ UNIQUE_MESSAGES_SQL = f"SELECT DISTINCT ON (msg_value) dt, lat, lon, base, rdt F
 
 
 def stream_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    """The messages that arrived over an hour behind their partition's newest pickup."""
+    """The messages that arrived over an hour behind their partition's newest pickup.
+
+    They are what a stream would lose by closing its windows after an hour. ``behind_seconds`` tells
+    how long it would have had to wait.
+    """
     work = scratch_folder(spark, "late")
     run = StreamRun(f"{work}/checkpoint")
     finish(start_late_arrivals(spark, Dataset(spark, folder).topic(), f"{work}/late", run))

@@ -43,7 +43,11 @@ SELECT * FROM stored_trips WHERE base = 'Z004170' AND _id LIKE '9%' ORDER BY _id
 
 
 def scan_key_range_by_send_time(spark: SparkSession, folder: str) -> DataFrame:
-    """Cluster 0's trips sent in the week from 3 March 2025, read as a range of row keys."""
+    """Cluster 0's trips sent in the week from 3 March 2025, read as a range of row keys.
+
+    Only the key counts, not the pickup time or the cluster column, so a table in key order skips
+    all other files.
+    """
     trips = Dataset(spark, folder).trips()
     return sent_between(trips, 0, datetime(2025, 3, 3), datetime(2025, 3, 10))
 
@@ -56,7 +60,10 @@ WHERE starts_with(_id, '0_') AND sent_at >= '2025-03-03' AND sent_at < '2025-03-
 
 
 def newest_trips_per_cluster(spark: SparkSession, folder: str) -> DataFrame:
-    """Every cluster's ten most recently sent trips."""
+    """Every cluster's ten most recently sent trips.
+
+    The send time is decoded from the row key; trips with keys of another form are left out.
+    """
     return newest_per_cluster(Dataset(spark, folder).trips())
 
 
@@ -70,7 +77,10 @@ QUALIFY place <= 10
 
 
 def ingest_delay_by_base(spark: SparkSession, folder: str) -> DataFrame:
-    """How long after the pickup each base reports, from the send time in the row keys."""
+    """How long after the pickup each base reports, from the send time in the row keys.
+
+    The median, 95th percentile and maximum are exact. ``late_trips`` took over an hour.
+    """
     return reporting_delays(Dataset(spark, folder).trips())
 
 

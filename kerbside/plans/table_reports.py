@@ -25,7 +25,11 @@ _BASE_CELLS = ", ".join(
 
 
 def report_stored_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """The standing questions: total, earliest counts, and the busiest clusters, hours and days."""
+    """The standing questions: total, earliest counts, and the busiest clusters, hours and days.
+
+    ``report`` names the question that a row answers. ``key_range_hours`` is about cluster 0 and
+    finds it by its keys. The table is left in the view ``trips``.
+    """
     return report_on_table(spark, Dataset(spark, folder).path("stored_trips")).counts
 
 
@@ -46,7 +50,10 @@ UNION ALL SELECT 'day_hour_cluster', NULL, dom, hr, cid, count(cid) FROM trips G
 
 
 def busiest_day_hour_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """The twenty combinations of day, hour and cluster with the most pickups."""
+    """The twenty combinations of day, hour and cluster with the most pickups.
+
+    ``dom`` is the day of the month, so the same day of different months is added up.
+    """
     return busiest_day_hours(Dataset(spark, folder).trips())
 
 
@@ -114,7 +121,11 @@ GROUP BY cid, window_start
 
 
 def demand_cube(spark: SparkSession, folder: str) -> DataFrame:
-    """Store counts by cluster, base and hour with all subtotals, and read the summary back."""
+    """Store counts by cluster, base and hour with all subtotals, and read the summary back.
+
+    Dashboards can answer from the summary without touching the trips. ``rolled_up`` tells which
+    columns a row sums over.
+    """
     return store_cube(Dataset(spark, folder).trips(), scratch_folder(spark, "cube"))
 
 

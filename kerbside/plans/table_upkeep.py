@@ -20,7 +20,11 @@ RETAINED_FROM = datetime(2025, 2, 17)
 
 
 def audit_stored_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored trips that break the key design or lack what the reports need, one row per fault."""
+    """Stored trips that break the key design or lack what the reports need, one row per fault.
+
+    The faults are ``key_form``, ``key_cluster``, ``unknown_cluster``, ``no_time``, ``sent_early``
+    and ``location``.
+    """
     data = Dataset(spark, folder)
     return trip_faults(data.trips(), data.model())
 
@@ -52,7 +56,11 @@ HAVING count(*) > 1
 
 
 def backfill_files_into_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the pickup files into the table, and return the trips that it did not hold yet."""
+    """Merge the pickup files into the table, and return the trips that it did not hold yet.
+
+    This repairs what the topic lost. Equal pickups are counted on both sides, so a ride that really
+    happened twice is stored twice, and running the job again adds nothing.
+    """
     data, work = Dataset(spark, folder), scratch_folder(spark, "backfill")
     table = data.writable_trips(f"{work}/trips")
     return backfill(table, parse_lines(data.lines()), data.model(), f"{work}/quarantine")
@@ -66,7 +74,11 @@ BACKFILLED_TRIPS_WITHOUT_KEYS_SQL = f"SELECT * FROM {nearest(_MISSING_PICKUPS)}"
 
 
 def relabel_stored_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """The table rewritten so that clusters, centres and keys follow the model now in use."""
+    """The table rewritten so that clusters, centres and keys follow the model now in use.
+
+    ``old_id`` is a trip's former key. Where two trips end up with one key, the one with the smaller
+    former key stays and the other is set aside.
+    """
     data, work = Dataset(spark, folder), scratch_folder(spark, "relabel")
     table = data.writable_trips(f"{work}/trips")
     relabel(table, data.model(), f"{work}/set_aside")
@@ -85,7 +97,11 @@ QUALIFY old_id = min(old_id) OVER (PARTITION BY _id)
 
 
 def expire_and_compact_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Move old trips to an archive, compact the rest, and account for both stores."""
+    """Move old trips to an archive, compact the rest, and account for both stores.
+
+    Trips without a time never expire. The result has a row per store and cluster, with the number
+    of trips and their first and last key.
+    """
     work = scratch_folder(spark, "expire")
     table = Dataset(spark, folder).writable_trips(f"{work}/trips")
     archive = trip_table(spark, f"{work}/archive")

@@ -13,7 +13,11 @@ from kerbside.sources.dataset import Dataset
 
 
 def parse_topic_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """The valid messages as typed columns. Also leaves ``parse_pickup`` registered for SQL."""
+    """The valid messages as typed columns. Also leaves ``parse_pickup`` registered for SQL.
+
+    Each row keeps its partition and offset, and a resent message appears again. What was left out,
+    and how many times were unreadable, is in :func:`topic_message_quality`.
+    """
     register_parser(spark)
     messages = parse_messages(Dataset(spark, folder).records())
     return messages.selectExpr(*POSITION.names, *MESSAGE.names)
@@ -59,7 +63,11 @@ GROUP BY msg_partition
 
 
 def key_collisions(spark: SparkSession, folder: str) -> DataFrame:
-    """Row keys claimed by different pickups, of which an upsert would silently keep only one."""
+    """Row keys claimed by different pickups, of which an upsert would silently keep only one.
+
+    That happens when two pickups of one cluster are sent in the same millisecond. ``trips`` counts
+    the different pickups under a key and ``records`` all its messages.
+    """
     data = Dataset(spark, folder)
     return colliding_keys(data.records(), data.model())
 
@@ -73,7 +81,11 @@ HAVING trips > 1
 
 
 def topic_offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """The offset ranges that the topic has lost and that streams pass over without failing."""
+    """The offset ranges that the topic has lost and that streams pass over without failing.
+
+    A row gives both ends of a gap and the send times of the records around it, which tell what
+    period has to be backfilled.
+    """
     return offset_gaps(Dataset(spark, folder).records())
 
 
@@ -91,7 +103,11 @@ QUALIFY lost > 0
 
 
 def reconcile_topic_with_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Per partition, the messages that are stored, stored differently, missing or invalid."""
+    """Per partition, the messages that are stored, stored differently, missing or invalid.
+
+    Messages are matched by their reverse timestamp alone, so the check holds across a change of
+    model. Each status comes with its range of offsets, from which a replay can start.
+    """
     data = Dataset(spark, folder)
     return topic_against_table(data.records(), data.trips())
 

@@ -31,7 +31,11 @@ HELD_OUT_FROM = datetime(2025, 3, 17)
 
 
 def train_cluster_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the training job on the pickup files; gives each new centre with its load and cost."""
+    """Run the training job on the pickup files; gives each new centre with its load and cost.
+
+    The job fits ten clusters to a random 70% of the rows, saves the model, and writes the unusable
+    rows, the bases, four summaries and all labelled pickups. Loads are over all usable rows.
+    """
     work = scratch_folder(spark, "training")
     files = repack_files(Dataset(spark, folder).lines(), f"{work}/csv")
     return train_from_files(spark, files, f"{work}/model", f"{work}/results").loads
@@ -44,24 +48,40 @@ def train_mllib_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def files_to_report_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
-    """Train on the files, publish them, store the enriched stream and count it per cluster."""
+    """Train on the files, publish them, store the enriched stream and count it per cluster.
+
+    Every sound line ends up as exactly one stored trip, so ``trips`` adds up to those lines; the
+    other lines are quarantined.
+    """
     return run_all_stages(Dataset(spark, folder).lines(), scratch_folder(spark, "runbook"))
 
 
 def refine_saved_centers(spark: SparkSession, folder: str) -> DataFrame:
-    """The saved centres after ten k-means iterations over the archive, under the same numbers."""
+    """The saved centres after ten k-means iterations over the archive, under the same numbers.
+
+    Nothing is random, so the same pickups always give the same model, and existing keys keep their
+    meaning. The refined model is saved.
+    """
     data = Dataset(spark, folder)
     return refine_model(data.pickups(), data.model(), scratch_folder(spark, "model")).drop("cost")
 
 
 def kmeans_convergence_trace(spark: SparkSession, folder: str) -> DataFrame:
-    """Every k-means iteration from the saved centres until they settle: how many a run needs."""
+    """Every k-means iteration from the saved centres until they settle: how many a run needs.
+
+    ``switched`` counts the pickups that changed cluster. The run has settled once no centre moves
+    over a ten-thousandth of a degree, and gives up after thirty iterations.
+    """
     data = Dataset(spark, folder)
     return kmeans.trace(kmeans.condense(data.pickups()), data.model())
 
 
 def refine_centers_per_base(spark: SparkSession, folder: str) -> DataFrame:
-    """Every sizeable base's own version of the model, adapted to its own pickups."""
+    """Every sizeable base's own version of the model, adapted to its own pickups.
+
+    Each base with 50 pickups or more gets ten iterations from the saved centres, and a row for
+    every centre.
+    """
     data = Dataset(spark, folder)
     return refine_per_group(data.pickups(), "base", data.model())
 
@@ -73,31 +93,49 @@ def refine_centers_per_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_clusters_into_subzones(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn and save five subzones inside every cluster; cluster numbers and keys stay valid."""
+    """Learn and save five subzones inside every cluster; cluster numbers and keys stay valid.
+
+    Dispatchers get finer areas without a rewrite of the table. A row is a subzone's centre, ``slat,
+    slon``, with its pickups and cost.
+    """
     data = Dataset(spark, folder)
     subzones = fit_subzones(data.pickups(), data.model())
     return Versions(spark, scratch_folder(spark, "subzones")).write(subzones)
 
 
 def choose_cluster_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Models with 5, 10, 20 and 40 centres, each measured on the held-out 30% as well."""
+    """Models with 5, 10, 20 and 40 centres, each measured on the held-out 30% as well.
+
+    There is a row per model and centre. Where the summed ``test_cost`` stops falling steeply, more
+    clusters no longer pay.
+    """
     return compare_cluster_counts(split_sides(with_archive_draw(Dataset(spark, folder).pickups())))
 
 
 def retrain_and_promote_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Retrain on older pickups, and replace a copy of the model only if recent ones fit better."""
+    """Retrain on older pickups, and replace a copy of the model only if recent ones fit better.
+
+    The result has the centres of the ``current`` model and of the ``candidate``, each with its load
+    on the held-out weeks, and marks the winner's as ``chosen``.
+    """
     data, model_folder = Dataset(spark, folder), scratch_folder(spark, "model")
     save_model(spark, data.model(), model_folder)
     return retrain_and_promote(data.pickups(), model_folder, HELD_OUT_FROM)
 
 
 def retrain_with_stable_numbers(spark: SparkSession, folder: str) -> DataFrame:
-    """Refit a copy of the model from scratch, numbered so that most pickups keep their cluster."""
+    """Refit a copy of the model from scratch, numbered so that most pickups keep their cluster.
+
+    ``kept_pickups`` are those of a new cluster that had the same number under the saved model.
+    """
     data, model_folder = Dataset(spark, folder), scratch_folder(spark, "model")
     save_model(spark, data.model(), model_folder)
     return retrain_keeping_numbers(data.pickups(), model_folder)
 
 
 def gaussian_mixture_zones(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten overlapping elliptical zones, which suit long streets and tight terminals alike."""
+    """Ten overlapping elliptical zones, which suit long streets and tight terminals alike.
+
+    A row is one normal distribution of the mixture: its share, mean and covariance in degrees.
+    """
     return fit_zones(kmeans.condense(Dataset(spark, folder).pickups()))
