@@ -37,6 +37,7 @@ def collision_losers(trips: DataFrame) -> DataFrame:
         .agg(F.min("old_id").alias("winner"), F.count("*").alias("claims"))
         .where(F.col("claims") > 1)
     )
+    # Null-safe equality gives both sides a shuffle of their own, so Spark can split a hot key.
     loses = F.equal_null("_id", "contested_id") & (F.col("old_id") != F.col("winner"))
     return trips.join(contested, loses, "semi")
 

@@ -26,6 +26,9 @@ log = logging.getLogger(__name__)
 # Messages sent from this time on are labelled by the model with many small zones.
 FINE_MODEL_FROM = datetime(2025, 3, 24)
 
+# Even a small topic is cut into enough segments for a batch to end near its middle.
+_SEGMENTS_PER_HALF = 8
+
 
 def tail_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Every message from the earliest offset on, as text, to see what was published.
@@ -88,7 +91,8 @@ def resume_stream_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """
     data, work = Dataset(spark, folder), scratch_folder(spark, "resume")
     half = max(1, data.records().count() // 2)
-    topic = FolderTopic(f"{work}/pickups", segment_records=min(1 + half // 8, 1_000_000))
+    segment_records = min(1 + half // _SEGMENTS_PER_HALF, FolderTopic.segment_records)
+    topic = FolderTopic(f"{work}/pickups", segment_records)
     topic.publish(data.records())
 
     paths = data.path("centers"), f"{work}/log"
@@ -236,7 +240,9 @@ def stream_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """
     work = scratch_folder(spark, "late")
     run = StreamRun(f"{work}/checkpoint")
-    finish(start_late_arrivals(spark, Dataset(spark, folder).topic(), f"{work}/late", run))
+    # A dump's files need not be in offset order, so they cannot be taken a few at a time.
+    topic = replace(Dataset(spark, folder).topic(), batch_bytes=None)
+    finish(start_late_arrivals(spark, topic, f"{work}/late", run))
     return late_output(spark, f"{work}/late").read()
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.jobs.reporting import publish_hourly_windows, report_on_table, store_cube
@@ -10,6 +12,8 @@ from kerbside.operators.reports import busiest_day_hours, pivot_by_base, pivot_b
 from kerbside.sources.dataset import Dataset
 from kerbside.workspace import scratch_folder
 
+log = logging.getLogger(__name__)
+
 # The bases that get a bar of their own in the chart.
 MAIN_BASES = ("Z004170", "Z004307", "Z004444", "Z004581", "Z004718")
 
@@ -30,7 +34,9 @@ def report_stored_trips(spark: SparkSession, folder: str) -> DataFrame:
     ``report`` names the question that a row answers. ``key_range_hours`` is about cluster 0 and
     finds it by its keys. The table is left in the view ``trips``.
     """
-    return report_on_table(spark, Dataset(spark, folder).path("stored_trips")).counts
+    report = report_on_table(spark, Dataset(spark, folder).path("stored_trips"))
+    log.info("first rows of the trip table: %s", report.preview.collect())
+    return report.counts
 
 
 TABLE_REPORTS_SQL = f"""

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.model import ClusterModel
 from kerbside.schemas import PICKUP, PICKUP_LINE
+from kerbside.sources.file_streams import stream_parquet
 from kerbside.sources.keyed_table import KeyedTable
 from kerbside.sources.model_store import load_model
-from kerbside.sources.topics import FolderTopic, stream_parquet
+from kerbside.sources.topics import FolderTopic
 from kerbside.sources.trip_table import load_trips, trip_table
 
 

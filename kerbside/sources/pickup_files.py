@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from kerbside.functions.general import quotient
 from kerbside.operators.lines import CSV_OPTIONS, data_lines, with_typed_fields
 from kerbside.schemas import PICKUP, PICKUP_FIELDS, TEXT, conform, schema_of
+from kerbside.sources.file_streams import limit_batches
 from kerbside.workspace import materialize
 
 HEADER = ",".join(PICKUP.names)
@@ -43,8 +44,7 @@ class PickupFiles:
 
     def stream(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
         """:meth:`read` for files as they arrive."""
-        reader = spark.readStream
-        return self._rows(reader.option("maxFilesPerTrigger", max_files) if max_files else reader)
+        return self._rows(limit_batches(spark.readStream, max_files))
 
     def lines(self, spark: SparkSession) -> DataFrame:
         """Every line, headers and blank ones too, in the shape of the line archive.

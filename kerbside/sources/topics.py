@@ -13,11 +13,11 @@ from urllib.parse import parse_qs, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from kerbside.functions.clock import epoch_millis, from_epoch_millis
 from kerbside.schemas import ENVELOPE, conform
 from kerbside.sources import filesystem
+from kerbside.sources.file_streams import FOLDER_BATCH_BYTES, stream_parquet
 
 # Records per micro-batch from a broker, unless the caller sets another cap.
 BROKER_BATCH_RECORDS = 1000
@@ -100,6 +100,7 @@ class FolderTopic:
 
     path: str
     segment_records: int = 1_000_000
+    batch_bytes: int | None = FOLDER_BATCH_BYTES
 
     @property
     def name(self) -> str:
@@ -116,9 +117,9 @@ class FolderTopic:
         return spark.read.schema(ENVELOPE).parquet(self.path)
 
     def stream(self, spark: SparkSession, max_records: int | None = None) -> DataFrame:
-        """Follow the topic from its first file; without a cap a batch takes all that is there."""
+        """Follow the topic from its first file, ``max_records`` or ``batch_bytes`` at a time."""
         max_files = max(1, max_records // self.segment_records) if max_records else None
-        return stream_parquet(spark, self.path, ENVELOPE, max_files)
+        return stream_parquet(spark, self.path, ENVELOPE, max_files, self.batch_bytes)
 
     def end(self, spark: SparkSession) -> TopicEnd:
         """The offset and the millisecond after the greatest ones in the folder."""
@@ -154,17 +155,3 @@ def open_topic(address: str) -> Topic:
     if not parts.netloc or not name:
         raise ValueError(f"expected kafka://host:port/topic, got {address}")
     return KafkaTopic(parts.netloc, name, parse_qs(parts.query).get("group", [None])[0])
-
-
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, max_files: int | None = None
-) -> DataFrame:
-    """Read a Parquet folder, or a single Parquet file, as a stream."""
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    if filesystem.is_file(spark, path):
-        # The file source takes folders and patterns only, so name the file by a pattern.
-        folder, name = posixpath.split(path)
-        path = posixpath.join(folder, f"{{{name}}}")
-    return reader.parquet(path)

@@ -15,15 +15,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from kerbside.sources.folders import BatchId
 from kerbside.workspace import is_local
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
 # State that grows with the data is kept off the heap, and only its changes are checkpointed.
 _LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 0.02
 
 _settings_lock = threading.Lock()
@@ -51,16 +49,23 @@ class StreamRun:
         name = self.name or f"{job}_{hashlib.sha256(self.checkpoint.encode()).hexdigest()[:8]}"
         writer = writer.queryName(name).option("checkpointLocation", self.checkpoint)
 
-        settings = dict(_LARGE_STATE) if large_state else {}
-        if is_local(spark):
-            # Stateful stages are never coalesced, and each partition pays for a store of its own.
-            configured = int(spark.conf.get(_SHUFFLE_PARTITIONS))
-            cores = spark.sparkContext.defaultParallelism
-            settings[_SHUFFLE_PARTITIONS] = str(min(configured, cores))
-        with _while_starting(spark, settings):
+        settings = _single_machine_settings(spark) if is_local(spark) else {}
+        with _while_starting(spark, settings | (_LARGE_STATE if large_state else {})):
             return writer.trigger(**trigger).start()
 
 
+def _single_machine_settings(spark: SparkSession) -> dict[str, str]:
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return {
+        # Stateful stages are never coalesced, and each partition pays for a store of its own.
+        "spark.sql.shuffle.partitions": str(min(partitions, spark.sparkContext.defaultParallelism)),
+        # On a local disk, the default manager starts several processes for each file it commits.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
+    }
+
+
 @contextmanager
 def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they can be put back right after."""

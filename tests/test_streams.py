@@ -16,9 +16,10 @@ from kerbside.plans import stream_summaries, streams
 from kerbside.plans.topic import PARSED_MESSAGES_SQL
 from kerbside.schemas import CENTER, PICKUP, POSITION, TRIP
 from kerbside.sources.dataset import Dataset
+from kerbside.sources.file_streams import stream_parquet
 from kerbside.sources.keyed_table import KeyedTable
 from kerbside.sources.pickup_files import PickupFiles
-from kerbside.sources.topics import FolderTopic, stream_parquet
+from kerbside.sources.topics import FolderTopic
 from kerbside.sources.trip_table import load_trips, trip_table
 from kerbside.streaming import enrichment, relays, summaries
 from kerbside.streaming.base_sessions import sessions_table, start_base_sessions
@@ -197,6 +198,13 @@ def test_the_tail_delivers_every_record_as_text(spark, folder):
     assert sorted(map(tuple, streams.tail_topic(spark, folder).collect())) == expected
 
 
+def test_a_long_backlog_is_worked_off_in_several_batches(spark, rig):
+    topic = replace(rig.data.topic(), batch_bytes=1)
+    finish(query := relays.start_tail(spark, topic, rig.output, rig.run))
+    sizes = [batch.numInputRows for batch in query.recentProgress]
+    assert len(sizes) == 2 and sum(sizes) == rig.data.records().count()
+
+
 def test_the_json_relay_survives_crashes(spark, rig):
     target = FolderTopic(rig.output)
     rig.feed_with_a_crash(
