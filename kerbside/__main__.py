@@ -1,3 +1,5 @@
+"""Runs the command line."""
+
 from kerbside.cli import main
 
 main()

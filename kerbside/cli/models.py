@@ -47,6 +47,14 @@ def retrain(spark: SparkSession, args: Args) -> None:
     show("Held-out loads", scores.orderBy("model", "cid"), args)
 
 
+@command("--files", "--model", optional=_FIT_OPTIONS)
+def refit(spark: SparkSession, args: Args) -> None:
+    """Replace the saved model by a fresh fit whose clusters inherit the old numbers."""
+    pickups = PickupFiles(args.files).pickups(spark)
+    loads = training.retrain_keeping_numbers(pickups, args.model, _settings(args))
+    show("Centres", loads.orderBy("cid"), args)
+
+
 @command("--model", optional=("--rows",))
 def centers(spark: SparkSession, args: Args) -> None:
     """Show the centres of a saved model."""
@@ -69,4 +77,4 @@ def run_all(spark: SparkSession, args: Args) -> None:
     show("Stored trips per centre", counts.orderBy("cid"), args)
 
 
-COMMANDS = (train, refine, retrain, centers, export, run_all)
+COMMANDS = (train, refine, retrain, refit, centers, export, run_all)

@@ -70,6 +70,12 @@ def expire(spark: SparkSession, args: Args) -> None:
     show("Stores", account.orderBy("store", "cid"), args)
 
 
+@command("--table")
+def compact(spark: SparkSession, args: Args) -> None:
+    """Rewrite the trip table in key order, with all its batches of changes folded in."""
+    trip_table(spark, args.table).compact()
+
+
 @command("--table")
 def superseded(spark: SparkSession, args: Args) -> None:
     """List the files and folders that a keyed table no longer needs. Nothing is removed."""
@@ -77,4 +83,4 @@ def superseded(spark: SparkSession, args: Args) -> None:
         print(path)
 
 
-COMMANDS = (create_table, report, find, sql, backfill, relabel, expire, superseded)
+COMMANDS = (create_table, report, find, sql, backfill, relabel, expire, compact, superseded)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.draws import DEFAULT_SEED
 from kerbside.functions.geo import squared_degrees_to_center
-from kerbside.learning.points import move_to_means, points_and_weights, squared_distances
+from kerbside.learning.points import move_to_means, nearest_centers, points_and_weights
 from kerbside.learning.seeding import choose_centers, seeding_sample
 from kerbside.model import ClusterModel
 from kerbside.operators.assign import usable, with_nearest, with_nearest_candidate
@@ -35,7 +35,7 @@ _OwnerJoin = Callable[[DataFrame, DataFrame, str], DataFrame]
 
 @dataclass(frozen=True)
 class Limits:
-    """The most distances (rows times centres) one task may hold, and the largest broadcast."""
+    """The most distances (rows times centres) in one task's fit, and the largest broadcast."""
 
     task_distances: int = 5_000_000
     broadcast_bytes: int = 32 * 2**20
@@ -172,10 +172,10 @@ def _refine_in_tasks(rows: DataFrame, centers: DataFrame, iterations: int) -> Da
         if len(moved) and len(own_rows):
             points, weights = points_and_weights(own_rows)
             moved = move_to_means(points, weights, moved, iterations)
-            distances = squared_distances(points, moved)
-            nearest = distances.argmin(axis=1)
+            nearest = nearest_centers(points, moved)
+            distances = ((points - moved[nearest]) ** 2).sum(axis=1)
             pickups = np.bincount(nearest, weights, len(moved))
-            cost = np.bincount(nearest, weights * distances.min(axis=1), len(moved))
+            cost = np.bincount(nearest, weights * distances, len(moved))
         names = own_centers["owner"], own_centers["cid"]
         return pa.table([*names, *moved.T, pickups.astype("int64"), cost], names=schema.names)
 

@@ -19,11 +19,12 @@ from kerbside.schemas import PICKUP
 def files_against_topic(lines: DataFrame, records: DataFrame) -> DataFrame:
     """Per archived file, its data lines whose text was sent never, too seldom or too often."""
     delivered = data_lines(lines).groupBy("line_text", "file_name").agg(F.count("*").alias("lines"))
-    messages = unstamp(records).select(F.col("body").alias("line_text"), F.lit(1).alias("message"))
     texts = (
-        delivered.unionByName(messages, allowMissingColumns=True)
+        data_lines(lines)
+        .select("line_text", F.lit(False).alias("is_message"))
+        .union(unstamp(records).select("body", F.lit(True)))
         .groupBy("line_text")
-        .agg(F.sum("lines").alias("due"), F.count("message").alias("sent"))
+        .agg(F.count_if(~F.col("is_message")).alias("due"), F.count_if("is_message").alias("sent"))
     )
     due, sent = F.col("due"), F.col("sent")
     faults = {
@@ -75,13 +76,14 @@ def topic_against_table(records: DataFrame, trips: DataFrame) -> DataFrame:
         .when(F.col("has_partner"), "differs")
         .otherwise("missing")
     )
+    # Keys compress so well that, going by file sizes, Spark would broadcast millions of them.
     return (
         messages.groupBy("rdt", "pickup", "msg_partition")
         .agg(*span)
-        .join(stored_pickups, ["rdt", "pickup"], "left")
+        .join(stored_pickups.hint("merge"), ["rdt", "pickup"], "left")
         .groupBy("rdt", "is_stored", "msg_partition")
         .agg(*span)
-        .join(stored_rdts, "rdt", "left")
+        .join(stored_rdts.hint("merge"), "rdt", "left")
         .groupBy("msg_partition", status.alias("status"))
         .agg(*span)
     )

@@ -87,17 +87,19 @@ def table_reports(trips: DataFrame, first_groups: int = 100) -> DataFrame:
     ``total`` and ``cluster`` count every row. The others count labelled rows, so their groups
     without a cluster show 0.
 
-    One scan counts the trips by time and cluster, and all reports are worked out from that, except
-    ``key_range_hours``, which reads cluster 0's range of keys.
+    Only one scan counts every trip, by hour. ``key_range_hours`` reads cluster 0's range of keys,
+    and ``first_times`` the days in which its groups must lie.
     """
-    by_time = count_by(trips, "dt", "cid")
+    day = F.to_date("dt").alias("day")
+    hourly = trips.groupBy(day, _dimension("hr"), "cid").agg(F.count("*").alias("pickups"))
+    earliest = count_by(_in_first_hours(trips, hourly, first_groups), "dt", "cid")
     key_range = trips.where(F.col("_id") <= _END_OF_CLUSTER_ZERO)
     others = {
-        "total": by_time.agg(F.coalesce(F.sum("pickups"), F.lit(0)).alias("pickups")),
-        "first_times": by_time.orderBy("dt", "cid").limit(first_groups),
+        "total": hourly.agg(F.coalesce(F.sum("pickups"), F.lit(0)).alias("pickups")),
+        "first_times": earliest.orderBy("dt", "cid").limit(first_groups),
         "key_range_hours": count_by(key_range, "hr", "cid"),
     }
-    stacked = _roll_up(by_time.select("*", _dimension("dom"), _dimension("hr")), TABLE_SUMMARIES)
+    stacked = _roll_up(hourly.withColumn("dom", F.dayofmonth("day")), TABLE_SUMMARIES)
     for report, counts in others.items():
         named = counts.withColumn("report", F.lit(report))
         stacked = stacked.unionByName(named, allowMissingColumns=True)
@@ -107,6 +109,14 @@ def table_reports(trips: DataFrame, first_groups: int = 100) -> DataFrame:
     return stacked.select("report", "dt", "dom", "hr", "cid", pickups.alias("pickups"))
 
 
+def _in_first_hours(trips: DataFrame, hourly: DataFrame, groups: int) -> DataFrame:
+    """The trips without a time, and those on the days that hold the first hourly ``groups``."""
+    # With the count among its columns, this reads the shuffle that the other reports read.
+    first = hourly.orderBy("day", "hr", "cid", "pickups").limit(groups)
+    end = first.agg(F.date_add(F.max("day"), 1).cast("timestamp_ntz")).scalar()
+    return trips.where(F.col("dt").isNull() | (F.col("dt") < end))
+
+
 def busiest_day_hours(trips: DataFrame, limit: int = 20) -> DataFrame:
     """The combinations of day of month, hour and cluster with the most pickups, with ``place``."""
     order = [F.desc("pickups"), "dom", "hr", "cid"]

@@ -24,8 +24,11 @@ def catalogue() -> dict[str, Query]:
     """Every query in this package, by name."""
     queries = {}
     for module in pkgutil.iter_modules(__path__, f"{__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(module.name)):
-            if inspect.isfunction(function) and function.__module__ == module.name:
-                if list(inspect.signature(function).parameters) == ["spark", "folder"]:
-                    queries[name] = function
+        queries.update(inspect.getmembers(importlib.import_module(module.name), _is_query))
     return dict(sorted(queries.items()))
+
+
+def _is_query(member: object) -> bool:
+    if not inspect.isfunction(member):
+        return False
+    return list(inspect.signature(member).parameters) == ["spark", "folder"]

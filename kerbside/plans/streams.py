@@ -7,6 +7,7 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside.jobs.publishing import replay
 from kerbside.jobs.reporting import report_during_stream
@@ -42,7 +43,7 @@ def tail_topic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_stream_to_table(spark: SparkSession, folder: str) -> DataFrame:
-    """A copy of the trip table after the whole topic has been enriched and upserted into it.
+    """The trip table as it is once the whole topic has been enriched and upserted into it.
 
     This is the main stream. Of the messages with one key the one sent last wins, so restarts and
     replays leave the same table. Invalid messages are quarantined.
@@ -196,8 +197,9 @@ def stream_base_latitude_topic(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_folder(spark, "latitudes")
     target, run = FolderTopic(f"{work}/latitudes"), StreamRun(f"{work}/checkpoint")
     finish(relays.start_latitude_relay(spark, Dataset(spark, folder).topic(), target, run))
-    return target.read(spark).selectExpr(
-        "string(msg_key) AS out_key", "string(msg_value) AS out_value"
+    return target.read(spark).select(
+        F.col("msg_key").cast("string").alias("out_key"),
+        F.col("msg_value").cast("string").alias("out_value"),
     )
 
 

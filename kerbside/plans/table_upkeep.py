@@ -1,4 +1,4 @@
-"""Checking and maintaining the keyed trip table. Jobs that change it work on a copy."""
+"""Checking and maintaining the keyed trip table. Changes go to a table laid over the stored one."""
 
 from __future__ import annotations
 

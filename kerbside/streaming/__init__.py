@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
 Each ``start_*`` function takes a :class:`~kerbside.streaming.runs.StreamRun` and returns the
-running query. Started again with the same checkpoint, a job carries on where it stopped, and no
-result depends on where batches begin and end. No job drops a record for being late.
+running query. Started again with the same checkpoint, a job carries on where it stopped. No job
+drops a record for being late, and only online k-means depends on where batches begin and end.
 """

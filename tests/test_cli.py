@@ -110,12 +110,17 @@ def test_a_saved_model_is_shown_refined_and_challenged(spark, kerbside, tmp_path
     assert refined.cids == TWO_CENTERS.cids and refined != TWO_CENTERS
     kerbside("retrain --files @inbox --model @model --held-out-from 2025-03-11 --k 3")
     assert len(load_model(spark, f"{tmp_path}/model")) == 3
+    assert "kept_pickups" in kerbside("refit --files @inbox --model @model --k 4")
+    assert load_model(spark, f"{tmp_path}/model").cids == [0, 1, 2, 3]
 
 
-def test_a_table_starts_from_a_dump(spark, kerbside, small_folder, tmp_path):
+def test_a_table_starts_from_a_dump_and_outgrows_it(spark, kerbside, small_folder, tmp_path):
     dump = f"{small_folder}/stored_trips.parquet"
     kerbside(f"create-table --table @trips --dump {dump}")
-    assert load_trips(spark, f"{tmp_path}/trips").count() == load_trips(spark, dump).count()
+    kerbside("compact --table @trips")
+    trips = load_trips(spark, f"{tmp_path}/trips")
+    assert trips.count() == load_trips(spark, dump).count()
+    assert all(str(tmp_path) in file for file in trips.inputFiles())
 
 
 def test_all_stages_run_from_one_command(spark, kerbside, tmp_path):

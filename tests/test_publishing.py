@@ -1,3 +1,5 @@
+"""Publishing files to a topic, replaying a dump, and all stages in one go."""
+
 from __future__ import annotations
 
 import time

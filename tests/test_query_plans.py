@@ -40,6 +40,7 @@ def assert_compilable(frame) -> None:
         (table_lookups.find_base_by_key_prefix, "EqualTo(base,Z004170), StringStartsWith(_id,9)"),
         (table_lookups.scan_key_range_by_send_time, "GreaterThanOrEqual(_id,0_92233702952"),
         (table_reports.report_stored_trips, "LessThanOrEqual(_id,1)"),
+        (table_reports.report_stored_trips, "Or(IsNull(dt),LessThan(dt,"),
         (demand.forecast_hourly_demand, "GreaterThanOrEqual(dt,2025-02-03T00:00)"),
     ],
     ids=name_of,
@@ -95,7 +96,7 @@ def test_parsing_and_labelling_fit_into_compiled_code_together(session, small_fo
 
 def test_the_table_reports_share_one_full_scan(session, small_folder):
     plan = plan_of(table_reports.report_stored_trips(session, small_folder))
-    assert plan.count("stored_trips.parquet") == 1 + plan.count("LessThanOrEqual(_id,1)") == 2
+    assert plan.count("stored_trips.parquet") == 1 + plan.count("PushedFilters") == 3
 
 
 def test_lines_without_holes_are_numbered_without_moving_their_text(session, small_folder):
