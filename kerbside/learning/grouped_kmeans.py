@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from kerbside.functions.draws import DEFAULT_SEED
@@ -136,22 +136,42 @@ def _refine_across_tasks(
     weight = F.col("weight")
     locations = rows.groupBy("owner", "lat", "lon").agg(F.sum(weight).alias("weight"))
     locations = materialize(locations, "locations")
-    figures = [
-        F.sum(weight).alias("pickups"),
-        F.sum(weight * squared_degrees_to_center()).alias("cost"),
-        (F.sum(weight * F.col("lat")) / F.sum(weight)).alias("mean_lat"),
-        (F.sum(weight * F.col("lon")) / F.sum(weight)).alias("mean_lon"),
-    ]
-    moved = [F.coalesce(f"mean_{axis}", f"c{axis}").alias(f"c{axis}") for axis in ("lat", "lon")]
-
-    def with_figures(current: DataFrame) -> DataFrame:
-        assigned = with_nearest_candidate(join(locations, _as_candidates(current), "inner"), k)
-        loads = assigned.groupBy("owner", "cid").agg(*figures)
-        return current.join(loads, ["owner", "cid"], "left")
 
+    def clusters(models: DataFrame) -> GroupedData:
+        return with_nearest_candidate(join(locations, models, "inner"), k).groupBy("owner", "cid")
+
+    models = materialize(_as_candidates(centers), "models")
     for _ in range(iterations):
-        centers = materialize(with_figures(centers).select("owner", "cid", *moved), "centers")
-    return with_figures(centers).drop("mean_lat", "mean_lon").fillna(0, ["pickups", "cost"])
+        with_means = join(_means_per_owner(clusters(models)), models, "inner")
+        models = materialize(_moved_to_means(with_means), "models")
+
+    cost = F.sum(weight * squared_degrees_to_center())
+    loads = clusters(models).agg(F.sum(weight).alias("pickups"), cost.alias("cost"))
+    centers = models.select("owner", F.inline(F.arrays_zip(*CANDIDATES)).alias(*CENTER.names))
+    return centers.join(loads, ["owner", "cid"], "left").fillna(0, ["pickups", "cost"])
+
+
+def _means_per_owner(clusters: GroupedData) -> DataFrame:
+    """``owner, means``: a map from each non-empty cluster to its mean ``lat, lon``."""
+    weight = F.col("weight")
+    mean = ((F.sum(weight * F.col(axis)) / F.sum(weight)).alias(axis) for axis in ("lat", "lon"))
+    return (
+        clusters.agg(F.struct(*mean).alias("mean"))
+        .groupBy("owner")
+        .agg(F.map_from_entries(F.collect_list(F.struct("cid", "mean"))).alias("means"))
+    )
+
+
+def _moved_to_means(models: DataFrame) -> DataFrame:
+    """Candidates moved to their ``means``. A centre that has none stays."""
+
+    def moved(array: str, axis: str) -> Column:
+        def mean_or_old(cid: Column, old: Column) -> Column:
+            return F.coalesce(F.try_element_at("means", cid)[axis], old)
+
+        return F.zip_with("_cids", array, mean_or_old).alias(array)
+
+    return models.select("owner", "_cids", moved("_lats", "lat"), moved("_lons", "lon"))
 
 
 def _as_candidates(centers: DataFrame) -> DataFrame:

@@ -40,8 +40,10 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType
 
 
 def _write_with_marker(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(folder, partitionBy=list(partition_by) or None)
+    frame.write.parquet(folder, partitionBy=list(partition_by) or None)
+    # Some clusters switch the marker off, or use a committer that writes none.
+    if not filesystem.exists(frame.sparkSession, f"{folder}/{_MARKER}"):
+        filesystem.create_text_file(frame.sparkSession, f"{folder}/{_MARKER}", "")
 
 
 @dataclass(frozen=True)

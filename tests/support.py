@@ -34,9 +34,9 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_same_rows(frame: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(rows: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order; doubles up to the noise of summation."""
-    actual = frame.toArrow()
+    actual = rows.toArrow() if isinstance(rows, DataFrame) else rows
     assert [(field.name, field.type) for field in actual.schema] == [
         (field.name, field.type) for field in expected.schema
     ]

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from kerbside.model import ClusterModel
 from kerbside.schemas import BOOLEAN, LONG, TEXT, SchemaMismatch, schema_of
@@ -175,6 +177,17 @@ def test_saving_replaces_the_model_exactly_and_leaves_other_files_alone(spark, t
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_write_counts_even_if_spark_leaves_no_marker(spark, tmp_path, monkeypatch):
+    def write_without_marker(writer, path, **options):
+        write(writer, path, **options)
+        Path(path, "_SUCCESS").unlink()
+
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_without_marker)
+    save_model(spark, TWO_CENTERS, str(tmp_path))
+    assert load_model(spark, str(tmp_path)) == TWO_CENTERS
+
+
 def test_a_folder_without_a_model_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         load_model(spark, str(tmp_path))
