@@ -29,6 +29,8 @@ def catalogue() -> dict[str, Query]:
 
 
 def _is_query(member: object) -> bool:
-    if not inspect.isfunction(member):
-        return False
-    return list(inspect.signature(member).parameters) == ["spark", "folder"]
+    return (
+        inspect.isfunction(member)
+        and member.__module__.startswith(f"{__name__}.")
+        and list(inspect.signature(member).parameters) == ["spark", "folder"]
+    )

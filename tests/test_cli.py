@@ -129,7 +129,8 @@ def test_all_stages_run_from_one_command(spark, kerbside, tmp_path):
 
 
 def test_ready_made_queries_are_listed_and_run(kerbside, small_folder):
-    assert "distinct_bases: The dispatching bases" in kerbside("query")
+    listing = kerbside("query")
+    assert "distinct_bases: The dispatching bases" in listing and "read_json_export" not in listing
     assert "Z004170" in kerbside(f"query --name distinct_bases --data {small_folder} --rows 999")
     with pytest.raises(SystemExit, match="--data"):
         kerbside("query --name distinct_bases")
