@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,7 @@ MAX_ENTRIES = 2_000_000
 _PART_BITS = 2
 _PARTS = 2**_PART_BITS
 _MAX_LEVELS = 8
+_LEAST_SPREAD = 1e-4
 _CORNERS = np.array([(0, 0), (0, 1), (1, 0), (1, 1)])
 # Far above floating-point error, so a centre is never ruled out by it.
 _SLACK = 1e-9
@@ -52,8 +54,7 @@ class CenterGrid:
         # Of several centres in one place only the first, with the lowest cid, can ever win.
         distinct = np.sort(np.unique(model.points, axis=0, return_index=True)[1])
         self._points, self._cids = model.points[distinct], np.array(model.cids)[distinct]
-        self._middle = np.median(self._points, axis=0)
-        self._spread = 2 * max(float(np.abs(self._points - self._middle).mean()), 1e-4)
+        self._middle, self._spread = _middle_and_spread(self._points)
 
         # Per level and cell: its number among those that are cut further, or -1 - its shortlist's.
         self._levels: list[np.ndarray] = []
@@ -147,6 +148,13 @@ class CenterGrid:
         return squeeze * (lat**2 + lon**2) - 2 * self._spread * (north * lat + east * lon)
 
 
+def _middle_and_spread(points: np.ndarray) -> tuple[np.ndarray, float]:
+    """Rough values, so that the iterations of a fit mostly get the same ones and share code."""
+    median = np.median(points, axis=0)
+    spread = 2.0 ** round(math.log2(2 * np.abs(points - median).mean() + _LEAST_SPREAD))
+    return np.round(2 * median / spread) * spread / 2, spread
+
+
 def _cut(entries: _Entries) -> _Entries:
     """Each cell's parts, every one with all the cell's candidates."""
     parts = np.arange(_PARTS**2)
