@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
+    DataSourceStreamWriter,
     DataSourceWriter,
     SimpleDataSourceStreamReader,
     WriterCommitMessage,
@@ -20,8 +21,8 @@ from kerbside.schemas import ENVELOPE, conform
 from kerbside.sources.model_store import save_model
 from kerbside.sources.topics import FolderTopic, KafkaTopic, open_topic
 from kerbside.streaming.live_table import start_live_table
-from kerbside.streaming.relays import start_tail, tail_output
-from kerbside.streaming.runs import StreamRun, running
+from kerbside.streaming.relays import start_latitude_relay, start_tail, tail_output
+from kerbside.streaming.runs import StreamRun, finish, running
 from tests.awkward_data import IN_CLOCK_GAP
 from tests.support import TWO_CENTERS, records_of
 
@@ -59,6 +60,13 @@ def connector(spark):
         def readBetweenOffsets(self, start, end):
             return iter(self.records[start["next"] : end["next"]])
 
+    class StreamSink(DataSourceStreamWriter):
+        def __init__(self, options):
+            self.endpoint = Endpoint(options)
+
+        def write(self, rows):
+            return self.endpoint.write(rows)
+
     class Connector(DataSource):
         @classmethod
         def name(cls):
@@ -76,6 +84,9 @@ def connector(spark):
         def writer(self, schema, overwrite):
             return Endpoint(self.options)
 
+        def streamWriter(self, schema, overwrite):
+            return StreamSink(self.options)
+
         def simpleStreamReader(self, schema):
             return Stream(self.options)
 
@@ -107,6 +118,13 @@ def test_only_key_and_value_are_sent_to_a_broker(spark, connector, tmp_path):
     assert (tmp_path / "sent").read_text() == repr([{"key": None, "value": b"hello"}])
 
 
+def test_a_stream_is_relayed_to_a_broker(spark, connector, tmp_path):
+    source, target = FolderTopic(f"{tmp_path}/source"), replace(TOPIC, name=f"{tmp_path}/sent")
+    source.publish(records_of(spark, [",40.50,-74,Z1,1", "broken"]))
+    finish(start_latitude_relay(spark, source, target, StreamRun(f"{tmp_path}/checkpoint")))
+    assert (tmp_path / "sent").read_text() == repr([{"key": b"Z1", "value": b"40.5"}])
+
+
 @pytest.mark.parametrize(("cap", "expected"), [(None, "1000"), (25, "25")])
 def test_batches_from_a_broker_are_capped(spark, connector, tmp_path, cap, expected):
     run = StreamRun(f"{tmp_path}/checkpoint", "100 milliseconds", cap)

@@ -11,7 +11,7 @@ from kerbside.plans.table_upkeep import RETAINED_FROM
 from kerbside.schemas import REJECTED_ROW, TRIP
 from kerbside.sources.dataset import Dataset
 from kerbside.sources.folders import BatchLog
-from kerbside.sources.keyed_table import KeyedTable
+from kerbside.sources.keyed_table import ConcurrentWrite, KeyedTable
 from kerbside.sources.trip_table import load_trips, trip_table
 from tests.support import assert_same_rows, run_sql
 
@@ -76,6 +76,18 @@ def test_an_interrupted_relabelling_leaves_the_old_table(spark, data, table, tmp
     assert_same_rows(load_trips(spark, table.path), data.trips().toArrow())
 
 
+def test_a_batch_that_arrives_during_a_relabelling_is_not_undone(data, table, tmp_path):
+    def set_aside_and_be_overtaken(log, rows):
+        table.upsert(data.spark.sql("SELECT 'arrived' AS _id"))
+        return append(log, rows)
+
+    append = BatchLog.append
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConcurrentWrite):
+        patch.setattr(BatchLog, "append", set_aside_and_be_overtaken)
+        relabel(table, data.model(), f"{tmp_path}/aside")
+    assert keys(table.read()) == sorted([*keys(data.trips()), "arrived"])
+
+
 def test_expiry_survives_an_interruption_and_then_moves_nothing(spark, data, table, tmp_path):
     archive = trip_table(spark, f"{tmp_path}/archive")
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
