@@ -11,6 +11,12 @@ from pyspark.sql import functions as F
 # The tasks over which one hot key is spread.
 LANES = 128
 
+# The same for :func:`join_groups`, where only the lanes in use cost anything.
+JOIN_LANES = 4096
+
+# The largest table that :func:`join_groups` broadcasts, measured as JSON text.
+BROADCAST_BYTES = 4 << 20
+
 
 def _in_lanes(rows: DataFrame) -> DataFrame:
     """Salt rows by the task that they come from, which costs nothing and keeps them together."""
@@ -91,6 +97,24 @@ def salted_join(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner"
     return _in_lanes(rows).join(repeated.hint("merge"), [key, "_lane"], how).drop("_lane")
 
 
+def join_groups(
+    rows: DataFrame, groups: DataFrame, key: str, *, spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join of ``rows`` to a table with one row per ``key``.
+
+    ``groups`` is measured first, so it should be a written table, and is broadcast if small.
+    Otherwise the rows of a key are dealt into lanes by ``spread_by``, and its group is repeated
+    for just the lanes in use, for which ``rows`` is evaluated a second time. Null keys match only
+    inside a struct.
+    """
+    size = groups.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    if (size or 0) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(groups), key, how)
+    dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(spread_by), F.lit(JOIN_LANES)))
+    repeated = dealt.select(key, "_lane").distinct().join(groups, key)
+    return dealt.join(repeated, [key, "_lane"], how).drop("_lane")
+
+
 def repeat_rows(rows: DataFrame, times: str, chunk: int = 10_000) -> DataFrame:
     """Each row ``times`` times over, numbered from 1 as ``copy``; tasks share a large count."""
     first = F.col("_first")
