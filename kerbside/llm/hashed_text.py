@@ -2,51 +2,67 @@
 
 from __future__ import annotations
 
-from itertools import islice
+from collections import Counter
+from itertools import islice, repeat
 from operator import eq
 from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 
 import numpy as np
 from xxhash import xxh32_intdigest
 
+Features = tuple[np.ndarray, np.ndarray]
+
 _TO_WORDS = bytes.maketrans(
     (ascii_uppercase + punctuation).encode(), (ascii_lowercase + " " * len(punctuation)).encode()
 )
-# Small letters and all that is not ASCII look alike, and so do capitals and digits.
+# Small letters and all that is not ASCII look alike, and so do all capitals and all digits.
 _TO_LOOKS = bytes.maketrans(
     bytes(range(128, 256)) + (ascii_lowercase + ascii_uppercase + digits).encode(),
     b"a" * (128 + 26) + b"A" * 26 + b"0" * 10,
 )
-_REPETITION = [xxh32_intdigest(f"repeated {unit}".encode()) for unit in ("word", "pair", "line")]
+_REPEAT_KEYS = [xxh32_intdigest(f"repeated {unit}".encode()) for unit in ("word", "pair", "line")]
 
-# A share of the whole text counts as much as this many words.
-_SHARE_SCALE = 16.0
+# A word's first so many bytes stand for its family. Among so many words a stem counts as a word.
+_STEM_BYTES, _STEM_SPAN_WORDS = (5, 7), 90
 
-# Shares are taken of at least so many bytes or words, since a few say little about a text.
-_LEAST_BYTES, _LEAST_WORDS = 64, 16
+# What the whole text looks like counts as much as this many single words.
+_SHARE_SCALE = 16.0
 
+# Rates are taken of at least so many bytes or words, since a few say little about a text.
+_LEAST_BYTES, _LEAST_WORDS = 200, 40
 
-def hashed_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The 32-bit keys and the values of a whole UTF-8 text's features.
 
-    Each distinct word has the value 1, so that a single telling word counts in a text of any
-    length. Pairs of neighbouring kinds of characters, and repeated words, word pairs and lines,
-    count by their share of the text.
-    """
+def hashed_features(text: bytes) -> Features:
+    """The 32-bit keys and the values of the features of a whole UTF-8 text."""
     words = text.translate(_TO_WORDS).split()
-    word_keys = np.sort(np.fromiter(map(xxh32_intdigest, set(words)), np.int64))
-
-    looks = np.frombuffer(text.translate(_TO_LOOKS), np.uint8).astype(np.uint16)
-    look_keys, look_counts = np.unique(looks[:-1] << 7 | looks[1:], return_counts=True)
-
-    lines = list(filter(None, text.splitlines()))
-    repeated_words = sum(map(eq, words, islice(words, 1, None)))
-    repeated_pairs = max(0, len(words) - 1) - len(set(zip(words, islice(words, 1, None))))
-    repetition = [
-        repeated_words / max(len(words), _LEAST_WORDS),
-        repeated_pairs / max(len(words), _LEAST_WORDS),
-        (sum(map(len, lines)) - sum(map(len, set(lines)))) / max(len(text), _LEAST_BYTES),
-    ]
-    shares = np.append(look_counts / max(len(text), _LEAST_BYTES), repetition)
-    keys = np.concatenate([word_keys, look_keys, _REPETITION])
-    return keys, np.append(np.ones(len(word_keys)), _SHARE_SCALE * shares).astype(np.float32)
+    keys, values = zip(_vocabulary(set(words)), _looks(text), _repetition(text, words), strict=True)
+    return np.concatenate(keys), np.concatenate(values).astype(np.float32)
+
+
+def _vocabulary(words: set[bytes]) -> Features:
+    """Every word counts as 1, however long the text, and every stem by its density."""
+    stems = Counter([word[:size] for size in _STEM_BYTES for word in words if len(word) >= size])
+    per_word = (_STEM_SPAN_WORDS / max(len(words), _LEAST_WORDS)) ** 0.5
+    density = np.minimum(per_word * np.fromiter(stems.values(), float), 2)
+    keys = np.array([*map(xxh32_intdigest, words), *map(xxh32_intdigest, stems, repeat(1))], int)
+    values = np.append(np.ones(len(words)), density)
+    # The order of a set differs from process to process, and sums must not.
+    order = np.argsort(keys)
+    return keys[order], values[order]
+
+
+def _looks(text: bytes) -> Features:
+    """The share of each pair of neighbouring kinds of characters."""
+    looks = np.frombuffer(text.translate(_TO_LOOKS), np.uint8).astype(np.int32)
+    keys, counts = np.unique(looks[:-1] << 7 | looks[1:], return_counts=True)
+    return keys, _SHARE_SCALE * np.sqrt(counts / max(len(text), _LEAST_BYTES))
+
+
+def _repetition(text: bytes, words: list[bytes]) -> Features:
+    """The shares of doubled words, of repeated pairs of words and of repeated lines."""
+    lines = text.splitlines()
+    doubled = sum(map(eq, words, islice(words, 1, None)))
+    pairs = max(0, len(words) - 1) - len(set(zip(words, islice(words, 1, None))))
+    line_bytes = sum(map(len, lines)) - sum(map(len, set(lines)))
+    wholes = [max(len(words), _LEAST_WORDS)] * 2 + [max(len(text), _LEAST_BYTES)]
+    return np.array(_REPEAT_KEYS), _SHARE_SCALE * np.divide([doubled, pairs, line_bytes], wholes)

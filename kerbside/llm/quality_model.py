@@ -27,6 +27,9 @@ from kerbside.llm.hashed_text import hashed_features
 from kerbside.llm.rows import whole_text
 from kerbside.workspace import materialize
 
+# Among millions of features, many that occur in no more documents than this fit by mere chance.
+_FEW_DOCUMENTS = 8
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -99,7 +102,7 @@ def fit_quality_model(
     ratings: DataFrame,
     *,
     max_documents: int = 10_000,
-    max_features: int = 2048,
+    max_features: int = 512,
     penalty: float = 1.0,
     seed: int = DEFAULT_SEED,
 ) -> QualityModel:
@@ -175,14 +178,15 @@ class _Matrix:
 
 
 def _relevance(matrix: _Matrix, level: np.ndarray) -> np.ndarray:
-    """Each feature's strongest correlation with having one particular grade."""
+    """Each feature's strongest correlation with one grade, discounted if few documents have it."""
     total = matrix.transposed_times(np.ones(len(level)))
     spread = np.bincount(matrix.column, matrix.value**2) - total**2 / len(level)
     best = np.zeros(matrix.shape[1])
     for one in range(level.max() + 1):
         has_it = (level == one) - np.mean(level == one)
         best = np.maximum(best, np.abs(matrix.transposed_times(has_it)) / np.linalg.norm(has_it))
-    return best / np.sqrt(np.maximum(spread, 1e-9))
+    documents = np.bincount(matrix.column)
+    return best * np.sqrt(documents / (documents + _FEW_DOCUMENTS) / np.maximum(spread, 1e-9))
 
 
 def _fit_cumulative_link(
