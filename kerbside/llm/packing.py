@@ -20,10 +20,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from kerbside.llm.buffers import cut_bytes, cut_evenly, small_batches
 from kerbside.llm.rows import whole_text
 from kerbside.llm.tokens import ID_TYPE, DocumentEncoder
+from kerbside.schemas import LONG, schema_of
 
 POOL_PIECES = 4096
 
@@ -101,8 +103,8 @@ def place_pieces(pieces: DataFrame, capacity: Capacity, pools: int) -> DataFrame
     # The task is part of the draw, so that rows which all have one id, or none, are dealt out too.
     pool = F.pmod(F.xxhash64("doc_id", "piece", "length", F.spark_partition_id()), F.lit(pools))
     pooled = pieces.select(pool.alias("pool"), F.struct("*").alias("piece"))
-    unplaced = F.lit(None).cast("bigint")
-    placed = pooled.select("piece", unplaced.alias("sequence_id"), unplaced.alias("offset"))
+    placed = schema_of(piece=pieces.schema.toNullable(), sequence_id=LONG, offset=LONG)
+    piece_type = to_arrow_schema(placed).field("piece").type
 
     def pack_pool(rows: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
@@ -111,13 +113,13 @@ def place_pieces(pieces: DataFrame, capacity: Capacity, pools: int) -> DataFrame
         sequence, offset = best_fit(keys["length"].take(ranking).to_pylist(), capacity)
         return pa.table(
             {
-                "piece": rows["piece"].take(ranking),
+                "piece": rows["piece"].take(ranking).cast(piece_type),
                 "sequence_id": sequence * pools + rows["pool"][0].as_py(),
                 "offset": offset,
             }
         )
 
-    packed = pooled.groupBy("pool").applyInArrow(pack_pool, placed.schema.toNullable())
+    packed = pooled.groupBy("pool").applyInArrow(pack_pool, placed)
     return packed.select("piece.*", "sequence_id", "offset")
 
 
