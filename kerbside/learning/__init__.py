@@ -1,7 +1,7 @@
 """Models fitted to the pickups.
 
 Every fit is a series of Spark aggregations over all rows. NumPy is used only on data of a bounded
-size: a fixed-size sample for starting points, one Arrow batch, or a group known to be small.
+size: a few candidates per centre, one Arrow batch, or a group known to be small.
 """
 
 import sys

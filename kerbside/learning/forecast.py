@@ -4,66 +4,88 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import HOUR, HOURS_PER_WEEK, after_periods, clock_time
 from kerbside.functions.general import quotient
 from kerbside.model import ClusterModel
 from kerbside.operators.assign import label
-from kerbside.operators.demand import hourly_counts, with_empty_slots
+from kerbside.operators.demand import hourly_counts
+from kerbside.workspace import materialize
 
-# A past week counts as history if it has more than this share of the busiest one's pickups.
-_LEAST_WEEK_SHARE = 0.1
-# With fewer weeks than this, none can be spared as an outlier.
+# A week with less than this share of the busiest one's pickups is probably not recorded in full.
+# Its weight falls with this power of its pickups.
+_FULL_WEEK_SHARE, _SPARSE_POWER = 0.5, 4
+# With less weight than this many weeks have, none can be spared as an outlier.
 _WEEKS_TO_TRIM = 4
 
 
 def forecast_week(
-    pickups: DataFrame, model: ClusterModel, start: datetime, history_weeks: int = 7
+    pickups: DataFrame, model: ClusterModel, start: datetime, recent_weeks: int = 8
 ) -> DataFrame:
     """For every centre and each hour of the week from ``start``: actual, baseline and predicted.
 
-    The forecast is the mean of the same hour in the ``history_weeks`` before ``start``, leaving out
-    the highest and the lowest when there are at least four, so that one concert or one outage does
-    not carry over. Weeks before the archive got going are not history. ``baseline`` is last week's
-    count, and ``actual`` is there to judge both; it never enters the forecast.
+    The forecast is a weighted mean of the same hour in all weeks before ``start``. The
+    ``recent_weeks`` count in full, and older ones half as much for each further such span. Sparse
+    weeks, as before the archive got going or from a clock that was reset, count for less. Given
+    enough history, a week's worth of the highest and of the lowest counts is left out, so that one
+    concert or one outage does not carry over.
+
+    ``baseline`` is last week's count, and ``actual`` is there to judge both; it never enters the
+    forecast.
     """
-    week, count = F.col("week"), F.col("pickups")
-    past_total = F.when(week < 0, F.sum(count).over(Window.partitionBy(week)))
-    busiest_total = F.max("past_total").over(Window.partitionBy("cid", "week_hour"))
-    is_history = F.col("past_total") > _LEAST_WEEK_SHARE * busiest_total
-
-    weeks_seen = F.count("seen")
-    trimmed_mean = (F.sum("seen") - F.min("seen") - F.max("seen")) / (weeks_seen - 2)
-    predicted = F.when(weeks_seen >= _WEEKS_TO_TRIM, trimmed_mean).otherwise(F.avg("seen"))
+    week, count, weight = F.col("week"), F.col("pickups"), F.col("weight")
+    counts = materialize(counts_by_week(pickups, model, start), "hourly-counts")
+
+    # Hours without pickups have no row. They would come last, and add nothing but their weight.
+    highest_first = Window.partitionBy("cid", "week_hour").orderBy(count.desc(), week)
+    reached, history = F.sum(weight).over(highest_first), F.col("history")
+    trim = (history >= _WEEKS_TO_TRIM).cast("double")
+
+    def within_trim(position: Column) -> Column:
+        return F.least(F.greatest(position, trim), history - trim)
+
+    share = F.try_divide(within_trim(reached) - within_trim(reached - weight), history - 2 * trim)
+    # The calendar bounds the weeks.
+    weighed = counts.join(F.broadcast(_week_weights(counts, recent_weeks)), "week", "left")
+    every_hour = model.to_frame(pickups.sparkSession).select(
+        "cid", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))).alias("week_hour")
+    )
     return (
-        _counts_by_week(pickups, model, start, history_weeks)
-        .withColumn("past_total", past_total)
-        .withColumn("seen", F.when(is_history, count))
-        .groupBy("cid", "week_hour")
+        weighed.withColumn("share", share)
+        .unionByName(every_hour, allowMissingColumns=True)
+        .groupBy("cid", after_periods(start, F.col("week_hour"), HOUR).alias("hour_start"))
         .agg(
             F.sum(F.when(week == 0, count)).alias("actual"),
             F.sum(F.when(week == -1, count)).alias("baseline"),
-            F.coalesce(predicted, F.lit(0.0)).alias("predicted"),
+            F.sum(F.col("share") * count).alias("predicted"),
         )
-        .withColumn("hour_start", after_periods(start, F.col("week_hour"), HOUR))
-        .select("cid", "hour_start", "actual", "baseline", "predicted")
+        .fillna(0)
     )
 
 
-def _counts_by_week(
-    pickups: DataFrame, model: ClusterModel, start: datetime, history_weeks: int
-) -> DataFrame:
-    """``cid, week, week_hour, pickups`` without holes; week 0 begins at ``start``."""
-    first = clock_time(start - timedelta(weeks=history_weeks))
-    end = clock_time(start + timedelta(weeks=1))
-    labelled = label(pickups.where((F.col("dt") >= first) & (F.col("dt") < end)), model)
-    slot = quotient(F.col("hour_start") - first, HOUR)
-    counts = hourly_counts(labelled).select("cid", slot.alias("slot"), "pickups")
-    return with_empty_slots(counts, model, (history_weeks + 1) * HOURS_PER_WEEK).select(
+def counts_by_week(pickups: DataFrame, model: ClusterModel, start: datetime) -> DataFrame:
+    """``cid, week, week_hour, pickups`` up to week 0, which begins at ``start``."""
+    labelled = label(pickups.where(F.col("dt") < clock_time(start + timedelta(weeks=1))), model)
+    slot = quotient(F.col("hour_start") - clock_time(start), HOUR)
+    return hourly_counts(labelled).select(
         "cid",
-        (quotient("slot", HOURS_PER_WEEK) - history_weeks).alias("week"),
-        (F.col("slot") % HOURS_PER_WEEK).alias("week_hour"),
+        F.floor(slot / HOURS_PER_WEEK).alias("week"),
+        F.pmod(slot, F.lit(HOURS_PER_WEEK)).alias("week_hour"),
         "pickups",
     )
+
+
+def _week_weights(counts: DataFrame, recent_weeks: int) -> DataFrame:
+    """Each past ``week`` with its ``weight``, and the sum of all weights as ``history``."""
+    all_weeks, total = Window.partitionBy(), F.col("total")
+    fullness = F.least(total / F.max(total).over(all_weeks) / _FULL_WEEK_SHARE, F.lit(1.0))
+    freshness = F.pow(2.0, F.least(F.col("week") / recent_weeks + 1, F.lit(0.0)))
+    return (
+        counts.where(F.col("week") < 0)
+        .groupBy("week")
+        .agg(F.sum("pickups").alias("total"))
+        .select("week", (freshness * fullness**_SPARSE_POWER).alias("weight"))
+        .withColumn("history", F.sum("weight").over(all_weeks))
+    )

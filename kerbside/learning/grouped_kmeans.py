@@ -1,13 +1,13 @@
 """Many independent k-means fits at once, for groups of very uneven size.
 
-A group that is known to be small is shuffled to one task, which runs all its iterations in a
-single pass. The others stay spread over the cluster and advance together, one join and one
-aggregation per iteration. Both ways give the same result.
+The pickups are read once and condensed to each group's weighted locations. A group that is known to
+be small is then shuffled to one task, which runs all its iterations in a single pass. The others
+stay spread over the cluster and advance together, one join and one aggregation per iteration. Both
+ways give the same result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,21 +17,19 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.draws import DEFAULT_SEED
 from kerbside.functions.geo import squared_degrees_to_center
+from kerbside.learning.kmeans import SETTLED_DEGREES, condense
 from kerbside.learning.points import move_to_means, nearest_centers, points_and_weights
-from kerbside.learning.seeding import choose_centers, seeding_sample
+from kerbside.learning.seeding import choose_centers, draw_candidates_per_owner
 from kerbside.model import ClusterModel
-from kerbside.operators.assign import usable, with_nearest, with_nearest_candidate
+from kerbside.operators.assign import with_nearest, with_nearest_candidate
 from kerbside.operators.center_grid import CANDIDATES
 from kerbside.operators.fit import weighted_locations
 from kerbside.operators.skew import salted_join
 from kerbside.schemas import CENTER, DOUBLE, LONG, schema_of
-from kerbside.workspace import materialize
+from kerbside.workspace import cached, evaluated, local_frame, materialize
 
 _BYTES_PER_CENTER = 64
 
-# Joins rows to a table with one row per large owner, in the given way.
-_OwnerJoin = Callable[[DataFrame, DataFrame, str], DataFrame]
-
 
 @dataclass(frozen=True)
 class Limits:
@@ -56,14 +54,13 @@ def refine_per_group(
 
     Null, and values with fewer than ``least_pickups``, get no model.
     """
-    rows = usable(pickups.where(F.col(group).isNotNull())).select(
-        F.col(group).alias("owner"), "lat", "lon", F.lit(1).alias("weight")
-    )
+    owned = pickups.select(F.col(group).alias("owner"), "lat", "lon").where(F.isnotnull("owner"))
+    rows = condense(owned, "owner")
+    sizes = rows.groupBy("owner").agg(F.count("*").alias("count"), F.sum("weight").alias("pickups"))
+    sizeable = materialize(sizes.where(F.col("pickups") >= least_pickups), "sizes")
     start = F.arrays_zip(F.lit(model.cids).cast("array<bigint>"), *map(F.lit, model.points.T))
-    sizes = materialize(rows.groupBy("owner").count(), "sizes")
-    sizeable = sizes.where(F.col("count") >= least_pickups)
     centers = sizeable.select("owner", F.inline(start).alias(*CENTER.names))
-    refined = _refine_per_owner(rows, sizes, centers, len(model), iterations, limits)
+    refined = _refine_per_owner(rows, sizeable, centers, len(model), iterations, limits)
     return refined.select(F.col("owner").alias(group), *CENTER.names, "pickups")
 
 
@@ -71,24 +68,22 @@ def fit_subzones(
     pickups: DataFrame,
     model: ClusterModel,
     count: int = 5,
-    iterations: int = 3,
+    iterations: int = 100,
     seed: int = DEFAULT_SEED,
     limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """``count`` centres inside each non-empty cluster, learnt from that cluster's pickups alone."""
-
-    def start(key: tuple[pa.Scalar], sample: pa.Table) -> pa.Table:
-        lats, lons = choose_centers(sample, count, seed).T
-        owners = pa.repeat(key[0], len(lats))
-        return pa.table({"owner": owners, "cid": np.arange(len(lats)), "clat": lats, "clon": lons})
+    """``count`` centres inside each non-empty cluster, learnt from that cluster's pickups alone.
 
+    Each fit goes on until nothing moves, for at most ``iterations``.
+    """
     labelled = with_nearest(weighted_locations(pickups), model)
     rows = materialize(labelled.select(F.col("cid").alias("owner"), "lat", "lon", "weight"), "rows")
-    centers = (
-        seeding_sample(rows, count, seed, per="owner")
-        .groupBy("owner")
-        .applyInArrow(start, schema_of(schema_of(owner=LONG), CENTER))
-    )
+    starts = [
+        (owner, number, *point)
+        for owner, candidates in draw_candidates_per_owner(rows, count, seed).items()
+        for number, point in enumerate(choose_centers(candidates, count, seed).tolist())
+    ]
+    centers = local_frame(pickups.sparkSession, starts, schema_of(schema_of(owner=LONG), CENTER))
     sizes = rows.groupBy("owner").count()
     return _refine_per_owner(rows, sizes, centers, count, iterations, limits).select(
         F.col("owner").alias("cid"),
@@ -105,46 +100,55 @@ def _refine_per_owner(
 ) -> DataFrame:
     """Run k-means iterations for each owner of up to ``k`` ``centers``, on its own ``rows``.
 
-    ``rows`` has ``owner, lat, lon, weight``, ``sizes`` each owner's ``count`` of those, and
-    ``centers`` has ``owner, cid, clat, clon``. The result is the moved centres with the ``pickups``
-    and ``cost`` of their final positions.
+    ``rows`` has distinct ``owner, lat, lon`` with a ``weight``, ``sizes`` the ``count`` of those
+    for each owner of centres, and ``centers`` has ``owner, cid, clat, clon``. The result is the
+    moved centres with the ``pickups`` and ``cost`` of their final positions.
     """
-    large = sizes.where(F.col("count") * k > limits.task_distances)
+    is_large = F.col("count") * k > limits.task_distances
     model_size = F.octet_length(F.col("owner").cast("string")) + k * _BYTES_PER_CENTER
-    (large_bytes,) = large.agg(F.sum(model_size)).first()
+    (large_bytes,) = sizes.where(is_large).agg(F.sum(model_size)).first()
     if large_bytes is None:
-        return _refine_in_tasks(rows, centers, iterations)
+        return _refine_in_tasks(rows.join(sizes, "owner", "semi"), centers, iterations)
+
+    owners = _LargeOwners(fit_a_broadcast=large_bytes <= limits.broadcast_bytes)
+    large = owners.keep(sizes.where(is_large).select("owner"))
+    small_rows = owners.join(rows, large, "anti").join(sizes, "owner", "semi")
+    small_fits = _refine_in_tasks(small_rows, centers.join(large, "owner", "anti"), iterations)
+    with cached(owners.join(rows, large, "semi")) as large_rows:
+        large_centers = centers.join(large, "owner", "semi")
+        large_fits = _refine_across_tasks(large_rows, large_centers, k, iterations, owners)
+    return small_fits.unionByName(large_fits)
 
-    def join(frame: DataFrame, per_owner: DataFrame, how: str) -> DataFrame:
-        if large_bytes <= limits.broadcast_bytes:
-            return frame.join(F.broadcast(per_owner), "owner", how)
-        return salted_join(frame, per_owner, "owner", how)
 
-    large, centers = materialize(large.select("owner"), "owners"), materialize(centers, "centers")
-    small_fits = _refine_in_tasks(
-        join(rows, large, "anti"), join(centers, large, "anti"), iterations
-    )
-    large_fits = _refine_across_tasks(
-        join(rows, large, "semi"), join(centers, large, "semi"), k, iterations, join
-    )
-    return small_fits.unionByName(large_fits)
+@dataclass(frozen=True)
+class _LargeOwners:
+    """How to handle tables with a row per large owner, given their measured size."""
+
+    fit_a_broadcast: bool
+
+    def keep(self, per_owner: DataFrame) -> DataFrame:
+        return evaluated(per_owner) if self.fit_a_broadcast else materialize(per_owner, "owners")
+
+    def join(self, rows: DataFrame, per_owner: DataFrame, how: str = "inner") -> DataFrame:
+        if self.fit_a_broadcast:
+            return rows.join(F.broadcast(per_owner), "owner", how)
+        return salted_join(rows, per_owner, "owner", how)
 
 
 def _refine_across_tasks(
-    rows: DataFrame, centers: DataFrame, k: int, iterations: int, join: _OwnerJoin
+    rows: DataFrame, centers: DataFrame, k: int, iterations: int, owners: _LargeOwners
 ) -> DataFrame:
-    weight = F.col("weight")
-    locations = rows.groupBy("owner", "lat", "lon").agg(F.sum(weight).alias("weight"))
-    locations = materialize(locations, "locations")
-
     def clusters(models: DataFrame) -> GroupedData:
-        return with_nearest_candidate(join(locations, models, "inner"), k).groupBy("owner", "cid")
+        paired = owners.join(rows, models.select("owner", *CANDIDATES))
+        return with_nearest_candidate(paired, k).groupBy("owner", "cid")
 
-    models = materialize(_as_candidates(centers), "models")
+    models = owners.keep(_as_candidates(centers))
     for _ in range(iterations):
-        with_means = join(_means_per_owner(clusters(models)), models, "inner")
-        models = materialize(_moved_to_means(with_means), "models")
+        models = owners.keep(_moved_to_means(_means_per_owner(clusters(models)).join(models, "owner")))
+        if models.where("moved").isEmpty():
+            break
 
+    weight = F.col("weight")
     cost = F.sum(weight * squared_degrees_to_center())
     loads = clusters(models).agg(F.sum(weight).alias("pickups"), cost.alias("cost"))
     centers = models.select("owner", F.inline(F.arrays_zip(*CANDIDATES)).alias(*CENTER.names))
@@ -163,15 +167,18 @@ def _means_per_owner(clusters: GroupedData) -> DataFrame:
 
 
 def _moved_to_means(models: DataFrame) -> DataFrame:
-    """Candidates moved to their ``means``. A centre that has none stays."""
+    """Candidates at their ``means``, and whether any ``moved``. One without a mean stays."""
 
     def moved(array: str, axis: str) -> Column:
         def mean_or_old(cid: Column, old: Column) -> Column:
             return F.coalesce(F.try_element_at("means", cid)[axis], old)
 
-        return F.zip_with("_cids", array, mean_or_old).alias(array)
+        return F.zip_with("_cids", array, mean_or_old)
 
-    return models.select("owner", "_cids", moved("_lats", "lat"), moved("_lons", "lon"))
+    lats, lons = moved("_lats", "lat"), moved("_lons", "lon")
+    steps = F.zip_with(F.concat(lats, lons), F.concat("_lats", "_lons"), lambda to, at: to - at)
+    any_moved = F.exists(steps, lambda step: F.abs(step) > SETTLED_DEGREES)
+    return models.withColumns({"_lats": lats, "_lons": lons, "moved": any_moved}).drop("means")
 
 
 def _as_candidates(centers: DataFrame) -> DataFrame:

@@ -19,17 +19,17 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.draws import DEFAULT_SEED
 from kerbside.functions.geo import squared_degrees_to_center
-from kerbside.learning.seeding import choose_centers, seeding_sample
+from kerbside.learning.seeding import choose_centers, draw_candidates
 from kerbside.model import ClusterModel
 from kerbside.operators.assign import with_nearest
 from kerbside.operators.fit import weighted_locations
 from kerbside.schemas import BOOLEAN, DOUBLE, INT, LONG, schema_of
-from kerbside.workspace import local_frame, materialize
+from kerbside.workspace import cached, local_frame, materialize
 
 TRACE = schema_of(round_no=INT, cost=DOUBLE, switched=LONG, settled=BOOLEAN)
 
-# A fit from scratch stops once an iteration saves less than this share of the cost.
-_NEGLIGIBLE_SAVING = 0.002
+# A centre that moves no more degrees than this has the same rows, summed in another order.
+SETTLED_DEGREES = 1e-12
 
 
 class Iteration(NamedTuple):
@@ -39,7 +39,6 @@ class Iteration(NamedTuple):
     cost: float
     switched: int
     longest_move: float
-    saving: float
 
 
 def condense(pickups: DataFrame, *keys: str) -> DataFrame:
@@ -83,15 +82,14 @@ def _move(model: ClusterModel, clusters: list[Row]) -> Iteration:
         cost=math.fsum(cluster.cost for cluster in clusters),
         switched=sum(cluster.switched for cluster in clusters),
         longest_move=max(moves.values(), default=0.0),
-        saving=sum(cluster.weight * moves[cluster.cid] ** 2 for cluster in clusters),
     )
 
 
 def refine(locations: DataFrame, model: ClusterModel, iterations: int = 10) -> ClusterModel:
     """The model after ``iterations``; those that could no longer move anything are skipped."""
-    for step in islice(iterate(locations, model), iterations):
+    for step in islice(iterate(locations, model), iterations if model else 0):
         model = step.model
-        if step.longest_move == 0:
+        if step.longest_move <= SETTLED_DEGREES:
             break
     return model
 
@@ -113,18 +111,13 @@ def trace(
 def fit(
     locations: DataFrame, k: int = 10, max_iterations: int = 10, seed: int = DEFAULT_SEED
 ) -> ClusterModel:
-    """Fit ``k`` centres, numbered from 0; fewer only if there are fewer distinct locations."""
-    start = choose_centers(seeding_sample(locations, k, seed).toArrow(), k, seed)
-    return polish(locations, ClusterModel.from_points(start), max_iterations)
+    """Fit ``k`` centres, numbered from 0; fewer only if there are fewer distinct locations.
 
-
-def polish(locations: DataFrame, model: ClusterModel, max_iterations: int) -> ClusterModel:
-    """Iterate from a good start until the savings are negligible."""
-    for step in islice(iterate(locations, model), max_iterations if model else 0):
-        model = step.model
-        if step.saving <= _NEGLIGIBLE_SAVING * step.cost:
-            break
-    return model
+    Seeding and every iteration go over all locations, until nothing moves or the limit is reached.
+    """
+    with cached(locations):
+        start = choose_centers(draw_candidates(locations, k, seed), k, seed)
+        return refine(locations, ClusterModel.from_points(start), max_iterations)
 
 
 def with_features(rows: DataFrame) -> DataFrame:

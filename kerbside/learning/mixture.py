@@ -7,7 +7,7 @@ under every variance.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 
 from kerbside.functions.draws import DEFAULT_SEED
 from kerbside.learning.points import points_and_weights, squared_distances
-from kerbside.learning.seeding import choose_centers, seeding_sample
+from kerbside.learning.seeding import Candidates, choose_centers, draw_candidates
 from kerbside.schemas import DOUBLE, INT, schema_of
-from kerbside.workspace import local_frame
+from kerbside.workspace import cached, local_frame
 
 ZONE = schema_of(
     zone_id=INT,
@@ -35,7 +35,6 @@ VARIANCE_FLOOR = 1e-8
 
 # Per zone: its share of the rows, their first and second moments about its mean, and their fit.
 _SUMS = ("mass", "north", "east", "north_north", "east_east", "north_east", "log_density")
-_SAMPLE_ITERATIONS = 100
 
 
 class Mixture(NamedTuple):
@@ -78,40 +77,37 @@ class Mixture(NamedTuple):
 def fit_zones(
     locations: DataFrame,
     count: int = 10,
-    max_iterations: int = 20,
-    tolerance: float = 0.005,
+    max_iterations: int = 100,
+    tolerance: float = 1e-4,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Fit ``count`` zones to weighted locations, which are read once per iteration.
 
-    EM first runs on a bounded sample to find a start, and then on all rows until an iteration
+    EM starts from k-means|| centres and runs on all rows until it has converged: until an iteration
     raises their mean log density by less than ``tolerance``.
     """
-    sample = seeding_sample(locations, count, seed).toArrow()
-    if not sample.num_rows:
-        return local_frame(locations.sparkSession, [], ZONE)
-    points, weights = points_and_weights(sample)
-    means = np.resize(choose_centers(sample, count, seed), (count, 2))
-    spread = np.average(squared_distances(points, means).min(axis=1), weights=weights)
-    variance = np.full(count, spread / 2 + VARIANCE_FLOOR)
-    mixture = Mixture(np.full(count, 1 / count), *means.T, variance, variance, np.zeros(count))
-
-    mixture = _climb(mixture, lambda now: now.sums(points, weights), _SAMPLE_ITERATIONS, 1e-4)
-    mixture = _climb(mixture, lambda now: _sums_over(locations, now), max_iterations, tolerance)
+    with cached(locations):
+        candidates = draw_candidates(locations, count, seed)
+        if not len(candidates.points):
+            return local_frame(locations.sparkSession, [], ZONE)
+        mixture, reached = _round_zones(candidates, count, seed), -np.inf
+        for _ in range(max_iterations):
+            sums = _sums_over(locations, mixture)
+            mixture, before = mixture.refitted(sums), reached
+            reached = sums[-1].sum() / sums[0].sum()
+            if reached - before < tolerance:
+                break
     zones = [(zone, *values) for zone, values in enumerate(np.column_stack(mixture).tolist())]
     return local_frame(locations.sparkSession, zones, ZONE)
 
 
-def _climb(
-    mixture: Mixture, sums_of: Callable[[Mixture], np.ndarray], iterations: int, tolerance: float
-) -> Mixture:
-    reached = -np.inf
-    for _ in range(iterations):
-        sums = sums_of(mixture)
-        mixture, before, reached = mixture.refitted(sums), reached, sums[-1].sum() / sums[0].sum()
-        if reached - before < tolerance:
-            break
-    return mixture
+def _round_zones(candidates: Candidates, count: int, seed: int) -> Mixture:
+    """Equal circular zones around k-means centres, as wide as the pickups lie from those."""
+    points, weights, cost = candidates
+    means = np.resize(choose_centers(candidates, count, seed), (count, 2))
+    spread = (cost + weights @ squared_distances(points, means).min(axis=1)) / weights.sum()
+    variance = np.full(count, spread / 2 + VARIANCE_FLOOR)
+    return Mixture(np.full(count, 1 / count), *means.T, variance, variance, np.zeros(count))
 
 
 def _sums_over(locations: DataFrame, mixture: Mixture) -> np.ndarray:

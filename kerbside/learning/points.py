@@ -1,4 +1,4 @@
-"""NumPy helpers for a bounded set of weighted locations: a sample, a batch or a small group."""
+"""NumPy helpers for a bounded set of weighted locations: candidates, a batch or a small group."""
 
 from __future__ import annotations
 

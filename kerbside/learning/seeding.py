@@ -1,77 +1,103 @@
-"""Starting centres from a bounded sample. A good start saves passes over the whole input."""
+"""Starting centres by k-means|| (Bahmani et al., 2012).
+
+Each round goes over all locations and draws a few candidates per centre, favouring those that have
+many pickups and are far from the candidates so far. A last pass gives every candidate the pickups
+nearest to it. Only the candidates leave the cluster, and the starting centres are chosen from them.
+"""
 
 from __future__ import annotations
 
+from itertools import count
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.draws import uniform
-from kerbside.functions.geo import squared_degrees_to, squared_degrees_to_center
-from kerbside.learning.points import move_to_means, points_and_weights, squared_distances
-
-_LEAST_SAMPLE = 4000
-_SAMPLE_PER_CENTER = 10
+from kerbside.functions.geo import squared_degrees_to_center
+from kerbside.learning.points import move_to_means, squared_distances
+from kerbside.model import MAX_CENTERS, ClusterModel, Point
+from kerbside.operators.assign import with_nearest, with_nearest_candidate
+from kerbside.operators.center_grid import CANDIDATES
+
+_ROUNDS = 3
+_DRAWS_PER_CENTER = 5
 _RESTARTS = 6
 _TRIALS_PER_CENTER = 4
-_SAMPLE_ITERATIONS = 15
-# Above the rounding error of a variance in squared degrees, so that none is underestimated.
-_VARIANCE_MARGIN = 1e-8
-
-
-def seeding_sample(locations: DataFrame, k: int, seed: int, per: str | None = None) -> DataFrame:
-    """A few thousand weighted locations that stand for all of them when choosing ``k`` centres.
-
-    This is a lightweight coreset (Bachem, Lucic and Krause, 2018). A location's chance is the mean
-    of its shares of the locations, of the pickups and of the cost around the mean, and its weight
-    is divided by that chance. Busy and remote spots are thus always taken, as is a small input.
-
-    ``per`` names a column with a model's clusters, each of which then gets its own sample.
-    """
-    size, weight = max(_LEAST_SAMPLE, _SAMPLE_PER_CENTER * k), F.col("weight")
-    if per is None:
-        with_totals = locations.withColumn("totals", locations.agg(_totals()).scalar())
+_CANDIDATE_ITERATIONS = 15
+
+
+class Candidates(NamedTuple):
+    """The mean and the number of the pickups around each candidate, and their cost around it."""
+
+    points: np.ndarray
+    weights: np.ndarray
+    cost: float
+
+
+def draw_candidates(locations: DataFrame, k: int, seed: int) -> Candidates:
+    """Some fifteen candidates per centre; fewer than ``k`` only if there are fewer locations."""
+    found = draw_candidates_per_owner(locations.withColumn("owner", F.lit(0)), k, seed)
+    return found.get(0, Candidates(np.empty((0, 2)), np.empty(0), 0.0))
+
+
+def draw_candidates_per_owner(locations: DataFrame, k: int, seed: int) -> dict[int, Candidates]:
+    """:func:`draw_candidates` for each ``owner``, which must be the cluster of some model."""
+    weight, heats = F.col("weight"), min(_DRAWS_PER_CENTER * k, MAX_CENTERS // (2 * _ROUNDS))
+    drawn: dict[int, list[Point]] = {}
+    measured = locations.withColumn("gap", F.lit(1.0))
+    for number in count(1):
+        # The first to arrive in an exponential race wins with a chance in proportion to its rate.
+        arrival = F.log(-F.log(uniform(seed + number, "lat", "lon")) / weight) - F.log("gap")
+        heat = F.pmod(F.xxhash64(F.lit(number), "lat", "lon"), F.lit(heats))
+        winners = measured.groupBy("owner", heat).agg(F.min_by(F.struct("lat", "lon"), arrival))
+        fresh = sorted((owner, tuple(point)) for owner, _, point in winners.collect() if point)
+        if not fresh:
+            break
+        for owner, point in fresh:
+            drawn.setdefault(owner, []).append(point)
+        measured = _with_nearest_drawn(locations, drawn)
+        if number >= _ROUNDS and all(len(drawn[owner]) >= k for owner, _ in fresh):
+            break
+    return _weigh(measured) if drawn else {}
+
+
+def _with_nearest_drawn(locations: DataFrame, drawn: dict[int, list[Point]]) -> DataFrame:
+    """Add ``cid``, the owner's nearest candidate, and the squared distance ``gap`` to it."""
+    if len(drawn) == 1:
+        (points,) = drawn.values()
+        assigned = with_nearest(locations, ClusterModel.from_points(points), iterating=True)
     else:
-        with_totals = locations.join(F.broadcast(locations.groupBy(per).agg(_totals())), per)
-
-    pickup_share = weight / F.col("pickups")
-    cost_share = pickup_share * squared_degrees_to_center() / F.col("variance")
-    shares = 1 / F.col("locations") + pickup_share + cost_share
-    return (
-        with_totals.select(*locations.columns, "totals.*")
-        .withColumn("chance", F.least(shares * (size / 3), F.lit(1.0)))
-        .where(uniform(seed, "lat", "lon") < F.col("chance"))
-        .withColumn("weight", weight / F.col("chance"))
-        .select(*locations.columns)
-    )
-
-
-def _totals() -> Column:
-    def mean(value: Column) -> Column:
-        return F.sum(F.col("weight") * value) / F.sum("weight")
-
-    lat, lon = mean(F.col("lat")), mean(F.col("lon"))
-    variance = F.abs(mean(squared_degrees_to(0, 0)) - lat * lat - lon * lon) + _VARIANCE_MARGIN
-    return F.struct(
-        F.count("*").alias("locations"),
-        F.sum("weight").alias("pickups"),
-        lat.alias("clat"),
-        lon.alias("clon"),
-        variance.alias("variance"),
-    ).alias("totals")
-
-
-def choose_centers(sample: pa.Table, k: int, seed: int) -> np.ndarray:
-    """The best of several k-means++ starts on a sample; fewer only if it has fewer locations."""
-    in_order = sample.sort_by([("lat", "ascending"), ("lon", "ascending")])
-    points, weights = points_and_weights(in_order)
+        rows = [(owner, range(len(points)), *zip(*points)) for owner, points in drawn.items()]
+        owners, *arrays = zip(*rows)
+        table = pa.table([owners, *(list(map(list, one)) for one in arrays)], ["owner", *CANDIDATES])
+        paired = locations.join(F.broadcast(locations.sparkSession.createDataFrame(table)), "owner")
+        assigned = with_nearest_candidate(paired, max(map(len, drawn.values())))
+    return assigned.withColumn("gap", squared_degrees_to_center())
+
+
+def _weigh(measured: DataFrame) -> dict[int, Candidates]:
+    weight = F.col("weight")
+    means = (F.sum(weight * F.col(axis)) / F.sum(weight) for axis in ("lat", "lon"))
+    cells = measured.groupBy("owner", "cid").agg(*means, F.sum(weight), F.sum(weight * F.col("gap")))
+    per_owner: dict[int, list] = {}
+    for owner, _, *figures in sorted(cells.collect()):
+        per_owner.setdefault(owner, []).append(figures)
+    tables = {owner: np.array(rows) for owner, rows in per_owner.items()}
+    return {owner: Candidates(t[:, :2], t[:, 2], t[:, 3].sum()) for owner, t in tables.items()}
+
+
+def choose_centers(candidates: Candidates, k: int, seed: int) -> np.ndarray:
+    """The best of several k-means++ clusterings of the candidates; all of them if they are few."""
+    points, weights, _ = candidates
     if len(points) <= k:
-        return points
+        return np.unique(points, axis=0)
     random = np.random.default_rng(seed)
     starts = (_spread_out(points, weights, k, random) for _ in range(_RESTARTS))
     return min(
-        (move_to_means(points, weights, start, _SAMPLE_ITERATIONS) for start in starts),
+        (move_to_means(points, weights, start, _CANDIDATE_ITERATIONS) for start in starts),
         key=lambda centers: (weights * squared_distances(points, centers).min(axis=1)).sum(),
     )
 

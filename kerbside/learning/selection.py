@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from kerbside.functions.clock import clock_time
 from kerbside.functions.draws import DEFAULT_SEED
 from kerbside.learning import kmeans
-from kerbside.learning.seeding import choose_centers, seeding_sample
+from kerbside.learning.seeding import choose_centers, draw_candidates
 from kerbside.model import ClusterModel
 from kerbside.operators.fit import center_loads
 from kerbside.operators.sampling import is_training
 from kerbside.schemas import BOOLEAN, CENTER, DOUBLE, LONG, TEXT, schema_of
-from kerbside.workspace import local_frame, side_by_side
+from kerbside.workspace import cached, local_frame, side_by_side
 
 SCORE = schema_of(schema_of(model=TEXT), CENTER, pickups=LONG, cost=DOUBLE, chosen=BOOLEAN)
 
@@ -32,19 +32,19 @@ def compare_cluster_counts(
     """Fit a model of each size ``k`` to the rows whose ``side`` is ``train``.
 
     Gives every centre's load on all rows and on the test rows alone. The fits share one pass over
-    the pickups and one sample, and run side by side.
+    the pickups and one set of candidates, and run side by side.
     """
     locations = kmeans.condense(sided.withColumn("training", is_training()), "training")
-    training = locations.where("training")
-    sample = seeding_sample(training, max(counts), seed).toArrow()
 
     def assess(k: int) -> DataFrame:
-        start = ClusterModel.from_points(choose_centers(sample, k, seed))
-        model = kmeans.polish(training, start, max_iterations)
+        start = ClusterModel.from_points(choose_centers(candidates, k, seed))
+        model = kmeans.refine(training, start, max_iterations)
         loads = center_loads(locations, model, "weight", {"test": ~F.col("training")})
         return loads.select(F.lit(k).alias("k"), "*")
 
-    fits = side_by_side(sided.sparkSession, *(partial(assess, k) for k in counts))
+    with cached(locations.where("training")) as training:
+        candidates = draw_candidates(training, max(counts), seed)
+        fits = side_by_side(sided.sparkSession, *(partial(assess, k) for k in counts))
     return reduce(DataFrame.unionByName, fits)
 
 

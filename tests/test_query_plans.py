@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from kerbside.learning.forecast import counts_by_week
 from kerbside.operators.messages import enrich, inspect_messages
 from kerbside.operators.publishing import in_sending_order
 from kerbside.plans import archive, demand, model_fit, table_lookups, table_reports, topic
@@ -26,6 +27,11 @@ def name_of(parameter) -> str:
     return getattr(parameter, "__name__", "")
 
 
+def forecast_history(spark, folder):
+    data = Dataset(spark, folder)
+    return counts_by_week(data.pickups(), data.model(), demand.FORECAST_FROM)
+
+
 def assert_compilable(frame) -> None:
     """The JVM leaves longer methods to its interpreter, which is some twenty times slower."""
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(frame, "codegen"))
@@ -41,7 +47,7 @@ def assert_compilable(frame) -> None:
         (table_lookups.scan_key_range_by_send_time, "GreaterThanOrEqual(_id,0_92233702952"),
         (table_reports.report_stored_trips, "LessThanOrEqual(_id,1)"),
         (table_reports.report_stored_trips, "Or(IsNull(dt),LessThan(dt,"),
-        (demand.forecast_hourly_demand, "GreaterThanOrEqual(dt,2025-02-03T00:00)"),
+        (forecast_history, "LessThan(dt,2025-03-31T00:00)"),
     ],
     ids=name_of,
 )
