@@ -23,7 +23,7 @@ from kerbside.operators.sampling import is_training, split_sides, with_scan_draw
 from kerbside.operators.skew import sort_evenly
 from kerbside.schemas import LABELLED_PICKUP, LONG, conform
 from kerbside.sources.folders import Versions
-from kerbside.sources.model_store import load_model, save_model
+from kerbside.sources.model_store import load_model, save_mllib_model, save_model
 from kerbside.sources.pickup_files import PickupFiles
 from kerbside.workspace import cached, evaluated, side_by_side
 
@@ -56,8 +56,7 @@ class Training:
     labelled: DataFrame
 
 
-def _training_locations(rows: DataFrame, settings: FitSettings) -> DataFrame:
-    drawn = with_scan_draw(rows.select("lat", "lon"), settings.seed)
+def _training_locations(drawn: DataFrame, settings: FitSettings) -> DataFrame:
     return kmeans.condense(split_sides(drawn, settings.train_share).where(is_training()))
 
 
@@ -66,7 +65,8 @@ def fit_and_save(rows: DataFrame, model_folder: str, settings: FitSettings) -> C
 
     Without usable training rows the model is empty, and an earlier saved one stays in place.
     """
-    locations = _training_locations(rows, settings)
+    drawn = with_scan_draw(rows.select("lat", "lon"), settings.seed)
+    locations = _training_locations(drawn, settings)
     model = kmeans.fit(locations, settings.k, settings.max_iterations, settings.seed)
     if not model:
         log.warning("no usable training rows; %s is left as it is", model_folder)
@@ -117,15 +117,16 @@ def train_from_files(
 def train_with_mllib(
     pickups: DataFrame, model_folder: str, settings: FitSettings = DEFAULT_FIT
 ) -> DataFrame:
-    """Fit an MLlib model and save it to a new folder, for applications that load it with MLlib.
+    """Fit an MLlib model and save it in place of any earlier one, for applications that use MLlib.
 
-    Returns each centre with the number of usable pickups that the reloaded model gives to it.
+    ``pickups`` have a random ``draw``, which decides whether they are trained on. Returns each
+    centre with the number of usable pickups that the reloaded model gives to it.
     """
     locations = _training_locations(pickups, settings)
     if locations.isEmpty():
         return center_loads(pickups, ClusterModel(())).drop("cost")
     fitted = kmeans.fit_with_mllib(locations, settings.k, settings.max_iterations, settings.seed)
-    fitted.save(model_folder)
+    save_mllib_model(pickups.sparkSession, fitted, model_folder)
 
     reloaded = KMeansModel.load(model_folder)
     predicted = reloaded.transform(kmeans.with_features(usable(pickups)))

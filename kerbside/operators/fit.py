@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.geo import km_to_center, squared_degrees_to, squared_degrees_to_center
+from kerbside.functions.geo import km_to_center, squared_degrees_to_center
 from kerbside.model import ClusterModel
 from kerbside.operators.assign import label, usable, with_nearest
 from kerbside.operators.reports import share_within
@@ -95,18 +96,21 @@ def silhouettes(pickups: DataFrame, model: ClusterModel) -> DataFrame:
         rows = [(cluster.cid, cluster.size, 0.0) for cluster in clusters]
         return local_frame(pickups.sparkSession, rows, SILHOUETTE)
 
-    cid, to_own, to_others = F.col("cid"), [], []
-    for cluster in clusters:
-        to_all_rows = squared_degrees_to(cluster.lat, cluster.lon) + cluster.variance
-        to_others.append(F.when(cid != cluster.cid, to_all_rows))
-        if cluster.size > 1:
-            without_itself = to_all_rows * (cluster.size / (cluster.size - 1))
-            to_own.append(F.when(cid == cluster.cid, without_itself))
+    cids, sizes, lats, lons, variances = (F.lit(np.array(values)) for values in zip(*clusters))
+    moments = F.arrays_zip(lats.alias("lat"), lons.alias("lon"), variances.alias("variance"))
 
-    inside, outside = F.col("inside"), F.col("outside")
+    def to_all_rows(cluster: Column) -> Column:
+        north, east = F.col("lat") - cluster.lat, F.col("lon") - cluster.lon
+        return north * north + east * east + cluster.variance
+
+    own, inside, outside = F.col("own"), F.col("inside"), F.col("outside")
+    size = F.get(sizes, own)
+    to_others = F.transform(moments, lambda cluster, at: F.when(at != own, to_all_rows(cluster)))
+    without_itself = to_all_rows(F.get(moments, own)) * F.try_divide(size, size - 1)
     score = F.coalesce(F.try_divide(outside - inside, F.greatest(inside, outside)), F.lit(0.0))
     return (
-        labelled.withColumns({"inside": F.coalesce(*to_own), "outside": F.least(*to_others)})
+        labelled.withColumn("own", F.array_position(cids, F.col("cid")).cast("int") - 1)
+        .withColumns({"inside": without_itself, "outside": F.array_min(to_others)})
         .groupBy("cid")
         .agg(F.count("*").alias("pickups"), F.avg(score).alias("silhouette"))
     )

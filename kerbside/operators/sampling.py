@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.draws import DEFAULT_SEED, uniform
 from kerbside.operators.skew import top_per_group
+from kerbside.sources import filesystem
 
 
-def with_archive_draw(archive: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add a uniform ``draw`` to rows read straight from Parquet files.
+def with_archive_draw(archive: DataFrame, table: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add a uniform ``draw`` to rows read straight from the Parquet file or folder ``table``.
 
-    It hashes a row's values with its position in its file, and so is the same on any cluster,
-    however the files are divided among tasks, and without a shuffle.
+    It hashes a row's values, its file's path below ``table`` and its position in that file. So it
+    is the same wherever the table lies and however its files are divided among tasks, it differs
+    between copies of one file, and it needs no shuffle.
     """
-    identity = ["_metadata.row_index", "_metadata.file_size", *archive.columns]
+    root = filesystem.as_url(archive.sparkSession, table)
+    own_file = F.substr("_metadata.file_path", F.lit(len(root) + 1))
+    identity = [own_file, "_metadata.row_index", *archive.columns]
     return archive.withColumn("draw", uniform(seed, *identity))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.jobs.reporting import score_pickups, summarize_pickups
 from kerbside.operators.assign import label, usable
 from kerbside.operators.density import inside_box
-from kerbside.operators.sampling import sample_per_cluster, split_sides, with_archive_draw
+from kerbside.operators.sampling import sample_per_cluster, split_sides
 from kerbside.plans.shared_sql import LABELLED, ON_GLOBE
 from kerbside.schemas import LABELLED_PICKUP
 from kerbside.sources.dataset import Dataset
@@ -94,7 +94,7 @@ def split_train_test(spark: SparkSession, folder: str) -> DataFrame:
 
     Every row comes back with its ``side``. Repeated rows are drawn one by one.
     """
-    return split_sides(with_archive_draw(usable(Dataset(spark, folder).pickups())))
+    return split_sides(usable(Dataset(spark, folder).drawn_pickups()))
 
 
 def sample_pickups_per_cluster(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,5 +103,5 @@ def sample_pickups_per_cluster(spark: SparkSession, folder: str) -> DataFrame:
     Equal sizes keep small clusters visible beside large ones. The seed is fixed.
     """
     data = Dataset(spark, folder)
-    drawn = label(with_archive_draw(data.pickups()), data.model())
+    drawn = label(data.drawn_pickups(), data.model())
     return sample_per_cluster(drawn.select(*LABELLED_PICKUP.names, "draw"))

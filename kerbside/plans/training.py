@@ -19,7 +19,7 @@ from kerbside.learning import kmeans
 from kerbside.learning.grouped_kmeans import fit_subzones, refine_per_group
 from kerbside.learning.mixture import fit_zones
 from kerbside.learning.selection import compare_cluster_counts
-from kerbside.operators.sampling import split_sides, with_archive_draw
+from kerbside.operators.sampling import split_sides
 from kerbside.sources.dataset import Dataset
 from kerbside.sources.folders import Versions
 from kerbside.sources.model_store import save_model
@@ -44,7 +44,7 @@ def train_cluster_model(spark: SparkSession, folder: str) -> DataFrame:
 def train_mllib_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit, save and reload an MLlib model on the archive; gives its centres and their pickups."""
     model_folder = f"{scratch_folder(spark, 'mllib')}/model"
-    return train_with_mllib(Dataset(spark, folder).pickups(), model_folder)
+    return train_with_mllib(Dataset(spark, folder).drawn_pickups(), model_folder)
 
 
 def files_to_report_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +109,7 @@ def choose_cluster_count(spark: SparkSession, folder: str) -> DataFrame:
     There is a row per model and centre. Where the summed ``test_cost`` stops falling steeply, more
     clusters no longer pay.
     """
-    return compare_cluster_counts(split_sides(with_archive_draw(Dataset(spark, folder).pickups())))
+    return compare_cluster_counts(split_sides(Dataset(spark, folder).drawn_pickups()))
 
 
 def retrain_and_promote_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.model import ClusterModel
+from kerbside.operators.sampling import with_archive_draw
 from kerbside.schemas import PICKUP, PICKUP_LINE
 from kerbside.sources.file_streams import stream_parquet
 from kerbside.sources.keyed_table import KeyedTable
@@ -30,6 +32,10 @@ class Dataset:
         """The typed archive of all pickups."""
         return self.spark.read.schema(PICKUP).parquet(self.path("pickups"))
 
+    def drawn_pickups(self) -> DataFrame:
+        """The archive with a reproducible random ``draw`` for every row."""
+        return with_archive_draw(self.pickups(), self.path("pickups"))
+
     def pickup_stream(self) -> DataFrame:
         """The archive as a stream, file by file."""
         return stream_parquet(self.spark, self.path("pickups"), PICKUP)
@@ -46,6 +52,10 @@ class Dataset:
         """The pickup topic's records as a table."""
         return self.topic().read(self.spark)
 
+    def cap_for(self, batches: int) -> int:
+        """The cap on records under which a stream takes the topic in about so many batches."""
+        return max(1, math.ceil(self.records().count() / batches))
+
     def trips(self) -> DataFrame:
         """The keyed table of enriched trips."""
         return load_trips(self.spark, self.path("stored_trips"))

@@ -39,6 +39,12 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def as_url(spark: SparkSession, path: str) -> str:
+    """:func:`absolute`, percent-encoded as in the file paths that Spark's scans report."""
+    _, location = _locate(spark, absolute(spark, path))
+    return location.toUri().toString()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything under a folder."""
     system, location = _locate(spark, path)
@@ -75,6 +81,26 @@ def create_text_file(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def overwrite_text(spark: SparkSession, path: str, text: str) -> None:
+    """Put ``text`` in a small file, in place. A reader may find it empty or damaged meanwhile."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def move(spark: SparkSession, path: str, to: str) -> None:
+    """Give a file or folder a path that is not taken, in a folder that exists."""
+    (system, source), (_, target) = _locate(spark, path), _locate(spark, to)
+    if system.exists(target) or not system.rename(source, target):
+        raise FileExistsError(to)
+
+
+def set_modified(spark: SparkSession, path: str, millis: int) -> None:
+    """Set a file's time of last change, where the file system allows that."""
+    system, location = _locate(spark, path)
+    system.setTimes(location, millis, -1)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they are there."""
     system, location = _locate(spark, path)

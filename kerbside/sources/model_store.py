@@ -18,6 +18,22 @@ def save_model(spark: SparkSession, model: ClusterModel, folder: str) -> None:
     Versions(spark, folder).write(model.to_frame(spark).coalesce(1))
 
 
+def save_mllib_model(spark: SparkSession, model: KMeansModel, folder: str) -> None:
+    """Make ``model`` the one that ``folder`` yields, both here and to ``KMeansModel.load``.
+
+    This library's jobs change over at once. For MLlib two subfolders have to be exchanged, so it
+    finds no model for a moment; the earlier ones are kept under ``earlier``.
+    """
+    attempt = f"{folder}/earlier/{filesystem.unique_name()}"
+    model.save(f"{attempt}/successor")
+    save_model(spark, ClusterModel.from_points(model.clusterCenters()), folder)
+    for part in ("metadata", "data"):
+        if filesystem.exists(spark, f"{folder}/{part}"):
+            filesystem.move(spark, f"{folder}/{part}", f"{attempt}/{part}")
+    for part in ("data", "metadata"):
+        filesystem.move(spark, f"{attempt}/successor/{part}", f"{folder}/{part}")
+
+
 def load_model(spark: SparkSession, path: str) -> ClusterModel:
     """Load a folder written by :func:`save_model`, an MLlib k-means model or a centre table."""
     version = Versions(spark, path).current()

@@ -14,6 +14,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.model import ClusterModel
@@ -63,6 +64,18 @@ def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
     return text.getvalue()
 
 
+def counting_scans(frame: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many of them all jobs together have read."""
+    scanned = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema), scanned
+
+
 def pickups_at(spark: SparkSession, points: Iterable, base: str | None = "Z1") -> DataFrame:
     return local_frame(spark, [(NOON, lat, lon, base) for lat, lon in points], PICKUP)
 

@@ -5,10 +5,13 @@ from __future__ import annotations
 from datetime import timedelta
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from kerbside.jobs.reporting import store_daily_summaries
 from kerbside.operators.assign import label, usable
+from kerbside.operators.sampling import sample_per_cluster
 from kerbside.operators.sketches import rolling_locations
 from kerbside.plans import archive, estimates
 from kerbside.plans.shared_sql import KILOMETRES, LABELLED
@@ -95,3 +98,18 @@ def test_the_sample_is_uniform_within_each_cluster_and_reproducible(spark, folde
         for column in ("lat", "lon", "dt"):
             whole, part = rows[column].dropna(), drawn.get_group(cid)[column].dropna()
             assert abs((part <= whole.median()).mean() - (whole <= whole.median()).mean()) <= 0.12
+
+
+def test_copies_of_one_file_are_drawn_independently_wherever_they_lie(spark, folder, tmp_path):
+    rows = pq.read_table(f"{folder}/pickups.parquet")[:400]
+    for home in ("here", "with space/and%20more"):
+        (tmp_path / home / "pickups.parquet").mkdir(parents=True)
+        for copy in range(100):
+            pq.write_table(rows, tmp_path / home / "pickups.parquet" / f"{copy}.parquet")
+    drawn = Dataset(spark, f"{tmp_path}/here").drawn_pickups()
+    moved = Dataset(with_other_splits(spark), f"{tmp_path}/with space/and%20more").drawn_pickups()
+    draws = bag(drawn.select("draw"))
+    assert len(draws) == 100 * len(rows) and draws == bag(moved.select("draw"))
+    sample = sample_per_cluster(drawn.withColumn("cid", F.lit(0)), size=100)
+    possible = min(100, drawn.drop("draw").distinct().count())
+    assert sample.distinct().count() > possible / 3

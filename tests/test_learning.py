@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -17,16 +18,16 @@ from kerbside.jobs.training import (
     train_from_files,
     train_with_mllib,
 )
-from kerbside.learning import kmeans
+from kerbside.learning import grouped_kmeans, kmeans
 from kerbside.learning.forecast import forecast_week
 from kerbside.learning.grouped_kmeans import Limits, fit_subzones, refine_per_group
 from kerbside.learning.medians import geometric_medians
 from kerbside.learning.mixture import fit_zones
-from kerbside.learning.seeding import seeding_sample
+from kerbside.learning.seeding import draw_candidates
 from kerbside.learning.selection import challenge
 from kerbside.model import ClusterModel
 from kerbside.operators.assign import label
-from kerbside.operators.fit import weighted_locations
+from kerbside.operators.fit import silhouettes, weighted_locations
 from kerbside.plans import demand, geography, model_fit, training
 from kerbside.plans.files import FILE_PICKUPS_SQL
 from kerbside.schemas import PICKUP
@@ -40,6 +41,7 @@ from tests.support import (
     assert_loads,
     bag,
     cost_around_mean,
+    counting_scans,
     nearest,
     pickups_at,
     plain_kmeans_step,
@@ -120,8 +122,26 @@ def test_each_hour_is_refined_on_its_own_rows(spark, folder):
 )
 def test_bases_too_large_for_a_task_get_the_same_result(spark, awkward_folder, limits):
     data = Dataset(spark, awkward_folder)
-    refined = refine_per_group(data.pickups(), "base", data.model(), iterations=2, limits=limits)
-    assert_refined_per("base", refined.toPandas(), awkward_folder, 2)
+    refined = refine_per_group(data.pickups(), "base", data.model(), limits=limits)
+    assert_refined_per("base", refined.toPandas(), awkward_folder, 10)
+
+
+def test_no_task_gets_a_base_with_a_third_of_the_rows(spark, monkeypatch):
+    largest_in_a_task, in_tasks = [], grouped_kmeans._refine_in_tasks
+
+    def noting(rows, *arguments):
+        largest_in_a_task.append(max(size for _, size in rows.groupBy("owner").count().collect()))
+        return in_tasks(rows, *arguments)
+
+    monkeypatch.setattr(grouped_kmeans, "_refine_in_tasks", noting)
+    pickups, scanned = counting_scans(
+        spark.range(9000).selectExpr(
+            "IF(id % 3 = 0, -1, id % 20) AS base", "40 + id / 9000 AS lat", "-74D AS lon"
+        )
+    )
+    refined = refine_per_group(pickups, "base", TWO_CENTERS, iterations=1, limits=Limits(1000))
+    assert sum(row.pickups for row in refined.collect()) == scanned.value == 9000
+    assert largest_in_a_task == [300]
 
 
 def assert_subzones(subzones: pd.DataFrame, rows: pd.DataFrame) -> None:
@@ -184,11 +204,15 @@ def test_rare_locations_get_centres_beside_an_overwhelming_one(spark):
     assert sorted(model.points[:, 0]) == pytest.approx([40, 41, 42.0005])
 
 
-def test_an_mllib_model_loads_and_assigns_like_mllib(spark, small_folder, tmp_path):
-    pickups, folder = Dataset(spark, small_folder).pickups(), f"{tmp_path}/model"
+def test_an_mllib_model_replaces_the_last_one_and_assigns_like_mllib(spark, small_folder, tmp_path):
+    pickups, folder = Dataset(spark, small_folder).drawn_pickups(), f"{tmp_path}/model"
+    train_with_mllib(pickups, folder, FitSettings(k=2, max_iterations=1))
     loads = train_with_mllib(pickups, folder).toPandas().sort_values("cid")
+    points = points_of(usable_pickups(small_folder))
     assert len(loads) == 10
-    assert_loads(loads, points_of(usable_pickups(small_folder)))
+    assert_loads(loads, points)
+    _, cost = nearest(points, load_model(spark, folder).points)
+    assert cost.sum() <= 0.2 * cost_around_mean(points)
     labelled = kmeans.with_features(label(pickups, load_model(spark, folder)))
     assert KMeansModel.load(folder).transform(labelled).where("prediction != cid").isEmpty()
 
@@ -245,14 +269,21 @@ def test_a_retrained_model_fits_better_and_most_pickups_keep_their_number(spark,
     assert kept.mean() > 0.5 and cost.sum() < rows.cost.sum()
 
 
-def test_the_seeding_sample_is_bounded_and_stands_for_all_pickups(spark, medium_folder):
-    rows = usable_pickups(medium_folder)
+def test_the_candidates_are_few_and_account_for_every_pickup(spark, medium_folder):
+    points = points_of(usable_pickups(medium_folder))
     locations = weighted_locations(Dataset(spark, medium_folder).pickups())
-    sample = seeding_sample(locations, k=10, seed=1).toPandas()
-    assert 2000 < len(sample) < 4400
-    assert sample.weight.sum() == pytest.approx(len(rows), rel=0.05)
-    _, cost = nearest(points_of(sample), starting_points(medium_folder))
-    assert sample.weight @ cost == pytest.approx(rows.cost.sum(), rel=0.05)
+    candidates = draw_candidates(locations, k=10, seed=1)
+    assert 100 < len(candidates.points) <= 150 and candidates.weights.sum() == len(points)
+    np.testing.assert_allclose(candidates.weights @ candidates.points, points.sum(axis=0))
+    assert candidates.cost < 0.02 * cost_around_mean(points)
+
+
+def test_a_fit_iterates_over_all_rows_until_nothing_moves(spark, small_folder):
+    locations = kmeans.condense(Dataset(spark, small_folder).pickups())
+    points = points_of(usable_pickups(small_folder))
+    start, limited, settled = (kmeans.fit(locations, 10, limit).points for limit in (0, 3, 200))
+    np.testing.assert_allclose(limited, plain_kmeans(points, start, 3), rtol=0, atol=1e-9)
+    np.testing.assert_allclose(settled, plain_kmeans_step(points, settled), rtol=0, atol=1e-9)
 
 
 def test_without_older_pickups_the_current_model_stays(spark):
@@ -261,22 +292,34 @@ def test_without_older_pickups_the_current_model_stays(spark):
     assert bag(contest.scores.select("model", "chosen")) == {("current", True): 2}
 
 
-@BOTH_FOLDERS
-def test_silhouettes_equal_those_from_all_pairs(spark, folder):
-    rows = usable_pickups(folder)
+def assert_silhouettes(found: pd.DataFrame, rows: pd.DataFrame) -> None:
     points, cids = points_of(rows), sorted(set(rows.cid))
     members = np.array([rows.cid == cid for cid in cids])
-    sums = np.array([members @ ((points - point) ** 2).sum(axis=1) for point in points])
+    slot = np.searchsorted(cids, rows.cid)
+    sums = np.array([np.bincount(slot, ((points - point) ** 2).sum(axis=1)) for point in points])
     sizes, own = members.sum(axis=1), members.T
     inside = sums[own] / np.maximum(own @ sizes - 1, 1)
     outside = np.where(own, np.inf, sums / sizes).min(axis=1)
     scores = np.where(own @ sizes > 1, (outside - inside) / np.maximum(inside, outside), 0)
 
-    found = model_fit.cluster_silhouette(spark, folder).toPandas().sort_values("cid")
+    found = found.sort_values("cid")
     assert found[["cid", "pickups"]].to_numpy().T.tolist() == [cids, sizes.tolist()]
     np.testing.assert_allclose(found.silhouette, members @ scores / sizes, atol=1e-9)
 
 
+@BOTH_FOLDERS
+def test_silhouettes_equal_those_from_all_pairs(spark, folder):
+    found = model_fit.cluster_silhouette(spark, folder)
+    assert_silhouettes(found.toPandas(), usable_pickups(folder))
+
+
+def test_silhouettes_of_a_thousand_clusters(spark, small_folder):
+    data, rows = Dataset(spark, small_folder), usable_pickups(small_folder)
+    position, _ = nearest(points_of(rows), data.fine_model().points)
+    found = silhouettes(data.pickups(), data.fine_model())
+    assert_silhouettes(found.toPandas(), rows.assign(cid=np.take(data.fine_model().cids, position)))
+
+
 def least_mean_distance(points: np.ndarray) -> float:
     """By zooming in on the best point of a grid, which is safe because the objective is convex."""
     best, reach = points.mean(axis=0), np.ptp(points, axis=0).max()
@@ -387,3 +430,15 @@ def test_the_forecast_never_sees_the_week_it_predicts(spark, small_folder):
     predicted = sum(row.predicted for row in blind.collect())
     two_weeks = label(past, data.model()).where("dt >= TIMESTAMP_NTZ '2025-02-03'")
     assert predicted == pytest.approx(two_weeks.count() / 2)
+
+
+def test_old_and_sparse_weeks_count_for_less_but_count(spark):
+    def predicted(pickups_by_age: dict[int, int]) -> float:
+        times = [NOON - timedelta(weeks=age) for age in Counter(pickups_by_age).elements()]
+        pickups = local_frame(spark, [(time, 40.0, -74.0, None) for time in times], PICKUP)
+        return sum(row.predicted for row in forecast_week(pickups, TWO_CENTERS, NOON).collect())
+
+    assert predicted({1: 10, 8: 20}) == pytest.approx(15)
+    assert predicted({1: 10, 16: 16}) == pytest.approx(12)
+    assert 99.8 < predicted({1: 100, 2: 10}) < 99.9
+    assert predicted({1: 10, 2: 11, 3: 13, 4: 20}) == pytest.approx(12)
