@@ -19,16 +19,19 @@ LONG_MAX = 9223372036854775807
 _DATED_KEY = r"^[0-9]+_9223370[0-9]{12}\z"
 _RDT_DIGITS = 19
 
+# The last send time, in epoch milliseconds, that gives a dated key.
+LAST_DATED_MILLIS = LONG_MAX - 9223370 * 10**12
+
 
 def reverse_timestamp(millis: Column) -> Column:
     """The ``rdt`` of a send time in epoch milliseconds."""
     return (LONG_MAX - millis).cast("string")
 
 
-def row_key(cid: Column, rdt: Column | str, digits: int | None = None) -> Column:
+def row_key(cid: Column, rdt: Column | str, digits: int = 1) -> Column:
     """The key of a trip. Padding ``cid`` to ``digits`` keeps more than ten clusters in order."""
     prefix = cid.cast("string")
-    if digits is not None:
+    if digits > 1:
         prefix = F.lpad(prefix, F.greatest(F.lit(digits), F.length(prefix)), "0")
     return F.concat(prefix, F.lit("_"), rdt)
 
@@ -54,6 +57,6 @@ def sent_at(key: str = "_id") -> Column:
     return F.when(is_dated(key), from_epoch_millis(sent_millis(key)))
 
 
-def key_at(cid: int, sent: datetime) -> str:
+def key_at(cid: int, sent: datetime, digits: int = 1) -> str:
     """The key of a trip of cluster ``cid`` sent at ``sent``, as a Python value for range bounds."""
-    return f"{cid}_{LONG_MAX - millis_of(sent)}"
+    return f"{cid:0{digits}}_{LONG_MAX - millis_of(sent)}"

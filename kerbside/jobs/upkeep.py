@@ -22,7 +22,7 @@ from kerbside.schemas import REJECTED_ROW, TRIP, conform
 from kerbside.sources.folders import BatchLog
 from kerbside.sources.keyed_table import KeyedTable
 from kerbside.sources.trip_table import STORED_TRIP
-from kerbside.workspace import cached
+from kerbside.workspace import cached, materialize
 
 
 def backfill(
@@ -45,7 +45,7 @@ def relabel(table: KeyedTable, model: ClusterModel, set_aside_path: str) -> Data
     Returns the trips that lost their new key to another one; they are kept at ``set_aside_path``.
     """
     revision = table.revision()
-    trips = rekeying.relabelled(table.read(revision), model)
+    trips = materialize(rekeying.relabelled(table.read(revision), model), "relabelled")
     set_aside = BatchLog(table.spark, set_aside_path, STORED_TRIP)
     losers = set_aside.append(rekeying.collision_losers(trips))
     table.replace(trips.join(losers.select("old_id"), "old_id", "anti"), revision)

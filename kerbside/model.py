@@ -68,6 +68,11 @@ class ClusterModel:
         """A row of ``clat, clon`` per centre."""
         return np.array([center[1:] for center in self.centers], dtype=float).reshape(-1, 2)
 
+    @property
+    def key_digits(self) -> int:
+        """The width of cluster numbers in row keys, at which a range of keys is one of clusters."""
+        return len(str(max(self.cids))) if len(self) > 10 else 1
+
     def points_by_cid(self) -> dict[int, Point]:
         """Each cluster's ``clat, clon``."""
         return {cid: (lat, lon) for cid, lat, lon in self.centers}

@@ -32,14 +32,17 @@ def find_trips(
     return trips.orderBy("_id").limit(limit)
 
 
-def sent_between(trips: DataFrame, cid: int, start: datetime, end: datetime) -> DataFrame:
+def sent_between(
+    trips: DataFrame, cid: int, start: datetime, end: datetime, key_digits: int = 1
+) -> DataFrame:
     """Trips keyed under ``cid`` and sent from ``start`` until before ``end``, with ``sent_at``.
 
     Keys run backwards in time, so the period is the key range from ``end`` up to ``start``.
+    ``key_digits`` is that of the model which labelled the trips.
     """
-    sent = F.col("sent_at")
+    sent, bounds = F.col("sent_at"), (key_at(cid, time, key_digits) for time in (end, start))
     return (
-        trips.where(F.col("_id").between(key_at(cid, end), key_at(cid, start)))
+        trips.where(F.col("_id").between(*bounds))
         .select("_id", sent_at().alias("sent_at"), *PICKUP.names, "cid")
         .where((sent >= clock_time(start)) & (sent < clock_time(end)))
     )

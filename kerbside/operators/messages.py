@@ -79,8 +79,9 @@ def register_parser(spark: SparkSession, name: str = "parse_pickup") -> None:
 
 
 def enrich(messages: DataFrame, model: ClusterModel, key_digits: int | None = None) -> DataFrame:
-    """Add cluster, centre and row key to valid messages."""
-    return with_nearest(messages, model).withColumn("_id", row_key(F.col("cid"), "rdt", key_digits))
+    """Add cluster, centre and row key to valid messages; by default with the model's key width."""
+    key = row_key(F.col("cid"), "rdt", key_digits or model.key_digits)
+    return with_nearest(messages, model).withColumn("_id", key)
 
 
 def as_text(records: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 Space and time are cut into cells so small that any two pickups in one cell are close. A cell with
 several pickups is thus settled by counting. Only a pickup that is alone in its cell has to search,
 and since a cell holds at most one of those, geometry bounds how many can search near any one
-point. Crowds are never compared pair by pair.
+point. Crowds are never compared pair by pair, a search ends at its first find, and a search block
+with very many points is split among tasks.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from kerbside.functions.general import holds, quotient
 from kerbside.functions.geo import EARTH_RADIUS_KM, great_circle_km, space_coordinates
 from kerbside.model import ClusterModel
 from kerbside.operators.assign import usable, with_nearest
+from kerbside.operators.skew import join_groups
+from kerbside.workspace import materialize
 
 # The side of a search block in multiples of the reach. Larger blocks mean fewer blocks to search
 # but more pickups to compare in each.
@@ -31,6 +34,7 @@ _MARGIN = 1.001
 
 _POINT = ("micros", "lat", "lon")
 _SPACE = ("x", "y", "z")
+_AXES = ("micros", *_SPACE)
 
 
 class _Reach(NamedTuple):
@@ -43,66 +47,80 @@ def accompanied_by_cluster(
     model: ClusterModel,
     km: float = 0.1,
     within: timedelta = timedelta(seconds=120),
+    block_points: int = 100_000,
 ) -> DataFrame:
-    """Per cluster and hour: ``pickups``, and those ``accompanied`` within ``km`` and ``within``."""
+    """Per cluster and hour: ``pickups``, and those ``accompanied`` within ``km`` and ``within``.
+
+    The pickups are read once. A search block is split into parts of about ``block_points``.
+    """
     reach = _Reach(km, within // MICROSECOND)
     micros = quotient(F.col("dt") - clock_time(datetime.min), MICROSECOND).alias("micros")
-    points = usable(pickups).where(F.col("dt").isNotNull()).select(micros, "lat", "lon")
-    hour = (quotient("micros", HOUR // MICROSECOND) % 24).cast("int")
-    labelled = with_nearest(points, model).withColumn("hr", hour)
-    everyone = labelled.groupBy("cid", "hr").agg(F.count("*").alias("pickups"))
-
-    # A seeker finds its own point exactly once, which counts it as lonely. All its other finds form
-    # one group, which takes that back.
-    pairs = _pairs_within_reach(_alone_in_cell(labelled, reach), points.distinct(), reach)
-    is_another = reduce(or_, (F.col(name) != F.col(f"other_{name}") for name in _POINT))
-    finder = [F.when(is_another, F.col(name)).alias(name) for name in _POINT]
-    lonely = F.when(F.col("micros").isNull(), F.col("count")).otherwise(-1).alias("lonely")
-    outcomes = pairs.groupBy("cid", "hr", *finder).count().select("cid", "hr", lonely)
-
-    accompanied = F.sum("pickups") - F.coalesce(F.sum("lonely"), F.lit(0))
+    distinct = usable(pickups).where(F.col("dt").isNotNull()).groupBy(micros, "lat", "lon").count()
+    hour = (quotient("micros", HOUR // MICROSECOND) % 24).cast("int").alias("hr")
+    own_block = F.xxhash64(*(_block(axis, reach) for axis in _AXES)).alias("block")
+    placed = with_nearest(distinct, model).withColumns(space_coordinates())
+    points = materialize(placed.select("cid", hour, *_POINT, "count", own_block), "points")
+
+    crowd, cells = F.col("crowd"), _cells(points, reach)
+    seekers = cells.where(crowd == 1).select("cid", "hr", *_POINT)
+    finders = _with_another_in_reach(seekers, points, reach, block_points)
     return (
-        everyone.unionByName(outcomes, allowMissingColumns=True)
+        cells.select("cid", "hr", crowd, F.when(crowd > 1, crowd).otherwise(0).alias("accompanied"))
+        .union(finders.select("cid", "hr", F.lit(0), F.lit(1)))
         .groupBy("cid", "hr")
-        .agg(F.sum("pickups").alias("pickups"), accompanied.alias("accompanied"))
+        .agg(F.sum(crowd).alias("pickups"), F.sum("accompanied").alias("accompanied"))
     )
 
 
-def _alone_in_cell(labelled: DataFrame, reach: _Reach) -> DataFrame:
-    """The points that share their cell with no other pickup of the same cluster and hour."""
+def _cells(points: DataFrame, reach: _Reach) -> DataFrame:
+    """Per cluster, hour and cell: its ``crowd`` of pickups and, if that is one, its point."""
     side = reach.km / _MARGIN / math.sqrt(len(_SPACE))
     cell = [quotient("micros", reach.micros), *(F.floor(F.col(axis) / side) for axis in _SPACE)]
     return (
-        labelled.withColumns(space_coordinates())
+        points.withColumns(space_coordinates())
         .groupBy("cid", "hr", *cell)
-        .agg(F.count("*").alias("crowd"), *(F.min(name).alias(name) for name in _POINT))
-        .where(F.col("crowd") == 1)
-        .select("cid", "hr", *_POINT)
+        .agg(F.sum("count").alias("crowd"), *(F.min(name).alias(name) for name in _POINT))
     )
 
 
-def _pairs_within_reach(seekers: DataFrame, points: DataFrame, reach: _Reach) -> DataFrame:
-    """Each seeker with each of ``points`` within its reach, as ``other_micros`` and so on."""
-    axes = ("micros", *_SPACE)
+def _block(axis: str, reach: _Reach, reaches: int = 0) -> Column:
+    """The number along ``axis`` of the search block that lies so many ``reaches`` from a point."""
+    if axis == "micros":
+        return quotient(F.col(axis) + reaches * reach.micros, _BLOCK_REACHES * reach.micros)
+    return F.floor((F.col(axis) + reaches * reach.km * _MARGIN) / (_BLOCK_REACHES * reach.km))
 
-    def block(axis: str, reaches: int = 0) -> Column:
-        if axis == "micros":
-            return quotient(F.col(axis) + reaches * reach.micros, _BLOCK_REACHES * reach.micros)
-        return F.floor((F.col(axis) + reaches * reach.km * _MARGIN) / (_BLOCK_REACHES * reach.km))
 
+def _with_another_in_reach(
+    seekers: DataFrame, points: DataFrame, reach: _Reach, block_points: int
+) -> DataFrame:
+    """The seekers that have one of ``points``, other than their own, within reach."""
     probes = seekers.withColumns(space_coordinates())
-    for axis in axes:
-        reached = F.sequence(block(axis, -1), block(axis, 1))
+    for axis in _AXES:
+        reached = F.sequence(_block(axis, reach, -1), _block(axis, reach, 1))
         probes = probes.withColumn(f"block_{axis}", F.explode(reached))
     # Two blocks with one hash only cost a few comparisons, as the join checks the distance itself.
-    probes = probes.withColumn("block", F.xxhash64(*(f"block_{axis}" for axis in axes)))
-    others = points.withColumns(space_coordinates()).select(
-        *(F.col(name).alias(f"other_{name}") for name in _POINT),
-        F.xxhash64(*map(block, axes)).alias("other_block"),
-    )
-    matches = (F.col("block") == F.col("other_block")) & holds(_is_within(reach))
-    # A merge join streams its left side and buffers the right, where a block's rows are bounded.
-    return others.hint("merge").join(probes, matches)
+    block = F.xxhash64(*(f"block_{axis}" for axis in _AXES)).alias("block")
+    probes, points = split_blocks(probes.select(*seekers.columns, block), points, block_points)
+
+    others = points.selectExpr(*(f"{name} AS other_{name}" for name in (*_POINT, "block", "part")))
+    same_part = (F.col("block") == F.col("other_block")) & (F.col("part") == F.col("other_part"))
+    is_another = reduce(or_, (F.col(name) != F.col(f"other_{name}") for name in _POINT))
+    matches = same_part & holds(is_another & _is_within(reach))
+    return probes.join(others.hint("merge"), matches, "semi").select(*seekers.columns).distinct()
+
+
+def split_blocks(probes: DataFrame, points: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """Deal each ``block``'s points into a ``part`` of about ``size``, and its probes to all parts."""
+    sizes = points.groupBy("block").agg(F.ceil(F.count("*") / size).alias("parts"))
+    crowded = materialize(sizes.where("parts > 1"), "crowded-blocks")
+    point, parts = F.struct(*_POINT), F.coalesce("parts", F.lit(1))
+
+    def with_part(rows: DataFrame, part: Column) -> DataFrame:
+        sized = join_groups(rows, crowded, "block", spread_by=point, how="left")
+        return sized.withColumn("part", part).drop("parts")
+
+    every_part = F.explode(F.sequence(F.lit(0), parts - 1))
+    return with_part(probes, every_part), with_part(points, F.pmod(F.xxhash64(point), parts))
 
 
 def _is_within(reach: _Reach) -> Column:

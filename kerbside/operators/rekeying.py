@@ -10,8 +10,9 @@ from kerbside.functions.geo import on_globe
 from kerbside.functions.keys import key_suffix, reverse_timestamp, row_key
 from kerbside.model import ClusterModel
 from kerbside.operators.assign import with_nearest
-from kerbside.operators.skew import repeat_rows
+from kerbside.operators.skew import join_groups, repeat_rows
 from kerbside.schemas import CENTER, PICKUP
+from kerbside.workspace import materialize
 
 
 def relabelled(trips: DataFrame, model: ClusterModel) -> DataFrame:
@@ -25,21 +26,21 @@ def relabelled(trips: DataFrame, model: ClusterModel) -> DataFrame:
         name: F.when(movable, F.col(name)).otherwise(F.col(f"_stored.{name}"))
         for name in CENTER.names
     }
-    key = F.when(movable, row_key(F.col("cid"), key_suffix("old_id"))).otherwise(F.col("old_id"))
+    new_key = row_key(F.col("cid"), key_suffix("old_id"), model.key_digits)
+    key = F.when(movable, new_key).otherwise(F.col("old_id"))
     remembering = trips.withColumns({"old_id": F.col("_id"), "_stored": F.struct(*CENTER.names)})
     return with_nearest(remembering, model).withColumns({"_id": key, **labels}).drop("_stored")
 
 
 def collision_losers(trips: DataFrame) -> DataFrame:
-    """The relabelled trips whose new key goes to another one with a smaller ``old_id``."""
-    contested = (
-        trips.groupBy(F.col("_id").alias("contested_id"))
-        .agg(F.min("old_id").alias("winner"), F.count("*").alias("claims"))
-        .where(F.col("claims") > 1)
-    )
-    # Null-safe equality gives both sides a shuffle of their own, so Spark can split a hot key.
-    loses = F.equal_null("_id", "contested_id") & (F.col("old_id") != F.col("winner"))
-    return trips.join(contested, loses, "semi")
+    """The relabelled trips whose new key goes to another one with a smaller ``old_id``.
+
+    ``trips`` is read more than once, so it should be a written table.
+    """
+    claims = trips.groupBy("_id").agg(F.min("old_id").alias("winner"), F.count("*").alias("claims"))
+    contested = materialize(claims.where("claims > 1").drop("claims"), "contested-keys")
+    rivals = join_groups(trips, contested, "_id", spread_by="old_id")
+    return rivals.where(F.col("old_id") != F.col("winner")).drop("winner")
 
 
 def can_be_backfilled() -> Column:
@@ -67,6 +68,6 @@ def missing_trips(rows: DataFrame, trips: DataFrame, model: ClusterModel, run: i
     identity = F.lit(run), "copy", periods_since_epoch(dt, MICROSECOND), "lat", "lon", "base"
     digest = F.substring(F.sha2(F.concat_ws(",", *identity), 256), 1, 32)
     rdt = reverse_timestamp(F.greatest(epoch_millis(dt), F.lit(0)))
-    key = row_key(F.col("cid"), F.concat_ws("_", rdt, digest))
+    key = row_key(F.col("cid"), F.concat_ws("_", rdt, digest), model.key_digits)
     copies = with_nearest(repeat_rows(surplus, "surplus"), model)
     return copies.select(key.alias("_id"), *PICKUP.names, *CENTER.names)

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.audits import offset_gaps
 from kerbside.operators.density import hotspots
-from kerbside.operators.proximity import accompanied_by_cluster
+from kerbside.operators.proximity import accompanied_by_cluster, split_blocks
 from kerbside.operators.quantiles import exact_percentiles
+from kerbside.operators.rekeying import collision_losers
 from kerbside.operators.skew import (
+    join_groups,
     repeat_rows,
     salted_join,
     sort_evenly,
@@ -25,7 +27,16 @@ from kerbside.plans.topic import OFFSET_GAPS_SQL
 from kerbside.schemas import PICKUP
 from kerbside.sources.dataset import Dataset
 from kerbside.workspace import local_frame
-from tests.support import NOON, TWO_CENTERS, assert_same_rows, bag, pickups_at, plan_of, run_sql
+from tests.support import (
+    NOON,
+    TWO_CENTERS,
+    assert_same_rows,
+    bag,
+    counting_scans,
+    pickups_at,
+    plan_of,
+    run_sql,
+)
 
 
 @pytest.fixture
@@ -61,6 +72,22 @@ def test_a_salted_join_is_a_join(spark, lopsided, how):
     assert bag(salted_join(lopsided, groups, "key", how)) == bag(lopsided.join(groups, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("broadcast_bytes", [10**6, -1])
+def test_joining_groups_is_a_join_in_which_no_task_gets_a_hot_key(
+    spark, monkeypatch, how, broadcast_bytes
+):
+    monkeypatch.setattr("kerbside.operators.skew.BROADCAST_BYTES", broadcast_bytes)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(0, 3000, 1, 7).selectExpr("id", "IF(id % 2 = 0, 0, id % 11) AS key")
+    groups = session.range(5).selectExpr("id * 2 AS key", "id AS extra")
+    joined = join_groups(rows, groups, "key", spread_by="id", how=how)
+    assert bag(joined) == bag(rows.join(groups, "key", how))
+    assert max(bag(joined.select(F.spark_partition_id(), "extra")).values()) < 1500 / 4
+
+
 def test_a_sort_spreads_its_most_common_value_over_partitions(spark, lopsided):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
@@ -114,9 +141,30 @@ def test_neighbours_are_those_found_by_comparing_all_pairs(spark, middle):
         (int(row[1] > 40.5), row[0].hour) for row, near in zip(rows, close.sum(axis=1)) if near > 1
     )
 
-    found = accompanied_by_cluster(local_frame(spark, rows, PICKUP), TWO_CENTERS).collect()
     assert 300 < expected.total() < 1300
-    assert Counter({(row.cid, row.hr): row.accompanied for row in found}) == expected
+    for block_points in (100_000, 3):
+        pickups, scanned = counting_scans(local_frame(spark, rows, PICKUP))
+        found = accompanied_by_cluster(pickups, TWO_CENTERS, block_points=block_points).collect()
+        assert Counter({(row.cid, row.hr): row.accompanied for row in found}) == expected
+        assert scanned.value == len(rows)
+
+
+def test_a_search_block_with_a_third_of_the_points_is_split(spark):
+    points = spark.range(3000).selectExpr(
+        "id AS micros", "0D AS lat", "0D AS lon", "IF(id % 3 = 0, 0, id) AS block"
+    )
+    probes, dealt = split_blocks(points.where("micros < 2"), points, size=100)
+    parts = bag(dealt.select("block", "part"))
+    assert parts.total() == 3000 and max(parts.values()) < 150
+    assert bag(probes.select("block", "part")) == Counter(part for part in parts if part[0] < 2)
+
+
+def test_a_key_that_a_third_of_the_trips_claim_goes_to_one(spark, monkeypatch):
+    monkeypatch.setattr("kerbside.operators.skew.BROADCAST_BYTES", -1)
+    trips = spark.range(3000).selectExpr("IF(id % 3 = 0, 0, id) AS _id", "id AS old_id")
+    losers = collision_losers(trips)
+    assert "_lane" in plan_of(losers)
+    assert sorted(row.old_id for row in losers.collect()) == list(range(3, 3000, 3))
 
 
 def test_a_crowd_in_one_spot_is_not_compared_pair_by_pair(spark):
