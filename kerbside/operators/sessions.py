@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import period_start
@@ -35,10 +36,10 @@ def session_pieces(pickups: DataFrame, gap: timedelta) -> DataFrame:
 def session_changes(sessions: DataFrame, pieces: DataFrame, gap: timedelta) -> DataFrame:
     """What new ``pieces`` do to known ``sessions``, which are keyed by ``base, first_dt``.
 
-    The result holds every new or extended session and, marked as ``absorbed``, every known one
-    that has become part of a session with an earlier start.
+    Only those :func:`within_reach` need be given. The result holds the sessions as they now are
+    and, marked as ``absorbed``, every known one that has become part of one with an earlier start.
     """
-    known = _within_reach(sessions, pieces, gap).withColumn("known", F.lit(True))
+    known = sessions.withColumn("known", F.lit(True))
     stretches = known.unionByName(pieces.withColumn("known", F.lit(False)))
 
     in_order = Window.partitionBy("base").orderBy("first_dt", F.desc("known"))
@@ -56,10 +57,20 @@ def session_changes(sessions: DataFrame, pieces: DataFrame, gap: timedelta) -> D
     )
 
 
-def _within_reach(sessions: DataFrame, pieces: DataFrame, gap: timedelta) -> DataFrame:
-    """The sessions that lie within ``gap`` of the time spanned by their base's pieces."""
-    reach = pieces.groupBy(F.col("base").alias("reach_base")).agg(
-        (F.min("first_dt") - gap).alias("reach_start"), (F.max("last_dt") + gap).alias("reach_end")
-    )
-    overlaps = F.expr("last_dt >= reach_start AND first_dt <= reach_end")
-    return sessions.join(reach, (F.col("base") == F.col("reach_base")) & overlaps, "semi")
+def within_reach(pieces: DataFrame, gap: timedelta) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the sessions within ``gap`` of the time spanned by their base's ``pieces``.
+
+    The span of all pieces is a constant that reaches the Parquet scan. A session only ever grows,
+    so if one version of it passes, all later ones do.
+    """
+    span = (F.min("first_dt") - gap).alias("reach_start"), (F.max("last_dt") + gap).alias("reach_end")
+    reach = pieces.groupBy(F.col("base").alias("reach_base")).agg(*span)
+    overall = pieces.agg(*(bound.cast("string") for bound in span)).first()
+
+    def overlaps(start: Column, end: Column) -> Column:
+        return (F.col("last_dt") >= start) & (F.col("first_dt") <= end)
+
+    in_span = overlaps(*(F.lit(bound).cast(TIME) for bound in overall))
+    in_own_span = overlaps(F.col("reach_start"), F.col("reach_end"))
+    matches = (F.col("base") == F.col("reach_base")) & in_own_span
+    return lambda sessions: sessions.where(in_span).join(reach, matches, "semi")

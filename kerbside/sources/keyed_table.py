@@ -4,6 +4,7 @@ The table is a snapshot plus the batches of changes written since, merged when i
 
     data/<name>/             one Parquet folder per snapshot or batch of changes
     revisions/<number>.json  which of those folders make up the table; the last one counts
+    latest                   a recent revision's number, which spares listing them all
 
 An upsert writes only its own rows, so it costs the same on a table of any size. It takes effect
 when its revision file appears, so readers in any session see whole batches only.
@@ -14,9 +15,10 @@ from __future__ import annotations
 import dataclasses
 import json
 import posixpath
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -68,7 +70,7 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return filesystem.last_matching(self.spark, self._revision_files) is not None
+        return self._newest_file() is not None
 
     def require(self) -> KeyedTable:
         """Fail unless the table has been created."""
@@ -77,7 +79,7 @@ class KeyedTable:
 
     def revision(self) -> Revision:
         """The table's current state. Fails if the table has not been created."""
-        newest = filesystem.last_matching(self.spark, self._revision_files)
+        newest = self._newest_file()
         if newest is None:
             raise FileNotFoundError(f"there is no table at {self.path}; create it first")
         return Revision(**json.loads(filesystem.read_text(self.spark, newest)))
@@ -134,15 +136,23 @@ class KeyedTable:
         self._commit(before, changes=[*before.changes, written], streams=streams)
         return self._scan([written], self.schema)
 
-    def read(self, revision: Revision | None = None) -> DataFrame:
-        """The table at ``revision``, by default as it is now. Later writes don't affect it."""
+    def read(
+        self,
+        revision: Revision | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The table at ``revision``, by default as it is now. Later writes don't affect it.
+
+        ``narrow`` filters the stored rows before they are merged. If it keeps a row, it must keep
+        those that replace it too.
+        """
         revision = revision or self.revision()
         base = self._base_folder(revision)
-        snapshot = read_folders(self.spark, [base] if base else [], self.schema)
+        snapshot = narrow(read_folders(self.spark, [base] if base else [], self.schema))
         if not revision.changes:
             return snapshot
 
-        changes = self._scan(revision.changes, self._change_schema)
+        changes = narrow(self._scan(revision.changes, self._change_schema))
         changed_keys, key = changes.select(*self.key), list(self.key)
         if self.precedence and revision.snapshot:
             ranked = snapshot.where(F.col(self.precedence[0]).isNotNull())
@@ -211,13 +221,29 @@ class KeyedTable:
 
     def _commit(self, before: Revision, **changed: object) -> Revision:
         after = dataclasses.replace(before, number=before.number + 1, **changed)
-        path = f"{self.path}/revisions/{after.number:012d}.json"
+        path = self._revision_file(after.number)
         try:
             filesystem.create_text_file(self.spark, path, json.dumps(dataclasses.asdict(after)))
         except FileExistsError as taken:
             raise ConcurrentWrite(f"another writer has changed {self.path}") from taken
+        filesystem.overwrite_text(self.spark, f"{self.path}/latest", str(after.number))
         return after
 
+    def _newest_file(self) -> str | None:
+        """Probe forward from the hint. Only if that is missing or of no use are revisions listed."""
+        try:
+            number = int(filesystem.read_text(self.spark, f"{self.path}/latest"))
+        except (Py4JJavaError, ValueError):
+            number = 0
+        if not filesystem.exists(self.spark, self._revision_file(number)):
+            return filesystem.last_matching(self.spark, self._revision_files)
+        while filesystem.exists(self.spark, self._revision_file(number + 1)):
+            number += 1
+        return self._revision_file(number)
+
+    def _revision_file(self, number: int) -> str:
+        return f"{self.path}/revisions/{number:012d}.json"
+
     def _require_absent(self) -> None:
         if self.exists():
             raise FileExistsError(f"there already is a table at {self.path}")

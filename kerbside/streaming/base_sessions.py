@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.operators.sessions import SESSION, session_changes, session_pieces
+from kerbside.operators.sessions import SESSION, session_changes, session_pieces, within_reach
 from kerbside.sources.folders import BatchId
 from kerbside.sources.keyed_table import DELETED, KeyedTable
 from kerbside.streaming.runs import StreamRun, each_batch
@@ -25,14 +25,14 @@ def start_base_sessions(
     """Keep one row per session, open ones included. A pause longer than ``gap`` ends a session.
 
     Spark's session windows can only emit closed sessions behind a watermark, or all of them in
-    every batch. Here the table is the state: a batch rewrites the sessions within its reach, and
-    a late pickup that bridges two of them removes the later one.
+    every batch. Here the table is the state: a batch reads and rewrites only the sessions within
+    its reach, and a late pickup that bridges two of them removes the later one.
     """
     table = sessions_table(pickups.sparkSession, path).create_if_missing()
 
     def merge(batch: DataFrame, batch_id: BatchId) -> None:
         with cached(session_pieces(batch, gap)) as pieces:
-            changes = session_changes(table.read(), pieces, gap)
+            changes = session_changes(table.read(narrow=within_reach(pieces, gap)), pieces, gap)
             table.upsert(changes.withColumnRenamed("absorbed", DELETED), batch_id)
 
     writer = each_batch(pickups.select("base", "dt"), merge, table.has_batch)

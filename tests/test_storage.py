@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 
 from kerbside.model import ClusterModel
 from kerbside.schemas import BOOLEAN, LONG, TEXT, SchemaMismatch, schema_of
+from kerbside.sources import filesystem
 from kerbside.sources.folders import BatchId, BatchLog
 from kerbside.sources.keyed_table import ConcurrentWrite, KeyedTable
 from kerbside.sources.model_store import load_model, save_model
@@ -65,6 +66,20 @@ def test_a_table_needs_nothing_of_what_it_lists_as_superseded(spark, tmp_path, i
     assert not any(path.split("/")[-1] in file for path in superseded for file in needed)
 
 
+def test_revisions_are_listed_only_if_the_hint_is_of_no_use(spark, tmp_path, items, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), ITEM, ("name",)).create()
+    with monkeypatch.context() as patch:
+        patch.delattr(filesystem, "last_matching")
+        patch.delattr(filesystem, "matching")
+        table.upsert(items(("a", 1, "x")))
+        table.upsert(items(("b", 1, "x")))
+        filesystem.overwrite_text(spark, f"{tmp_path}/latest", "1")
+        assert table.read().count() == 2
+    for useless in ("", "99"):
+        filesystem.overwrite_text(spark, f"{tmp_path}/latest", useless)
+        assert table.revision().number == 3
+
+
 def test_a_table_over_a_dump_neither_copies_nor_changes_it(spark, tmp_path, items):
     items(("a", 9, "dumped"), ("b", 9, "dumped")).write.parquet(f"{tmp_path}/dump")
     before = {file: file.read_bytes() for file in (tmp_path / "dump").iterdir()}
