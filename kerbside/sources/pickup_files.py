@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from kerbside.functions.general import quotient
 from kerbside.operators.lines import CSV_OPTIONS, data_lines, with_typed_fields
 from kerbside.schemas import PICKUP, PICKUP_FIELDS, TEXT, conform, schema_of
+from kerbside.sources import filesystem
 from kerbside.sources.file_streams import limit_batches
 from kerbside.workspace import materialize
 
@@ -18,6 +19,9 @@ HEADER = ",".join(PICKUP.names)
 
 # The longest encoded file name that still fits into a folder name once Spark has escaped it.
 _MAX_ENCODED_NAME = 120
+# The table of longer names. Its underscore hides it from the scan of the files around it.
+_LONG_NAMES = "_long/names"
+_LONG_NAME = schema_of(piece=TEXT, file_name=TEXT)
 # The low bits of monotonically_increasing_id count the rows of a task.
 _ROW_IN_TASK = 2**33 - 1
 
@@ -40,11 +44,11 @@ class PickupFiles:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """One row per data line: ``file_name``, the raw fields and the four typed columns."""
-        return self._rows(spark.read)
+        return self._rows(spark, spark.read)
 
     def stream(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
         """:meth:`read` for files as they arrive."""
-        return self._rows(limit_batches(spark.readStream, max_files))
+        return self._rows(spark, limit_batches(spark.readStream, max_files))
 
     def lines(self, spark: SparkSession) -> DataFrame:
         """Every line, headers and blank ones too, in the shape of the line archive.
@@ -69,14 +73,17 @@ class PickupFiles:
             "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
         )
 
-    def _rows(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        schema, name = PICKUP_FIELDS, F.col("_metadata.file_name")
-        if self.named_by_folder:
-            schema = schema_of(PICKUP_FIELDS, piece=TEXT)
-            name = F.url_decode(F.substr("piece", F.instr("piece", "-") + 1))
+    def _rows(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        schema = schema_of(PICKUP_FIELDS, piece=TEXT) if self.named_by_folder else PICKUP_FIELDS
         if self.line_end:
             reader = reader.option("lineSep", self.line_end)
         fields = reader.schema(schema).options(header=True, **CSV_OPTIONS).csv(self.path)
+        name = F.col("_metadata.file_name")
+        if self.named_by_folder:
+            name = F.url_decode(F.substr("piece", F.instr("piece", "-") + 1))
+            if filesystem.exists(spark, listed := f"{self.path}/{_LONG_NAMES}"):
+                fields = fields.join(spark.read.schema(_LONG_NAME).parquet(listed), "piece", "left")
+                name = F.coalesce("file_name", name)
         return with_typed_fields(fields.select(name.alias("file_name"), *PICKUP_FIELDS.names))
 
 
@@ -84,10 +91,11 @@ def restore_files(lines: DataFrame, folder: str, piece_lines: int = 200_000) ->
     """Deliver archived lines again as headed CSV files, in folders named after the originals.
 
     A long file is cut into headed pieces of ``piece_lines`` so that no single task writes it all.
-    A name too long for a folder is replaced by its SHA-256 digest.
+    Where a name is too long for a folder, that gets its digest and a table beside it has the name.
     """
     encoded = F.url_encode("file_name")
-    name = F.when(F.length(encoded) <= _MAX_ENCODED_NAME, encoded).otherwise(F.sha2(encoded, 256))
+    is_long = F.length(encoded) > _MAX_ENCODED_NAME
+    name = F.when(is_long, F.sha2(encoded, 256)).otherwise(encoded)
     piece = F.concat_ws("-", quotient("line_no", piece_lines), name)
     opens_piece = F.row_number().over(Window.partitionBy("piece").orderBy("line_no")) == 1
     pieces = (
@@ -98,6 +106,9 @@ def restore_files(lines: DataFrame, folder: str, piece_lines: int = 200_000) ->
         .select("piece", "line_text")
     )
     pieces.write.option("maxRecordsPerFile", 0).partitionBy("piece").text(folder)
+    long_names = data_lines(lines).where(is_long).select(piece.alias("piece"), "file_name")
+    if not long_names.isEmpty():
+        long_names.distinct().write.parquet(f"{folder}/{_LONG_NAMES}")
     return PickupFiles(folder, line_end="\n", named_by_folder=True)
 
 

@@ -14,8 +14,10 @@ from kerbside.schemas import PICKUP, PICKUP_LINE
 from kerbside.sources.dataset import Dataset
 from kerbside.sources.json_export import export_json
 from kerbside.sources.pickup_files import PickupFiles, restore_files
+from kerbside.streaming.file_ingest import ingested_pickups, start_file_ingest
+from kerbside.streaming.runs import StreamRun, finish
 from kerbside.workspace import local_frame
-from tests.support import NOON, bag
+from tests.support import NOON, TWO_CENTERS, bag
 
 
 def test_damaged_fields_become_null_one_by_one(spark, tmp_path):
@@ -62,10 +64,13 @@ def test_files_restored_in_pieces_read_like_the_archived_lines(spark, awkward_fo
     assert max(path.read_bytes().count(b"\n") for path in tmp_path.rglob("part-*")) == 26
 
 
-def test_files_with_very_long_names_are_restored_apart(spark, tmp_path):
-    lines = local_frame(spark, [("車" * 99 + end, 2, "x") for end in "ab"], PICKUP_LINE)
-    rows = restore_files(lines, f"{tmp_path}/inbox").read(spark)
-    assert len({row.file_name for row in rows.collect()}) == 2
+def test_files_with_very_long_names_keep_them_through_ingestion(spark, tmp_path):
+    names = ["車" * 99 + "a", "車" * 99 + "b", "short"]
+    lines = local_frame(spark, [(name, 2, "x") for name in names], PICKUP_LINE)
+    files, run = restore_files(lines, f"{tmp_path}/inbox"), StreamRun(f"{tmp_path}/checkpoint")
+    finish(start_file_ingest(spark, files, TWO_CENTERS, f"{tmp_path}/out", run))
+    for rows in (files.read(spark), ingested_pickups(f"{tmp_path}/out").quarantined(spark)):
+        assert sorted(row.file_name for row in rows.collect()) == sorted(names)
 
 
 @pytest.mark.parametrize("single_file", [False, True])
