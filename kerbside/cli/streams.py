@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 from kerbside.cli.command import Args, command, show, show_reports
-from kerbside.jobs.publishing import publish_files
+from kerbside.jobs.publishing import publish_files, publish_unsent
 from kerbside.operators.audits import partition_extents
 from kerbside.sources.model_store import load_model
 from kerbside.sources.pickup_files import PickupFiles
@@ -15,7 +17,7 @@ from kerbside.streaming import enrichment, relays, summaries
 from kerbside.streaming.base_sessions import start_base_sessions
 from kerbside.streaming.file_ingest import start_file_ingest
 from kerbside.streaming.late_arrivals import start_late_arrivals
-from kerbside.streaming.live_table import start_live_table
+from kerbside.streaming.live_table import panels, start_live_table
 from kerbside.streaming.model_switch import ScheduledModel, start_scheduled_enrichment
 from kerbside.streaming.online_kmeans import start_online_kmeans
 from kerbside.streaming.runs import StreamRun, finish
@@ -35,6 +37,13 @@ def publish(spark: SparkSession, args: Args) -> None:
     publish_files(spark, PickupFiles(args.files), open_topic(args.topic), args.rate)
 
 
+@command("--files", "--topic", optional=("--rate",))
+def resend(spark: SparkSession, args: Args) -> None:
+    """Send just those lines of pickup files that a topic lacks."""
+    sent = publish_unsent(PickupFiles(args.files).lines(spark), open_topic(args.topic), args.rate)
+    print(f"Lines sent: {sent}")
+
+
 @command("--topic", optional=("--rows",))
 def topic_info(spark: SparkSession, args: Args) -> None:
     """Show a topic's envelope, and the offsets, times and size of each partition."""
@@ -75,13 +84,19 @@ def switch_model(spark: SparkSession, args: Args) -> None:
     finish(start_scheduled_enrichment(spark, topic, schedule, args.output, _run(args)))
 
 
-@command(*_TOPIC_TO_FOLDER, "--model", optional=("--max-records", "--rows"))
+@command(*_TOPIC_TO_FOLDER, "--model", optional=(*_PACE, "--rows"))
 def dashboard(spark: SparkSession, args: Args) -> None:
-    """Bring the live table up to date and show the dashboard's panels."""
-    topic, run = open_topic(args.topic), StreamRun(args.checkpoint, max_records=args.max_records)
-    table = start_live_table(spark, topic, args.model, "live_trips", args.output, run)
-    finish(table.query)
-    show_reports(table.dashboard(), args)
+    """Show the live table's panels: once it is up to date or, with an interval, as it grows."""
+
+    def refresh() -> None:
+        show_reports(panels(spark, "live_trips"), args)
+
+    start = partial(start_live_table, spark, open_topic(args.topic), args.model, "live_trips")
+    if args.interval:
+        finish(start(args.output, _run(args), after_batch=refresh).query)
+    else:
+        finish(start(args.output, _run(args)).query)
+        refresh()
 
 
 @command("--topic", "--to-topic", "--model", "--checkpoint", optional=_PACE)
@@ -133,16 +148,16 @@ def track_latest(spark: SparkSession, args: Args) -> None:
 @command(*_TOPIC_TO_FOLDER, "--model", optional=_PACE)
 def track_busiest(spark: SparkSession, args: Args) -> None:
     """Keep a table of the busiest cluster in every sliding half hour."""
-    pickups = summaries.timed_messages(spark, open_topic(args.topic), _run(args))
-    model = load_model(spark, args.model)
-    finish(summaries.start_busiest_cluster(pickups, model, args.output, _run(args)))
+    records, run = _run(args).reading(spark, open_topic(args.topic))
+    pickups, model = summaries.timed_messages(records), load_model(spark, args.model)
+    finish(summaries.start_busiest_cluster(pickups, model, args.output, run))
 
 
 @command(*_TOPIC_TO_FOLDER, optional=_PACE)
 def track_sessions(spark: SparkSession, args: Args) -> None:
     """Keep a table of each base's stretches of activity."""
-    pickups = summaries.timed_messages(spark, open_topic(args.topic), _run(args))
-    finish(start_base_sessions(pickups, args.output, _run(args)))
+    records, run = _run(args).reading(spark, open_topic(args.topic))
+    finish(start_base_sessions(summaries.timed_messages(records), args.output, run))
 
 
 @command(*_TOPIC_TO_FOLDER, "--model", "--table", optional=_PACE)
@@ -170,6 +185,7 @@ def ingest(spark: SparkSession, args: Args) -> None:
 
 COMMANDS = (
     publish,
+    resend,
     topic_info,
     tail,
     enrich,

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.general import quotient
 from kerbside.operators.lines import data_lines
-from kerbside.operators.publishing import in_sending_order, stamp
+from kerbside.operators.publishing import first_free_millis, in_sending_order, stamp
+from kerbside.operators.reconcile import unsent_lines
 from kerbside.sources.pickup_files import PickupFiles
 from kerbside.sources.topics import Topic
 from kerbside.workspace import evaluated, materialize
@@ -35,28 +36,42 @@ def publish_lines(
 
     ``rate`` limits the messages per second, which then leave in bursts ``burst_seconds`` apart;
     without it they all leave at once. Send times are at least a millisecond apart, to keep row
-    keys distinct, and so run ahead of the clock at more than 1000 messages per second.
+    keys distinct, and so run ahead of the clock at more than 1000 messages per second. They avoid
+    all stamps that the topic already has, so there may be only one publisher at a time.
     """
     if rate is not None and rate <= 0:
         raise ValueError("the rate must be positive")
-    end = topic.end(lines.sparkSession)
+    spark, count = lines.sparkSession, data_lines(lines).count()
+    step_millis = max(1, int(1000 / rate)) if rate else 1
     numbered = in_sending_order(data_lines(lines))
-    first_millis = max(time_ns() // 1_000_000, end.millis)
+    earlier, first_offset = topic.create(spark).read(spark), topic.next_offset(spark)
+    first_millis = first_free_millis(earlier, time_ns() // 1_000_000, count * step_millis)
 
-    def send(part: DataFrame, step_millis: int) -> None:
-        topic.publish(stamp(part, first_millis, step_millis, end.offset, partitions))
+    def send(part: DataFrame) -> None:
+        topic.publish(stamp(part, first_millis, step_millis, first_offset, partitions))
 
     if rate is None:
-        send(numbered, 1)
+        send(numbered)
         return
 
     # Stored in order, so that each burst reads only the row groups that hold its lines.
     numbered = materialize(numbered.orderBy("position"), "outbox")
     burst, started = math.ceil(rate * burst_seconds), monotonic()
-    for first in range(0, numbered.count(), burst):
+    for first in range(0, count, burst):
         sleep(max(0.0, started + first / rate - monotonic()))
-        due = numbered.where(F.col("position").between(first, first + burst - 1))
-        send(due, max(1, int(1000 / rate)))
+        send(numbered.where(F.col("position").between(first, first + burst - 1)))
+
+
+def publish_unsent(lines: DataFrame, topic: Topic, rate: float | None = None) -> int:
+    """Finish an interrupted or lossy publication, and return how many lines that took.
+
+    Just the lines that the topic lacks are sent, so a second run sends nothing.
+    """
+    spark = lines.sparkSession
+    unsent = materialize(unsent_lines(lines, topic.create(spark).read(spark)), "unsent")
+    if count := unsent.count():
+        publish_lines(unsent, topic, rate)
+    return count
 
 
 def replay(records: DataFrame, topic: Topic, instalments: int) -> Iterator[int]:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,17 +18,17 @@ from kerbside.operators.reports import (
     table_reports,
 )
 from kerbside.operators.sketches import DAILY_SUMMARY, daily_summaries
-from kerbside.schemas import INT, LONG, TEXT, TIME, schema_of
+from kerbside.schemas import INT, LONG, TEXT, TIME, TRIP, conform, schema_of
 from kerbside.sources.folders import BatchLog, Versions
 from kerbside.sources.keyed_table import KeyedTable
 from kerbside.sources.model_store import load_model
-from kerbside.sources.trip_table import load_trips
+from kerbside.sources.trip_table import load_trips, trip_table
 from kerbside.workspace import evaluated
 
 PREVIEW_ROWS = 20
-INTERIM_REPORT = schema_of(
-    deliveries=INT, report=TEXT, dt=TIME, dom=INT, hr=INT, cid=LONG, pickups=LONG
-)
+INTERIM_REPORT = schema_of(batches=INT, report=TEXT, dt=TIME, dom=INT, hr=INT, cid=LONG, pickups=LONG)
+
+_POLL_SECONDS = 0.05
 
 
 def as_view(frame: DataFrame, name: str) -> DataFrame:
@@ -89,29 +88,22 @@ def store_daily_summaries(labelled: DataFrame, folder: str) -> DataFrame:
 
 
 def report_during_stream(
-    spark: SparkSession,
-    table_path: str,
-    query: StreamingQuery,
-    deliveries: Iterable[int],
-    folder: str,
+    spark: SparkSession, table_path: str, query: StreamingQuery, folder: str
 ) -> DataFrame:
-    """Report on the trip table from a session of its own while ``query`` is writing to it.
+    """Report on the trip table from a session of its own for as long as ``query`` writes to it.
 
-    The table is opened before each of ``deliveries`` to the stream's topic, and the reports run
-    while the stream stores that delivery; one more follows at the end. They gather in ``folder``.
-    ``deliveries`` in the result says how many the table held when it was opened, and no report
-    sees anything of a later one.
+    The table is opened again and again without regard to what the stream is doing, and reported on
+    whenever it has changed, last after the stream has ended. The reports gather in ``folder``.
+    ``batches`` in the result says how many of the stream's batches a report saw.
     """
-    reader, reports = spark.newSession(), BatchLog(spark, folder, INTERIM_REPORT)
-
-    def open_report(delivered: int) -> DataFrame:
-        counts = table_reports(load_trips(reader, table_path))
-        return counts.withColumn("deliveries", F.lit(delivered))
-
-    pending = open_report(0)
-    for delivered in deliveries:
-        reports.append(pending)
-        query.processAllAvailable()
-        pending = open_report(delivered)
-    reports.append(pending)
+    table = trip_table(spark.newSession(), table_path)
+    reports, reported, has_ended = BatchLog(spark, folder, INTERIM_REPORT), None, False
+    while not has_ended:
+        has_ended = query.awaitTermination(_POLL_SECONDS)
+        revision = table.revision()
+        batches = revision.streams.get(str(query.id), -1) + 1
+        if batches != reported:
+            counts = table_reports(conform(table.read(revision), TRIP))
+            reports.append(counts.withColumn("batches", F.lit(batches)))
+            reported = batches
     return reports.read()

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import from_epoch_millis
+from kerbside.functions.clock import HOUR, MILLISECOND, from_epoch_millis
 from kerbside.functions.general import lookup, quotient
-from kerbside.functions.keys import reverse_timestamp
+from kerbside.functions.keys import LAST_DATED_MILLIS, LONG_MAX, reverse_timestamp
 from kerbside.workspace import materialize
 
 _CHUNK = ["file_name", "chunk"]
@@ -52,6 +52,25 @@ def _placed_chunks(chunked: DataFrame) -> tuple[DataFrame, bool]:
     return placed, any(holes for _, _, holes in stretches)
 
 
+def first_free_millis(records: DataFrame, earliest: int, span: int) -> int:
+    """A send time from ``earliest`` on, after which no stamp in ``records`` falls for ``span`` ms.
+
+    Stamps are read from the messages themselves, so this holds for any kind of topic and sender.
+    It fails if the span would end after 2034, when keys stop being recognised as dated.
+    """
+    rdt = F.substring_index(F.col("msg_value").cast("string"), ",", -1).try_cast("bigint")
+    sent = records.select(F.try_subtract(F.lit(LONG_MAX), rdt).alias("sent"))
+    ahead = sent.where(F.col("sent").between(earliest, LAST_DATED_MILLIS))
+    # At most one row for each hour until 2034.
+    hours = ahead.groupBy(quotient("sent", HOUR // MILLISECOND)).agg(F.min("sent"), F.max("sent"))
+    for _, first_taken, last_taken in sorted(hours.collect()):
+        if first_taken < earliest + span:
+            earliest = last_taken + 1
+    if earliest + span - 1 > LAST_DATED_MILLIS:
+        raise OverflowError(f"there are no {span} unused milliseconds left for dated keys")
+    return earliest
+
+
 def stamp(
     numbered: DataFrame, first_millis: int, step_millis: int, first_offset: int, partitions: int
 ) -> DataFrame:

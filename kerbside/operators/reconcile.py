@@ -13,19 +13,36 @@ from kerbside.functions.keys import key_suffix
 from kerbside.operators.lines import data_lines, is_header
 from kerbside.operators.messages import inspect_messages, is_valid
 from kerbside.operators.publishing import unstamp
+from kerbside.operators.skew import repeat_rows
 from kerbside.schemas import PICKUP
 
 
-def files_against_topic(lines: DataFrame, records: DataFrame) -> DataFrame:
-    """Per archived file, its data lines whose text was sent never, too seldom or too often."""
-    delivered = data_lines(lines).groupBy("line_text", "file_name").agg(F.count("*").alias("lines"))
-    texts = (
+def _due_and_sent(lines: DataFrame, records: DataFrame) -> DataFrame:
+    """How often each ``line_text`` is ``due`` according to the files, and was ``sent``."""
+    return (
         data_lines(lines)
         .select("line_text", F.lit(False).alias("is_message"))
         .union(unstamp(records).select("body", F.lit(True)))
         .groupBy("line_text")
         .agg(F.count_if(~F.col("is_message")).alias("due"), F.count_if("is_message").alias("sent"))
     )
+
+
+def unsent_lines(lines: DataFrame, records: DataFrame) -> DataFrame:
+    """The data lines that the topic lacks, as often as it does, in the shape of the line archive.
+
+    Messages don't name their file, so each text stands for a file of its own, below its header.
+    """
+    lacking = _due_and_sent(lines, records).selectExpr("line_text", "due - sent AS times")
+    return repeat_rows(lacking, "times").select(
+        F.sha2("line_text", 256).alias("file_name"), (F.col("copy") + 1).alias("line_no"), "line_text"
+    )
+
+
+def files_against_topic(lines: DataFrame, records: DataFrame) -> DataFrame:
+    """Per archived file, its data lines whose text was sent never, too seldom or too often."""
+    delivered = data_lines(lines).groupBy("line_text", "file_name").agg(F.count("*").alias("lines"))
+    texts = _due_and_sent(lines, records)
     due, sent = F.col("due"), F.col("sent")
     faults = {
         "never_sent": sent == 0,

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kerbside.jobs.publishing import publish_lines
+from kerbside.jobs.publishing import publish_lines, publish_unsent
 from kerbside.operators.audits import file_quality
 from kerbside.operators.publishing import unstamp
 from kerbside.operators.reconcile import files_against_topic
@@ -63,6 +64,19 @@ def publish_files_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     return unstamp(topic.read(spark))
 
 
+def resend_missing_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Send the lines that a copy of the topic lacks, and read just those messages back.
+
+    A text is sent as many more times as the files hold it more often than the topic. Each message
+    gets a stamp, ``rdt``, that no other has, so none displaces a stored trip.
+    """
+    data, topic = Dataset(spark, folder), FolderTopic(f"{scratch_folder(spark, 'resend')}/pickups")
+    topic.publish(data.records())
+    is_added = F.col("msg_offset") >= topic.next_offset(spark)
+    publish_unsent(data.lines(), topic)
+    return unstamp(topic.read(spark).where(is_added))
+
+
 def reconcile_files_with_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Per file, the lines that reached the topic never, too seldom or too often.
 

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import clock_time
-from kerbside.jobs.publishing import replay
 from kerbside.plans.shared_sql import ENRICHED, TIMED
 from kerbside.sources.dataset import Dataset
-from kerbside.sources.topics import FolderTopic
 from kerbside.streaming import summaries
 from kerbside.streaming.base_sessions import sessions_table, start_base_sessions
 from kerbside.streaming.online_kmeans import live_centers_table, start_online_kmeans
@@ -142,7 +141,6 @@ def stream_online_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     ``shift`` how far it has moved, in degrees.
     """
     data, (table, run) = Dataset(spark, folder), _table_and_run(spark, "online")
-    model, topic = data.model(), FolderTopic(f"{scratch_folder(spark, 'topic')}/pickups")
-    for _ in replay(data.records(), topic, 3):
-        finish(start_online_kmeans(spark, topic, model, table, run, decay=0.5))
+    run = replace(run, max_records=data.cap_for(batches=3))
+    finish(start_online_kmeans(spark, data.topic(), data.model(), table, run, decay=0.5))
     return live_centers_table(spark, table).read()

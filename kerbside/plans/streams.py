@@ -3,32 +3,32 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.jobs.publishing import replay
 from kerbside.jobs.reporting import report_during_stream
 from kerbside.plans.shared_sql import ENRICHED, MESSAGES, RECORDS, nearest
-from kerbside.schemas import CENTER, POSITION
+from kerbside.schemas import CENTER, INT, LONG, POSITION, schema_of
 from kerbside.sources.dataset import Dataset
 from kerbside.sources.topics import FolderTopic
 from kerbside.sources.trip_table import load_trips
 from kerbside.streaming import enrichment, model_switch, relays
 from kerbside.streaming.late_arrivals import late_output, start_late_arrivals
-from kerbside.streaming.live_table import start_live_table
+from kerbside.streaming.live_table import BROKER_BATCH_RECORDS, progress, start_live_table
 from kerbside.streaming.runs import StreamRun, finish, running, stop_after_first_batch
-from kerbside.workspace import scratch_folder
+from kerbside.workspace import local_frame, scratch_folder
 
 log = logging.getLogger(__name__)
 
 # Messages sent from this time on are labelled by the model with many small zones.
 FINE_MODEL_FROM = datetime(2025, 3, 24)
 
-# Even a small topic is cut into enough segments for a batch to end near its middle.
-_SEGMENTS_PER_HALF = 8
+REFRESH = schema_of(refresh_no=INT, msg_partition=INT, cid=LONG, read_to=LONG, records=LONG)
 
 
 def tail_topic(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,36 +71,32 @@ SELECT * FROM stored_trips ANTI JOIN latest USING (_id)
 def query_table_while_streaming(spark: SparkSession, folder: str) -> DataFrame:
     """The table's standing reports, run from another session as the stream stores the topic.
 
-    The topic arrives in two deliveries. ``deliveries`` says how many of them a report saw; it never
-    sees part of a batch, so its totals always agree with each other.
+    The stream writes three batches without a pause. ``batches`` says how many of them a report saw,
+    which is a matter of timing except for the last. None sees part of a batch.
     """
     data, work = Dataset(spark, folder), scratch_folder(spark, "concurrent")
     table = data.writable_trips(f"{work}/trips")
-    topic = FolderTopic(f"{work}/pickups").create(spark)
     paths = data.path("centers"), table.path, f"{work}/quarantine"
-    run = StreamRun(f"{work}/checkpoint", interval="200 milliseconds")
-    with running(enrichment.start_enrichment(spark, topic, *paths, run)) as query:
-        deliveries = replay(data.records(), topic, instalments=2)
-        return report_during_stream(spark, table.path, query, deliveries, f"{work}/reports")
+    run = StreamRun(f"{work}/checkpoint", max_records=data.cap_for(batches=3))
+    with running(enrichment.start_enrichment(spark, data.topic(), *paths, run)) as query:
+        return report_during_stream(spark, table.path, query, f"{work}/reports")
+
+
+def _with_a_stop(start: Callable[[StreamRun], StreamingQuery], checkpoint: str, after: int) -> None:
+    """Stop a stream ``after`` a first batch of so many records, and restart it to the end."""
+    stop_after_first_batch(start(StreamRun(checkpoint, interval="1 hour", max_records=after)))
+    finish(start(StreamRun(checkpoint)))
 
 
 def resume_stream_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """Stop the enrichment after one batch, restart it, and account for every record once.
+    """Stop the enrichment halfway, restart it, and account for every record once.
 
-    The topic is first republished in segments, so that the stream has somewhere to stop. The result
-    counts what the output holds per partition and cluster, with null for the quarantine.
+    The result counts what the output holds per partition and cluster, with null for the quarantine.
     """
     data, work = Dataset(spark, folder), scratch_folder(spark, "resume")
-    half = max(1, data.records().count() // 2)
-    segment_records = min(1 + half // _SEGMENTS_PER_HALF, FolderTopic.segment_records)
-    topic = FolderTopic(f"{work}/pickups", segment_records)
-    topic.publish(data.records())
-
-    paths = data.path("centers"), f"{work}/log"
-    run = StreamRun(f"{work}/checkpoint")
-    paced = replace(run, interval="1 hour", max_records=half)
-    stop_after_first_batch(enrichment.start_enriched_log(spark, topic, *paths, paced))
-    finish(enrichment.start_enriched_log(spark, topic, *paths, run))
+    source = spark, data.topic(), data.path("centers")
+    start = partial(enrichment.start_enriched_log, *source, f"{work}/log")
+    _with_a_stop(start, f"{work}/checkpoint", after=data.cap_for(batches=2))
     return enrichment.account_for_records(spark, f"{work}/log")
 
 
@@ -132,8 +128,8 @@ SELECT msg_partition, msg_offset, reason, msg_value FROM {RECORDS} WHERE reason
 def stream_switch_model(spark: SparkSession, folder: str) -> DataFrame:
     """The topic enriched across a restart and a switch to the fine model with padded keys.
 
-    The stream first runs with the model in use, and is restarted on the same checkpoint with the
-    fine model added. Each row names the model that labelled it.
+    The stream has both models all along, and is stopped and restarted after a third of the records,
+    wherever the switch falls. Each row names the model that labelled it.
     """
     data, work = Dataset(spark, folder), scratch_folder(spark, "switch")
     schedule = [
@@ -142,14 +138,9 @@ def stream_switch_model(spark: SparkSession, folder: str) -> DataFrame:
             "fine_centers", data.path("fine_centers"), since=FINE_MODEL_FROM, padded_keys=True
         ),
     ]
-    topic, output = FolderTopic(f"{work}/pickups"), f"{work}/trips"
-    run = StreamRun(f"{work}/checkpoint")
-
-    topic.publish(model_switch.sent_during(data.records(), None, FINE_MODEL_FROM))
-    finish(model_switch.start_scheduled_enrichment(spark, topic, schedule[:1], output, run))
-    topic.publish(model_switch.sent_during(data.records(), FINE_MODEL_FROM, None))
-    finish(model_switch.start_scheduled_enrichment(spark, topic, schedule, output, run))
-
+    output = f"{work}/trips"
+    start = partial(model_switch.start_scheduled_enrichment, spark, data.topic(), schedule, output)
+    _with_a_stop(start, f"{work}/checkpoint", after=data.cap_for(batches=3))
     trips = model_switch.scheduled_output(spark, output).read()
     return trips.select(*POSITION.names, "model", "_id", *CENTER.names)
 
@@ -192,6 +183,27 @@ UNION ALL SELECT 'base_cluster', NULL, NULL, base, cid, count(*) FROM live GROUP
 """
 
 
+def watch_live_table_grow(spark: SparkSession, folder: str) -> DataFrame:
+    """What a dashboard sees of the table ``watched_trips`` after each of about eight batches.
+
+    Every refresh counts, by plain SQL while the stream runs, all records so far per partition and
+    cluster, with null for the invalid ones. ``read_to`` is the partition's greatest offset by then.
+    """
+    data, work = Dataset(spark, folder), scratch_folder(spark, "watch")
+    refreshes = []
+
+    def refresh() -> None:
+        # One row per partition of the topic and centre of the model.
+        refreshes.append(progress(spark, "watched_trips").collect())
+
+    cap = max(BROKER_BATCH_RECORDS, data.cap_for(batches=8))
+    run = StreamRun(f"{work}/checkpoint", max_records=cap)
+    source = data.topic(), data.path("centers")
+    finish(start_live_table(spark, *source, "watched_trips", f"{work}/trips", run, refresh).query)
+    rows = ((number, *row) for number, seen in enumerate(refreshes, start=1) for row in seen)
+    return local_frame(spark, rows, REFRESH)
+
+
 def stream_base_latitude_topic(spark: SparkSession, folder: str) -> DataFrame:
     """A second topic with each message's base as the key and its latitude as the value."""
     work = scratch_folder(spark, "latitudes")
@@ -242,9 +254,7 @@ def stream_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """
     work = scratch_folder(spark, "late")
     run = StreamRun(f"{work}/checkpoint")
-    # A dump's files need not be in offset order, so they cannot be taken a few at a time.
-    topic = replace(Dataset(spark, folder).topic(), batch_bytes=None)
-    finish(start_late_arrivals(spark, topic, f"{work}/late", run))
+    finish(start_late_arrivals(spark, Dataset(spark, folder).topic(), f"{work}/late", run))
     return late_output(spark, f"{work}/late").read()
 
 

@@ -1,8 +1,8 @@
-"""All-or-nothing Parquet outputs, built on Spark's own ``_SUCCESS`` marker.
+"""All-or-nothing Parquet outputs.
 
-Every write goes to a folder of its own, and readers look only at folders that carry the marker.
-Nothing is overwritten or removed, so an interrupted write is simply never seen and a reader keeps
-its view however long it takes.
+Every write goes to a folder of its own, and counts once Spark's ``_SUCCESS`` marker is in it or it
+has been renamed into place. Nothing is overwritten or removed, so an interrupted write is simply
+never seen and a reader keeps its view however long it takes.
 """
 
 from __future__ import annotations
@@ -91,3 +91,43 @@ class BatchLog:
         attempts = map(posixpath.dirname, markers)
         one_per_batch = {posixpath.dirname(attempt): attempt for attempt in attempts}
         return read_folders(self.spark, list(one_per_batch.values()), self.schema)
+
+
+@dataclass(frozen=True)
+class GrowingFolder:
+    """A result that micro-batches add to, and that can be read as a plain Parquet folder.
+
+    A batch is written under ``drafts`` and then renamed into ``rows``, as a file if it is a single
+    one. Readers see it whole wherever a rename is atomic, and need no marker or log.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def create_if_missing(self) -> GrowingFolder:
+        """Give the folder an empty batch, from which readers can tell its columns."""
+        if not self.has_batch(empty := BatchId("columns", 0)):
+            filesystem.make_folder(self.spark, f"{self.path}/rows")
+            self.append(local_frame(self.spark, [], self.schema), empty)
+        return self
+
+    def has_batch(self, batch: BatchId) -> bool:
+        """Whether this micro-batch has been appended."""
+        return filesystem.exists(self.spark, f"{self.path}/rows/{batch}.parquet")
+
+    def append(self, rows: DataFrame, batch: BatchId) -> None:
+        """Add rows that have exactly the declared columns."""
+        draft = f"{self.path}/drafts/{filesystem.unique_name()}"
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(draft)
+        first, *others = filesystem.matching(self.spark, f"{draft}/part-*")
+        filesystem.move(self.spark, draft if others else first, f"{self.path}/rows/{batch}.parquet")
+
+    def offer_as(self, view: str, columns: Sequence[str], condition: str) -> None:
+        """Make some of the rows a view. It is kept as SQL text, so each use lists the files anew."""
+        rows = filesystem.absolute(self.spark, f"{self.path}/rows")
+        view, rows = ("`" + name.replace("`", "``") + "`" for name in (view, rows))
+        self.spark.sql(
+            f"CREATE OR REPLACE TEMPORARY VIEW {view} AS SELECT {', '.join(columns)} "
+            f"FROM parquet.{rows} WITH (recursiveFileLookup = true) WHERE {condition}"
+        )

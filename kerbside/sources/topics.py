@@ -7,14 +7,13 @@ from __future__ import annotations
 
 import posixpath
 from dataclasses import dataclass
-from typing import NamedTuple
 from urllib.parse import parse_qs, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from kerbside.functions.clock import epoch_millis, from_epoch_millis
+from kerbside.functions.clock import from_epoch_millis
 from kerbside.schemas import ENVELOPE, conform
 from kerbside.sources import filesystem
 from kerbside.sources.file_streams import FOLDER_BATCH_BYTES, stream_parquet
@@ -23,13 +22,6 @@ from kerbside.sources.file_streams import FOLDER_BATCH_BYTES, stream_parquet
 BROKER_BATCH_RECORDS = 1000
 
 
-class TopicEnd(NamedTuple):
-    """Where a publisher carries on: the first offset and send time that are certainly unused."""
-
-    offset: int
-    millis: int
-
-
 @dataclass(frozen=True)
 class KafkaTopic:
     """A topic on a Kafka-compatible broker. Spark's ``connector`` must be on the class path."""
@@ -49,9 +41,13 @@ class KafkaTopic:
         reader = spark.readStream.option("maxOffsetsPerTrigger", cap)
         return _from_kafka(reader.load(format=self.connector, **self._source_options()))
 
-    def end(self, spark: SparkSession) -> TopicEnd:
-        """A broker hands out offsets itself, so a publisher has nothing to carry on from."""
-        return TopicEnd(0, 0)
+    def create(self, spark: SparkSession) -> KafkaTopic:
+        """Topics on a broker are created by the broker or its administrator."""
+        return self
+
+    def next_offset(self, spark: SparkSession) -> int:
+        """A broker hands out offsets itself and ignores those of a publisher."""
+        return 0
 
     def publish(self, records: DataFrame) -> None:
         """Send the records' keys and values."""
@@ -95,7 +91,7 @@ class FolderTopic:
     """A topic kept as Parquet files of at most ``segment_records`` envelopes each.
 
     Records keep the partition, offset and timestamp that they are published with. Files are
-    consumed whole and oldest first, so a cap on records is met in steps of one segment.
+    streamed whole and oldest first; see :mod:`~kerbside.sources.segments` for anything finer.
     """
 
     path: str
@@ -116,18 +112,13 @@ class FolderTopic:
         """All records that are in the folder now."""
         return spark.read.schema(ENVELOPE).parquet(self.path)
 
-    def stream(self, spark: SparkSession, max_records: int | None = None) -> DataFrame:
-        """Follow the topic from its first file, ``max_records`` or ``batch_bytes`` at a time."""
-        max_files = max(1, max_records // self.segment_records) if max_records else None
-        return stream_parquet(spark, self.path, ENVELOPE, max_files, self.batch_bytes)
-
-    def end(self, spark: SparkSession) -> TopicEnd:
-        """The offset and the millisecond after the greatest ones in the folder."""
-        if not filesystem.exists(spark, self.path):
-            return TopicEnd(0, 0)
-        greatest = F.max("msg_offset"), epoch_millis(F.max("msg_timestamp"))
-        ends = self.read(spark).select(*(F.coalesce(value + 1, F.lit(0)) for value in greatest))
-        return TopicEnd(*ends.first())
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """Follow the topic from its first file, ``batch_bytes`` at a time."""
+        return stream_parquet(spark, self.path, ENVELOPE, max_bytes=self.batch_bytes)
+
+    def next_offset(self, spark: SparkSession) -> int:
+        """The offset after the greatest one of any partition."""
+        return self.read(spark).select(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
 
     def publish(self, records: DataFrame) -> None:
         """Add the records as new segments."""

@@ -42,12 +42,14 @@ def start_enrichment(
 
     def store(batch: DataFrame, batch_id: BatchId) -> None:
         with cached(batch):
-            quarantine.append(batch.where(~is_valid()), batch_id)
+            if not (invalid := batch.where(~is_valid())).isEmpty():
+                quarantine.append(invalid, batch_id)
             table.upsert(enrich(batch.where(is_valid()), model), batch_id)
 
     value_if_invalid = F.when(~is_valid(), F.col("msg_value")).alias("msg_value")
+    records, run = run.reading(spark, topic)
     messages = (
-        inspect_messages(topic.stream(spark, run.max_records))
+        inspect_messages(records)
         .select(*POSITION.names, *MESSAGE.names, "msg_timestamp", "reason", value_if_invalid)
         .observe("messages", *quality_counters())
     )
@@ -63,7 +65,8 @@ def start_validation(
     spark: SparkSession, topic: Topic, path: str, run: StreamRun
 ) -> StreamingQuery:
     """Pass on valid messages as typed rows, and quarantine the rest with a reason."""
-    messages = inspect_messages(topic.stream(spark, run.max_records))
+    records, run = run.reading(spark, topic)
+    messages = inspect_messages(records)
     return run.start(spark, validated_output(path).writer(messages, is_valid()), "validation")
 
 
@@ -76,7 +79,8 @@ def start_enriched_log(
     spark: SparkSession, topic: Topic, model_folder: str, path: str, run: StreamRun
 ) -> StreamingQuery:
     """Append every record, with its position in the topic, as an enriched trip or to quarantine."""
-    messages = inspect_messages(topic.stream(spark, run.max_records))
+    records, run = run.reading(spark, topic)
+    messages = inspect_messages(records)
     trips = enrich(messages, load_model(spark, model_folder))
     return run.start(spark, enriched_log(path).writer(trips, is_valid()), "enriched_log")
 

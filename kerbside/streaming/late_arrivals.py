@@ -50,8 +50,8 @@ def start_late_arrivals(
     """Append the topic's :func:`late_records` to a side output.
 
     Between batches, a table beside the checkpoint remembers one mark per partition: its last
-    offset and newest time. A mark enters the next batch as if it were its first record. Batches
-    must follow each other in offset order, as a broker's do; the stream fails if they don't.
+    offset and newest time. A mark enters the next batch as if it were its first record. If a
+    folder topic is later given offsets below a mark, the stream fails rather than misjudge them.
     """
     output = late_output(spark, path)
     marks = KeyedTable(spark, f"{run.checkpoint}/marks", TIMED_POSITION, key=("msg_partition",))
@@ -66,7 +66,8 @@ def start_late_arrivals(
             ends = F.max("msg_offset").alias("msg_offset"), F.max("dt").alias("dt")
             marks.upsert(timed.groupBy("msg_partition").agg(*ends), batch_id)
 
-    messages = parse_messages(topic.stream(spark, run.max_records)).where(F.col("dt").isNotNull())
+    records, run = run.reading(spark, topic, in_order=True)
+    messages = parse_messages(records).where(F.col("dt").isNotNull())
     writer = each_batch(messages.select(*TIMED_POSITION.names), divert, marks.has_batch)
     return run.start(spark, writer, "late_arrivals")
 

@@ -1,22 +1,28 @@
-"""A named table of enriched trips that answers SQL while its stream is still running."""
+"""A named table of enriched trips that answers plain SQL while its stream is still running."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.operators.messages import enrich, parse_messages
-from kerbside.schemas import TRIP
+from kerbside.operators.messages import enrich, inspect_messages
+from kerbside.schemas import POSITION, TEXT, TRIP, conform, schema_of
+from kerbside.sources.folders import BatchId, GrowingFolder
 from kerbside.sources.model_store import load_model
 from kerbside.sources.topics import KafkaTopic, Topic
-from kerbside.streaming.outputs import FileOutput
-from kerbside.streaming.runs import StreamRun
+from kerbside.streaming.runs import StreamRun, each_batch
 
 # A dashboard prefers fresh figures to throughput, so it takes small batches from a broker.
 BROKER_BATCH_RECORDS = 100
 
+# Batches that are capped at no more records than this are written as one file.
+_ONE_FILE_RECORDS = 100_000
+
+_RECORD = schema_of(TRIP, POSITION, reason=TEXT)
+
 _PANELS = """
 WITH counts AS (
     SELECT day(dt) AS dom, hour(dt) AS hr, base, cid, count(*) AS pickups
@@ -34,38 +40,45 @@ FROM counts
 GROUP BY GROUPING SETS ((hr, cid), (cid), (hr), (dom, cid), (base, cid))
 """
 
+_PROGRESS = """
+SELECT msg_partition, cid, max(max(msg_offset)) OVER (PARTITION BY msg_partition) AS read_to,
+    count(*) AS records
+FROM (
+    SELECT msg_partition, msg_offset, cid FROM IDENTIFIER(:table)
+    UNION ALL
+    SELECT msg_partition, msg_offset, NULL FROM IDENTIFIER(:table || '_invalid'))
+GROUP BY msg_partition, cid
+"""
 
-@dataclass(frozen=True)
-class LiveTable:
-    """A growing table and the stream that feeds it. As a context manager, it stops that stream.
 
-    The rows are kept in files, not in the memory sink, so the table can outgrow any machine.
+def panels(spark: SparkSession, name: str) -> DataFrame:
+    """A live table's pickups by hour and cluster, cluster, hour, day and cluster, base and cluster.
+
+    The five panels come from one scan of one moment, so their totals agree.
     """
+    return spark.sql(_PANELS, {"table": name})
+
+
+def progress(spark: SparkSession, name: str) -> DataFrame:
+    """A live table's records per partition and cluster, null if invalid, and how far it has read."""
+    return spark.sql(_PROGRESS, {"table": name})
+
+
+@dataclass(frozen=True)
+class LiveTable:
+    """A growing table and the stream that feeds it. As a context manager, it stops that stream."""
 
     spark: SparkSession
     name: str
-    output: FileOutput
     query: StreamingQuery
 
-    def refresh(self) -> None:
-        """Point the table's name at all batches that are complete by now."""
-        self.output.read(self.spark).createOrReplaceTempView(self.name)
-
-    def sql(self, statement: str, **parameters: object) -> DataFrame:
-        """Run a statement, with the table as it is at this moment."""
-        self.refresh()
-        return self.spark.sql(statement, parameters)
-
     def preview(self, rows: int = 10) -> list[Row]:
         """Any few rows of the table."""
-        return self.sql("SELECT * FROM IDENTIFIER(:table)", table=self.name).take(rows)
+        return self.spark.table(self.name).take(rows)
 
     def dashboard(self) -> DataFrame:
-        """Pickups by hour and cluster, cluster, hour, day and cluster, and base and cluster.
-
-        The five panels come from one scan of one moment, so their totals agree.
-        """
-        return self.sql(_PANELS, table=self.name)
+        """The :func:`panels` as they are at this moment."""
+        return panels(self.spark, self.name)
 
     def catch_up(self) -> None:
         """Wait until everything that has been published so far is in the table."""
@@ -79,14 +92,34 @@ class LiveTable:
 
 
 def start_live_table(
-    spark: SparkSession, topic: Topic, model_folder: str, name: str, path: str, run: StreamRun
+    spark: SparkSession,
+    topic: Topic,
+    model_folder: str,
+    name: str,
+    path: str,
+    run: StreamRun,
+    after_batch: Callable[[], object] = lambda: None,
 ) -> LiveTable:
-    """Append every valid message, with key and centre, to the table ``name`` stored at ``path``."""
+    """Append every valid message, with key, centre and position, to the table ``name``.
+
+    Any query that names the table in this session sees all batches that are complete by then.
+    ``<name>_invalid`` has the position and ``reason`` of the other records. The rows are kept in
+    files at ``path``, not in the memory sink, so the table can outgrow any machine. The stream
+    calls ``after_batch`` once a batch is in the table, and waits for it before the next.
+    """
     if isinstance(topic, KafkaTopic) and run.max_records is None:
         run = replace(run, max_records=BROKER_BATCH_RECORDS)
-    messages = parse_messages(topic.stream(spark, run.max_records))
-    output = FileOutput(path, TRIP)
-    writer = output.writer(enrich(messages, load_model(spark, model_folder)))
-    table = LiveTable(spark, name, output, run.start(spark, writer, name))
-    table.refresh()
-    return table
+    records, run = run.reading(spark, topic)
+    rows = conform(enrich(inspect_messages(records), load_model(spark, model_folder)), _RECORD)
+    if run.max_records and run.max_records <= _ONE_FILE_RECORDS:
+        rows = rows.coalesce(1)
+
+    folder = GrowingFolder(spark, path, _RECORD).create_if_missing()
+    folder.offer_as(name, [*TRIP.names, *POSITION.names], "reason IS NULL")
+    folder.offer_as(f"{name}_invalid", [*POSITION.names, "reason"], "reason IS NOT NULL")
+
+    def store(batch: DataFrame, batch_id: BatchId) -> None:
+        folder.append(batch, batch_id)
+        after_batch()
+
+    return LiveTable(spark, name, run.start(spark, each_batch(rows, store, folder.has_batch), name))

@@ -45,8 +45,8 @@ def start_scheduled_enrichment(
 ) -> StreamingQuery:
     """Append each valid message, enriched by the model that was due when it was sent.
 
-    To switch, restart the stream with the new model added to its schedule. The choice rests on the
-    record's timestamp, not on the moment of the restart, so a switch is reproducible.
+    Add a model to the schedule at any restart before its time has come. The choice rests on the
+    record's timestamp alone, so from then on restarts and batch boundaries make no difference.
     """
     switches = [entry.since for entry in schedule[1:]]
     if not schedule or None in switches or switches != sorted(set(switches)):
@@ -64,7 +64,8 @@ def start_scheduled_enrichment(
         )
         output.append(reduce(DataFrame.unionByName, parts), batch_id)
 
-    writer = each_batch(topic.stream(spark, run.max_records), store, output.has_batch)
+    records, run = run.reading(spark, topic)
+    writer = each_batch(records, store, output.has_batch)
     return run.start(spark, writer, "scheduled_enrichment")
 
 
@@ -78,5 +79,5 @@ def sent_during(records: DataFrame, start: datetime | None, end: datetime | None
 
 
 def _enrich_under(records: DataFrame, entry: ScheduledModel, model: ClusterModel) -> DataFrame:
-    digits = len(str(max(model.cids))) if entry.padded_keys else None
+    digits = len(str(max(model.cids))) if entry.padded_keys else 1
     return enrich(parse_messages(records), model, digits).withColumn("model", F.lit(entry.name))

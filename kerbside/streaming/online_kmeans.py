@@ -93,5 +93,6 @@ def start_online_kmeans(
         ]
         table.upsert(local_frame(spark, moved, LIVE_CENTER).coalesce(1), batch_id)
 
-    locations = parse_messages(topic.stream(spark, run.max_records)).select("lat", "lon")
+    records, run = run.reading(spark, topic)
+    locations = parse_messages(records).select("lat", "lon")
     return run.start(spark, each_batch(locations, update, table.has_batch), "online_kmeans")

@@ -25,7 +25,8 @@ def start_tail(
     spark: SparkSession, topic: Topic, path: str | None, run: StreamRun
 ) -> StreamingQuery:
     """Deliver every message as text to a folder or, for a person to watch, to standard output."""
-    messages = as_text(topic.stream(spark, run.max_records))
+    records, run = run.reading(spark, topic)
+    messages = as_text(records)
     if path is None:
         return run.start(spark, messages.writeStream.foreachBatch(_print_messages), "tail")
     return run.start(spark, tail_output(path).writer(messages), "tail")
@@ -45,19 +46,21 @@ def start_latitude_relay(
     spark: SparkSession, source: Topic, target: Topic, run: StreamRun
 ) -> StreamingQuery:
     """Republish each valid message with its base as the key and its latitude as the value."""
-    messages = parse_messages(source.stream(spark, run.max_records))
-    records = _outgoing(messages, F.col("base"), F.col("lat").cast("string"))
-    return run.start(spark, target.sink(records), "latitude_relay")
+    records, run = run.reading(spark, source)
+    messages = parse_messages(records)
+    relayed = _outgoing(messages, F.col("base"), F.col("lat").cast("string"))
+    return run.start(spark, target.sink(relayed), "latitude_relay")
 
 
 def start_json_relay(
     spark: SparkSession, model_folder: str, source: Topic, target: Topic, run: StreamRun
 ) -> StreamingQuery:
     """Republish each valid message as a JSON trip, with cluster and centre, under its row key."""
-    messages = parse_messages(source.stream(spark, run.max_records))
+    records, run = run.reading(spark, source)
+    messages = parse_messages(records)
     trips = enrich(messages, load_model(spark, model_folder))
-    records = _outgoing(trips, F.col("_id"), F.to_json(F.struct(*TRIP.names), JSON_WRITE_OPTIONS))
-    return run.start(spark, target.sink(records), "json_relay")
+    relayed = _outgoing(trips, F.col("_id"), F.to_json(F.struct(*TRIP.names), JSON_WRITE_OPTIONS))
+    return run.start(spark, target.sink(relayed), "json_relay")
 
 
 def parse_json_trips(records: DataFrame) -> DataFrame:
@@ -80,9 +83,9 @@ def start_deduplication(
     copy to one task; an aggregation folds the copies inside each task first. A value is new while
     the first and the last batch that saw it are the same.
     """
+    records, run = run.reading(spark, topic)
     first_sightings = (
-        topic.stream(spark, run.max_records)
-        .withColumn("batch_time", F.current_timestamp())
+        records.withColumn("batch_time", F.current_timestamp())
         .groupBy("msg_value")
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")

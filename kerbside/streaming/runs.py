@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import threading
 import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from kerbside.sources import filesystem
 from kerbside.sources.folders import BatchId
-from kerbside.workspace import is_local
+from kerbside.sources.segments import Segments
+from kerbside.sources.topics import KafkaTopic, Topic
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 # State that grows with the data is kept off the heap, and only its changes are checkpointed.
@@ -34,12 +38,37 @@ class StreamRun:
     ``checkpoint`` is a folder of this stream's own; a new one starts at the earliest record.
     With an ``interval`` such as ``"10 seconds"`` the stream runs until it is stopped; without, it
     catches up with what is there and ends. ``max_records`` caps the records in a micro-batch.
+    ``segments`` is set by :meth:`reading`.
     """
 
     checkpoint: str
     interval: str | None = None
     max_records: int | None = None
     name: str | None = None
+    segments: Segments | None = None
+
+    def __post_init__(self) -> None:
+        if self.max_records is not None and self.max_records < 1:
+            raise ValueError("a batch must be allowed at least one record")
+
+    def reading(
+        self, spark: SparkSession, topic: Topic, in_order: bool = False
+    ) -> tuple[DataFrame, StreamRun]:
+        """The topic as a stream under this run's cap, and the run with which to start that stream.
+
+        Under a cap, or ``in_order``, every partition arrives in offset order. A folder topic is
+        then read through a copy in segments, which is kept beside the checkpoint.
+        """
+        if isinstance(topic, KafkaTopic):
+            return topic.stream(spark, self.max_records), self
+        folder = f"{self.checkpoint}/segments"
+        if not filesystem.exists(spark, folder):
+            if not (self.max_records or in_order):
+                return topic.stream(spark), self
+            if filesystem.exists(spark, f"{self.checkpoint}/offsets"):
+                raise ValueError("this stream began with whole files; a cap needs a new checkpoint")
+        segments = Segments.open(spark, topic, folder, self.max_records)
+        return segments.stream(self.max_records), replace(self, segments=segments)
 
     def start(
         self, spark: SparkSession, writer: DataStreamWriter, job: str, large_state: bool = False
@@ -49,21 +78,49 @@ class StreamRun:
         name = self.name or f"{job}_{hashlib.sha256(self.checkpoint.encode()).hexdigest()[:8]}"
         writer = writer.queryName(name).option("checkpointLocation", self.checkpoint)
 
-        settings = _single_machine_settings(spark) if is_local(spark) else {}
-        with _while_starting(spark, settings | (_LARGE_STATE if large_state else {})):
-            return writer.trigger(**trigger).start()
-
-
-def _single_machine_settings(spark: SparkSession) -> dict[str, str]:
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return {
-        # Stateful stages are never coalesced, and each partition pays for a store of its own.
-        "spark.sql.shuffle.partitions": str(min(partitions, spark.sparkContext.defaultParallelism)),
-        # On a local disk, the default manager starts several processes for each file it commits.
-        "spark.sql.streaming.checkpointFileManagerClass": (
-            f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-        ),
-    }
+        if self.segments:
+            finish(_start_cutting(self.segments, None))
+        with _while_starting(spark, _LARGE_STATE if large_state else {}):
+            query = writer.trigger(**trigger).start()
+        if self.segments and self.interval:
+            return _FedQuery(query, _start_cutting(self.segments, self.interval))
+        return query
+
+
+def _start_cutting(segments: Segments, interval: str | None) -> StreamingQuery:
+    writer = each_batch(segments.arrivals(), segments.add_lot, segments.has_lot)
+    run = StreamRun(f"{segments.folder}/checkpoint", interval)
+    return run.start(segments.spark, writer, "segments")
+
+
+class _FedQuery(StreamingQuery):
+    """A stream together with the one that feeds it. They catch up, fail and stop as one."""
+
+    def __init__(self, query: StreamingQuery, feeder: StreamingQuery) -> None:
+        super().__init__(query._jsq)
+        self._feeder = feeder
+
+    def processAllAvailable(self) -> None:
+        self._feeder.processAllAvailable()
+        # The first wait may be ended by a trigger that had looked for files just too early.
+        super().processAllAvailable()
+        super().processAllAvailable()
+
+    def awaitTermination(self, timeout: float | None = None) -> bool | None:
+        deadline = time.monotonic() + (math.inf if timeout is None else timeout)
+        while not super().awaitTermination(_POLL_SECONDS):
+            if failure := self._feeder.exception():
+                raise failure
+            if time.monotonic() >= deadline:
+                return False
+        return None if timeout is None else True
+
+    def exception(self) -> StreamingQueryException | None:
+        return super().exception() or self._feeder.exception()
+
+    def stop(self) -> None:
+        self._feeder.stop()
+        super().stop()
 
 
 @contextmanager

@@ -34,29 +34,34 @@ SURGE_ALERT = schema_of(
     cid=LONG, hour_start=TIME, pickups=LONG, all_pickups=LONG, usual_share=DOUBLE
 )
 
+_MOST_COUNTERS = 32
+
 
 def _upserting(changes: DataFrame, table: KeyedTable) -> DataStreamWriter:
     table.create_if_missing()
     return each_batch(changes, table.upsert, table.has_batch)
 
 
-def timed_messages(spark: SparkSession, topic: Topic, run: StreamRun) -> DataFrame:
-    """A topic's valid messages that have a pickup time, as a stream."""
-    return parse_messages(topic.stream(spark, run.max_records)).where(F.col("dt").isNotNull())
+def timed_messages(records: DataFrame) -> DataFrame:
+    """A topic's valid messages that have a pickup time."""
+    return parse_messages(records).where(F.col("dt").isNotNull())
 
 
 def _clusters_per_period(labelled: DataFrame, period: Column, model: ClusterModel) -> DataFrame:
-    """Per period: ``all_pickups``, and the model's ``cids`` with their ``counts`` as arrays.
+    """Per period: ``all_pickups``, and ascending ``cids`` with their ``counts`` as arrays.
 
     A stream may aggregate only once in update mode, so clusters that have to be compared with each
-    other share a row.
+    other share a row. A small model gets a counter per cluster. A large one gets a single table of
+    frequent items, which is exact because it has room for every cluster.
     """
-    counts = F.array(*(F.count_if(F.col("cid") == cid) for cid in model.cids))
-    return (
-        labelled.groupBy(period)
-        .agg(counts.alias("counts"), F.count("*").alias("all_pickups"))
-        .withColumn("cids", F.lit(model.cids).cast("array<bigint>"))
-    )
+    periods, everyone = labelled.groupBy(period), F.count("*").alias("all_pickups")
+    if len(model) <= _MOST_COUNTERS:
+        counts = F.array(*(F.count_if(F.col("cid") == cid) for cid in model.cids))
+        counted = periods.agg(counts.alias("counts"), everyone)
+        return counted.withColumn("cids", F.lit(model.cids).cast("array<bigint>"))
+    tallies = F.sort_array(F.expr(f"approx_top_k(cid, {len(model)}, {2 * len(model)})"))
+    counted = periods.agg(tallies.alias("tallies"), everyone)
+    return counted.withColumns({"cids": F.col("tallies.item"), "counts": F.col("tallies.count")})
 
 
 def hourly_counts_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -68,7 +73,8 @@ def start_hourly_counts(
     spark: SparkSession, topic: Topic, model: ClusterModel, path: str, run: StreamRun
 ) -> StreamingQuery:
     """Keep the pickups per cluster and clock hour."""
-    counts = hourly_windows(with_nearest(timed_messages(spark, topic, run), model))
+    records, run = run.reading(spark, topic)
+    counts = hourly_windows(with_nearest(timed_messages(records), model))
     return run.start(spark, _upserting(counts, hourly_counts_table(spark, path)), "hourly_counts")
 
 
@@ -82,8 +88,9 @@ def start_latest_pickups(
 ) -> StreamingQuery:
     """Keep each base's latest pickup by ``dt``, with its cluster, and the base's message count."""
     pickup = F.struct("dt", "msg_partition", "msg_offset", "lat", "lon")
+    records, run = run.reading(spark, topic)
     latest = (
-        timed_messages(spark, topic, run)
+        timed_messages(records)
         .groupBy("base")
         .agg(F.max(pickup).alias("latest"), F.count("*").alias("records"))
         .select("base", "latest.*", "records")
@@ -142,7 +149,8 @@ def start_surge_alerts(
     """
     # At most 24 rows per centre, worked out once instead of in every batch.
     usual = F.broadcast(evaluated(usual_shares(label(history, model))))
-    labelled = with_nearest(timed_messages(spark, topic, run), model)
+    records, run = run.reading(spark, topic)
+    labelled = with_nearest(timed_messages(records), model)
     pickups = F.col("pickups")
     is_surge = (pickups >= least) & (pickups / F.col("all_pickups") > factor * F.col("usual_share"))
     verdicts = (

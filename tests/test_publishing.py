@@ -8,11 +8,11 @@ from collections import Counter
 import pandas as pd
 import pytest
 
-from kerbside.functions.keys import LONG_MAX
-from kerbside.jobs.publishing import publish_files, publish_lines, replay
+from kerbside.functions.keys import LAST_DATED_MILLIS, LONG_MAX
+from kerbside.jobs.publishing import publish_files, publish_lines, publish_unsent, replay
 from kerbside.jobs.runbook import run_all_stages
 from kerbside.operators.audits import offset_gaps
-from kerbside.operators.publishing import in_sending_order, unstamp
+from kerbside.operators.publishing import first_free_millis, in_sending_order, unstamp
 from kerbside.plans import files, training
 from kerbside.plans.shared_sql import GOOD_LINES
 from kerbside.schemas import PICKUP_LINE
@@ -20,7 +20,15 @@ from kerbside.sources.dataset import Dataset
 from kerbside.sources.pickup_files import PickupFiles
 from kerbside.sources.topics import FolderTopic
 from kerbside.workspace import local_frame
-from tests.support import assert_loads, bag, cost_around_mean, nearest, points_of, run_sql
+from tests.support import (
+    assert_loads,
+    bag,
+    cost_around_mean,
+    nearest,
+    points_of,
+    records_of,
+    run_sql,
+)
 
 
 @pytest.mark.parametrize("folder", ["small_folder", "awkward_folder"], indirect=True)
@@ -52,6 +60,31 @@ def test_a_second_publication_carries_on_after_the_first(spark, tmp_path):
     assert offset_gaps(records).isEmpty()
 
 
+def test_stamps_go_into_the_first_gap_and_never_past_the_dated_keys(spark):
+    now, hour = 1_750_000_000_000, 3_600_000
+    taken = (now - 1, now + 5, now + 2 * hour, LAST_DATED_MILLIS)
+    records = records_of(spark, [*(f"x,{LONG_MAX - millis}" for millis in taken), "x,-7", None])
+    assert first_free_millis(records, now, 5) == now
+    assert first_free_millis(records, now, 6) == now + 6
+    assert first_free_millis(records, now, 3 * hour) == now + 2 * hour + 1
+    with pytest.raises(OverflowError, match="dated keys"):
+        first_free_millis(records, now, LAST_DATED_MILLIS - now)
+
+
+@pytest.mark.parametrize("folder", ["small_folder", "awkward_folder"], indirect=True)
+def test_just_the_lines_that_the_topic_lacks_are_sent_again(spark, folder, tmp_path):
+    data, lines = Dataset(spark, folder), pd.read_parquet(f"{folder}/pickup_lines.parquet")
+    earlier = unstamp(data.records()).toPandas()
+    added = files.resend_missing_lines(spark, folder).toPandas()
+    assert Counter(added.body) == Counter(lines.line_text[lines.line_no != 1]) - Counter(earlier.body)
+    assert added.rdt.str.fullmatch(r"\d{19}").all() and added.rdt.is_unique
+    assert not added.rdt.isin(earlier.rdt).any()
+
+    topic = FolderTopic(f"{tmp_path}/topic")
+    topic.publish(data.records())
+    assert [publish_unsent(data.lines(), topic) for _ in range(2)] == [len(added), 0]
+
+
 def test_a_rate_spaces_out_both_the_bursts_and_the_stamps(spark, tmp_path, monkeypatch):
     pauses, sent = [], []
     monkeypatch.setattr("kerbside.jobs.publishing.monotonic", lambda: sum(pauses))

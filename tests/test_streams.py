@@ -10,8 +10,13 @@ import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from kerbside.functions.clock import millis_of
+from kerbside.functions.keys import LONG_MAX
 from kerbside.jobs.publishing import replay
+from kerbside.jobs.reporting import report_during_stream
+from kerbside.operators.lookups import sent_between
 from kerbside.operators.reports import table_reports
+from kerbside.operators.sessions import SESSION, session_pieces, within_reach
 from kerbside.plans import stream_summaries, streams
 from kerbside.plans.topic import PARSED_MESSAGES_SQL
 from kerbside.schemas import CENTER, PICKUP, POSITION, TRIP
@@ -29,6 +34,7 @@ from kerbside.streaming.live_table import start_live_table
 from kerbside.streaming.model_switch import (
     ScheduledModel,
     scheduled_output,
+    sent_during,
     start_scheduled_enrichment,
 )
 from kerbside.streaming.online_kmeans import live_centers_table, start_online_kmeans
@@ -42,6 +48,7 @@ from tests.support import (
     forget_last_commit,
     nearest,
     pickups_at,
+    plan_of,
     points_of,
     records_of,
     run_sql,
@@ -190,6 +197,19 @@ def test_a_model_can_be_added_to_the_schedule_at_a_restart(spark, rig):
         start_scheduled_enrichment(spark, rig.topic, [new, old], rig.output, rig.run)
 
 
+@pytest.mark.parametrize("days_late", [-1, 0, 1])
+def test_the_moment_of_a_restart_does_not_move_the_switch(spark, small_folder, tmp_path, days_late):
+    rig, since = Rig(spark, small_folder, tmp_path), streams.FINE_MODEL_FROM
+    fine = ScheduledModel("fine_centers", rig.data.path("fine_centers"), since, padded_keys=True)
+    schedule, restart = [ScheduledModel("centers", rig.model_folder), fine], since + timedelta(days_late)
+    for period in ((None, restart), (restart, None)):
+        rig.topic.publish(sent_during(rig.data.records(), *period))
+        finish(start_scheduled_enrichment(spark, rig.topic, schedule, rig.output, rig.run))
+    trips = scheduled_output(spark, rig.output).read()
+    labels = trips.select(*POSITION.names, "model", "_id", *CENTER.names)
+    rig.expect(labels, streams.SWITCHED_MODEL_SQL)
+
+
 @pytest.mark.parametrize("folder", ["small_folder", "awkward_folder"], indirect=True)
 def test_the_tail_delivers_every_record_as_text(spark, folder):
     records = pd.read_parquet(f"{folder}/topic_records.parquet")
@@ -271,6 +291,27 @@ def test_busiest_clusters_do_not_depend_on_arrival_order(spark, rig):
     rig.expect(leaders, stream_summaries.BUSIEST_CLUSTERS_SQL)
 
 
+def test_the_busiest_of_a_thousand_clusters_is_counted_exactly(spark, small_folder, rig):
+    model = Dataset(spark, small_folder).fine_model()
+    for points in (model.points.tolist() * 2, model.points[[900, 700, 700, 900, 5]].tolist()):
+        pickups_at(spark, points).write.parquet(rig.inbox, mode="append")
+        finish(summaries.start_busiest_cluster(rig.pickup_stream(), model, rig.output, rig.run))
+    position, _ = nearest(points_of(pd.read_parquet(rig.inbox)), model.points)
+    counts = pd.Series(position).value_counts().sort_index()
+    leaders = summaries.busiest_cluster_table(spark, rig.output).read()
+    expected = model.cids[counts.idxmax()], counts.max(), len(position)
+    assert bag(leaders.select("cid", "pickups", "all_pickups")) == {expected: 3}
+
+
+def test_sessions_out_of_reach_are_left_out_by_the_scan(spark, rig):
+    table, gap = sessions_table(spark, rig.output).create(), timedelta(minutes=30)
+    for base, time in (("Z1", NOON), ("Z2", NOON), ("Z1", NOON - timedelta(days=1))):
+        table.upsert(local_frame(spark, [(base, time, time, 1)], SESSION))
+    near = table.read(narrow=within_reach(session_pieces(pickups_at(spark, [(0, 0)]), gap), gap))
+    assert "GreaterThanOrEqual(last_dt," in plan_of(near)
+    assert bag(near) == {("Z1", NOON, NOON, 1): 1}
+
+
 def test_sessions_do_not_depend_on_arrival_order(spark, rig):
     rig.feed_with_a_crash(
         lambda: start_base_sessions(rig.pickup_stream(), rig.output, rig.run),
@@ -338,22 +379,51 @@ def test_the_live_table_answers_sql_while_its_stream_runs(spark, rig):
         for delivered in (12, 24):
             rig.topic.publish(records_of(spark, [message(41)] * 12, delivered))
             table.catch_up()
-            counts = table.sql("SELECT _id, count(*) FROM live GROUP BY _id")
+            assert spark.table("live").count() == delivered
+            counts = spark.sql("SELECT _id, count(*) FROM live GROUP BY _id")
             assert bag(counts) == {("0_1", delivered): 1} and table.query.isActive
         assert len(table.preview()) == 10
     assert not table.query.isActive and table.query.exception() is None
 
 
-def test_reports_beside_the_stream_see_only_what_was_delivered(spark, awkward_folder):
+def test_reports_beside_the_stream_agree_and_end_with_the_whole_table(spark, awkward_folder):
     reports = streams.query_table_while_streaming(spark, awkward_folder)
     final = spark.createDataFrame(run_sql(awkward_folder, streams.UPSERTED_TRIPS_SQL), TRIP)
-    for deliveries, trips in ((0, Dataset(spark, awkward_folder).trips()), (2, final)):
-        seen = reports.where(f"deliveries = {deliveries}").drop("deliveries")
+    for batches, trips in ((0, Dataset(spark, awkward_folder).trips()), (3, final)):
+        seen = reports.where(f"batches = {batches}").drop("batches")
         assert bag(seen) == bag(table_reports(trips))
-    sums = reports.toPandas().pivot_table("pickups", "deliveries", "report", aggfunc="sum")
+    sums = reports.toPandas().pivot_table("pickups", "batches", "report", aggfunc="sum")
     assert sums.total.tolist() == sums.cluster.tolist() == sorted(set(sums.total))
 
 
+def test_a_table_opened_in_the_middle_of_a_write_has_whole_batches(spark, rig, tmp_path, monkeypatch):
+    totals, write = [], KeyedTable._write
+
+    def write_and_look(table, rows):
+        name = write(table, rows)
+        totals.append(load_trips(spark.newSession(), table.path).count())
+        return name
+
+    rig.topic.publish(records_of(spark, [f"{NOON},40,-74,Z1,{rdt}" for rdt in range(15)]))
+    paths = rig.model_folder, trip_table(spark, rig.output).create().path, f"{tmp_path}/bad"
+    monkeypatch.setattr(KeyedTable, "_write", write_and_look)
+    query = enrichment.start_enrichment(spark, rig.topic, *paths, replace(rig.run, max_records=5))
+    reports = report_during_stream(spark, rig.output, query, f"{tmp_path}/reports")
+    assert totals == [0, 5, 10] and not (tmp_path / "bad").exists()
+    seen = bag(reports.where("report = 'total'").select("batches", "pickups"))
+    assert (3, 15) in seen and all(total == 5 * batches for batches, total in seen)
+
+
+def test_trips_of_a_large_model_are_found_by_their_key_range(spark, rig, tmp_path):
+    model, rdt = rig.data.fine_model(), LONG_MAX - millis_of(NOON)
+    rig.topic.publish(records_of(spark, [f",{y},{x},Z1,{rdt}" for y, x in model.points.tolist()]))
+    table = trip_table(spark, rig.output).create()
+    paths = rig.data.path("fine_centers"), table.path, f"{tmp_path}/bad"
+    finish(enrichment.start_enrichment(spark, rig.topic, *paths, rig.run))
+    found = sent_between(table.read(), 3, NOON, NOON + timedelta(seconds=1), model.key_digits)
+    assert bag(found.select("_id", "cid")) == {(f"003_{rdt}", 3): 1}
+
+
 def test_only_new_files_are_ingested_after_a_restart(spark, rig, tmp_path):
     (tmp_path / "inbox").mkdir()
     files = {"a.csv": f"{NOON},40,-74,Z1\n,41,-74,Z1", "b.csv": f"{NOON},north,-74,Z1", "c.csv": ""}

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import uuid
+from ast import literal_eval
 from dataclasses import replace
 from datetime import UTC
 from pathlib import Path
@@ -17,6 +19,8 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from kerbside.jobs.publishing import publish_lines
+from kerbside.operators.publishing import unstamp
 from kerbside.schemas import ENVELOPE, conform
 from kerbside.sources.model_store import save_model
 from kerbside.sources.topics import FolderTopic, KafkaTopic, open_topic
@@ -24,7 +28,7 @@ from kerbside.streaming.live_table import start_live_table
 from kerbside.streaming.relays import start_latitude_relay, start_tail, tail_output
 from kerbside.streaming.runs import StreamRun, finish, running
 from tests.awkward_data import IN_CLOCK_GAP
-from tests.support import TWO_CENTERS, records_of
+from tests.support import TWO_CENTERS, bag, records_of
 
 # The broker's address is made up for the tests; nothing connects to it.
 TOPIC = KafkaTopic("broker.invalid:9092", "pickups", group_id="dispatch", connector="fake_broker")
@@ -32,7 +36,10 @@ TOPIC = KafkaTopic("broker.invalid:9092", "pickups", group_id="dispatch", connec
 
 @pytest.fixture(scope="module")
 def connector(spark):
-    """A connector with one record, which echoes the options; it writes to a file."""
+    """A connector with one record, which echoes the options.
+
+    It writes to the file that the topic names. If that is a folder, it also reads back from it.
+    """
     sent = IN_CLOCK_GAP.replace(tzinfo=UTC)
 
     class Endpoint(DataSourceReader, DataSourceWriter):
@@ -40,11 +47,16 @@ def connector(spark):
             self.options = dict(options)
 
         def read(self, _partition):
+            for file in Path(self.options["subscribe"]).glob("*.sent"):
+                for offset, row in enumerate(literal_eval(file.read_text())):
+                    yield row["key"], row["value"], "pickups", 0, offset, sent, 0
             value = f",40,-74,Z1,{self.options.get('maxoffsetspertrigger')}"
             yield json.dumps(self.options).encode(), value.encode(), "pickups", 3, 2**40, sent, 0
 
         def write(self, rows):
-            Path(self.options["topic"]).write_text(repr([row.asDict() for row in rows]))
+            topic = Path(self.options["topic"])
+            file = topic / f"{uuid.uuid4()}.sent" if topic.is_dir() else topic
+            file.write_text(repr([row.asDict() for row in rows]))
             return WriterCommitMessage()
 
     class Stream(SimpleDataSourceStreamReader):
@@ -118,6 +130,16 @@ def test_only_key_and_value_are_sent_to_a_broker(spark, connector, tmp_path):
     assert (tmp_path / "sent").read_text() == repr([{"key": None, "value": b"hello"}])
 
 
+def test_two_publications_to_a_broker_share_no_stamp(spark, connector, tmp_path, monkeypatch):
+    monkeypatch.setattr("kerbside.jobs.publishing.time_ns", lambda: 1_750_000_000 * 10**9)
+    topic = replace(TOPIC, name=str(tmp_path))
+    lines = spark.range(1, 502, 1, 1).selectExpr("'a' file_name", "id line_no", "'x' line_text")
+    for _ in range(2):
+        publish_lines(lines, topic)
+    stamps = bag(unstamp(topic.read(spark)).where("body = 'x'"))
+    assert len(stamps) == stamps.total() == 1000
+
+
 def test_a_stream_is_relayed_to_a_broker(spark, connector, tmp_path):
     source, target = FolderTopic(f"{tmp_path}/source"), replace(TOPIC, name=f"{tmp_path}/sent")
     source.publish(records_of(spark, [",40.50,-74,Z1,1", "broken"]))
