@@ -6,8 +6,11 @@ from pyspark.sql import SparkSession
 
 from kerbside.cli.command import Args, command, show, show_reports
 from kerbside.jobs import runbook, training
+from kerbside.learning.outlines import cluster_outlines
 from kerbside.operators.assign import label
+from kerbside.operators.sampling import with_scan_draw
 from kerbside.sources.json_export import export_json
+from kerbside.sources.map_layers import write_cluster_layer
 from kerbside.sources.model_store import load_model
 from kerbside.sources.pickup_files import PickupFiles
 from kerbside.sources.topics import open_topic
@@ -31,6 +34,14 @@ def train(spark: SparkSession, args: Args) -> None:
     show("Labelled pickups", result.labelled.orderBy("dt"), args)
 
 
+@command("--files", "--model", optional=_FIT_OPTIONS)
+def train_mllib(spark: SparkSession, args: Args) -> None:
+    """Fit a cluster model and save it so that MLlib can load it too, replacing an earlier one."""
+    pickups = with_scan_draw(PickupFiles(args.files).pickups(spark), args.seed)
+    loads = training.train_with_mllib(pickups, args.model, _settings(args))
+    show("Centres", loads.orderBy("cid"), args)
+
+
 @command("--files", "--model", optional=("--iterations", "--rows"))
 def refine(spark: SparkSession, args: Args) -> None:
     """Move the saved model's centres to fit the pickups, keeping their numbers."""
@@ -68,6 +79,13 @@ def export(spark: SparkSession, args: Args) -> None:
     export_json(labelled, args.output, args.single_file)
 
 
+@command("--files", "--model", "--output")
+def export_map(spark: SparkSession, args: Args) -> None:
+    """Write each cluster's outline, centre and pickups as a GeoJSON layer."""
+    pickups, model = PickupFiles(args.files).pickups(spark), load_model(spark, args.model)
+    write_cluster_layer(cluster_outlines(pickups, model), args.output)
+
+
 @command("--files", "--output", optional=("--topic", *_FIT_OPTIONS))
 def run_all(spark: SparkSession, args: Args) -> None:
     """Train, publish, enrich, store and report in one go."""
@@ -77,4 +95,4 @@ def run_all(spark: SparkSession, args: Args) -> None:
     show("Stored trips per centre", counts.orderBy("cid"), args)
 
 
-COMMANDS = (train, refine, retrain, refit, centers, export, run_all)
+COMMANDS = (train, train_mllib, refine, retrain, refit, centers, export, export_map, run_all)

@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside.learning.medians import geometric_medians
+from kerbside.learning.outlines import cluster_outlines
 from kerbside.operators.density import density_tiles, hotspots
 from kerbside.operators.proximity import accompanied_by_cluster
+from kerbside.operators.zoning import balanced_zones
 from kerbside.plans.shared_sql import KILOMETRES, TIMED, USABLE
 from kerbside.sources.dataset import Dataset
+from kerbside.sources.folders import Versions
+from kerbside.sources.map_layers import write_cluster_layer
+from kerbside.workspace import materialize, scratch_folder
 
 
 def pickup_density_tiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,3 +95,28 @@ def cluster_geometric_medians(spark: SparkSession, folder: str) -> DataFrame:
     """
     data = Dataset(spark, folder)
     return geometric_medians(data.pickups(), data.model())
+
+
+def equal_load_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """Work out and save sixteen rectangles that cover the globe and have nearly equal pickups.
+
+    One cluster can hold a third of all pickups, so keys that begin with a cluster make a hot spot
+    in the table. Keys that begin with one of these zones don't.
+    """
+    zones = balanced_zones(Dataset(spark, folder).pickups())
+    return Versions(spark, scratch_folder(spark, "zones")).write(zones.coalesce(1))
+
+
+def export_cluster_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a GeoJSON layer of the area that each cluster serves, and list its outlines' corners.
+
+    An outline is the convex hull of the cluster's pickups. ``corner_no`` runs counterclockwise from
+    the westernmost corner, and each row repeats its cluster's ``pickups`` and ``area``.
+    """
+    data = Dataset(spark, folder)
+    outlines = materialize(cluster_outlines(data.pickups(), data.model()), "outlines")
+    write_cluster_layer(outlines, f"{scratch_folder(spark, 'map')}/layer")
+    corners = outlines.select("*", F.posexplode(F.arrays_zip("lats", "lons")).alias("at", "corner"))
+    return corners.selectExpr(
+        "cid", "at + 1 AS corner_no", "corner.lats AS lat", "corner.lons AS lon", "pickups", "area"
+    )

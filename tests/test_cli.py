@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import shlex
 
 import pytest
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame
 
 from kerbside.cli import build_parser, main
@@ -17,6 +19,7 @@ from kerbside.streaming.file_ingest import ingested_pickups
 from kerbside.streaming.late_arrivals import late_output
 from kerbside.streaming.model_switch import scheduled_output
 from kerbside.streaming.online_kmeans import live_centers_table
+from kerbside.streaming.runs import running
 from tests.support import TWO_CENTERS, records_of
 
 LINES = [
@@ -44,6 +47,7 @@ def test_the_commands_carry_pickups_from_files_to_reports(spark, kerbside, tmp_p
     tailed = kerbside("tail --topic @topic").splitlines()
     assert sorted(line.rpartition(",")[0] for line in tailed) == sorted([*LINES, "broken"])
 
+    assert "Lines sent: 0" in kerbside("resend --files @inbox --topic @topic")
     assert "value_bytes" in kerbside("topic-info --topic @topic")
 
     kerbside("create-table --table @trips")
@@ -74,6 +78,21 @@ def test_the_commands_carry_pickups_from_files_to_reports(spark, kerbside, tmp_p
     assert ingested_pickups(f"{tmp_path}/days").accepted(spark).count() == 30
     kerbside("export --files @inbox --model @model --output @export --single-file")
     assert spark.read.text(f"{tmp_path}/export").count() == 30
+    kerbside("export-map --files @inbox --model @model --output @map")
+    assert spark.read.text(f"{tmp_path}/map").count() == 3
+
+
+def test_the_dashboard_is_shown_anew_while_its_stream_runs(spark, kerbside, tmp_path, monkeypatch):
+    def until_caught_up(query):
+        with running(query):
+            query.processAllAvailable()
+
+    monkeypatch.setattr("kerbside.cli.streams.finish", until_caught_up)
+    FolderTopic(f"{tmp_path}/topic").publish(records_of(spark, [f"{LINES[0]},1"] * 222))
+    save_model(spark, TWO_CENTERS, f"{tmp_path}/m")
+    pace = "--interval '50 milliseconds' --max-records 111"
+    printed = kerbside(f"dashboard --topic @topic --model @m --output @live --checkpoint @c {pace}")
+    assert re.findall(r"(111|222)\|\n", printed) == ["111"] * 5 + ["222"] * 5
 
 
 @pytest.mark.parametrize(
@@ -112,6 +131,9 @@ def test_a_saved_model_is_shown_refined_and_challenged(spark, kerbside, tmp_path
     assert len(load_model(spark, f"{tmp_path}/model")) == 3
     assert "kept_pickups" in kerbside("refit --files @inbox --model @model --k 4")
     assert load_model(spark, f"{tmp_path}/model").cids == [0, 1, 2, 3]
+    kerbside("train-mllib --files @inbox --model @model --k 3")
+    assert len(load_model(spark, f"{tmp_path}/model")) == 3
+    assert len(KMeansModel.load(f"{tmp_path}/model").clusterCenters()) == 3
 
 
 def test_a_table_starts_from_a_dump_and_outgrows_it(spark, kerbside, small_folder, tmp_path):
