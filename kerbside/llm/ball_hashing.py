@@ -75,7 +75,9 @@ def _flips(free_bits: int) -> Column:
 
 
 def _ball_size(bits: int, radius: int, spent: Column) -> Column:
-    return F.get(F.lit([len(_flip_masks(bits, radius - used)) for used in range(radius + 1)]), spent)
+    """In how many ways ``bits`` can be varied once so many flips are ``spent``."""
+    sizes = [len(_flip_masks(bits, radius - used)) for used in range(radius + 1)]
+    return F.get(F.lit(sizes), spent)
 
 
 def _extend(stems: DataFrame, free_bits: int, radius: int) -> DataFrame:

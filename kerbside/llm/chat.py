@@ -18,7 +18,7 @@ from kerbside.llm.rows import whole_text
 OPEN, SAYS, CLOSE = "<turn>", "<says>", "</turn>\n"
 _MARKER_TAIL = r"(\\*+(?:turn|says|/turn)>)"
 
-# A conversation's examples grow with the square of its turns. Tasks share them in lots of this size.
+# A conversation's examples grow with the square of its turns. Tasks share them in such lots.
 EXAMPLES_PER_LOT = 16
 
 

@@ -33,7 +33,7 @@ _WINDOWS_AT_ONCE = 32
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``languages`` in the order of the network's classes; none if there was nothing to learn."""
+    """The ``languages`` in the order of the network's classes; none if nothing was learnt."""
 
     languages: tuple[str, ...]
     network: ByteNetwork | None

@@ -33,7 +33,7 @@ _FEW_DOCUMENTS = 8
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Ascending ``grades`` with a threshold between each two, and the weights of sorted ``keys``."""
+    """Ascending ``grades`` with a threshold between each two, and weights for sorted ``keys``."""
 
     grades: tuple[float, ...]
     thresholds: tuple[float, ...]
@@ -94,7 +94,8 @@ def select_documents(
     docs: DataFrame, model: QualityModel, min_grade: float, min_probability: float = 0.5
 ) -> DataFrame:
     """The rows that :func:`grade_documents` keeps, with their own columns unchanged."""
-    return docs.where(model.tail_probability(model.score(whole_text()), min_grade) >= min_probability)
+    tail = model.tail_probability(model.score(whole_text()), min_grade)
+    return docs.where(tail >= min_probability)
 
 
 def fit_quality_model(
@@ -110,7 +111,7 @@ def fit_quality_model(
 
     ``ratings`` has ``doc_id`` and a numeric ``grade`` with a few distinct values. Ratings with a
     null in either are ignored, a document that is rated several times has its lowest grade, and
-    rows that are repeated whole count once. The ``max_features`` features that correlate best with
+    of rows that share an id only one is used. The ``max_features`` features that correlate best with
     the grades get a weight, under an L1 ``penalty`` that is measured in documents.
     """
     sample = _rated_sample(docs.select("doc_id", "text"), ratings, max_documents, seed)
@@ -130,7 +131,7 @@ def fit_quality_model(
 
 
 def _rated_sample(docs: DataFrame, ratings: DataFrame, size: int, seed: int) -> DataFrame:
-    """``luck``, ``grade`` and ``text`` of the sample, one text per id. Other texts stay in place."""
+    """``luck``, ``grade`` and ``text`` of the sample, one text per id. No other text moves."""
     graded = (
         ratings.where(F.isnotnull("grade"))
         .groupBy("doc_id")

@@ -47,7 +47,8 @@ CONVERSATION_DIGESTS_SQL = """
     ), joined AS (
         SELECT conv_id, count(*) AS n_turns,
             string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, text) AS whole,
-            coalesce(string_agg(text, '' ORDER BY turn, text) FILTER (role = 'assistant'), '') AS loss
+            coalesce(string_agg(text, '' ORDER BY turn, text) FILTER (role = 'assistant'), '')
+                AS loss
         FROM turns GROUP BY conv_id
     )
     SELECT conv_id, n_turns, sha256(whole) AS turns_sha256, length(loss) AS loss_chars,
@@ -91,9 +92,12 @@ LICENSE_NAMES_SQL = rf"""
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document go into a mix of one and a half times the corpus."""
+    """How many words of each document go into a mix of one and a half times the corpus.
+
+    ``shards`` names, between commas, the shard of each time that it is taken.
+    """
     docs = Corpus(spark, folder).documents().select("doc_id", "text", "source")
-    return plan_mix(docs, MIX).account()
+    return plan_mix(docs, MIX).account().withColumn("shards", F.array_join("shards", ","))
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,7 +179,7 @@ TEXT_MEASURES_SQL = r"""
     WITH worded AS (
         SELECT row_number() OVER () AS line, doc_id, coalesce(text, '') AS whole,
             regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
-            [one FOR one IN split(whole, chr(10)) IF regexp_matches(one, '[^\x20\x09-\x0D]')] AS lines
+            [it FOR it IN split(whole, chr(10)) IF regexp_matches(it, '[^\x20\x09-\x0D]')] AS lines
         FROM documents
     ), placed AS (
         SELECT line, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded

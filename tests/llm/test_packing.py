@@ -12,7 +12,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from kerbside.llm import queries
-from kerbside.llm.packing import Capacity, assemble_sequences, best_fit, pack_documents, place_pieces
+from kerbside.llm.packing import (
+    Capacity,
+    assemble_sequences,
+    best_fit,
+    pack_documents,
+    place_pieces,
+)
 from kerbside.llm.tokens import ID_TYPE, DocumentEncoder, tokenizer_file
 from tests.llm.support import ODD_ROWS, plain_ids
 
@@ -63,11 +69,10 @@ def test_odd_rows_can_be_put_together_again_from_their_sequences(spark, odd_docs
     encoder = DocumentEncoder(spark, tokenizer_file(queries.PACKING_TOKENIZER))
     placed = pack_documents(odd_docs, encoder, capacity)
     assert_within(placed.toPandas(), capacity)
-    found = [
-        (str(doc_id), ids.tolist())
-        for row in assemble_sequences(placed).collect()
-        for doc_id, ids in zip(row.doc_ids, np.split(np.frombuffer(row.ids, ID_TYPE), row.offsets[1:]))
-    ]
+    found = []
+    for row in assemble_sequences(placed).collect():
+        pieces = np.split(np.frombuffer(row.ids, ID_TYPE), row.offsets[1:])
+        found += [(str(doc_id), ids.tolist()) for doc_id, ids in zip(row.doc_ids, pieces)]
     whole = plain_ids(queries.PACKING_TOKENIZER, (text for _, text, *_ in ODD_ROWS))
     assert sorted(found) == sorted(
         (str(row[0]), ids[start : start + 49])
@@ -79,9 +84,10 @@ def test_odd_rows_can_be_put_together_again_from_their_sequences(spark, odd_docs
 def test_the_corpus_is_packed_into_hardly_more_sequences_than_it_must(spark, medium_folder):
     docs = pd.read_parquet(f"{medium_folder}/documents.parquet").sort_values("doc_id")
     expected = [
-        (doc_id, number, number * 2048, len(piece), zlib.crc32(piece))
+        (doc_id, start // 2048, start, len(piece), zlib.crc32(piece))
         for doc_id, ids in zip(docs.doc_id, plain_ids(queries.PACKING_TOKENIZER, docs.text))
-        for number, piece in enumerate(np.split(np.array(ids, ID_TYPE), range(2048, len(ids), 2048)))
+        for start in range(0, len(ids), 2048)
+        for piece in [np.array(ids[start : start + 2048], ID_TYPE)]
     ]
     pieces = queries.packed_sequences(spark, medium_folder).toPandas()
     assert sorted(pieces.iloc[:, :5].itertuples(index=False, name=None)) == expected

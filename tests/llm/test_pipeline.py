@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -45,7 +46,7 @@ def test_each_stage_does_its_part_on_what_the_last_one_kept(spark, small_folder)
     assert mixed.n_chars.sum() == pytest.approx(1.5 * unlike.n_chars.sum(), rel=0.1)
     assert all(list(kept.columns) == docs.columns for kept in (clean, distinct, unlike, mixed))
     packed = Counter(np.frombuffer(b"".join(pieces.ids), ID_TYPE).tolist())
-    assert packed == Counter(np.concatenate(plain_ids(queries.PACKING_TOKENIZER, mixed.text)).tolist())
+    assert packed == Counter(chain(*plain_ids(queries.PACKING_TOKENIZER, mixed.text)))
 
 
 def test_odd_rows_pass_through_all_stages(spark, odd_corpus):

@@ -49,7 +49,8 @@ def test_one_telling_word_counts_at_the_very_end_of_a_long_text(spark):
     rows = [(at, prose(at, 20 + at) + " spam" * (at % 2)) for at in range(300)]
     ratings = ratings_of(spark, ((at, 1 - at % 2) for at, _ in rows))
     docs = documents(spark, rows)
-    model, again = (fit_quality_model(d, ratings, max_documents=100) for d in (docs, docs.coalesce(1)))
+    model = fit_quality_model(docs, ratings, max_documents=100)
+    again = fit_quality_model(docs.coalesce(1), ratings, max_documents=100)
     np.testing.assert_array_equal(model.weights, again.weights)
     long = documents(spark, [(1, prose(1, 30_000)), (2, prose(1, 30_000) + " spam")])
     kept = select_documents(long, model, min_grade=1)
@@ -59,7 +60,11 @@ def test_one_telling_word_counts_at_the_very_end_of_a_long_text(spark):
 
 @pytest.mark.parametrize(
     ("pairs", "expected", "kept"),
-    [([], None, True), ([(4, None), (None, 0), (99, 0), (5, 2)], 2, True), ([(5, 2), (5, 0)], 0, False)],
+    [
+        ([], None, True),
+        ([(4, None), (None, 0), (99, 0), (5, 2)], 2, True),
+        ([(5, 2), (5, 0)], 0, False),
+    ],
 )
 def test_odd_rows_under_models_with_nothing_to_tell_apart(spark, odd_docs, pairs, expected, kept):
     model = fit_quality_model(odd_docs, ratings_of(spark, pairs))
