@@ -26,7 +26,9 @@ from kerbside.sources.trip_table import load_trips, trip_table
 from kerbside.workspace import evaluated
 
 PREVIEW_ROWS = 20
-INTERIM_REPORT = schema_of(batches=INT, report=TEXT, dt=TIME, dom=INT, hr=INT, cid=LONG, pickups=LONG)
+INTERIM_REPORT = schema_of(
+    batches=INT, report=TEXT, dt=TIME, dom=INT, hr=INT, cid=LONG, pickups=LONG
+)
 
 _POLL_SECONDS = 0.05
 

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.draws import DEFAULT_SEED
-from kerbside.functions.geo import on_globe
+from kerbside.functions.geo import on_globe, squared_degrees_to_center
 from kerbside.learning import kmeans, numbering
 from kerbside.learning.selection import challenge
 from kerbside.model import ClusterModel
 from kerbside.operators.assign import label, usable
 from kerbside.operators.fit import center_loads, for_every_center
 from kerbside.operators.lines import keep_text_of_rejects, rejects
-from kerbside.operators.reports import CLUSTER_SUMMARIES, busiest_first, count_by, stacked_counts
+from kerbside.operators.reports import CLUSTER_SUMMARIES, busiest_first, count_by, roll_up
 from kerbside.operators.sampling import is_training, split_sides, with_scan_draw
 from kerbside.operators.skew import sort_evenly
 from kerbside.schemas import LABELLED_PICKUP, LONG, conform
@@ -93,6 +93,16 @@ def train_from_files(
     def deliver(name: str, frame: DataFrame) -> DataFrame:
         return Versions(spark, f"{output_folder}/{name}").write(frame)
 
+    def account(clustered: DataFrame, model: ClusterModel) -> tuple[DataFrame, DataFrame]:
+        """The centres' loads and the summaries, from one pass over the pickups."""
+        figures = F.count("*").alias("pickups"), F.sum(squared_degrees_to_center()).alias("cost")
+        groups = clustered.groupBy("cid", "base", F.hour("dt").alias("hr"))
+        with cached(groups.agg(*figures)) as tallies:
+            sums = (F.sum(name).alias(name) for name in ("pickups", "cost"))
+            loads = for_every_center(tallies.groupBy("cid").agg(*sums), model, "pickups", "cost")
+            counts = roll_up(tallies, CLUSTER_SUMMARIES)
+            return evaluated(loads), deliver("summaries", busiest_first(counts))
+
     with cached(keep_text_of_rejects(files.read(spark), on_globe())) as rows:
         unusable = deliver("unusable", rejects(rows))
         model, unusable_count, bases = side_by_side(
@@ -103,13 +113,11 @@ def train_from_files(
         )
         log.info("set aside %d rows without a usable location", unusable_count)
 
-        clustered = conform(label(rows, model), LABELLED_PICKUP)
-        counts = stacked_counts(clustered, CLUSTER_SUMMARIES)
-        loads, summaries, labelled = side_by_side(
+        clustered = label(rows, model)
+        (loads, summaries), labelled = side_by_side(
             spark,
-            lambda: evaluated(center_loads(rows, model)),
-            lambda: deliver("summaries", busiest_first(counts)),
-            lambda: deliver("labelled", sort_evenly(clustered, "dt")),
+            lambda: account(clustered, model),
+            lambda: deliver("labelled", sort_evenly(conform(clustered, LABELLED_PICKUP), "dt")),
         )
     return Training(model, loads, unusable, unusable_count, bases, summaries, labelled)
 

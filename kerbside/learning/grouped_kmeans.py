@@ -144,7 +144,8 @@ def _refine_across_tasks(
 
     models = owners.keep(_as_candidates(centers))
     for _ in range(iterations):
-        models = owners.keep(_moved_to_means(_means_per_owner(clusters(models)).join(models, "owner")))
+        with_means = _means_per_owner(clusters(models)).join(models, "owner")
+        models = owners.keep(_moved_to_means(with_means))
         if models.where("moved").isEmpty():
             break
 

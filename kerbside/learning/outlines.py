@@ -41,7 +41,8 @@ def cluster_outlines(pickups: DataFrame, model: ClusterModel) -> DataFrame:
 def _reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     corners, counts = {}, {}
     for batch in batches:
-        cids, points = batch["cid"].to_numpy(), batch["lon"].to_numpy() + 1j * batch["lat"].to_numpy()
+        cids = batch["cid"].to_numpy()
+        points = batch["lon"].to_numpy() + 1j * batch["lat"].to_numpy()
         for cid in np.unique(cids).tolist():
             own = points[cids == cid]
             corners[cid] = _hull(np.append(corners.get(cid, own[:0]), own))

@@ -70,9 +70,9 @@ def _with_nearest_drawn(locations: DataFrame, drawn: dict[int, list[Point]]) ->
         (points,) = drawn.values()
         assigned = with_nearest(locations, ClusterModel.from_points(points), iterating=True)
     else:
-        rows = [(owner, range(len(points)), *zip(*points)) for owner, points in drawn.items()]
-        owners, *arrays = zip(*rows)
-        table = pa.table([owners, *(list(map(list, one)) for one in arrays)], ["owner", *CANDIDATES])
+        numbers = [list(range(len(points))) for points in drawn.values()]
+        lats, lons = zip(*(np.transpose(points) for points in drawn.values()))
+        table = pa.table([list(drawn), numbers, lats, lons], ["owner", *CANDIDATES])
         paired = locations.join(F.broadcast(locations.sparkSession.createDataFrame(table)), "owner")
         assigned = with_nearest_candidate(paired, max(map(len, drawn.values())))
     return assigned.withColumn("gap", squared_degrees_to_center())
@@ -81,7 +81,8 @@ def _with_nearest_drawn(locations: DataFrame, drawn: dict[int, list[Point]]) ->
 def _weigh(measured: DataFrame) -> dict[int, Candidates]:
     weight = F.col("weight")
     means = (F.sum(weight * F.col(axis)) / F.sum(weight) for axis in ("lat", "lon"))
-    cells = measured.groupBy("owner", "cid").agg(*means, F.sum(weight), F.sum(weight * F.col("gap")))
+    cost = F.sum(weight * F.col("gap"))
+    cells = measured.groupBy("owner", "cid").agg(*means, F.sum(weight), cost)
     per_owner: dict[int, list] = {}
     for owner, _, *figures in sorted(cells.collect()):
         per_owner.setdefault(owner, []).append(figures)

@@ -6,10 +6,12 @@ handed to Spark as SQL text, in one call rather than in one per operator.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from kerbside.functions.geo import on_globe, squared_degrees_sql
 from kerbside.model import ClusterModel
@@ -70,6 +72,22 @@ def with_nearest(rows: DataFrame, model: ClusterModel, iterating: bool = False)
     return _with_center_at_slot(placed, cids, _array(lats), _array(lons))
 
 
+def with_nearest_briefly(rows: DataFrame, model: ClusterModel) -> DataFrame:
+    """:func:`with_nearest` as one short expression: slower per row, but far quicker to plan.
+
+    That pays off for a stream of tiny batches, each of which Spark plans anew.
+    """
+    listed = json.dumps([center._asdict() for center in model.centers])
+    centers = F.from_json(F.lit(listed), ArrayType(CENTER))
+
+    def measured(center: Column) -> Column:
+        north, east = F.col("lat") - center.clat, F.col("lon") - center.clon
+        return F.struct(north * north + east * east, center.alias("center"))
+
+    nearest = F.array_min(F.transform(centers, measured)).center
+    return rows.select("*", F.inline(F.array(nearest)))
+
+
 def with_nearest_candidate(rows: DataFrame, most_candidates: int) -> DataFrame:
     """Replace each row's arrays ``_cids, _lats, _lons`` by the first of their nearest centres."""
     if most_candidates <= _FUSED_CENTERS:

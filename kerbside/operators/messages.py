@@ -15,12 +15,15 @@ from kerbside.functions.geo import on_globe_sql
 from kerbside.functions.keys import row_key
 from kerbside.functions.text import decimal_sql, finite_sql, time_sql
 from kerbside.model import ClusterModel
-from kerbside.operators.assign import with_nearest
+from kerbside.operators.assign import with_nearest, with_nearest_briefly
 from kerbside.schemas import MESSAGE
 
 # Why a message can be invalid, in the order in which it is checked.
 REASONS = ("empty", "encoding", "fields", "number", "range")
 
+# Measuring up to so many distances the slow way takes less time than planning the fast way.
+_TINY_BATCH_DISTANCES = 50_000
+
 _PARTS_SQL = f"split(string(msg_value), ',', {len(MESSAGE) + 1})"
 _FIELD_SQL = {
     "dt": time_sql("get(_parts, 0)"),
@@ -78,10 +81,19 @@ def register_parser(spark: SparkSession, name: str = "parse_pickup") -> None:
     )
 
 
-def enrich(messages: DataFrame, model: ClusterModel, key_digits: int | None = None) -> DataFrame:
-    """Add cluster, centre and row key to valid messages; by default with the model's key width."""
-    key = row_key(F.col("cid"), "rdt", key_digits or model.key_digits)
-    return with_nearest(messages, model).withColumn("_id", key)
+def enrich(
+    messages: DataFrame,
+    model: ClusterModel,
+    key_digits: int | None = None,
+    most_rows: int | None = None,
+) -> DataFrame:
+    """Add cluster, centre and row key to valid messages; by default with the model's key width.
+
+    ``most_rows``, if a batch is known to have no more, only helps to choose the cheapest plan.
+    """
+    is_tiny = most_rows is not None and 0 < most_rows * len(model) <= _TINY_BATCH_DISTANCES
+    labelled = (with_nearest_briefly if is_tiny else with_nearest)(messages, model)
+    return labelled.withColumn("_id", row_key(F.col("cid"), "rdt", key_digits or model.key_digits))
 
 
 def as_text(records: DataFrame) -> DataFrame:

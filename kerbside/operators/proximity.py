@@ -110,7 +110,7 @@ def _with_another_in_reach(
 
 
 def split_blocks(probes: DataFrame, points: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
-    """Deal each ``block``'s points into a ``part`` of about ``size``, and its probes to all parts."""
+    """Give each ``block``'s points a ``part`` of about ``size``, and its probes every part."""
     sizes = points.groupBy("block").agg(F.ceil(F.count("*") / size).alias("parts"))
     crowded = materialize(sizes.where("parts > 1"), "crowded-blocks")
     point, parts = F.struct(*_POINT), F.coalesce("parts", F.lit(1))

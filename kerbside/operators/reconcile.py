@@ -35,7 +35,9 @@ def unsent_lines(lines: DataFrame, records: DataFrame) -> DataFrame:
     """
     lacking = _due_and_sent(lines, records).selectExpr("line_text", "due - sent AS times")
     return repeat_rows(lacking, "times").select(
-        F.sha2("line_text", 256).alias("file_name"), (F.col("copy") + 1).alias("line_no"), "line_text"
+        F.sha2("line_text", 256).alias("file_name"),
+        (F.col("copy") + 1).alias("line_no"),
+        "line_text",
     )
 
 

@@ -63,10 +63,11 @@ def busiest_first(counts: DataFrame) -> DataFrame:
 
 def stacked_counts(trips: DataFrame, reports: Reports) -> DataFrame:
     """Several reports from one scan, told apart by ``report``; unused group columns are null."""
-    return _roll_up(count_by(trips, *_dimensions_of(reports)), reports)
+    return roll_up(count_by(trips, *_dimensions_of(reports)), reports)
 
 
-def _roll_up(counts: DataFrame, reports: Reports) -> DataFrame:
+def roll_up(counts: DataFrame, reports: Reports) -> DataFrame:
+    """:func:`stacked_counts` from ``pickups`` that are counted by all the reports' dimensions."""
     used = _dimensions_of(reports)
     bits = {name: 1 << position for position, name in enumerate(reversed(used))}
     by_grouping_id = {
@@ -99,7 +100,7 @@ def table_reports(trips: DataFrame, first_groups: int = 100) -> DataFrame:
         "first_times": earliest.orderBy("dt", "cid").limit(first_groups),
         "key_range_hours": count_by(key_range, "hr", "cid"),
     }
-    stacked = _roll_up(hourly.withColumn("dom", F.dayofmonth("day")), TABLE_SUMMARIES)
+    stacked = roll_up(hourly.withColumn("dom", F.dayofmonth("day")), TABLE_SUMMARIES)
     for report, counts in others.items():
         named = counts.withColumn("report", F.lit(report))
         stacked = stacked.unionByName(named, allowMissingColumns=True)

@@ -63,7 +63,8 @@ def within_reach(pieces: DataFrame, gap: timedelta) -> Callable[[DataFrame], Dat
     The span of all pieces is a constant that reaches the Parquet scan. A session only ever grows,
     so if one version of it passes, all later ones do.
     """
-    span = (F.min("first_dt") - gap).alias("reach_start"), (F.max("last_dt") + gap).alias("reach_end")
+    earliest, latest = F.min("first_dt") - gap, F.max("last_dt") + gap
+    span = earliest.alias("reach_start"), latest.alias("reach_end")
     reach = pieces.groupBy(F.col("base").alias("reach_base")).agg(*span)
     overall = pieces.agg(*(bound.cast("string") for bound in span)).first()
 

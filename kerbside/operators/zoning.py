@@ -36,7 +36,9 @@ def balanced_zones(pickups: DataFrame, bands: int = 4, per_band: int = 4) -> Dat
     place = _stretch("lon", F.get(F.lit(lon_cuts), "band"), per_band)
     loads = dict(banded.groupBy(F.col("band") * per_band + place).count().collect())
     bounds = (
-        (*lats, *lons) for lats, cuts in zip(pairwise(lat_cuts), lon_cuts) for lons in pairwise(cuts)
+        (*lats, *lons)
+        for lats, cuts in zip(pairwise(lat_cuts), lon_cuts, strict=True)
+        for lons in pairwise(cuts)
     )
     zones = [(zone, *sides, loads.get(zone, 0)) for zone, sides in enumerate(bounds)]
     return local_frame(pickups.sparkSession, zones, LOAD_ZONE)

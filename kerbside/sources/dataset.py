@@ -16,6 +16,8 @@ from kerbside.sources.model_store import load_model
 from kerbside.sources.topics import FolderTopic
 from kerbside.sources.trip_table import load_trips, trip_table
 
+_MOST_BATCH_RECORDS = 10**9
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -53,8 +55,8 @@ class Dataset:
         return self.topic().read(self.spark)
 
     def cap_for(self, batches: int) -> int:
-        """The cap on records under which a stream takes the topic in about so many batches."""
-        return max(1, math.ceil(self.records().count() / batches))
+        """The cap under which the topic streams in so many batches, or more if they are huge."""
+        return min(max(1, math.ceil(self.records().count() / batches)), _MOST_BATCH_RECORDS)
 
     def trips(self) -> DataFrame:
         """The keyed table of enriched trips."""

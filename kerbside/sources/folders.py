@@ -124,7 +124,7 @@ class GrowingFolder:
         filesystem.move(self.spark, draft if others else first, f"{self.path}/rows/{batch}.parquet")
 
     def offer_as(self, view: str, columns: Sequence[str], condition: str) -> None:
-        """Make some of the rows a view. It is kept as SQL text, so each use lists the files anew."""
+        """Make some of the rows a view. Being kept as SQL text, it lists the files at each use."""
         rows = filesystem.absolute(self.spark, f"{self.path}/rows")
         view, rows = ("`" + name.replace("`", "``") + "`" for name in (view, rows))
         self.spark.sql(

@@ -230,7 +230,7 @@ class KeyedTable:
         return after
 
     def _newest_file(self) -> str | None:
-        """Probe forward from the hint. Only if that is missing or of no use are revisions listed."""
+        """Probe forward from the hint. Only if that is of no use are the revisions listed."""
         try:
             number = int(filesystem.read_text(self.spark, f"{self.path}/latest"))
         except (Py4JJavaError, ValueError):

@@ -44,7 +44,8 @@ def start_enrichment(
         with cached(batch):
             if not (invalid := batch.where(~is_valid())).isEmpty():
                 quarantine.append(invalid, batch_id)
-            table.upsert(enrich(batch.where(is_valid()), model), batch_id)
+            trips = enrich(batch.where(is_valid()), model, most_rows=run.max_records)
+            table.upsert(trips, batch_id)
 
     value_if_invalid = F.when(~is_valid(), F.col("msg_value")).alias("msg_value")
     records, run = run.reading(spark, topic)

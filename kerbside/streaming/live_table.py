@@ -60,7 +60,7 @@ def panels(spark: SparkSession, name: str) -> DataFrame:
 
 
 def progress(spark: SparkSession, name: str) -> DataFrame:
-    """A live table's records per partition and cluster, null if invalid, and how far it has read."""
+    """A live table's records per partition and cluster, null if invalid, and the offset reached."""
     return spark.sql(_PROGRESS, {"table": name})
 
 
@@ -110,7 +110,8 @@ def start_live_table(
     if isinstance(topic, KafkaTopic) and run.max_records is None:
         run = replace(run, max_records=BROKER_BATCH_RECORDS)
     records, run = run.reading(spark, topic)
-    rows = conform(enrich(inspect_messages(records), load_model(spark, model_folder)), _RECORD)
+    model = load_model(spark, model_folder)
+    rows = conform(enrich(inspect_messages(records), model, most_rows=run.max_records), _RECORD)
     if run.max_records and run.max_records <= _ONE_FILE_RECORDS:
         rows = rows.coalesce(1)
 

@@ -24,7 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             # A zone with a daylight-saving gap inside the data shows up any dependence on zones.
             "spark.sql.session.timeZone": "America/New_York",
-            # On a local disk, the default manager starts several processes for each file it commits.
+            # On a local disk, the default manager starts several processes for every file.
             "spark.sql.streaming.checkpointFileManagerClass": (
                 "org.apache.spark.sql.execution.streaming.checkpointing"
                 ".FileSystemBasedCheckpointFileManager"

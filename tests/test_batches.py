@@ -26,8 +26,9 @@ from tests.support import bag, records_of, run_sql
 def start_noting(spark, topic, run, batches):
     """A stream that notes the positions in each of its batches."""
     records, run = run.reading(spark, topic)
-    writer = records.select(*POSITION.names).writeStream
-    return run.start(spark, writer.foreachBatch(lambda rows, _: batches.append(rows.collect())), "t")
+    positions = records.select(*POSITION.names)
+    writer = positions.writeStream.foreachBatch(lambda rows, _: batches.append(rows.collect()))
+    return run.start(spark, writer, "noting")
 
 
 def assert_in_offset_order(batches) -> None:
@@ -85,7 +86,7 @@ def test_a_cap_that_a_checkpoint_cannot_keep_is_refused(spark, tmp_path, first_c
 
 
 @pytest.mark.parametrize("cap", [None, 300])
-def test_lateness_in_a_publishers_topic_does_not_depend_on_batches(spark, small_folder, tmp_path, cap):
+def test_lateness_in_a_publishers_topic_ignores_batches(spark, small_folder, tmp_path, cap):
     topic = FolderTopic(f"{tmp_path}/topic", segment_records=100)
     publish_lines(Dataset(spark, small_folder).lines().repartition(4), topic)
     run = StreamRun(f"{tmp_path}/checkpoint", max_records=cap)

@@ -41,7 +41,8 @@ def test_zones_tile_the_globe_with_even_loads(spark, folder):
 
 @pytest.mark.parametrize("spot", [(90.0, 180.0), (-90.0, -180.0), (0.0, 0.0)])
 def test_zones_keep_a_size_when_all_pickups_share_a_spot(spark, spot):
-    assert_even_tiling(balanced_zones(pickups_at(spark, [spot] * 9)).collect(), np.array([spot] * 9))
+    points = np.array([spot] * 9)
+    assert_even_tiling(balanced_zones(pickups_at(spark, points)).collect(), points)
 
 
 def plain_hull(rows) -> list[tuple[float, float]]:

@@ -76,7 +76,8 @@ def test_just_the_lines_that_the_topic_lacks_are_sent_again(spark, folder, tmp_p
     data, lines = Dataset(spark, folder), pd.read_parquet(f"{folder}/pickup_lines.parquet")
     earlier = unstamp(data.records()).toPandas()
     added = files.resend_missing_lines(spark, folder).toPandas()
-    assert Counter(added.body) == Counter(lines.line_text[lines.line_no != 1]) - Counter(earlier.body)
+    due = Counter(lines.line_text[lines.line_no != 1])
+    assert Counter(added.body) == due - Counter(earlier.body)
     assert added.rdt.str.fullmatch(r"\d{19}").all() and added.rdt.is_unique
     assert not added.rdt.isin(earlier.rdt).any()
 

@@ -201,7 +201,8 @@ def test_a_model_can_be_added_to_the_schedule_at_a_restart(spark, rig):
 def test_the_moment_of_a_restart_does_not_move_the_switch(spark, small_folder, tmp_path, days_late):
     rig, since = Rig(spark, small_folder, tmp_path), streams.FINE_MODEL_FROM
     fine = ScheduledModel("fine_centers", rig.data.path("fine_centers"), since, padded_keys=True)
-    schedule, restart = [ScheduledModel("centers", rig.model_folder), fine], since + timedelta(days_late)
+    schedule = [ScheduledModel("centers", rig.model_folder), fine]
+    restart = since + timedelta(days_late)
     for period in ((None, restart), (restart, None)):
         rig.topic.publish(sent_during(rig.data.records(), *period))
         finish(start_scheduled_enrichment(spark, rig.topic, schedule, rig.output, rig.run))
@@ -396,7 +397,7 @@ def test_reports_beside_the_stream_agree_and_end_with_the_whole_table(spark, awk
     assert sums.total.tolist() == sums.cluster.tolist() == sorted(set(sums.total))
 
 
-def test_a_table_opened_in_the_middle_of_a_write_has_whole_batches(spark, rig, tmp_path, monkeypatch):
+def test_a_table_opened_during_a_write_has_whole_batches(spark, rig, tmp_path, monkeypatch):
     totals, write = [], KeyedTable._write
 
     def write_and_look(table, rows):
