@@ -47,4 +47,7 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``SLICE_BYTES`` of ``text``, none of them empty."""
     for batch in batches:
-        yield from (batch[rows] for rows in text_slices(batch["text"]))
+        for rows in text_slices(batch["text"]):
+            yield batch[rows]
+            # Arrow would hold on to the last slice's arrays, also while the worker is idle.
+            pa.default_memory_pool().release_unused()

@@ -14,7 +14,7 @@ The ids of all documents form one stream, in ascending ``doc_id`` order, stored
     The document index, in Parquet and written last: ``file``, ``doc_id``, ``start``, ``n_tokens``.
 
 Any document can be read by decompressing only its own chunks. Every attempt of a task writes files
-of its own, and the indexes name only those of attempts that succeeded, so lost executors do no harm.
+of its own, and the indexes name only those of successful attempts, so lost executors do no harm.
 """
 
 from __future__ import annotations

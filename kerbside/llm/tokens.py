@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
+from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -23,9 +25,9 @@ from kerbside.llm.buffers import cut_bytes, flat_bytes
 # Token ids in a binary column are little-endian unsigned 32-bit integers, end to end.
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers about so many fragments, each of at most so many bytes.
-_MEMORY_ENTRIES, _MEMORY_KEY_BYTES = 1_000_000, 48
-_FRAGMENTS_AT_ONCE = 8192
+# What a worker remembers: a million words or so.
+_GLOSSARY_BYTES = 40 << 20
+_FRAGMENTS_AT_ONCE = 256
 
 # The normaliser and pre-tokenizer steps under which no token can span a cut of ``_word_cuts``.
 _WORDWISE_STEPS = (
@@ -71,47 +73,60 @@ class DocumentEncoder:
         self.end_id = end_id
         self.wordwise = _is_wordwise(json.loads(definition))
         # A worker keeps a broadcast value between tasks, and with it whatever they have put there.
-        self._worker_state = spark.sparkContext.broadcast({"definition": definition, "known": {}})
+        self._worker_state = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the documents."""
+        state = self._worker_state.value
+        if "glossary" not in state:
+            state["glossary"] = _Glossary(state["definition"])
         data, bounds = flat_bytes(texts)
         cuts = _word_cuts(data, bounds) if self.wordwise else np.unique(bounds)
         fragments = cut_bytes(data, cuts).dictionary_encode()
-        encoded = pa.array(self._encode_each(fragments.dictionary.to_pylist()), pa.large_binary())
+        encoded = state["glossary"].look_up(fragments.dictionary)
         id_bytes, id_cuts = flat_bytes(encoded.take(fragments.indices))
         id_bounds = id_cuts[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
-        ids = np.insert(id_bytes.view(np.uint32), id_bounds[1:], self.end_id)
-        return ids.astype(ID_TYPE, copy=False), id_bounds + np.arange(len(bounds))
-
-    def _encode_each(self, fragments: list[bytes]) -> list[bytes]:
-        state = self._worker_state.value
-        if "tokenizer" not in state:
-            state["tokenizer"] = _load(state["definition"])
-        known = state["known"]
-        encoded = list(map(known.get, fragments))
-        missing = [at for at, ids in enumerate(encoded) if ids is None]
-        if len(known) + len(missing) > _MEMORY_ENTRIES:
-            known.clear()
-        for first in range(0, len(missing), _FRAGMENTS_AT_ONCE):
-            some = missing[first : first + _FRAGMENTS_AT_ONCE]
-            texts = [fragments[at].decode(errors="replace") for at in some]
-            results = state["tokenizer"].encode_batch_fast(texts, add_special_tokens=False)
-            for at, result in zip(some, results, strict=True):
-                encoded[at] = array("I", result.ids).tobytes()
-                if len(fragments[at]) <= _MEMORY_KEY_BYTES:
-                    known[fragments[at]] = encoded[at]
-        return encoded
-
-
-def _load(definition: str) -> Tokenizer:
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+        ids = np.insert(id_bytes.view(ID_TYPE), id_bounds[1:], self.end_id)
+        return ids, id_bounds + np.arange(len(bounds))
+
+
+class _Glossary:
+    """A worker's tokenizer and the fragments that it has encoded, in two compact Arrow arrays."""
+
+    def __init__(self, definition: str) -> None:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._fragments = self._ids = pa.array([], pa.binary())
+
+    def look_up(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each of some distinct fragments."""
+        wanted_as = pc.index_in(self._fragments, distinct).fill_null(-1).to_numpy()
+        known = np.flatnonzero(wanted_as >= 0)
+        entry = np.full(len(distinct), -1)
+        entry[wanted_as[known]] = known
+        new = distinct.filter(entry < 0)
+        entry[entry < 0] = len(self._fragments) + np.arange(len(new))
+        self._fragments = pa.concat_arrays([self._fragments, new])
+        self._ids = pa.concat_arrays([self._ids, *self._encode(new)])
+        found = self._ids.take(entry)
+        # Common fragments are met early, so the newest entries are the ones to make room.
+        while self._fragments.nbytes + self._ids.nbytes > _GLOSSARY_BYTES:
+            kept = len(self._fragments) * 7 // 8
+            self._fragments, self._ids = self._fragments[:kept], self._ids[:kept]
+        return found
+
+    def _encode(self, fragments: pa.Array) -> Iterator[pa.Array]:
+        for first in range(0, len(fragments), _FRAGMENTS_AT_ONCE):
+            some = fragments.slice(first, _FRAGMENTS_AT_ONCE).to_numpy(zero_copy_only=False)
+            texts = [fragment.decode(errors="replace") for fragment in some]
+            results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            ids = [result.ids for result in results]
+            bounds = np.cumsum([0, *map(len, ids)]) * ID_TYPE.itemsize
+            yield cut_bytes(np.fromiter(chain(*ids), ID_TYPE).view(np.uint8), bounds)
 
 
 def _is_wordwise(definition: dict) -> bool:
