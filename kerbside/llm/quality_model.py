@@ -11,12 +11,12 @@ text, without a shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -111,27 +111,30 @@ def fit_quality_model(
 
     ``ratings`` has ``doc_id`` and a numeric ``grade`` with a few distinct values. Ratings with a
     null in either are ignored, a document that is rated several times has its lowest grade, and
-    of rows that share an id only one is used. The ``max_features`` features that correlate best with
-    the grades get a weight, under an L1 ``penalty`` that is measured in documents.
+    of rows that share an id only one is used. The ``max_features`` features that correlate best
+    with the grades get a weight, under an L1 ``penalty`` that is measured in documents. Only those
+    features of the sample leave the cluster.
     """
     sample = _rated_sample(docs.select("doc_id", "text"), ratings, max_documents, seed)
-    schema = "luck double, grade double, keys array<bigint>, values array<float>"
-    rows = sample.mapInArrow(_with_features, schema).toArrow().sort_by("luck")
-    grades, level = np.unique(rows["grade"].to_numpy(), return_inverse=True)
+    schema = "doc_id bigint, grade double, key array<bigint>, value array<float>"
+    sample = materialize(sample.mapInArrow(_with_features, schema), "rated-sample")
+    rated = sample.select("doc_id", "grade").toArrow().sort_by("doc_id")
+    grades, level, counts = np.unique(rated["grade"], return_inverse=True, return_counts=True)
     if len(grades) < 2:
         return QualityModel(tuple(grades.tolist()), (), np.empty(0, np.int64), np.empty(0))
 
-    document = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["keys"]).to_numpy())
-    keys, feature = np.unique(pc.list_flatten(rows["keys"]).to_numpy(), return_inverse=True)
-    values = pc.list_flatten(rows["values"]).to_numpy().astype(np.float64)
-    matrix = _Matrix(document, feature, values, (len(rows), len(keys)))
-    chosen = np.sort(np.argsort(-_relevance(matrix, level), kind="stable")[:max_features])
-    weights, thresholds = _fit_cumulative_link(matrix.columns(chosen), level, penalty)
-    return QualityModel(tuple(grades.tolist()), tuple(thresholds.tolist()), keys[chosen], weights)
+    entries = sample.select("doc_id", "grade", F.inline(F.arrays_zip("key", "value")))
+    keys = _most_relevant(entries, dict(zip(grades.tolist(), counts.tolist())), max_features)
+    chosen = entries.where(f"key IN ({', '.join(map(str, keys))})").toArrow()
+    at = np.searchsorted(rated["doc_id"], chosen["doc_id"]), np.searchsorted(keys, chosen["key"])
+    matrix = np.zeros((len(rated), len(keys)), np.float32)
+    np.add.at(matrix, at, chosen["value"].to_numpy())
+    weights, thresholds = _fit_cumulative_link(matrix, level, penalty)
+    return QualityModel(tuple(grades.tolist()), tuple(thresholds.tolist()), keys, weights)
 
 
 def _rated_sample(docs: DataFrame, ratings: DataFrame, size: int, seed: int) -> DataFrame:
-    """``luck``, ``grade`` and ``text`` of the sample, one text per id. No other text moves."""
+    """``doc_id``, ``grade`` and ``text`` of the sample, one text per id. No other text moves."""
     graded = (
         ratings.where(F.isnotnull("grade"))
         .groupBy("doc_id")
@@ -145,7 +148,7 @@ def _rated_sample(docs: DataFrame, ratings: DataFrame, size: int, seed: int) ->
     chosen = hopeful.orderBy("luck", "doc_id").limit(size)
     return (
         docs.join(F.broadcast(chosen), "doc_id")
-        .groupBy("doc_id", "luck", "grade")
+        .groupBy(F.col("doc_id").cast("bigint").alias("doc_id"), "grade")
         .agg(F.max(whole_text()).cast("binary").alias("text"))
     )
 
@@ -153,59 +156,45 @@ def _rated_sample(docs: DataFrame, ratings: DataFrame, size: int, seed: int) ->
 def _with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         keys, values = zip(*map(hashed_features, batch["text"].to_pylist()))
-        columns = {"luck": batch["luck"], "grade": batch["grade"], "keys": keys, "values": values}
-        yield pa.record_batch(columns)
+        yield pa.record_batch(
+            {"doc_id": batch["doc_id"], "grade": batch["grade"], "key": keys, "value": values}
+        )
 
 
-@dataclass(frozen=True)
-class _Matrix:
-    """A sparse matrix of documents by features."""
-
-    row: np.ndarray
-    column: np.ndarray
-    value: np.ndarray
-    shape: tuple[int, int]
-
-    def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.row, self.value * weights[self.column], self.shape[0])
-
-    def transposed_times(self, per_row: np.ndarray) -> np.ndarray:
-        return np.bincount(self.column, self.value * per_row[self.row], self.shape[1])
-
-    def columns(self, chosen: np.ndarray) -> _Matrix:
-        stays = np.isin(self.column, chosen)
-        column = np.searchsorted(chosen, self.column[stays])
-        return _Matrix(self.row[stays], column, self.value[stays], (self.shape[0], len(chosen)))
+def _most_relevant(entries: DataFrame, documents: dict[float, int], count: int) -> np.ndarray:
+    """The sorted keys that correlate most with a grade. ``documents`` counts each grade."""
+    value, everyone = F.col("value").cast("double"), sum(documents.values())
 
+    def covariance(grade: float, share: float) -> Column:
+        has_it = (F.col("grade") == grade).cast("double") - share
+        return F.abs(F.sum(value * has_it)) / math.sqrt(share * (1 - share))
 
-def _relevance(matrix: _Matrix, level: np.ndarray) -> np.ndarray:
-    """Each feature's strongest correlation with one grade, discounted if few documents have it."""
-    total = matrix.transposed_times(np.ones(len(level)))
-    spread = np.bincount(matrix.column, matrix.value**2) - total**2 / len(level)
-    best = np.zeros(matrix.shape[1])
-    for one in range(level.max() + 1):
-        has_it = (level == one) - np.mean(level == one)
-        best = np.maximum(best, np.abs(matrix.transposed_times(has_it)) / np.linalg.norm(has_it))
-    documents = np.bincount(matrix.column)
-    return best * np.sqrt(documents / (documents + _FEW_DOCUMENTS) / np.maximum(spread, 1e-9))
+    best = F.greatest(*(covariance(grade, some / everyone) for grade, some in documents.items()))
+    spread = F.greatest(F.sum(value**2) - F.sum(value) ** 2 / everyone, F.lit(1e-6))
+    trust = F.count("*") / (F.count("*") + _FEW_DOCUMENTS)
+    # Rounding keeps the order of summation from deciding ties.
+    relevance = F.round(best * F.sqrt(trust / spread), 6).alias("relevance")
+    ranked = entries.groupBy("key").agg(relevance).orderBy(F.desc("relevance"), "key")
+    return np.sort([row.key for row in ranked.take(count)])
 
 
 def _fit_cumulative_link(
-    matrix: _Matrix, level: np.ndarray, penalty: float
+    matrix: np.ndarray, level: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds of the greatest penalised likelihood.
 
     The thresholds stay ordered because what is learnt are the lowest one and the logarithms of the
     gaps between them.
     """
-    weights, lowest, log_gaps = np.zeros(matrix.shape[1]), np.zeros(1), np.zeros(level.max() - 1)
+    weights = np.zeros(matrix.shape[1], matrix.dtype)
+    lowest, log_gaps = np.zeros(1), np.zeros(level.max() - 1)
 
     def thresholds() -> np.ndarray:
         return np.cumsum(np.append(lowest, np.exp(log_gaps)))
 
     def gradients() -> list[np.ndarray]:
         bounds = np.concatenate([[-np.inf], thresholds(), [np.inf]])
-        lower, upper, score = bounds[level], bounds[level + 1], matrix.times(weights)
+        lower, upper, score = bounds[level], bounds[level + 1], matrix @ weights
         # P(level) = logistic(score - lower) * logistic(upper - score) * (1 - exp(lower - upper))
         too_low, too_high = _logistic(lower - score), _logistic(score - upper)
         narrowness = np.exp(lower - upper) / -np.expm1(lower - upper)
@@ -213,7 +202,7 @@ def _fit_cumulative_link(
         per_bound -= np.bincount(level + 1, too_high + narrowness, len(bounds))
         from_here_up = np.cumsum(per_bound[-2:0:-1])[::-1]
         return [
-            matrix.transposed_times(too_high - too_low) + penalty * np.sign(weights),
+            (too_high - too_low).astype(matrix.dtype) @ matrix + penalty * np.sign(weights),
             from_here_up[:1],
             from_here_up[1:] * np.exp(log_gaps),
         ]
