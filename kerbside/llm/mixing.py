@@ -94,7 +94,7 @@ class Mix:
         """
         placed = self.draws.groupBy("row", "copy").agg(F.collect_list("shard").alias("shards"))
         shards = F.sort_array(F.coalesce("shards", F.array()))
-        return self.members.join(placed, ["row", "copy"], "left").select(
+        return self.members.join(placed.hint("merge"), ["row", "copy"], "left").select(
             "row.doc_id",
             "size",
             "source_size",
@@ -189,11 +189,13 @@ def _draw(blocked: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
         (F.col("first") + F.col("copy") - 1).alias("place"),
         "shard",
     )
+    # The places grow with the corpus, but compress so well that Spark would broadcast them.
+    places = materialize(places, "mix-places").hint("merge")
     shift = F.xxhash64(F.lit(recipe.seed), "origin")
     place = F.pmod(F.col("block").cast("decimal(17,0)") * _PRIME + shift, F.col("quota"))
     order = uniform(recipe.seed, "shard", "row", "copy", "epoch")
     return (
         blocked.withColumn("place", place.cast("bigint"))
-        .join(materialize(places, "mix-places"), ["origin", "place"])
+        .join(places, ["origin", "place"])
         .select("row", "copy", "epoch", "block", "shard", order.alias("order"))
     )
