@@ -101,7 +101,7 @@ def fit_language_model(
     place = uniform(seed, "text") * F.col("count")
     sample = (
         join_groups(labelled, counts, "lang", spread_by="text")
-        .where((place < 2 * max_documents + 100) & F.col("text").rlike(_LETTER))
+        .where((place < _places_needed(counts, max_documents)) & F.col("text").rlike(_LETTER))
         .select(place.alias("place"), "lang", F.substr("text", start, F.lit(excerpt_chars)))
         .toDF("place", "lang", "excerpt")
         .distinct()
@@ -117,3 +117,14 @@ def fit_language_model(
         data, bounds, labels, widths=widths, filters=filters, steps=steps, seed=seed
     )
     return LanguageModel(tuple(languages), network)
+
+
+def _places_needed(counts: DataFrame, size: int) -> float:
+    """About how many rows of each language it takes to fill a sample, with a quarter to spare.
+
+    Only those compete for it, so the last step of sampling sees little more than the sample.
+    """
+    wanted = 1.25 * size + 100
+    trials = np.geomspace(1, wanted, 64).tolist()
+    totals = counts.agg(*(F.sum(F.least("count", F.lit(places))) for places in trials)).first()
+    return next((places for places, rows in zip(trials, totals) if (rows or 0) >= wanted), wanted)
