@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.draws import DEFAULT_SEED, uniform
@@ -61,6 +61,11 @@ class LanguageModel:
         return totals / totals.sum(axis=1, keepdims=True)
 
 
+def _readable_text() -> Column:
+    """The text with U+FFFD for bytes that are not UTF-8, whose case could not be folded."""
+    return F.make_valid_utf8(whole_text())
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add to every row ``lang_pred`` and its probability ``score``, from the text alone.
 
@@ -72,7 +77,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def classify(texts: pa.Array) -> pa.Array:
         return model.classify(texts)
 
-    verdict = F.arrow_udf(classify, "lang_pred string, score double")(whole_text())
+    verdict = F.arrow_udf(classify, "lang_pred string, score double")(_readable_text())
     return docs.drop("lang_pred", "score").select("*", F.inline(F.array(verdict)))
 
 
@@ -93,17 +98,17 @@ def fit_language_model(
     without a letter are ignored, and equal texts are drawn or left together and count once. There
     are ``filters`` filters of each of the ``widths``; many languages call for more.
     """
-    labelled = docs.select(F.col("lang").cast("string"), "text").where(F.isnotnull("lang"))
+    labelled = docs.select(F.col("lang").cast("string"), _readable_text().alias("text")).dropna()
     counts = materialize(labelled.groupBy("lang").count(), "languages")
     spare = F.greatest(F.lit(0), F.length("text") - excerpt_chars)
     start = (uniform(seed + 1, "text") * (spare + 1)).cast("int") + 1
+    excerpt = F.substr("text", start, F.lit(excerpt_chars)).alias("excerpt")
     # About the place that a row has among those of its language, were they shuffled.
     place = uniform(seed, "text") * F.col("count")
     sample = (
         join_groups(labelled, counts, "lang", spread_by="text")
         .where((place < _places_needed(counts, max_documents)) & F.col("text").rlike(_LETTER))
-        .select(place.alias("place"), "lang", F.substr("text", start, F.lit(excerpt_chars)))
-        .toDF("place", "lang", "excerpt")
+        .select(place.alias("place"), "lang", excerpt)
         .distinct()
         .orderBy("place", "lang")
         .limit(max_documents)

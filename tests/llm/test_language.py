@@ -62,6 +62,12 @@ def test_odd_rows_get_a_language_unless_they_have_no_letter(odd_docs, model):
     assert all(lang in SYLLABLES and 0 < score <= 1 for lang, score in verdicts[3:])
 
 
+def test_bytes_that_are_not_utf8_do_no_harm(spark, model):
+    # The text is corrupted on purpose.
+    damaged = F.lit(prose(1, 30).encode() + b" \xff\xc3").cast("string").alias("text")
+    assert identify_languages(spark.range(1).select(damaged), model).first().lang_pred == "aa"
+
+
 def test_without_labels_every_text_is_undetermined(spark):
     docs = documents(spark, [(1, "some text"), (2, "42", "aa")])
     found = identify_languages(docs, fit_language_model(docs))
