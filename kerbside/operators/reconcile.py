@@ -13,8 +13,9 @@ from kerbside.functions.keys import key_suffix
 from kerbside.operators.lines import data_lines, is_header
 from kerbside.operators.messages import inspect_messages, is_valid
 from kerbside.operators.publishing import unstamp
-from kerbside.operators.skew import repeat_rows
+from kerbside.operators.skew import join_groups, repeat_rows
 from kerbside.schemas import PICKUP
+from kerbside.workspace import materialize
 
 
 def _due_and_sent(lines: DataFrame, records: DataFrame) -> DataFrame:
@@ -44,8 +45,8 @@ def unsent_lines(lines: DataFrame, records: DataFrame) -> DataFrame:
 def files_against_topic(lines: DataFrame, records: DataFrame) -> DataFrame:
     """Per archived file, its data lines whose text was sent never, too seldom or too often."""
     delivered = data_lines(lines).groupBy("line_text", "file_name").agg(F.count("*").alias("lines"))
-    texts = _due_and_sent(lines, records)
     due, sent = F.col("due"), F.col("sent")
+    amiss = materialize(_due_and_sent(lines, records).where(sent != due), "lines-amiss")
     faults = {
         "never_sent": sent == 0,
         "under_sent": (sent > 0) & (sent < due),
@@ -58,7 +59,7 @@ def files_against_topic(lines: DataFrame, records: DataFrame) -> DataFrame:
     # The header stands for a file that has no other lines.
     headers = lines.where(is_header()).select("file_name", F.lit(0).alias("lines"))
     return (
-        delivered.join(texts.where(sent != due), "line_text", "left")
+        join_groups(delivered, amiss, "line_text", spread_by="file_name", how="left")
         .unionByName(headers, allowMissingColumns=True)
         .groupBy("file_name")
         .agg(F.sum("lines").alias("data_lines"), *counts)
