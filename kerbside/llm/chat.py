@@ -5,15 +5,21 @@ template writes a turn as ``<turn>ROLE<says>TEXT</turn>`` and a line feed. Where
 contains one of these markers, a backslash is put after its ``<``, and one more where it already
 has some. So markers cannot be forged, other text stays as it is, and the change can be undone.
 
+A conversation is handled in *parts* of a bounded number of turns, and nearly all have just one. An
+example has a row for each part that it reaches into, so no row or task has to hold all of it.
+
 Everything here is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.functions.general import quotient
 from kerbside.llm.rows import whole_text
+from kerbside.operators.skew import join_groups, with_running
+from kerbside.workspace import materialize
 
 OPEN, SAYS, CLOSE = "<turn>", "<says>", "</turn>\n"
 _MARKER_TAIL = r"(\\*+(?:turn|says|/turn)>)"
@@ -21,6 +27,8 @@ _MARKER_TAIL = r"(\\*+(?:turn|says|/turn)>)"
 # A conversation's examples grow with the square of its turns. Tasks share them in such lots.
 EXAMPLES_PER_LOT = 16
 
+PART_TURNS = 256
+
 
 def escape(text: Column) -> Column:
     """``text`` without anything that reads as a marker."""
@@ -33,63 +41,151 @@ def unescape(text: Column) -> Column:
 
 
 def expand_replies(
-    turns: DataFrame, *, trainable_role: str = "assistant", keep_unanswered: bool = True
+    turns: DataFrame,
+    *,
+    trainable_role: str = "assistant",
+    keep_unanswered: bool = True,
+    part_turns: int = PART_TURNS,
 ) -> DataFrame:
     """Format rows of ``conv_id, turn, role, text`` as training examples.
 
-    Returns ``conv_id``, ``example`` (from 0), ``n_turns``, ``is_last``, the formatted ``text`` and
-    its loss mask: ``loss_length`` code points after the first ``loss_start``. The mask covers the
-    last turn's text and no marker. With ``keep_unanswered``, a conversation that does not end in a
-    reply gets a last example with an empty mask, so that no turn is lost.
+    Returns ``conv_id``, ``example`` (from 0), whether it ``is_last`` of its conversation, the
+    formatted ``text`` of ``n_turns`` turns and its loss mask: ``loss_length`` code points after the
+    first ``loss_start``. The mask covers the reply's text and no marker. With ``keep_unanswered``,
+    a conversation that does not end in a reply gets a last example with an empty mask, so that no
+    turn is lost.
+
+    Nothing is truncated. An example of over ``part_turns`` turns goes on in further rows, numbered
+    from 0 as ``part``. The row that ``ends_example`` has the reply; the others have empty masks.
 
     Turns are ordered by ``turn`` with nulls last, then by role and text; repeated rows all stay.
     A null role or text is empty, and rows without ``conv_id`` form one conversation. Other columns
-    are ignored, and no rows give no examples. Nothing is truncated: the last example is the whole
-    conversation, which must therefore fit into one string.
+    are ignored, and no rows give no examples.
     """
+    if part_turns < 1:
+        raise ValueError("a part must have room for a turn")
     role = F.coalesce(F.col("role").cast("string"), F.lit(""))
     turn = F.struct(F.isnull("turn"), "turn", role.alias("role"), whole_text().alias("text"))
-    ordered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    # In a struct, the null id joins like any other.
+    rows = turns.select(F.struct("conv_id").alias("conversation"), turn.alias("turn"))
+    lengths = rows.groupBy("conversation").agg(F.count("*").alias("length"))
+    long = materialize(lengths.where(F.col("length") > part_turns), "long-conversations")
+
+    def with_length(how: str) -> DataFrame:
+        return join_groups(rows, long, "conversation", spread_by="turn", how=how)
+
+    def formatted(parts: DataFrame) -> DataFrame:
+        return _format(parts, trainable_role, keep_unanswered)
+
+    single = formatted(_single_parts(with_length("left").where(F.isnull("length"))))
+    several = formatted(_several_parts(with_length("inner"), part_turns))
+    single = single.withColumns({"earlier": F.lit(0), "remaining": F.size("ends")})
+    several = _with_example_counts(materialize(several, "conversation-parts"))
+
+    is_one_lot = F.col("remaining") <= EXAMPLES_PER_LOT
+    in_place = single.where(is_one_lot).withColumn("first", F.lit(0))
+    shared_out = _share_out(single.where(~is_one_lot).unionByName(several))
+    return _examples(in_place.unionByName(shared_out))
+
+
+def _gathered_turns() -> Column:
+    return F.sort_array(F.collect_list("turn")).alias("turns")
+
+
+def _single_parts(rows: DataFrame) -> DataFrame:
+    """The one part of each conversation that is known to need no more."""
+    gathered = rows.groupBy("conversation").agg(_gathered_turns())
+    return gathered.withColumns({"part": F.lit(0), "is_final": F.lit(True)})
+
+
+def _several_parts(rows: DataFrame, part_turns: int) -> DataFrame:
+    """Number the turns of long conversations by a sort that many tasks share, and cut them up."""
+    dealt = (
+        rows.withColumn("stretch", F.spark_partition_id())
+        .repartitionByRange("conversation", "turn", "stretch")
+        .withColumns({"stretch": F.spark_partition_id(), "one": F.lit(1)})
+    )
+    dealt = materialize(dealt, "turn-order")
+    ranked = with_running(
+        dealt, "rank", "sum", "one", keys=["conversation"], order=["turn"], block=dealt.stretch
+    )
+    part = quotient(F.coalesce("rank", F.lit(0)), part_turns)
+    is_final = part == quotient(F.col("length") - 1, part_turns)
+    parts = ranked.groupBy("conversation", part.alias("part"), is_final.alias("is_final"))
+    return parts.agg(_gathered_turns())
+
+
+def _format(parts: DataFrame, trainable_role: str, keep_unanswered: bool) -> DataFrame:
+    """Each part's turns as marked ``pieces``, and the numbers of those that end an example."""
+
+    def render(turn: Column) -> Column:
+        text = escape(turn["text"])
+        marked = F.concat(F.lit(OPEN), escape(turn["role"]), F.lit(SAYS), text, F.lit(CLOSE))
+        trainable = F.when(turn["role"] == trainable_role, F.length(text)).otherwise(0)
+        return F.struct(marked.alias("marked"), trainable.alias("trainable"))
 
     def ends_example(number: Column) -> Column:
         is_reply = F.element_at("turns", number)["role"] == trainable_role
-        return is_reply | (F.lit(keep_unanswered) & (number == F.size("turns")))
+        is_very_last = F.col("is_final") & (number == F.size("turns"))
+        return is_reply | (F.lit(keep_unanswered) & is_very_last)
 
-    conversations = ordered.select(
-        "conv_id",
-        F.transform("turns", lambda turn: _render(turn, trainable_role)).alias("pieces"),
+    return parts.select(
+        "conversation",
+        "part",
+        F.transform("turns", render).alias("pieces"),
         F.filter(F.sequence(F.lit(1), F.size("turns")), ends_example).alias("ends"),
     )
-    is_long = F.size("ends") > EXAMPLES_PER_LOT
-    lots = F.sequence(F.lit(0), F.size("ends") - 1, F.lit(EXAMPLES_PER_LOT))
-    shared_out = (
-        conversations.where(is_long)
-        .withColumn("first", F.explode(lots))
-        .repartition("conv_id", "first")
+
+
+def _with_example_counts(parts: DataFrame) -> DataFrame:
+    """Add how many examples end ``earlier`` than a part; the ``remaining`` ones reach into it."""
+    own, in_conversation = F.col("own"), Window.partitionBy("conversation")
+    counts = parts.select("conversation", "part", F.size("ends").alias("own")).select(
+        "conversation",
+        "part",
+        (F.sum(own).over(in_conversation.orderBy("part")) - own).alias("earlier"),
+        F.sum(own).over(in_conversation.orderBy(F.desc("part"))).alias("remaining"),
+    )
+    return parts.join(counts.hint("merge"), ["conversation", "part"])
+
+
+def _share_out(parts: DataFrame) -> DataFrame:
+    """Deal out the lots of each part's examples, each with just the pieces that it needs."""
+    firsts = F.sequence(F.lit(0), F.col("remaining") - 1, F.lit(EXAMPLES_PER_LOT))
+    needed = F.coalesce(_end_of(F.col("first") + EXAMPLES_PER_LOT - 1), F.size("pieces"))
+    return (
+        parts.where("remaining > 0")
+        .withColumn("first", F.explode(firsts))
+        .withColumn("pieces", F.slice("pieces", 1, needed))
+        .repartition("conversation", "part", "first")
     )
-    return _examples(conversations.where(~is_long).withColumn("first", F.lit(0)).union(shared_out))
 
 
-def _render(turn: Column, trainable_role: str) -> Column:
-    text = escape(turn["text"])
-    marked = F.concat(F.lit(OPEN), escape(turn["role"]), F.lit(SAYS), text, F.lit(CLOSE))
-    trainable = F.when(turn["role"] == trainable_role, F.length(text)).otherwise(0)
-    return F.struct(marked.alias("marked"), trainable.alias("trainable"))
+def _end_of(number: Column) -> Column:
+    """After how many of a part's turns its example ``number`` ends; null if in a later part."""
+    return F.get("ends", number.try_cast("int"))
 
 
 def _examples(lots: DataFrame) -> DataFrame:
-    """The examples of each lot, which begins with the example numbered ``first``."""
-    own_ends = F.slice("ends", F.col("first") + 1, EXAMPLES_PER_LOT)
-    example = F.col("first") + F.col("step")
-    examples = lots.select("*", F.posexplode(own_ends).alias("step", "n_turns")).select(
-        "conv_id",
-        example.alias("example"),
-        "n_turns",
-        (example == F.size("ends") - 1).alias("is_last"),
-        F.array_join(F.slice("pieces.marked", 1, F.col("n_turns")), "").alias("text"),
-        F.element_at("pieces", F.col("n_turns"))["trainable"].alias("loss_length"),
+    """The rows of each lot, which begins with its part's example numbered ``first``."""
+    number, end = F.col("number"), _end_of(F.col("number"))
+    last = F.least(F.col("first") + EXAMPLES_PER_LOT, "remaining") - 1
+    n_turns = F.coalesce(end, F.size("pieces"))
+    return (
+        lots.where("remaining > 0")
+        .withColumn("number", F.explode(F.sequence("first", last)))
+        .select(
+            "conversation.conv_id",
+            (F.col("earlier") + number).alias("example"),
+            (number == F.col("remaining") - 1).alias("is_last"),
+            "part",
+            F.isnotnull(end).alias("ends_example"),
+            n_turns.alias("n_turns"),
+            F.array_join(F.slice("pieces.marked", 1, n_turns), "").alias("text"),
+            F.coalesce(F.element_at("pieces", end)["trainable"], F.lit(0)).alias("loss_length"),
+        )
+        .withColumn("loss_start", F.length("text") - len(CLOSE) - F.col("loss_length"))
     )
-    return examples.withColumn("loss_start", F.length("text") - len(CLOSE) - F.col("loss_length"))
 
 
 def read_turns(text: Column) -> Column:
@@ -114,27 +210,40 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     Returns per ``conv_id``: ``n_turns`` and ``turns_sha256`` of the turns parsed from its last
     example (role and text, each followed by a line feed); ``loss_chars`` and ``loss_sha256`` of
     all trainable text in order; ``formatted_chars`` of all its examples, and ``n_examples``.
+
+    SHA-256 cannot be computed piecewise, so here a conversation must fit into one string.
     """
-    turns = F.when(F.col("is_last"), read_turns(F.col("text")))
+
+    def in_order(text: Column, key: str, condition: Column) -> Column:
+        entry = F.when(condition, F.struct(key, text.alias("text")))
+        return F.array_join(F.sort_array(F.collect_list(entry))["text"], "")
+
+    is_last, said = F.col("is_last"), F.col("said")
+    is_whole = F.col("ends_example") & (F.col("part") == 0)
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    per_conversation = (
-        examples.withColumn("turns", turns)
+    # Only a conversation in several parts has to be shuffled to be digested.
+    digest = F.coalesce(
+        F.max(F.when(is_whole, F.sha2(said, 256))),
+        F.sha2(in_order(said, "part", is_last & ~is_whole), 256),
+    )
+    return (
+        examples.withColumn("turns", F.when(is_last, read_turns(F.col("text"))))
+        .withColumn("said", F.array_join(lines, ""))
         .groupBy("conv_id")
         .agg(
-            F.max(F.array_size("turns")).cast("bigint").alias("n_turns"),
-            F.max(F.sha2(F.array_join(lines, ""), 256)).alias("turns_sha256"),
-            F.collect_list(F.struct("example", trainable_text().alias("text"))).alias("replies"),
+            F.sum(F.array_size("turns")).alias("n_turns"),
+            digest.alias("turns_sha256"),
+            in_order(trainable_text(), "example", F.col("ends_example")).alias("trained"),
             F.sum(F.length("text")).alias("formatted_chars"),
-            F.count("*").alias("n_examples"),
+            F.count_if("ends_example").alias("n_examples"),
+        )
+        .select(
+            "conv_id",
+            "n_turns",
+            "turns_sha256",
+            F.length("trained").cast("bigint").alias("loss_chars"),
+            F.sha2("trained", 256).alias("loss_sha256"),
+            "formatted_chars",
+            "n_examples",
         )
-    )
-    trained = F.array_join(F.sort_array("replies")["text"], "")
-    return per_conversation.select(
-        "conv_id",
-        "n_turns",
-        "turns_sha256",
-        F.length(trained).cast("bigint").alias("loss_chars"),
-        F.sha2(trained, 256).alias("loss_sha256"),
-        "formatted_chars",
-        "n_examples",
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +67,55 @@ def test_tasks_share_the_examples_of_a_long_conversation(uncoalesced):
     assert max(row["count"] for row in per_task) < 400 / 3
 
 
+def uneven_turns(spark):
+    """Conversations around the length of one and two parts, and a long one full of ties."""
+    chance = random.Random(2)
+    roles = ["user", "assistant", None]
+    rows = [
+        (length, 1000 * at, chance.choice(roles), f"</turn> {at}")
+        for length in range(1, 12)
+        for at in range(length)
+    ]
+    rows += [(20, at, "user", "unanswered") for at in range(13)]
+    rows += [(21, at, "user" if at else "assistant", "answered first") for at in range(13)]
+    rows += [
+        (None, chance.choice([None, 3, at]), chance.choice(roles), chance.choice([None, "é", "b"]))
+        for at in range(150)
+    ]
+    return local_frame(spark, chance.sample(rows, len(rows)), TURN)
+
+
+@pytest.mark.parametrize("keep_unanswered", [True, False])
+def test_parts_join_up_to_the_same_examples(uncoalesced, keep_unanswered):
+    turns = uneven_turns(uncoalesced)
+    whole = chat.expand_replies(turns, keep_unanswered=keep_unanswered)
+    cut = chat.expand_replies(turns, keep_unanswered=keep_unanswered, part_turns=5)
+
+    def joined(rows):
+        examples = defaultdict(lambda: ["", "", []])
+        for row in sorted(rows, key=lambda row: row.part):
+            example = examples[row.conv_id, row.example, row.is_last]
+            assert row.part == len(example[2]) and not any(example[2])
+            example[0] += row.text
+            example[1] += row.text[row.loss_start :][: row.loss_length]
+            example[2].append(row.ends_example)
+        return {key: (text, trained, ends[-1]) for key, (text, trained, ends) in examples.items()}
+
+    parts = cut.collect()
+    assert max(row.n_turns for row in parts) == 5
+    assert joined(parts) == joined(whole.collect())
+    assert set(chat.audit_examples(cut).collect()) == set(chat.audit_examples(whole).collect())
+
+
+def test_no_row_or_task_holds_a_conversation_with_most_of_the_turns(uncoalesced):
+    turns = uncoalesced.range(30_000, numPartitions=8).selectExpr(
+        "1L conv_id", "id turn", "IF(id = 29999, 'assistant', 'user') role", "'hello' text"
+    )
+    rows = chat.expand_replies(turns).withColumn("task", F.spark_partition_id()).toPandas()
+    assert rows.n_turns.sum() == 30_000 and rows.n_turns.max() == chat.PART_TURNS
+    assert rows.groupby("task").n_turns.sum().max() < 30_000 / 3
+
+
 @pytest.mark.parametrize("folder", ["small_folder", "odd_corpus", "empty_corpus"], indirect=True)
 def test_conversations_read_back_whole(spark, folder):
     result = queries.chat_examples(spark, folder)
