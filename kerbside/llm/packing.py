@@ -29,6 +29,9 @@ from kerbside.schemas import LONG, schema_of
 
 POOL_PIECES = 4096
 
+# A task packs no more pools than this, whatever the size of the corpus.
+POOLS_PER_TASK = 16
+
 # Fewer bytes than a token usually has, so that pools rather come out too small than too large.
 _BYTES_PER_TOKEN = 2
 
@@ -102,7 +105,7 @@ def place_pieces(pieces: DataFrame, capacity: Capacity, pools: int) -> DataFrame
     pieces = pieces.drop("sequence_id", "offset")
     # The task is part of the draw, so that rows which all have one id, or none, are dealt out too.
     pool = F.pmod(F.xxhash64("doc_id", "piece", "length", F.spark_partition_id()), F.lit(pools))
-    pooled = pieces.select(pool.alias("pool"), F.struct("*").alias("piece"))
+    pooled = pieces.select(pool.cast("int").alias("pool"), F.struct("*").alias("piece"))
     placed = schema_of(piece=pieces.schema.toNullable(), sequence_id=LONG, offset=LONG)
     piece_type = to_arrow_schema(placed).field("piece").type
 
@@ -119,10 +122,17 @@ def place_pieces(pieces: DataFrame, capacity: Capacity, pools: int) -> DataFrame
             }
         )
 
-    packed = pooled.groupBy("pool").applyInArrow(pack_pool, placed)
+    packed = _deal_pools(pooled, pools).groupBy("pool").applyInArrow(pack_pool, placed)
     return packed.select("piece.*", "sequence_id", "offset")
 
 
+def _deal_pools(pooled: DataFrame, pools: int) -> DataFrame:
+    """Give the pools to the tasks in turn. Hashing would give some several and others none."""
+    usual = int(pooled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(pools, usual), math.ceil(pools / POOLS_PER_TASK))
+    return pooled.repartitionById(tasks, "pool")
+
+
 def best_fit(lengths: list[int], capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:
     """The sequence and offset of each piece of one pool, placed in the given order."""
     if lengths and max(lengths) > capacity.longest_piece:

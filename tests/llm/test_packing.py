@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 
 from kerbside.llm import queries
 from kerbside.llm.packing import (
+    POOLS_PER_TASK,
     Capacity,
     assemble_sequences,
     best_fit,
@@ -21,6 +22,7 @@ from kerbside.llm.packing import (
 )
 from kerbside.llm.tokens import ID_TYPE, DocumentEncoder, tokenizer_file
 from tests.llm.support import ODD_ROWS, plain_ids
+from tests.support import plan_of
 
 
 def assert_within(pieces: pd.DataFrame, capacity: Capacity) -> None:
@@ -64,6 +66,15 @@ def test_rows_that_share_one_id_are_spread_over_pools(spark):
     assert (placed.sequence_id % 4).value_counts().max() < 2000
 
 
+def test_a_larger_corpus_gets_more_tasks_rather_than_larger_ones(spark):
+    pieces = spark.range(20_000).selectExpr("id doc_id", "0 piece", "5L length")
+    pools = 20 * POOLS_PER_TASK
+    placed = place_pieces(pieces, Capacity(10), pools)
+    assert plan_of(placed, "simple").count("Exchange") == 1
+    rows = placed.selectExpr(f"sequence_id % {pools} pool", "spark_partition_id() task").toPandas()
+    assert rows.groupby("task").pool.nunique().tolist() == [POOLS_PER_TASK] * 20
+
+
 def test_odd_rows_can_be_put_together_again_from_their_sequences(spark, odd_docs):
     capacity = Capacity(64, documents=3, attention=0.6)
     encoder = DocumentEncoder(spark, tokenizer_file(queries.PACKING_TOKENIZER))
