@@ -1,10 +1,14 @@
 """Which pickups had another one close by at nearly the same time, in work linear in the input.
 
-Space and time are cut into cells so small that any two pickups in one cell are close. A cell with
-several pickups is thus settled by counting. Only a pickup that is alone in its cell has to search,
-and since a cell holds at most one of those, geometry bounds how many can search near any one
-point. Crowds are never compared pair by pair, a search ends at its first find, and a search block
-with very many points is split among tasks.
+Space and time are cut into large tiles, which are dealt into lots. A pickup is shuffled once, to
+its tile's lot, and if it lies near a border also to the lots beyond, as a guest. Each lot then has
+all the company that its own pickups can have, and is searched in memory.
+
+A lot too crowded for that is searched by a join instead. It is cut into cells so small that any
+two pickups in one cell are close. A cell with several pickups is thus settled by counting. Only a
+pickup that is alone in its cell has to search, and since a cell holds at most one of those,
+geometry bounds how many can search near any one point. Crowds are never compared pair by pair, a
+search ends at its first find, and a search block with very many points is split among tasks.
 """
 
 from __future__ import annotations
@@ -13,35 +17,32 @@ import math
 from datetime import datetime, timedelta
 from functools import reduce
 from operator import or_
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import HOUR, MICROSECOND, clock_time
 from kerbside.functions.general import holds, quotient
-from kerbside.functions.geo import EARTH_RADIUS_KM, great_circle_km, space_coordinates
+from kerbside.functions.geo import great_circle_km, space_coordinates
 from kerbside.model import ClusterModel
 from kerbside.operators.assign import usable, with_nearest
+from kerbside.operators.neighbours import MARGIN, POINT, Reach, alone_among
 from kerbside.operators.skew import join_groups
 from kerbside.workspace import materialize
 
+# The side of a tile in multiples of the reach. Larger tiles mean fewer guests but more crowded
+# lots. At 32 there is about one guest for every four pickups, however dense they are.
+_TILE_REACHES = 32
+# The points of an average lot, and the most that are searched in memory, in ``block_points``.
+_USUAL_LOT, _LARGEST_LOT = 0.2, 5
 # The side of a search block in multiples of the reach. Larger blocks mean fewer blocks to search
 # but more pickups to compare in each.
 _BLOCK_REACHES = 8
-# Room for rounding errors, as a factor on distances.
-_MARGIN = 1.001
 
-_POINT = ("micros", "lat", "lon")
 _SPACE = ("x", "y", "z")
 _AXES = ("micros", *_SPACE)
 
 
-class _Reach(NamedTuple):
-    km: float
-    micros: int
-
-
 def accompanied_by_cluster(
     pickups: DataFrame,
     model: ClusterModel,
@@ -51,60 +52,114 @@ def accompanied_by_cluster(
 ) -> DataFrame:
     """Per cluster and hour: ``pickups``, and those ``accompanied`` within ``km`` and ``within``.
 
-    The pickups are read once. A search block is split into parts of about ``block_points``.
+    The pickups are read once. A task searches at most five times ``block_points`` in memory, and
+    a search block is split into parts of about ``block_points``.
     """
-    reach = _Reach(km, within // MICROSECOND)
+    reach = Reach(km, within // MICROSECOND)
     micros = quotient(F.col("dt") - clock_time(datetime.min), MICROSECOND).alias("micros")
-    distinct = usable(pickups).where(F.col("dt").isNotNull()).groupBy(micros, "lat", "lon").count()
+    timed = usable(pickups).where(F.col("dt").isNotNull())
+    points = materialize(timed.select(micros, "lat", "lon"), "points")
+
+    # Every pickup counts as accompanied, and those found to be alone are taken off again.
+    counted = points.selectExpr(*POINT, "1 AS pickups", "1 AS accompanied")
+    taken_off = _alone(points, reach, block_points).selectExpr(*POINT, "0", "-1")
     hour = (quotient("micros", HOUR // MICROSECOND) % 24).cast("int").alias("hr")
-    own_block = F.xxhash64(*(_block(axis, reach) for axis in _AXES)).alias("block")
-    placed = with_nearest(distinct, model).withColumns(space_coordinates())
-    points = materialize(placed.select("cid", hour, *_POINT, "count", own_block), "points")
+    return (
+        with_nearest(counted.union(taken_off), model)
+        .groupBy("cid", hour)
+        .agg(F.sum("pickups").alias("pickups"), F.sum("accompanied").alias("accompanied"))
+    )
 
-    crowd, cells = F.col("crowd"), _cells(points, reach)
-    seekers = cells.where(crowd == 1).select("cid", "hr", *_POINT)
-    finders = _with_another_in_reach(seekers, points, reach, block_points)
+
+def _alone(points: DataFrame, reach: Reach, block_points: int) -> DataFrame:
+    """The rows of ``points`` that have no other row within reach."""
+    lots = math.ceil(points.count() / (_USUAL_LOT * block_points))
+    dealt = _in_lots(points, reach, max(lots, 1))
+    sizes = dealt.groupBy("lot").agg(F.count("*").alias("crowd"))
+    crowded = materialize(sizes.where(F.col("crowd") > _LARGEST_LOT * block_points), "crowded-lots")
+    if crowded.isEmpty():
+        return _alone_in_lots(dealt, reach)
+
+    sized = join_groups(dealt, crowded, "lot", spread_by=F.struct(*POINT), how="left")
+    fits = F.col("crowd").isNull()
+    in_crowds = _alone_in_crowds(sized.where(~fits), reach, block_points)
+    return _alone_in_lots(sized.where(fits).drop("crowd"), reach).union(in_crowds)
+
+
+def _in_lots(points: DataFrame, reach: Reach, lots: int) -> DataFrame:
+    """Each point once in the ``lot`` that is its ``own``, and in those of all tiles in reach."""
+    tile, home = F.col("block"), F.col("home")
+    homed = points.withColumns(space_coordinates())
+    homed = homed.withColumn("home", _own_block(reach, _TILE_REACHES))
     return (
-        cells.select("cid", "hr", crowd, F.when(crowd > 1, crowd).otherwise(0).alias("accompanied"))
-        .union(finders.select("cid", "hr", F.lit(0), F.lit(1)))
-        .groupBy("cid", "hr")
-        .agg(F.sum(crowd).alias("pickups"), F.sum("accompanied").alias("accompanied"))
+        _in_reached_blocks(homed, reach, _TILE_REACHES)
+        # As a guest in its own lot, a point would be taken for its own company.
+        .where((tile == home) | (F.pmod(tile, lots) != F.pmod(home, lots)))
+        .select(F.pmod(tile, lots).alias("lot"), (tile == home).alias("own"), *POINT)
     )
 
 
-def _cells(points: DataFrame, reach: _Reach) -> DataFrame:
-    """Per cluster, hour and cell: its ``crowd`` of pickups and, if that is one, its point."""
-    side = reach.km / _MARGIN / math.sqrt(len(_SPACE))
+def _alone_in_lots(dealt: DataFrame, reach: Reach) -> DataFrame:
+    """The own points without company, for lots that each fit into a task's memory."""
+    schema = dealt.select(*POINT).schema.toNullable()
+    return dealt.groupBy("lot").applyInArrow(lambda lot: alone_among(lot, reach), schema)
+
+
+def _alone_in_crowds(dealt: DataFrame, reach: Reach, block_points: int) -> DataFrame:
+    """The own points without company, for lots of any size."""
+    distinct = dealt.groupBy(*POINT).agg(F.count_if("own").alias("count"))
+    own_block = _own_block(reach, _BLOCK_REACHES).alias("block")
+    placed = distinct.withColumns(space_coordinates()).select(*POINT, "count", own_block)
+    points = materialize(placed, "crowded-points")
+    seekers = _cells(points.where("count > 0"), reach).where("crowd = 1").select(*POINT)
+    finders = _with_another_in_reach(seekers, points, reach, block_points)
+    return seekers.join(finders, list(POINT), "anti")
+
+
+def _cells(points: DataFrame, reach: Reach) -> DataFrame:
+    """Per cell: its ``crowd`` of pickups and, if that is one, its point."""
+    side = reach.km / MARGIN / math.sqrt(len(_SPACE))
     cell = [quotient("micros", reach.micros), *(F.floor(F.col(axis) / side) for axis in _SPACE)]
     return (
         points.withColumns(space_coordinates())
-        .groupBy("cid", "hr", *cell)
-        .agg(F.sum("count").alias("crowd"), *(F.min(name).alias(name) for name in _POINT))
+        .groupBy(*cell)
+        .agg(F.sum("count").alias("crowd"), *(F.min(name).alias(name) for name in POINT))
     )
 
 
-def _block(axis: str, reach: _Reach, reaches: int = 0) -> Column:
-    """The number along ``axis`` of the search block that lies so many ``reaches`` from a point."""
+def _block(axis: str, reach: Reach, side: int, reaches: int = 0) -> Column:
+    """The number along ``axis`` of the block that lies so many ``reaches`` from a point.
+
+    Blocks are ``side`` reaches wide, so that they can stand for tiles and search blocks alike.
+    """
     if axis == "micros":
-        return quotient(F.col(axis) + reaches * reach.micros, _BLOCK_REACHES * reach.micros)
-    return F.floor((F.col(axis) + reaches * reach.km * _MARGIN) / (_BLOCK_REACHES * reach.km))
+        return quotient(F.col(axis) + reaches * reach.micros, side * reach.micros)
+    return F.floor((F.col(axis) + reaches * reach.km * MARGIN) / (side * reach.km))
+
+
+def _own_block(reach: Reach, side: int) -> Column:
+    return F.xxhash64(*(_block(axis, reach, side) for axis in _AXES))
+
+
+def _in_reached_blocks(rows: DataFrame, reach: Reach, side: int) -> DataFrame:
+    """Each row once for every ``block`` within its reach."""
+    for axis in _AXES:
+        reached = F.sequence(_block(axis, reach, side, -1), _block(axis, reach, side, 1))
+        rows = rows.withColumn(f"block_{axis}", F.explode(reached))
+    # Two blocks with one hash only cost a few comparisons, as a search checks the distance itself.
+    return rows.withColumn("block", F.xxhash64(*(f"block_{axis}" for axis in _AXES)))
 
 
 def _with_another_in_reach(
-    seekers: DataFrame, points: DataFrame, reach: _Reach, block_points: int
+    seekers: DataFrame, points: DataFrame, reach: Reach, block_points: int
 ) -> DataFrame:
     """The seekers that have one of ``points``, other than their own, within reach."""
-    probes = seekers.withColumns(space_coordinates())
-    for axis in _AXES:
-        reached = F.sequence(_block(axis, reach, -1), _block(axis, reach, 1))
-        probes = probes.withColumn(f"block_{axis}", F.explode(reached))
-    # Two blocks with one hash only cost a few comparisons, as the join checks the distance itself.
-    block = F.xxhash64(*(f"block_{axis}" for axis in _AXES)).alias("block")
-    probes, points = split_blocks(probes.select(*seekers.columns, block), points, block_points)
+    probes = _in_reached_blocks(seekers.withColumns(space_coordinates()), reach, _BLOCK_REACHES)
+    probes, points = split_blocks(probes.select(*seekers.columns, "block"), points, block_points)
 
-    others = points.selectExpr(*(f"{name} AS other_{name}" for name in (*_POINT, "block", "part")))
+    others = points.selectExpr(*(f"{name} AS other_{name}" for name in (*POINT, "block", "part")))
     same_part = (F.col("block") == F.col("other_block")) & (F.col("part") == F.col("other_part"))
-    is_another = reduce(or_, (F.col(name) != F.col(f"other_{name}") for name in _POINT))
+    is_another = reduce(or_, (F.col(name) != F.col(f"other_{name}") for name in POINT))
     matches = same_part & holds(is_another & _is_within(reach))
     return probes.join(others.hint("merge"), matches, "semi").select(*seekers.columns).distinct()
 
@@ -113,7 +168,7 @@ def split_blocks(probes: DataFrame, points: DataFrame, size: int) -> tuple[DataF
     """Give each ``block``'s points a ``part`` of about ``size``, and its probes every part."""
     sizes = points.groupBy("block").agg(F.ceil(F.count("*") / size).alias("parts"))
     crowded = materialize(sizes.where("parts > 1"), "crowded-blocks")
-    point, parts = F.struct(*_POINT), F.coalesce("parts", F.lit(1))
+    point, parts = F.struct(*POINT), F.coalesce("parts", F.lit(1))
 
     def with_part(rows: DataFrame, part: Column) -> DataFrame:
         sized = join_groups(rows, crowded, "block", spread_by=point, how="left")
@@ -123,11 +178,10 @@ def split_blocks(probes: DataFrame, points: DataFrame, size: int) -> tuple[DataF
     return with_part(probes, every_part), with_part(points, F.pmod(F.xxhash64(point), parts))
 
 
-def _is_within(reach: _Reach) -> Column:
-    reach_degrees = math.degrees(reach.km / EARTH_RADIUS_KM) * _MARGIN
+def _is_within(reach: Reach) -> Column:
     # The cheap conditions come first and spare most pairs the trigonometry.
     return (
         (F.abs(F.col("micros") - F.col("other_micros")) <= reach.micros)
-        & (F.abs(F.col("lat") - F.col("other_lat")) <= reach_degrees)
+        & (F.abs(F.col("lat") - F.col("other_lat")) <= reach.degrees)
         & (great_circle_km("other_lat", "other_lon") <= reach.km)
     )
